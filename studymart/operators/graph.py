@@ -1,0 +1,100 @@
+"""Graph algorithms as joins and aggregations over an edge table with the columns ``source`` and ``target``.
+
+No node's neighbours are ever gathered in one place, so a node with a third of all edges is no obstacle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studymart.operators.joins import skew_join
+from studymart.sources.scratch import materialize
+
+_STEPS_PER_CHECKPOINT = 10
+
+
+def star_edges(rows: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
+    """Edges that connect all nodes of each group, by joining every node to the group's least.
+
+    That takes one edge per node, where joining all pairs would take the square of the group's size.
+    """
+    hubs = rows.groupBy(*group).agg(F.min(node).alias("target"), F.max(node).alias("_greatest"))
+    members = rows.select(*group, F.col(node).alias("source"))
+    edges = skew_join(members, hubs.where("target != _greatest"), group)
+    return edges.where("source != target").select("source", "target")
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the column ``component``: one and the same node for all nodes that a chain of edges connects.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step every node merges into whichever of itself and its neighbours has the lowest hash. The graph
+    shrinks by a constant factor on average whatever its shape, so long chains take logarithmic time too.
+    """
+    merges = []
+    edges = materialize(_undirected(edges))
+    while not edges.isEmpty():
+        leaders = _leaders(edges, seed=len(merges))
+        merges.append(leaders)
+        for end in ("source", "target"):
+            edges = skew_join(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = materialize(_undirected(edges))
+
+    # The merges are followed from the last and smallest back to the first, so the rows are joined only once.
+    result = None
+    for step in reversed([rows.withColumn("component", F.col(node)), *merges]):
+        if result is not None:
+            followed = skew_join(step, result.toDF("component", "_final"), "component", "left")
+            step = followed.withColumn("component", F.coalesce("_final", "component")).select(step.columns)
+        result = step
+    return result
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    return ordered.where("source != target").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def ticket(end: str) -> str:
+        return f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)"
+
+    drawn = edges.selectExpr(
+        "explode(array(source, target)) AS node", f"least({ticket('source')}, {ticket('target')}) AS ticket"
+    )
+    return drawn.groupBy("node").agg(F.expr("min(ticket).node AS component"))
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The PageRank ``score`` of each text ``node`` after a fixed number of iterations from equal scores.
+
+    A node passes its score along its edges in proportion to their ``weight``, or to all nodes alike if it has none.
+    All that is shared alike goes through one extra node, the pool. Its next content is itself a weighted sum of the
+    current scores, so an iteration is just one join and one sum, with no total to fetch in between.
+    """
+    pool = "'pool'"
+    # The prefix keeps any real node from being taken for the pool.
+    edges = edges.selectExpr("concat(':', source) AS source", "concat(':', target) AS target", "weight")
+    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    sources = materialize(nodes.selectExpr("concat(':', node) AS source").join(out_weights, "source", "left"))
+
+    along_edges = skew_join(edges, sources, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / out_weight AS share"
+    )
+    from_pool = sources.selectExpr(f"{pool} AS source", "source AS target", f"1D / {max(sources.count(), 1)} AS share")
+    pooled_parts = sources.selectExpr("source AS target", f"if(out_weight IS NULL, 1D, 1D - {damping}D) AS pooled_part")
+    transitions = materialize(
+        skew_join(along_edges.union(from_pool), pooled_parts, "target")
+        .selectExpr("source", f"stack(2, target, share, {pool}, share * pooled_part) AS (target, share)")
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
+    )
+
+    scores = transitions.where(f"source = {pool}").selectExpr("target", "share AS score")
+    for step in range(1, iterations + 1):
+        passed_on = skew_join(transitions, scores.toDF("source", "score"), "source")
+        scores = passed_on.groupBy("target").agg(F.expr("sum(share * score) AS score"))
+        if step % _STEPS_PER_CHECKPOINT == 0 and step < iterations:
+            scores = materialize(scores)
+    return scores.where(f"target != {pool}").selectExpr("substring(target, 2) AS node", "score")
