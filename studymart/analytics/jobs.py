@@ -1,4 +1,4 @@
-"""Reports on the staging tables of a data folder."""
+"""Reports on the staging tables of a data folder or staging area."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,34 +19,34 @@ from studymart.model.tables import (
 )
 from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import output_folder
-from studymart.sources.inputs import DataFolder
+from studymart.staging.area import open_staging
 
 
 def study_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the loads into periods over which each study's status and enrollment were valid."""
-    return changes.study_versions(DataFolder(spark, data_dir).staged(STUDIES))
+    return changes.study_versions(open_staging(spark, data_dir).staged(STUDIES))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between statuses from one load day to the next."""
-    return changes.status_moves(DataFolder(spark, data_dir).staged(STUDIES))
+    return changes.status_moves(open_staging(spark, data_dir).staged(STUDIES))
 
 
 def enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow study counts and total enrollment per study type over the load days."""
-    return changes.enrollment_by_day(DataFolder(spark, data_dir).staged(STUDIES))
+    return changes.enrollment_by_day(open_staging(spark, data_dir).staged(STUDIES))
 
 
 def site_activation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the study sites that opened on each load day, by country."""
-    link_loads = DataFolder(spark, data_dir).staged(STUDY_SITES)
+    link_loads = open_staging(spark, data_dir).staged(STUDY_SITES)
     return changes.site_activations(link_loads, *read_current(spark, data_dir, SITES))
 
 
 def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links that the registry has dropped but the facts still count."""
     facts = dict(zip(LINKS, read_current(spark, data_dir, *LINKS)))
-    return changes.dropped_links(DataFolder(spark, data_dir).staged(STUDIES), facts)
+    return changes.dropped_links(open_staging(spark, data_dir).staged(STUDIES), facts)
 
 
 def start_completion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def export_study_profiles(spark: SparkSession, data_dir: str, output: str | None
 
 def approx_country_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch per country and month in ``output``, and estimate distinct studies and sites from those."""
-    link_loads = DataFolder(spark, data_dir).staged(STUDY_SITES)
+    link_loads = open_staging(spark, data_dir).staged(STUDY_SITES)
     summaries = sketches.reach_summaries(link_loads, *read_current(spark, data_dir, SITES))
     return sketches.combine_reach(ReplacedTable(output_folder(spark, output)).replace(summaries))
 
@@ -151,4 +151,4 @@ def approx_enrollment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_sites(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
     """Spot the sites that dominate a load, such as coordinating centres and placeholders."""
-    return sketches.dominant_sites(DataFolder(spark, data_dir).staged(STUDY_SITES), min_share)
+    return sketches.dominant_sites(open_staging(spark, data_dir).staged(STUDY_SITES), min_share)

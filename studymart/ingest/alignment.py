@@ -1,10 +1,12 @@
 """Reading Parquet shards whose schemas have drifted apart.
 
-Spark's ``mergeSchema`` copes with added fields, but not with a field that changed type, such as a count that
-one shard stores as an integer and the next as a double. Here the files are grouped by their schemas, and each
-group is read as it was written and then cast.
+A scan with a declared schema copes with fields that were added, lost or reordered, but not with a field that changed
+type, such as a count that one shard stores as an integer and the next as a double. Here the files are grouped by the
+types in which they store the declared fields, and each group is read in its own types and then cast. However many
+schemas there are, only different types make different groups.
 """
 
+import json
 from collections.abc import Sequence
 
 import pandas as pd
@@ -13,7 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from studymart.operators.rows import union_all
 from studymart.sources.folders import Folder
@@ -31,29 +34,49 @@ def read_aligned(root: Folder, schema: StructType, folders: Sequence[Folder] | N
 
     Fields are matched by name at every depth. Absent ones become null and undeclared ones are left out.
     """
-    reader = root.spark.read.option("basePath", root.path)
-    groups = []
-    for paths in _files_by_schema(folders or [root]):
-        shards = reader.parquet(*paths)
-        try:
-            groups.append(shards.to(schema))
-        except AnalysisException as error:
-            raise SchemaConflictError(f"{paths[0]} does not fit the schema: {error.getMessage()}") from error
+    groups = [conform(shards, schema) for shards in scans_by_stored_types(root, schema, folders)]
     return union_all(groups) if groups else root.spark.createDataFrame([], schema)
 
 
-def _files_by_schema(folders: Sequence[Folder]) -> list[list[str]]:
-    """The executors read the schemas. Only file names come back, which any Spark scan has to hold as well."""
+def conform(shards: DataFrame, schema: StructType) -> DataFrame:
+    try:
+        return shards.to(schema)
+    except AnalysisException as error:
+        raise SchemaConflictError(f"{shards.inputFiles()[0]} does not fit the schema: {error.getMessage()}") from error
+
+
+def scans_by_stored_types(root: Folder, schema: StructType, folders: Sequence[Folder] | None = None) -> list[DataFrame]:
+    """One scan of the declared fields for each way in which the files store them.
+
+    The executors look at the files. Only their names come back, which any Spark scan has to hold as well.
+    """
+
+    def as_stored(declared: DataType, found: pa.DataType) -> DataType | None:
+        """None for a field without a type, which is how a writer stores one that was null throughout."""
+        if isinstance(declared, StructType) and pa.types.is_struct(found):
+            children = {child.name: child.type for child in found}
+            types = (
+                as_stored(field.dataType, children[field.name]) if field.name in children else field.dataType
+                for field in declared
+            )
+            fields = [StructField(name, kind) for name, kind in zip(declared.names, types) if kind is not None]
+            return StructType(fields) if fields else None
+        if isinstance(declared, ArrayType) and (pa.types.is_list(found) or pa.types.is_large_list(found)):
+            element = as_stored(declared.elementType, found.value_type)
+            return None if element is None else ArrayType(element)
+        return None if pa.types.is_null(found) else from_arrow_type(found, prefer_timestamp_ntz=True)
 
     @F.pandas_udf("string")
-    def schema_in(footers: pd.Series) -> pd.Series:
-        return footers.map(lambda footer: str(pa.struct(pq.read_schema(pa.BufferReader(footer)))))
-
-    files = folders[0].spark.read.load(
-        [folder.path for folder in folders], "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
-    groups = files.groupBy(schema_in(_footer(F.col("content")))).agg(F.collect_list("path").alias("paths"))
-    return sorted(sorted(group.paths) for group in groups.select("paths").collect())
+    def stored_schema(footers: pd.Series) -> pd.Series:
+        return footers.map(lambda footer: as_stored(schema, pa.struct(pq.read_schema(pa.BufferReader(footer)))).json())
+
+    paths = [folder.path for folder in folders or [root]]
+    files = root.spark.read.load(paths, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    groups = files.groupBy(stored_schema(_footer(F.col("content")))).agg(F.collect_list("path")).collect()
+    return [
+        root.spark.read.schema(StructType.fromJson(json.loads(stored))).option("basePath", root.path).parquet(*names)
+        for stored, names in sorted(groups)
+    ]
 
 
 def _footer(content: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from studymart.ingest.alignment import read_aligned
 from studymart.ingest.shards import day_folder, stored_days
 from studymart.model.documents import SHARD
-from studymart.sources.batches import BATCH, BatchFolder, read_batches
+from studymart.sources.batches import BATCH, Batch, BatchFolder, read_batches
 from studymart.sources.folders import Folder
 
 _DOCUMENTS = "documents"
@@ -41,7 +41,7 @@ class CompactedDays:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
-        source = {label: batch for batch in self._batches.published() for label in batch.labels}
+        source = self._batch_of_each_day()
         if days is not None:
             source = {label: batch for label, batch in source.items() if date.fromisoformat(label) in days}
         if not source:
@@ -50,6 +50,12 @@ class CompactedDays:
         in_force = F.concat_ws("/", BATCH, "ingest_date").isin([f"{batch.name}/{day}" for day, batch in source.items()])
         return read_batches(_DOCUMENTS, list(batches.values())).where(in_force).drop(BATCH)
 
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders(self._batch_of_each_day().values())
+
+    def _batch_of_each_day(self) -> dict[str, Batch]:
+        return {label: batch for batch in self._batches.published() for label in batch.labels}
+
 
 def compact_folders(
     shard_root: Folder, target: CompactedDays, days: Sequence[date] | None = None, schema: StructType | None = None

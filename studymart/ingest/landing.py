@@ -79,6 +79,9 @@ class LandingZone:
         """The position of each element that is no usable document, and the reason."""
         return self._rows_in_force(days).where(F.col("outcome") != ACCEPTED).select(*POSITION, "outcome")
 
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders()
+
     def _rows_in_force(self, days: Days) -> DataFrame:
         good = self.ledger(days).where(F.isnull("problem"))
         superseded = good.join(kept_pages(good), list(_REPLY_ID), "left_anti").select(*_REPLY_ID)

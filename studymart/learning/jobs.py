@@ -1,4 +1,4 @@
-"""Learning jobs on the staging tables of a data folder. The supervised ones log how they did on held-out rows."""
+"""Learning jobs on a data folder or staging area. The supervised ones log how they did on held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 

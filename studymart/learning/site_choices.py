@@ -1,8 +1,8 @@
 """Suggesting sites to a lead sponsor from the choices of the sponsors that work in the same cities.
 
 The model is a random walk. From a sponsor, go to the city of one of its study sites, and from there to a site that
-one of the sponsors in that city chose. With a fixed probability the walk takes the whole world for its city, which
-gives sponsors with little history the sites that are popular everywhere. A site's score is the chance of ending there.
+the other sponsors in that city chose. Some of the time the walk takes the whole world for its city instead, and the
+less a sponsor has returned to any city, the more often it does. A site's score is the chance of ending there.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,9 @@ from studymart.sources.scratch import materialize
 
 _WORLD = "''"
 
+# Absolute discounting: one study site in a city may be chance, so this much of each city's count goes to the world.
+_DISCOUNT = 0.75
+
 
 def suggest_sites(
     study_sponsors: DataFrame, study_sites: DataFrame, sites: DataFrame, count: int = 10, local_share: float = 0.5
@@ -61,12 +64,17 @@ def suggest_sites(
 
 
 def _ranked_sites(choices: DataFrame) -> DataFrame:
-    """Each area's sites, ranked by the number of ``sponsors`` that chose them, with their ``share`` of its choices."""
+    """Each area's sites, ranked by the number of ``sponsors`` that chose them, with their ``share`` of its walks.
+
+    Within a city the numbers are damped, since a site's fame is already what the world's ranking stands for.
+    """
+    appeal = f"if(area = {_WORLD}, sponsors, sqrt(sponsors))"
     popularity = choices.groupBy("area", "site_key").agg(F.count("*").alias("sponsors"))
-    totals = popularity.groupBy("area").agg(F.sum("sponsors").alias("total"))
+    totals = popularity.groupBy("area").agg(F.expr(f"sum({appeal}) AS total"))
     blocked = popularity.withColumns({"fewer": -F.col("sponsors"), "key_range": F.substring("site_key", 1, 2)})
     ranked = with_rank(blocked, ["area"], ["fewer", "key_range"], "site_key")
-    return skew_join(ranked, totals, "area").selectExpr("area", "rank", "site_key", "sponsors", "sponsors / total AS share")
+    share = f"{appeal} / total AS share"
+    return skew_join(ranked, totals, "area").selectExpr("area", "rank", "site_key", "sponsors", share)
 
 
 def _area_weights(choices: DataFrame, leads: DataFrame, local_share: float) -> DataFrame:
@@ -77,6 +85,9 @@ def _area_weights(choices: DataFrame, leads: DataFrame, local_share: float) -> D
         .groupBy("sponsor_key", "area")
         .agg(F.sum("studies").alias("studies"), F.count("site_key").alias("used"))
     )
-    totals = visits.where(f"area = {_WORLD}").selectExpr("sponsor_key", "studies AS total")
-    weight = f"if(area = {_WORLD}, {1 - local_share}D, {local_share}D * studies / total) AS weight"
+    local = f"if(area = {_WORLD}, 0, {local_share}D * (studies - {_DISCOUNT}D))"
+    totals = visits.groupBy("sponsor_key").agg(
+        F.expr("coalesce(max(studies), 1) AS total"), F.expr(f"sum({local}) AS all_local")
+    )
+    weight = f"if(area = {_WORLD}, total - all_local, {local}) / total AS weight"
     return skew_join(visits, totals, "sponsor_key").selectExpr("sponsor_key", "area", "used", weight)

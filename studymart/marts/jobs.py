@@ -1,4 +1,4 @@
-"""Mart jobs on a data folder. Those that store tables keep them in ``output``, or else in a new shared folder."""
+"""Mart jobs on a data folder or staging area. Stored tables go to ``output``, or else to a new shared folder."""
 
 from datetime import date, datetime
 
@@ -18,6 +18,7 @@ from studymart.operators.incremental import high_water_mark
 from studymart.operators.rows import distinct_days, union_all
 from studymart.sources.folders import output_folder
 from studymart.sources.inputs import HOLIDAYS, DataFolder
+from studymart.staging.area import open_staging
 
 # No job reads the clock, so that every run can be repeated. These are the defaults for its parameters.
 RUN_TIME = datetime(2025, 10, 8)
@@ -29,14 +30,14 @@ def build_marts(
 ) -> DataFrame:
     """Build all ten marts from staging, and give an overview of them as stored."""
     marts = Marts(output_folder(spark, output))
-    marts.refresh(DataFolder(spark, data_dir), run_time)
+    marts.refresh(open_staging(spark, data_dir), run_time)
     return marts.overview()
 
 
 def _dimension(
     spark: SparkSession, data_dir: str, entity: Entity, output: str | None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    return Marts(output_folder(spark, output)).refresh_one(DataFolder(spark, data_dir), entity, run_time)
+    return Marts(output_folder(spark, output)).refresh_one(open_staging(spark, data_dir), entity, run_time)
 
 
 def dim_studies(
@@ -86,7 +87,7 @@ def dim_date(
 
 def _link_fact(spark: SparkSession, data_dir: str, link: Link, previous_refresh: date, output: str | None) -> DataFrame:
     """Bring the fact up to the day of the previous refresh, then upsert what has been staged since."""
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
     fact = Marts(output_folder(spark, output)).table(link.mart)
     refresh_fact(fact, StagingAsOf(staging, previous_refresh).staged(link), link.key)
     return refresh_fact(fact, staging.staged(link), link.key)
@@ -122,7 +123,7 @@ def fact_study_site(
 
 def high_water_delta(spark: SparkSession, data_dir: str, previous_refresh: date = PREVIOUS_REFRESH) -> DataFrame:
     """Count what a refresh would insert, replace and skip in each link fact that was last refreshed on that day."""
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
 
     def preview(link: Link) -> DataFrame:
         taken = StagingAsOf(staging, previous_refresh).staged(link)
@@ -136,7 +137,7 @@ def fact_study_snapshot(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Add the run date's snapshot of every study's status, enrollment and link counts, and return the history."""
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
     facts = {link: current_rows(staging, link) for link in LINKS}
     snapshots = Marts(output_folder(spark, output)).snapshots
     snapshots.append(take_snapshot(current_rows(staging, tables.STUDIES), facts, run_time), [run_time.date()])
@@ -145,7 +146,7 @@ def fact_study_snapshot(
 
 def refresh_marts_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the incremental refresh for each day on which studies were loaded, and return the snapshot history."""
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
     marts = Marts(output_folder(spark, output))
     marts.replay(staging, distinct_days(staging.staged(tables.STUDIES), STAMP))
     return marts.snapshots.read().drop("created_at")
@@ -153,7 +154,7 @@ def refresh_marts_daily(spark: SparkSession, data_dir: str, output: str | None =
 
 def monthly_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one snapshot for each month in which studies were loaded, as of its first load day."""
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
     snapshots = Marts(output_folder(spark, output)).monthly_snapshots
     snapshots.append_months(staging, distinct_days(staging.staged(tables.STUDIES), STAMP))
     return snapshots.read().drop("created_at")

@@ -113,6 +113,9 @@ class SnapshotTable:
         """The snapshot of the last stored date."""
         return self.read().where(_is_dated(self.dates()[-1:]))
 
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders()
+
 
 def _is_dated(dates: Sequence[date]) -> Column:
     return F.col("snapshot_date_key").isin([int(f"{day:%Y%m%d}") for day in dates])

@@ -12,7 +12,8 @@ from studymart.functions.studies import enrollment_category, is_active
 from studymart.model.tables import SITES, STAMP, STUDIES, Table
 from studymart.operators.rows import first_per_key
 from studymart.sources.batches import BATCH
-from studymart.sources.inputs import DataFolder, Staging
+from studymart.sources.inputs import Staging
+from studymart.staging.area import open_staging
 
 # The columns of the study dimension, in table order.
 STUDY_DIMENSION_COLUMNS = """
@@ -39,9 +40,9 @@ def current_rows(staging: Staging, table: Table) -> DataFrame:
 
 
 def read_current(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The latest rows of some staging tables of a data folder."""
-    folder = DataFolder(spark, data_dir)
-    return [current_rows(folder, table) for table in tables]
+    """The latest rows of some staging tables of a data folder or staging area."""
+    staging = open_staging(spark, data_dir)
+    return [current_rows(staging, table) for table in tables]
 
 
 @dataclass(frozen=True)

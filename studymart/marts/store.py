@@ -59,6 +59,10 @@ class Marts:
             if self.snapshots.admits(day):
                 self.refresh(StagingAsOf(staging, day), midnight(day), tables)
 
+    def unused_folders(self) -> list[str]:
+        stored = (*(self.table(table.mart) for table in STAGING_TABLES), self.snapshots, self.monthly_snapshots)
+        return [folder for mart in stored for folder in mart.unused_folders()]
+
     def overview(self) -> DataFrame:
         """One row per mart with its size, the range of its keys and its newest stamp."""
         marts = [(table.mart, table.key, STAMP) for table in STAGING_TABLES]

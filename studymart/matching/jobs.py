@@ -1,4 +1,4 @@
-"""Matching jobs on the staging tables of a data folder."""
+"""Matching jobs on the staging tables of a data folder or staging area."""
 
 from pyspark.sql import DataFrame, SparkSession
 

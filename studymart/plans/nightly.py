@@ -12,10 +12,13 @@ from studymart.ingest.compaction import CompactedDays
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.status import RunLog
 from studymart.marts.store import Marts
-from studymart.model.tables import STAMP, STUDIES
+from studymart.model.tables import STAGING_TABLES, STAMP, STUDIES
 from studymart.operators.incremental import high_water_mark
+from studymart.quality.checks import report
+from studymart.quality.declared import MART_CHECKS
+from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import Folder, output_folder
-from studymart.sources.inputs import DataFolder, Staging
+from studymart.sources.inputs import DataFolder
 from studymart.staging.area import StagingArea
 
 log = logging.getLogger(__name__)
@@ -33,16 +36,15 @@ class Warehouse:
     Each stage works out what is left to do from what is stored. The stages can therefore run together or from
     separate processes, and after a failure the same call continues where it stopped. A day is finished once it
     is loaded: replies that come for it later are landed, but not loaded.
-
-    ``history`` is staging from before this warehouse. The marts include it without it being copied.
     """
 
-    def __init__(self, root: Folder, history: Staging | None = None):
+    def __init__(self, root: Folder):
         self.extraction_log = RunLog(root / "extraction_log")
         self.landing = LandingZone(root / "landing")
         self.compacted = CompactedDays(root / "compacted")
-        self.staging = StagingArea(root / "staging", history)
+        self.staging = StagingArea(root / "staging")
         self.marts = Marts(root / "marts")
+        self.quality_report = ReplacedTable(root / "quality_report")
 
     def run(
         self, stages: Collection[Stage | str], replies: DataFrame | None = None, run_time: datetime | None = None
@@ -82,6 +84,16 @@ class Warehouse:
             return
         self.marts.refresh(self.staging, run_time)
 
+    def check(self) -> DataFrame:
+        """Run the declared checks on the stored marts, and store and return the report."""
+        marts = {table.mart: self.marts.read(table.mart) for table in STAGING_TABLES}
+        return self.quality_report.replace(report(marts, MART_CHECKS))
+
+    def unused_folders(self) -> list[str]:
+        """What failed runs and replaced versions have left behind. The warehouse itself never deletes anything."""
+        layers = (self.landing, self.compacted, self.staging, self.marts, self.quality_report)
+        return [folder for layer in layers for folder in layer.unused_folders()]
+
     def _unfinished(self, days: list[date]) -> list[date]:
         loaded = self.staging.loads()
         return [day for day in days if midnight(day) not in loaded]
@@ -91,7 +103,7 @@ def daily_run(
     spark: SparkSession, data_dir: str, stages: Collection[Stage | str] = tuple(Stage), output: str | None = None
 ) -> DataFrame:
     """Run the warehouse on the fetched pages, on top of the staged history, and return the newest snapshot."""
-    inputs = DataFolder(spark, data_dir)
-    warehouse = Warehouse(output_folder(spark, output), history=inputs)
-    warehouse.run(stages, inputs.replies())
+    warehouse = Warehouse(output_folder(spark, output))
+    warehouse.staging.adopt_history(data_dir)
+    warehouse.run(stages, DataFolder(spark, data_dir).replies())
     return warehouse.marts.snapshots.newest().drop("created_at")

@@ -10,10 +10,11 @@ from studymart.quality import checks, declared, rules
 from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import output_folder
 from studymart.sources.inputs import DataFolder
+from studymart.staging.area import open_staging
 
 
 def _marts(spark: SparkSession, data_dir: str, *sources: Table) -> checks.Tables:
-    staging = DataFolder(spark, data_dir)
+    staging = open_staging(spark, data_dir)
     return {table.mart: mart_rows(staging, table, RUN_TIME) for table in sources}
 
 
@@ -62,7 +63,7 @@ def check_cardinality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged keys that differ from the hash of their row's own values."""
-    return rules.stray_keys(DataFolder(spark, data_dir))
+    return rules.stray_keys(open_staging(spark, data_dir))
 
 
 def entity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,19 @@ class BatchFolder:
         self._markers.create_text(f"{batch.name}.json", json.dumps({"labels": batch.labels, "schemas": schemas}))
         self._read_so_far[batch.name] = batch
 
+    def unused_folders(self, in_use: Iterable[Batch] | None = None) -> list[str]:
+        """The data folders of all other batches than those in use, by default all that are published.
+
+        Whoever runs the warehouse may remove them at a time when no job is reading or writing.
+        """
+        keep = {f"{BATCH}={batch.name}" for batch in (self.published() if in_use is None else in_use)}
+        return [
+            (self.root / table / name).path
+            for table in self.root.names()
+            for name in (self.root / table).names()
+            if name.startswith(f"{BATCH}=") and name not in keep
+        ]
+
     def _batch(self, name: str) -> Batch:
         if name not in self._read_so_far:
             marker = json.loads(self._markers.read_text(f"{name}.json"))
@@ -118,3 +131,6 @@ class ReplacedTable:
         with self._versions.new_batch() as version:
             version.write(self._ROWS, rows, partition_by)
         return version.read(self._ROWS)
+
+    def unused_folders(self) -> list[str]:
+        return self._versions.unused_folders(self._versions.published()[-1:])

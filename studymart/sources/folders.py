@@ -28,6 +28,13 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._location)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.concurrency import for_each
@@ -15,12 +15,13 @@ from studymart.model.types import DATE, INT, LONG, TEXT, record
 from studymart.operators.rows import distinct_days, union_all
 from studymart.sources.batches import BATCH, Batch, BatchFolder, read_batches
 from studymart.sources.folders import Folder
-from studymart.sources.inputs import Staging
+from studymart.sources.inputs import DataFolder, Staging
 from studymart.staging.mentions import has_id, identified_documents
 from studymart.staging.normalize import candidate_counts, normalize_with_positions
 
 log = logging.getLogger(__name__)
 
+_HISTORY = "history.txt"
 _COUNTS = "load_counts"
 _SKIPPED = "skipped_documents"
 _REPORT_SCHEMAS = {
@@ -35,13 +36,24 @@ class StagingArea:
     """Loads become visible in all nine tables at once, and a load that is visible is never taken again.
 
     Each load has a folder of its own in every table, so a reader that filters on the stamp skips the others.
-    ``history`` holds loads from before the area existed. It is read where it is, ahead of the area's own rows.
     """
 
-    def __init__(self, root: Folder, history: Staging | None = None):
+    def __init__(self, root: Folder):
         self._spark = root.spark
+        self._root = root
         self._batches = BatchFolder(root)
-        self._history = history
+
+    def exists(self) -> bool:
+        return self._history() is not None or bool(self._batches.published())
+
+    def adopt_history(self, data_dir: str) -> None:
+        """From now on, count the staging tables of a data folder as earlier loads. They are read where they are."""
+        adopted = self._history()
+        location = Folder(self._spark, data_dir).qualified()
+        if adopted is None:
+            self._root.create_text(_HISTORY, location)
+        elif adopted != location:
+            raise ValueError(f"{self._root.path} already has its history in {adopted}")
 
     def loads(self) -> set[datetime]:
         """The stamps of the loads published here."""
@@ -49,7 +61,8 @@ class StagingArea:
 
     def staged(self, table: Table) -> DataFrame:
         """The visible rows. The extra column ``batch`` orders rows that share a key and a stamp; null is oldest."""
-        parts = [] if self._history is None else [self._history.staged(table).select(table.columns)]
+        history = self._history()
+        parts = [] if history is None else [DataFolder(self._spark, history).staged(table)]
         if batches := self._batches_with(table.name):
             parts.append(read_batches(table.name, batches))
         return union_all(parts) if parts else self._spark.createDataFrame([], table.schema)
@@ -106,6 +119,12 @@ class StagingArea:
         """The positions of the documents that were not loaded because they have no id."""
         return self._report(_SKIPPED)
 
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders()
+
+    def _history(self) -> str | None:
+        return self._root.read_text(_HISTORY) if (self._root / _HISTORY).exists() else None
+
     def _report(self, name: str) -> DataFrame:
         batches = self._batches_with(name)
         if not batches:
@@ -116,6 +135,12 @@ class StagingArea:
         return [batch for batch in self._batches.published() if table in batch.schemas]
 
 
+def open_staging(spark: SparkSession, path: str) -> Staging:
+    """The staging area at ``path``, or, if there is none, the staging tables of the data folder there."""
+    area = StagingArea(Folder(spark, path))
+    return area if area.exists() else DataFolder(spark, path)
+
+
 def load_stamps(tables: Mapping[Table, DataFrame]) -> list[datetime]:
     """The stamps in any of the tables, oldest first. There is one per load, however many rows it has."""
     stamps = union_all(rows.select(STAMP) for rows in tables.values()).distinct()

@@ -11,7 +11,7 @@ from studymart.sources.folders import output_folder, runs_in_one_process, unique
 from studymart.sources.inputs import DataFolder, Staging
 from studymart.sources.jdbc import Database
 from studymart.staging import mentions
-from studymart.staging.area import StagingArea
+from studymart.staging.area import StagingArea, open_staging
 from studymart.staging.database import StagingDatabase
 from studymart.staging.normalize import age_limits, normalize
 
@@ -113,7 +113,7 @@ def load_staging_database(spark: SparkSession, data_dir: str, url: str | None =
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach")
         url = f"jdbc:derby:memory:staging_{unique_suffix()};create=true"
-    source = DataFolder(spark, data_dir)
+    source = open_staging(spark, data_dir)
     target = StagingDatabase(Database(spark, url))
     target.append({table: source.staged(table) for table in STAGING_TABLES})
     return control_totals(target)
