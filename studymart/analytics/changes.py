@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import differs
-from studymart.functions.studies import is_active, known_enrollment
+from studymart.functions.dates import month_start
+from studymart.functions.studies import is_active, known_enrollment, study_month
 from studymart.marts.measures import with_country
 from studymart.model.tables import STAMP, Link
 from studymart.operators.history import carry_forward, daily_states, validity_periods
@@ -63,6 +64,29 @@ def enrollment_by_day(study_loads: DataFrame) -> DataFrame:
     )
 
 
+def completion_moves(study_loads: DataFrame) -> DataFrame:
+    """How often each study's completion month has moved in either direction between loads, and how far in all.
+
+    Loads in which the completion date is missing or not a real date are passed over.
+    """
+    dated = study_loads.withColumn("month", study_month("completion_date")).where(F.isnotnull("month"))
+    move = F.col("month") - F.lag("month").over(Window.partitionBy("study_key").orderBy("valid_from"))
+    first, current = F.min_by("month", "valid_from"), F.max_by("month", "valid_from")
+    return (
+        validity_periods(dated, "study_key", STAMP, ["month"])
+        .withColumn("move", move)
+        .groupBy("study_key")
+        .agg(
+            month_start(first).alias("first_completion"),
+            month_start(current).alias("current_completion"),
+            (current - first).alias("months_slipped"),
+            F.expr("count_if(move > 0) AS postponements"),
+            F.expr("count_if(move < 0) AS advances"),
+            F.expr("max(valid_from) FILTER (WHERE move IS NOT NULL) AS last_moved_at"),
+        )
+    )
+
+
 def site_activations(link_loads: DataFrame, sites: DataFrame) -> DataFrame:
     """Per load day and country, the study sites first seen then, their studies, and the sites that are new altogether.
 

@@ -1,8 +1,11 @@
 """Reports on the staging tables of a data folder or staging area."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.analytics import changes, geography, profiles, research, sketches, sponsors, timelines
+from studymart.analytics import changes, eligibility, geography, profiles, research, sketches, sponsors, timelines
+from studymart.marts.jobs import RUN_TIME
 from studymart.marts.star import read_current, site_dimension
 from studymart.model.tables import (
     CONDITIONS,
@@ -37,6 +40,11 @@ def enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.enrollment_by_day(open_staging(spark, data_dir).staged(STUDIES))
 
 
+def completion_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each study's completion date has moved since it was first loaded."""
+    return changes.completion_moves(open_staging(spark, data_dir).staged(STUDIES))
+
+
 def site_activation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the study sites that opened on each load day, by country."""
     link_loads = open_staging(spark, data_dir).staged(STUDY_SITES)
@@ -64,6 +72,11 @@ def site_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.peak_loads(*read_current(spark, data_dir, STUDIES, STUDY_SITES))
 
 
+def overdue_studies(spark: SparkSession, data_dir: str, as_of: date = RUN_TIME.date()) -> DataFrame:
+    """List the active studies whose status is probably out of date, and which so inflate every count of activity."""
+    return timelines.overdue(*read_current(spark, data_dir, STUDIES), as_of)
+
+
 def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each sponsor's studies, outcomes, enrollment and reach."""
     sources = (SPONSORS, STUDIES, STUDY_SPONSORS, STUDY_CONDITIONS, STUDY_SITES)
@@ -101,6 +114,11 @@ def combination_therapies(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.combinations(*read_current(spark, data_dir, STUDY_INTERVENTIONS))
 
 
+def eligibility_criteria_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the eligibility texts into criteria, and count the studies that use each and how they ended."""
+    return eligibility.criteria_usage(*read_current(spark, data_dir, STUDIES))
+
+
 def study_design_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total studies and enrollment over every subset of type, allocation, masking and purpose."""
     return research.design_cube(*read_current(spark, data_dir, STUDIES))

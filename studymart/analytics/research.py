@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studymart.analytics.sponsors import study_leads
 from studymart.functions.studies import has_status, is_active, known_enrollment, stopped_early, total_enrollment
-from studymart.operators.baskets import repeated_pairs, top_companions
+from studymart.operators.baskets import count_companions, repeated_pairs, top_companions
 from studymart.operators.joins import skew_join
 from studymart.operators.statistics import exact_median
 from studymart.sources.scratch import materialize
@@ -24,18 +24,18 @@ def landscape(
         has_status("COMPLETED").alias("completed"),
         known_enrollment().alias("enrollment"),
     )
-    linked = materialize(skew_join(study_conditions.select("study_key", "condition_key").distinct(), outcomes, "study_key"))
+    pairs = study_conditions.select("study_key", "condition_key").distinct()
+    linked = materialize(skew_join(pairs, outcomes, "study_key"))
     volumes = linked.groupBy("condition_key").agg(
         F.count("*").alias("studies"),
         F.count_if("active").alias("active_studies"),
         F.expr("try_divide(count_if(stopped), count_if(stopped OR completed)) AS stop_rate"),
     )
     sizes = exact_median(linked, "condition_key", "enrollment").withColumnRenamed("median", "median_enrollment")
-    competitors = (
-        skew_join(linked, study_leads(study_sponsors), "study_key")
-        .groupBy("condition_key")
-        .agg(F.count_distinct("sponsor_key").alias("lead_sponsors"))
-    )
+    competitors = count_companions(
+        linked.selectExpr("study_key AS basket", "condition_key AS subject"),
+        study_leads(study_sponsors).toDF("basket", "item"),
+    ).toDF("condition_key", "lead_sponsors")
     result = conditions.select("condition_key", "condition_name")
     for measures in (volumes, sizes, competitors):
         result = result.join(measures, "condition_key", "left")
@@ -56,7 +56,13 @@ def top_interventions(
     top = top_companions(subjects, items, count).toDF("condition_key", "place", "intervention_key", "studies")
     named = skew_join(top.join(conditions, "condition_key"), interventions, "intervention_key")
     return named.select(
-        "condition_key", "place", "condition_name", "intervention_key", "intervention_type", "intervention_name", "studies"
+        "condition_key",
+        "place",
+        "condition_name",
+        "intervention_key",
+        "intervention_type",
+        "intervention_name",
+        "studies",
     )
 
 

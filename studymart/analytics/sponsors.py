@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.studies import is_active, known_enrollment, stopped_early
+from studymart.operators.baskets import count_companions
 from studymart.operators.graph import page_rank, with_component
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
@@ -28,7 +29,8 @@ def portfolios(
     study_sites: DataFrame,
 ) -> DataFrame:
     """Every sponsor's known studies by role, and the outcomes, enrollment, conditions and sites of those it leads."""
-    roles = skew_join(study_roles(study_sponsors), studies, "study_key")
+    known = studies.select("study_key", "overall_status", "enrollment_count")
+    roles = materialize(skew_join(study_roles(study_sponsors), known, "study_key"))
     leads = F.col("is_lead")
     outcomes = roles.groupBy("sponsor_key").agg(
         F.count_if(leads).alias("led_studies"),
@@ -37,18 +39,12 @@ def portfolios(
         F.count_if(leads & stopped_early()).alias("stopped_studies"),
         F.sum(F.when(leads, known_enrollment())).alias("total_enrollment"),
     )
-    linked = study_conditions.selectExpr("study_key", "condition_key AS entity_key", "false AS is_site").union(
-        study_sites.selectExpr("study_key", "site_key", "true")
-    )
-    reach = (
-        skew_join(linked, roles.where(leads).select("study_key", "sponsor_key"), "study_key")
-        .drop("study_key")
-        .distinct()
-        .groupBy("sponsor_key")
-        .agg(F.expr("count_if(NOT is_site) AS conditions"), F.expr("count_if(is_site) AS sites"))
-    )
-    named = sponsors.select("sponsor_key", "sponsor_name", "sponsor_class")
-    return named.join(outcomes, "sponsor_key", "left").join(reach, "sponsor_key", "left").fillna(0)
+    result = sponsors.select("sponsor_key", "sponsor_name", "sponsor_class").join(outcomes, "sponsor_key", "left")
+    led = roles.where(leads).selectExpr("study_key AS basket", "sponsor_key AS subject")
+    for name, links, key in (("conditions", study_conditions, "condition_key"), ("sites", study_sites, "site_key")):
+        linked = links.selectExpr("study_key AS basket", f"{key} AS item").distinct()
+        result = result.join(count_companions(led, linked).toDF("sponsor_key", name), "sponsor_key", "left")
+    return result.fillna(0)
 
 
 def collaborations(study_sponsors: DataFrame) -> DataFrame:

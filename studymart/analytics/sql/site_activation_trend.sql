@@ -6,6 +6,7 @@ WITH activations AS (
 )
 SELECT *, (sum(activations) OVER (PARTITION BY country ORDER BY activation_date))::BIGINT AS cumulative_activations
 FROM (SELECT activation_date, nullif(country, '') AS country, count(*) AS activations,
-             count(DISTINCT study_key) AS studies, count(DISTINCT site_key) FILTER (debut = activation_date) AS new_sites
+             count(DISTINCT study_key) AS studies,
+             count(DISTINCT site_key) FILTER (debut = activation_date) AS new_sites
       FROM activations LEFT JOIN latest_sites USING (site_key)
       GROUP BY 1, 2)

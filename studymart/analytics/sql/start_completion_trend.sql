@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT date_trunc('quarter', first_month) AS started, date_trunc('quarter', last_month) AS completed FROM latest_studies
+    SELECT date_trunc('quarter', first_month) AS started, date_trunc('quarter', last_month) AS completed
+    FROM latest_studies
 ), quarters AS (
     SELECT q, (SELECT count(*) FROM dated WHERE started = q) AS starts,
            (SELECT count(*) FROM dated WHERE completed = q) AS completions

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT site_key, floor(latitude)::INTEGER AS cell_lat, if(longitude = 180, -180, floor(longitude))::INTEGER AS cell_lon
+    SELECT site_key, floor(latitude)::INTEGER AS cell_lat,
+           if(longitude = 180, -180, floor(longitude))::INTEGER AS cell_lon
     FROM located_sites
 ), recruiting AS (
     SELECT DISTINCT study_key, cell_lat AS lat, cell_lon AS lon

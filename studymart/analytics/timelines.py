@@ -1,10 +1,12 @@
-"""When studies run, going by their own start and completion dates and whatever their status."""
+"""When studies run, going by their own start and completion dates rather than by their status."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.functions.dates import month_start
-from studymart.functions.studies import study_month
+from studymart.functions.dates import month_number, month_start
+from studymart.functions.studies import is_active, study_month
 from studymart.marts.measures import with_country
 from studymart.operators.intervals import peaks, running_per_step
 from studymart.operators.joins import skew_join
@@ -66,6 +68,22 @@ def peak_loads(studies: DataFrame, study_sites: DataFrame) -> DataFrame:
     )
 
 
+def overdue(studies: DataFrame, as_of: date, verify_within_months: int = 24) -> DataFrame:
+    """Active studies whose completion month is over, or whose status has not been verified for too long."""
+    now = month_number(F.lit(as_of))
+    return (
+        studies.where(is_active())
+        .select(
+            "study_key",
+            "nct_id",
+            "overall_status",
+            (now - study_month("completion_date")).alias("months_past_completion"),
+            (now - study_month("status_verified_date")).alias("months_unverified"),
+        )
+        .where(f"months_past_completion > 0 OR months_unverified > {verify_within_months}")
+    )
+
+
 def _while_running(links: DataFrame, place: str, studies: DataFrame) -> DataFrame:
     running = study_months(studies).where("first <= last")
     return skew_join(links.select("study_key", place).distinct(), running, "study_key")

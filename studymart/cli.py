@@ -36,11 +36,12 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
         replies = spark.read.schema(REPLY).parquet(arguments.replies)
     elif arguments.json_pages:
         replies = read_json_pages(Folder(spark, arguments.json_pages))
-    warehouse.run(arguments.stages, replies, arguments.run_time)
+    warehouse.run(arguments.stages, replies, arguments.run_time, arguments.full_refresh)
 
 
 def _import_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Warehouse(Folder(spark, arguments.warehouse)).compacted.replace(read_parquet_pages(Folder(spark, arguments.archive)))
+    shards = read_parquet_pages(Folder(spark, arguments.archive))
+    Warehouse(Folder(spark, arguments.warehouse)).compacted.replace(shards)
 
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -92,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--json-pages", help="a folder of <date>/<page number>.json files")
     nightly.add_argument("--history", help="a data folder whose staging tables precede this warehouse")
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: the stamp of the newest load")
+    nightly.add_argument("--full-refresh", action="store_true", help="rebuild the link facts from all loads")
 
     archive = warehouse_command("import-pages", _import_pages, "Compact an archive of Parquet pages, ready to load.")
     archive.add_argument("archive", help="a folder of <date>/<page number>.parquet files")
@@ -105,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         subparser = jobs.add_parser(name, help=summary.splitlines()[0], description=summary)
         subparser.add_argument("data_dir")
-        subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+        subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         for option, settings in _options_of(job).items():
             subparser.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
         subparser.set_defaults(command=_run_job)

@@ -42,5 +42,5 @@ def study_month(column: str, full_dates: bool = True) -> Column:
 
 
 def duration_months(full_dates: bool = True) -> Column:
-    """Calendar months from ``start_date`` to ``completion_date``; negative if they are the wrong way round."""
+    """Calendar months from ``start_date`` to ``completion_date``; negative if the end comes first."""
     return study_month("completion_date", full_dates) - study_month("start_date", full_dates)

@@ -1,7 +1,7 @@
 """Audits of the raw layer: gaps in the page sequence, drift in the JSON, and changes from day to day."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from studymart.functions.columns import differs, is_present
 from studymart.ingest.pages import decode_replies, kept_pages
 from studymart.model.documents import DOCUMENT, ID_PATH, PAGE, PROTOCOL
+from studymart.model.types import DATE, LONG, TEXT, record
 from studymart.operators.joins import skew_join
 from studymart.operators.rows import distinct_days, first_per_key
 from studymart.operators.sequences import with_previous
@@ -49,11 +50,23 @@ def audit_page_sequence(replies: DataFrame) -> DataFrame:
     )
 
 
+def failed_pages(replies: DataFrame) -> DataFrame:
+    """The pages that never got a good reply, with the token to ask for them again and how the last attempt ended."""
+    last_attempt = F.max_by(F.struct("page_token", "http_status", "problem", "fetched_at"), "fetch_id")
+    return (
+        decode_replies(replies)
+        .groupBy(*PAGE)
+        .agg(F.count("*").alias("attempts"), F.count("problem").alias("failures"), last_attempt.alias("last"))
+        .where("failures = attempts")
+        .select(*PAGE, "attempts", "last.*")
+    )
+
+
 def profile_json_paths(replies: DataFrame) -> DataFrame:
     """How often each JSON path occurs with each type in a day's pages, and on how many of them.
 
     Paths look like ``studies[].protocolSection.designModule``. The walk is done in Python because it goes to
-    any depth and must tell ``120`` from ``120.0`` as written. Each page leaves its task already counted.
+    any depth and must tell ``120`` from ``120.0`` as written. Only counts leave the tasks.
     """
     json_types = {
         dict: "object",
@@ -64,35 +77,43 @@ def profile_json_paths(replies: DataFrame) -> DataFrame:
         float: "float",
         type(None): "null",
     }
+    schema = record(ingest_date=DATE, path=TEXT, json_type=TEXT, occurrences=LONG, page_count=LONG)
 
     def count_values(body: str) -> Counter:
         counts = Counter()
-        pending = list(json.loads(body).items())
+        pending = [(key, [value]) for key, value in json.loads(body).items()]
         while pending:
-            path, value = pending.pop()
-            counts[path, json_types[type(value)]] += 1
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", child) for key, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
+            path, values = pending.pop()
+            for kind, count in Counter(map(type, values)).items():
+                counts[path, json_types[kind]] += count
+            members, elements = defaultdict(list), []
+            for value in values:
+                if type(value) is dict:
+                    for key, child in value.items():
+                        members[key].append(child)
+                elif type(value) is list:
+                    elements += value
+            pending += [(f"{path}.{key}", children) for key, children in members.items()]
+            if elements:
+                pending.append((f"{path}[]", elements))
         return counts
 
     def count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for day, body in zip(batch["ingest_date"], batch["body"]):
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"ingest_date": day.as_py(), "path": path, "json_type": json_type, "occurrences": count}
-                        for (path, json_type), count in count_values(body.as_py()).items()
-                    ]
-                )
+            occurrences, pages = Counter(), Counter()
+            for day, body in zip(batch["ingest_date"].to_pylist(), batch["body"]):
+                counts = {(day, *key): count for key, count in count_values(body.as_py()).items()}
+                occurrences.update(counts)
+                pages.update(counts.keys())
+            rows = [(*key, count, pages[key]) for key, count in occurrences.items()]
+            yield pa.record_batch(list(zip(*rows)), names=schema.names)
 
     return (
         kept_pages(decode_replies(replies))
         .select("ingest_date", "body")
-        .mapInArrow(count_pages, "ingest_date date, path string, json_type string, occurrences bigint")
+        .mapInArrow(count_pages, schema)
         .groupBy("ingest_date", "path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("page_count"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("page_count").alias("page_count"))
     )
 
 

@@ -95,6 +95,11 @@ def page_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_page_sequence(DataFolder(spark, data_dir).replies())
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages whose every fetch failed, as a work list for the fetcher."""
+    return audit.failed_pages(DataFolder(spark, data_dir).replies())
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the JSON paths and types of each day's pages, to show when the source changes its format."""
     return audit.profile_json_paths(DataFolder(spark, data_dir).replies())

@@ -5,5 +5,5 @@ SELECT ingest_date, page_no,
        replies, bad_replies
 FROM kept_replies
 JOIN (SELECT ingest_date, page_no, count(*) AS replies, count(*) FILTER (NOT is_good) AS bad_replies
-      FROM judged_replies GROUP BY ALL) USING (ingest_date, page_no)
+      FROM decoded_replies GROUP BY ALL) USING (ingest_date, page_no)
 WINDOW day AS (PARTITION BY ingest_date ORDER BY page_no)

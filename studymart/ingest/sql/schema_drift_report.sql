@@ -3,7 +3,8 @@ WITH RECURSIVE nodes(ingest_date, page_no, path, value) AS (
     UNION ALL
     SELECT ingest_date, page_no, path || coalesce('.' || key, '[]'), child
     FROM (SELECT ingest_date, page_no, path, unnest(json_keys(value)) AS key,
-                 unnest(if(json_type(value) = 'OBJECT', json_extract(value, '$.*'), json_extract(value, '$[*]'))) AS child
+                 unnest(if(json_type(value) = 'OBJECT', json_extract(value, '$.*'), json_extract(value, '$[*]')))
+                     AS child
           FROM nodes
           WHERE json_type(value) IN ('OBJECT', 'ARRAY'))
 )

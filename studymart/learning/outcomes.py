@@ -89,7 +89,8 @@ def duration_estimates(studies: DataFrame, context: DataFrame) -> Predictions:
         learner = LinearRegression(labelCol="log_months", solver="l-bfgs", regParam=0.001, maxIter=50, tol=1e-4)
         examples = learner.fit(training.withColumn("log_months", F.log("label"))).transform(examples)
         estimate = F.expr(f"least(greatest(exp(prediction), {SHORTEST_MONTHS}D), {LONGEST_MONTHS}D)")
-    rows = examples.select("study_key", "split", F.col("label").alias("actual_months"), estimate.alias("predicted_months"))
+    actual = F.col("label").alias("actual_months")
+    rows = examples.select("study_key", "split", actual, estimate.alias("predicted_months"))
     error = rows.where(TEST).selectExpr("avg(abs(predicted_months - actual_months))").first()[0]
     return Predictions(rows, "mean absolute error", error)
 

@@ -20,6 +20,9 @@ _WORLD = "''"
 # Absolute discounting: one study site in a city may be chance, so this much of each city's count goes to the world.
 _DISCOUNT = 0.75
 
+# A large sponsor's ranks are listed in pieces, so that no row has to hold them all.
+_RANKS_PER_ARRAY = 10_000
+
 
 def suggest_sites(
     study_sponsors: DataFrame, study_sites: DataFrame, sites: DataFrame, count: int = 10, local_share: float = 0.5
@@ -45,7 +48,11 @@ def suggest_sites(
     offers = materialize(_ranked_sites(in_areas))
     visits = materialize(_area_weights(in_areas, leads, local_share))
 
-    wanted = visits.selectExpr("sponsor_key", "area", f"explode(sequence(1, used + {count})) AS rank")
+    wanted = (
+        visits.withColumn("last", F.col("used") + count)
+        .withColumn("first", F.expr(f"explode(sequence(1, last, {_RANKS_PER_ARRAY}))"))
+        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {_RANKS_PER_ARRAY - 1}, last)))"))
+    )
     shortlist = (
         skew_join(wanted, offers, ["area", "rank"])
         .select("sponsor_key", "site_key")
@@ -71,7 +78,7 @@ def _ranked_sites(choices: DataFrame) -> DataFrame:
     appeal = f"if(area = {_WORLD}, sponsors, sqrt(sponsors))"
     popularity = choices.groupBy("area", "site_key").agg(F.count("*").alias("sponsors"))
     totals = popularity.groupBy("area").agg(F.expr(f"sum({appeal}) AS total"))
-    blocked = popularity.withColumns({"fewer": -F.col("sponsors"), "key_range": F.substring("site_key", 1, 2)})
+    blocked = popularity.withColumns({"fewer": -F.col("sponsors"), "key_range": F.substring("site_key", 1, 3)})
     ranked = with_rank(blocked, ["area"], ["fewer", "key_range"], "site_key")
     share = f"{appeal} / total AS share"
     return skew_join(ranked, totals, "area").selectExpr("area", "rank", "site_key", "sponsors", share)

@@ -8,15 +8,17 @@ Vectors are summed per study and handed back, so the members of a study are neve
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Normalizer, StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
-_AXES = tuple(f"axis_{number}" for number in range(48))
+_DIMENSIONS = 48
 _SMOOTHING_STEPS = 5
 _MOST_AREAS_BY_DEFAULT = 500
 
@@ -36,7 +38,7 @@ def therapeutic_areas(
     )
     volumes = members.groupBy("item").agg(F.count("*").alias("studies"))
     known = conditions.selectExpr("concat('c', condition_key) AS item", "condition_key", "condition_name")
-    is_placed = F.isnotnull(_AXES[0])
+    is_placed = F.isnotnull("vector")
     described = materialize(known.join(volumes, "item", "left").fillna(0).join(_embed(members), "item", "left"))
 
     placed_count = described.where(is_placed).count()
@@ -69,22 +71,27 @@ def _embed(members: DataFrame) -> DataFrame:
         .selectExpr("item", "context", "part / contexts AS weight")
         .union(totals.selectExpr("item", "item", "-own_part"))
     )
-    start = (f"if(xxhash64(item, {number}) < 0, -1D, 1D) AS {axis}" for number, axis in enumerate(_AXES))
-    sums = [F.expr(f"sum({axis}) AS {axis}") for axis in _AXES]
-    means = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in _AXES]
-    vectors = weights.where("item = context").selectExpr("item", *start)
+    sums, means = _vector("sum(get(vector, {}))"), _vector("sum(weight * get(vector, {}))")
+    vectors = weights.where("item = context").select("item", _vector("if(xxhash64(item, {}) < 0, -1D, 1D)"))
     for _ in range(_SMOOTHING_STEPS):
-        contexts = skew_join(weights, vectors, "item").groupBy("context").agg(*sums)
-        vectors = skew_join(weights, contexts, "context").groupBy("item").agg(*means)
+        contexts = skew_join(weights, vectors, "item").groupBy("context").agg(sums)
+        vectors = skew_join(weights, contexts, "context").groupBy("item").agg(means)
     return vectors
 
 
+def _vector(component: str) -> Column:
+    """The column ``vector``, from an expression in which ``{}`` stands for the dimension."""
+    return F.expr(f"array({', '.join(map(component.format, range(_DIMENSIONS)))}) AS vector")
+
+
 def _cluster(vectors: DataFrame, count: int) -> DataFrame:
     """Add a ``cluster`` by direction, after taking out the mean that smoothing pulls all vectors towards."""
     if count < 2:
         return vectors.withColumn("cluster", F.lit(0))
-    centre = vectors.selectExpr(*(f"avg({axis})" for axis in _AXES)).first()
-    centred = vectors.withColumns({axis: F.expr(f"{axis} - ({mean!r}D)") for axis, mean in zip(_AXES, centre)})
-    assembled = VectorAssembler(inputCols=list(_AXES), outputCol="vector").transform(centred).drop(*_AXES)
-    directions = Normalizer(inputCol="vector", outputCol="features").transform(assembled)
-    return KMeans(k=count, seed=1, predictionCol="cluster").fit(directions).transform(directions)
+    stages = [
+        StandardScaler(inputCol="vector", outputCol="centred", withMean=True, withStd=False),
+        Normalizer(inputCol="centred", outputCol="features"),
+        KMeans(k=count, seed=1, predictionCol="cluster"),
+    ]
+    vectors = vectors.withColumn("vector", array_to_vector(F.col("vector")))
+    return Pipeline(stages=stages).fit(vectors).transform(vectors)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import stamp_literal
-from studymart.marts.star import latest_rows
+from studymart.marts.star import latest_rows, newest_first
 from studymart.model.tables import STAMP
 from studymart.operators.incremental import high_water_mark, is_after, upsert
-from studymart.sources.batches import ReplacedTable
+from studymart.sources.batches import BATCH, ReplacedTable
 
 
 def refresh_fact(fact: ReplacedTable, staged: DataFrame, key: str) -> DataFrame:
@@ -22,9 +22,10 @@ def refresh_fact(fact: ReplacedTable, staged: DataFrame, key: str) -> DataFrame:
         return fact.replace(latest_rows(staged, key))
     stored = fact.read()
     delta = staged.where(is_after(STAMP, high_water_mark(stored, STAMP)))
-    if delta.isEmpty():
+    has_new_columns = not set(delta.columns) <= {*stored.columns, BATCH}
+    if not has_new_columns and delta.isEmpty():
         return stored
-    return fact.replace(upsert(stored, latest_rows(delta, key), key))
+    return fact.replace(upsert(stored, delta, key, newest_first(delta)).drop(BATCH))
 
 
 def preview_refresh(fact_keys: DataFrame, high_water: datetime | None, staged: DataFrame, key: str) -> DataFrame:

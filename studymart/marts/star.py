@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.functions.ages import age_group
@@ -29,10 +29,14 @@ STUDY_DIMENSION_COLUMNS = """
 """.split()
 
 
-def latest_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's row from the newest load that has it. Of two loads with one stamp, the later published wins."""
-    newest_first = [F.desc(name) for name in (STAMP, BATCH) if name in rows.columns]
-    return first_per_key(rows, [key], newest_first).drop(BATCH)
+def newest_first(staged: DataFrame) -> list[Column]:
+    """The order of loads. Of two loads with one stamp, the one published later is the newer."""
+    return [F.desc(name) for name in (STAMP, BATCH) if name in staged.columns]
+
+
+def latest_rows(staged: DataFrame, key: str) -> DataFrame:
+    """Each key's row from the newest load that has it."""
+    return first_per_key(staged, [key], newest_first(staged)).drop(BATCH)
 
 
 def current_rows(staging: Staging, table: Table) -> DataFrame:

@@ -54,7 +54,7 @@ class Marts:
         log.info("Refreshed %d marts as of %s", len(tables), run_time)
 
     def replay(self, staging: Staging, run_days: Sequence[date], tables: Sequence[Table] = SNAPSHOT_SOURCES) -> None:
-        """Run the refresh for past days in turn, each on what staging held by then, from the first without a snapshot."""
+        """Refresh for each past day that has no snapshot yet, oldest first, on what staging held by then."""
         for day in sorted(run_days):
             if self.snapshots.admits(day):
                 self.refresh(StagingAsOf(staging, day), midnight(day), tables)

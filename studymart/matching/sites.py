@@ -58,7 +58,7 @@ def group_sites(sites: DataFrame, study_sites: DataFrame) -> DataFrame:
         "best.city",
         "best.country",
         "facility_sites",
-        "CASE WHEN named_component IS NOT NULL THEN 'place' WHEN site_key != best.site_key THEN 'name' END AS matched_by",
+        "if(named_component IS NOT NULL, 'place', if(site_key != best.site_key, 'name', NULL)) AS matched_by",
     )
 
 

@@ -1,3 +1,3 @@
 -- Each page's last good reply.
-SELECT * FROM judged_replies WHERE is_good
+SELECT * FROM decoded_replies WHERE is_good
 QUALIFY row_number() OVER (PARTITION BY ingest_date, page_no ORDER BY fetch_id DESC) = 1

@@ -1,10 +1,6 @@
--- Each study's latest row, with its activity and with the months of its dates where those are real.
+-- Each study's latest row, with its activity and its enrollment where that is positive.
 SELECT *,
-       coalesce(overall_status IN ('RECRUITING', 'ACTIVE_NOT_RECRUITING', 'ENROLLING_BY_INVITATION'), false) AS is_active,
-       CASE WHEN enrollment_count > 0 THEN enrollment_count END AS known_enrollment,
-       CASE WHEN regexp_full_match(start_date, '\d{4}-\d{2}(-\d{2})?') AND start_date >= '0001'
-            THEN date_trunc('month', try_cast(left(start_date || '-01', 10) AS DATE))::DATE END AS first_month,
-       CASE WHEN regexp_full_match(completion_date, '\d{4}-\d{2}(-\d{2})?') AND completion_date >= '0001'
-            THEN date_trunc('month', try_cast(left(completion_date || '-01', 10) AS DATE))::DATE END AS last_month
-FROM stg_studies
+       (overall_status IN ('RECRUITING', 'ACTIVE_NOT_RECRUITING', 'ENROLLING_BY_INVITATION')) IS TRUE AS is_active,
+       CASE WHEN enrollment_count > 0 THEN enrollment_count END AS known_enrollment
+FROM dated_studies
 QUALIFY row_number() OVER (PARTITION BY study_key ORDER BY etl_created_at DESC) = 1

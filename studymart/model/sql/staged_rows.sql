@@ -5,4 +5,5 @@ FROM (SELECT 'studies' AS table_name, list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS
       UNION SELECT 'conditions', list_value(UNPACK(COLUMNS(*)::VARCHAR)), etl_created_at FROM stg_conditions
       UNION SELECT 'interventions', list_value(UNPACK(COLUMNS(*)::VARCHAR)), etl_created_at FROM stg_interventions
       UNION SELECT 'sites', list_value(UNPACK(COLUMNS(*)::VARCHAR)), etl_created_at FROM stg_sites
-      UNION SELECT replace(model, 'fact_', '') || 's', [link_key, study_key, entity_key], etl_created_at FROM staged_links)
+      UNION SELECT replace(model, 'fact_', '') || 's', [link_key, study_key, entity_key], etl_created_at
+      FROM staged_links)

@@ -1,7 +1,9 @@
-"""Counting items that occur in the same basket. Inputs have one row per distinct ``basket`` and ``item``.
+"""Counting items that occur in the same basket.
+
+``items`` has one row per distinct ``basket`` and ``item``, and ``subjects`` one per ``basket`` and ``subject``.
 
 Pairing up the items of a basket costs the square of its size, and a single huge basket would swamp everything else
-with pairs that occur only there. Both operators therefore set each item's largest basket aside, form pairs in the
+with pairs that occur only there. These operators therefore set each item's largest basket aside, form pairs in the
 other baskets only, and account for the one set aside by a lookup. The results are exact.
 """
 
@@ -28,22 +30,20 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
         return pairable.selectExpr("basket", *(f"{column} AS {column}_{name}" for column in per_item.columns))
 
     formed = skew_join(side("a"), side("b"), "basket").where("item_a < item_b")
-    overlooked = "if(largest_a < largest_b, struct(largest_a.basket, item_b AS item), struct(largest_b.basket, item_a AS item))"
+    overlooked = ("least(largest_a, largest_b).basket AS basket", "if(largest_a < largest_b, item_b, item_a) AS item")
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    counted = formed.selectExpr(*pair, f"inline(array({overlooked}))").groupBy(*pair, "basket", "item").count()
+    counted = formed.selectExpr(*pair, *overlooked).groupBy(*pair, "basket", "item").count()
     return _add_lookup(counted, items).where("together >= 2").select(*pair, "together")
 
 
 def top_companions(subjects: DataFrame, items: DataFrame, count: int) -> DataFrame:
     """For each ``subject``, the ``count`` items that share most baskets with it: ``place``, ``item`` and ``together``.
 
-    ``subjects`` has one row per ``basket`` and ``subject``. Ties go to the lesser item. Items that a subject meets only
-    in its largest basket all tie at one, so no more than that basket's least ``count`` items can reach the list.
+    Ties go to the lesser item. Items that a subject meets only in its largest basket all tie at one, so no more than
+    that basket's least ``count`` items can reach the list.
     """
-    sized = skew_join(subjects, _basket_sizes(items), "basket")
-    largest = first_per_key(sized, ["subject"], [F.desc("size"), "basket"]).select("subject", "basket")
-    others = skew_join(subjects, largest.toDF("subject", "largest"), "subject").where("basket != largest")
-    formed = skew_join(others, items, "basket").selectExpr("subject", "largest AS basket", "item", "1 AS count")
+    largest = _largest_baskets(subjects, items)
+    formed = _met_elsewhere(subjects, items, largest).withColumn("count", F.lit(1))
     least_items = top_per_key(items, ["basket"], ["item"], count)
     fallbacks = skew_join(largest, least_items, "basket").selectExpr("subject", "basket", "item", "0 AS count")
     counted = formed.union(fallbacks).groupBy("subject", "basket", "item").agg(F.sum("count").alias("count"))
@@ -51,6 +51,25 @@ def top_companions(subjects: DataFrame, items: DataFrame, count: int) -> DataFra
     return ranked.select("subject", "place", "item", "together")
 
 
+def count_companions(subjects: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``subject`` that shares a basket with any item, the number of distinct such items, as ``companions``."""
+    largest = _largest_baskets(subjects, items)
+    further = skew_join(_met_elsewhere(subjects, items, largest).distinct(), items, ["basket", "item"], "left_anti")
+    counts = largest.select("subject", "size").union(further.selectExpr("subject", "1"))
+    return counts.groupBy("subject").agg(F.sum("size").alias("companions"))
+
+
+def _largest_baskets(subjects: DataFrame, items: DataFrame) -> DataFrame:
+    return first_per_key(skew_join(subjects, _basket_sizes(items), "basket"), ["subject"], [F.desc("size"), "basket"])
+
+
+def _met_elsewhere(subjects: DataFrame, items: DataFrame, largest: DataFrame) -> DataFrame:
+    """A row for each item of each other basket of a subject. Its ``basket`` is the subject's largest."""
+    others = skew_join(subjects, largest.selectExpr("subject", "basket AS largest"), "subject")
+    met = skew_join(others.where("basket != largest"), items, "basket")
+    return met.selectExpr("subject", "largest AS basket", "item")
+
+
 def _basket_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("basket").agg(F.count("*").alias("size"))
 

@@ -3,8 +3,6 @@
 No node's neighbours are ever gathered in one place, so a node with a third of all edges is no obstacle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +12,17 @@ from studymart.sources.scratch import materialize
 _STEPS_PER_CHECKPOINT = 10
 
 
-def star_edges(rows: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
-    """Edges that connect all nodes of each group, by joining every node to the group's least.
-
-    That takes one edge per node, where joining all pairs would take the square of the group's size.
-    """
-    hubs = rows.groupBy(*group).agg(F.min(node).alias("target"), F.max(node).alias("_greatest"))
-    members = rows.select(*group, F.col(node).alias("source"))
-    edges = skew_join(members, hubs.where("target != _greatest"), group)
-    return edges.where("source != target").select("source", "target")
-
-
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the column ``component``: one and the same node for all nodes that a chain of edges connects.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    In each step every node merges into whichever of itself and its neighbours has the lowest hash. The graph
-    shrinks by a constant factor on average whatever its shape, so long chains take logarithmic time too.
+    In each step the nodes draw lots, and every node merges into the lowest draw within two edges of it (Łącki,
+    Mirrokni and Włodarczyk, "Connected components at scale via local contractions", 2018). A star or clique is gone
+    after one step. Any graph shrinks by a constant factor on average, so long chains take logarithmic time too.
     """
     merges = []
     edges = materialize(_undirected(edges))
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("source", "target"):
             edges = skew_join(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
@@ -57,13 +44,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> str:
-        return f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)"
+    """For each ``node`` with an edge, the ``component`` that it merges into."""
 
-    drawn = edges.selectExpr(
-        "explode(array(source, target)) AS node", f"least({ticket('source')}, {ticket('target')}) AS ticket"
-    )
-    return drawn.groupBy("node").agg(F.expr("min(ticket).node AS component"))
+    def lot(end: str) -> str:
+        return f"struct(xxhash64({seed}, {end}) AS draw, {end} AS holder)"
+
+    neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    nearby = neighbours.groupBy("neighbour").agg(F.expr(f"min(least({lot('node')}, {lot('neighbour')})) AS lot"))
+    return skew_join(neighbours, nearby, "neighbour").groupBy("node").agg(F.expr("min(lot).holder AS component"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -1,16 +1,19 @@
 """The steps of an incremental refresh: find the cutoff, take what is newer, merge it in."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import stamp_literal
+from studymart.operators.rows import first_per_key, union_all
 
 
 def high_water_mark(target: DataFrame, column: str) -> datetime | None:
     """The newest stamp in the target, or None if it is empty."""
-    return target.agg(F.max(column)).first()[0]
+    newest = target.select(column).orderBy(F.desc(column)).first()
+    return None if newest is None else newest[0]
 
 
 def is_after(column: str, mark: datetime | None) -> Column:
@@ -18,11 +21,12 @@ def is_after(column: str, mark: datetime | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > stamp_literal(mark)
 
 
-def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """Replace the target's rows by the delta's rows with the same key, and add the others.
+def upsert(target: DataFrame, delta: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
+    """Replace the target's rows by the delta's rows with the same key, and add the others, in one shuffle.
 
-    Both sides hold a key once. Rows are replaced whole and none is removed. A column that only the delta has
-    is appended, null for the rows kept; a column that the delta lacks stays, null for the delta's rows.
+    Of several delta rows with one key, the first in ``order`` counts. Rows are replaced whole and none is removed.
+    A column that only the delta has is appended, null for the rows kept; a column that the delta lacks stays, null
+    for the delta's rows.
     """
-    kept = target.join(delta.select(key), key, "left_anti").select(target.columns)
-    return kept.unionByName(delta, allowMissingColumns=True)
+    both = union_all([target, delta.withColumn("_is_new", F.lit(True))])
+    return first_per_key(both, [key], [F.desc("_is_new"), *order]).drop("_is_new")

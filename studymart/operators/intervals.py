@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def sweep(intervals: DataFrame, key: str) -> DataFrame:
-    """For each ``step`` at which an interval of a key begins or ends, how many are ``starting``, ``ending``, ``running``.
+    """The intervals ``starting``, ``ending`` and ``running`` at each ``step`` where one of a key's begins or ends.
 
     An interval covers the integers from ``first`` through ``last``. The ends are counted before the running sum, so
     a key's window has one row per step, however many intervals the key has.

@@ -32,6 +32,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out to all shuffle partitions, ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would leave a small input that explodes to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+
+
 def distinct_days(rows: DataFrame, column: ColumnOrName) -> list[date]:
     """The dates that occur in a date or timestamp column, oldest first. The calendar bounds their number."""
     days = rows.select(as_column(column).cast("date")).distinct().collect()

@@ -3,82 +3,97 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.operators.graph import star_edges
 from studymart.operators.joins import skew_join
+from studymart.operators.rows import spread
 from studymart.sources.scratch import materialize
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches the threshold: ``id_a < id_b``, ``shared``, ``similarity``.
 
-    ``members`` has one row per distinct ``id`` and ``member``. Equal sets are reduced to one before the search. The
-    search uses prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008): with
-    members ordered from rare to common, two similar sets must share one of their first few. Common members thus
-    count in full but hardly ever bring up a candidate.
+    ``members`` has one row per distinct ``id`` and ``member``, and stays in that form, so a set may be of any size.
+    Equal sets are recognised by a 128-bit fingerprint and take part in the search as one. The search uses prefix
+    filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008): two similar sets must
+    share one of their rarest few members. Common members thus count in full but hardly ever bring up a candidate.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
-    sets = materialize(
-        skew_join(members, frequencies, "member")
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, member))).member AS members"))
-        .where(F.size("members") >= min_size)
-        .withColumn("digest", F.unhex(F.sha2(F.to_json("members"), 256)))
-    )
-    matches = _matching_digests(sets.select("digest", "members").dropDuplicates(["digest"]), threshold)
-    for side in ("a", "b"):
-        matches = skew_join(matches, sets.selectExpr(f"digest AS digest_{side}", f"id AS {side}"), f"digest_{side}")
-    return matches.where("digest_a != digest_b OR a < b").selectExpr(
-        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "bigint(shared) AS shared", "shared / either AS similarity"
+    members = materialize(members)
+    fingerprint = F.expr("struct(bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member))) AS fingerprint")
+    sets = members.groupBy("id").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") >= min_size)
+    originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
+    copies = materialize(skew_join(sets, originals, "fingerprint").drop("fingerprint"))
+
+    distinct_sets = copies.where("id = original").select("id", "size")
+    equal = distinct_sets.selectExpr("id AS original_a", "id AS original_b", "size AS shared", "size AS either")
+    matches = equal.union(_similar_originals(skew_join(members, distinct_sets, "id"), threshold))
+    for side in "ab":
+        original = f"original_{side}"
+        matches = skew_join(matches, copies.selectExpr(f"original AS {original}", f"id AS {side}"), original)
+    return matches.where("original_a != original_b OR a < b").selectExpr(
+        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "shared / either AS similarity"
     )
 
 
-def _matching_digests(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of similar sets once, a set with itself included. The smaller is on side ``a``."""
+def _similar_originals(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of different, similar sets once: their ids, and their numbers of members in both and in either."""
+    frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
+    members = materialize(skew_join(members, frequencies, "member"))
+    # Equally rare members enter a prefix together, so a set's window needs only one row per frequency.
+    rarer = F.sum("count").over(Window.partitionBy("id").orderBy("frequency")) - F.col("count")
+    ranks = members.groupBy("id", "frequency").count().select("id", "frequency", rarer.alias("rarer"))
+    ranked = skew_join(members, ranks, ["id", "frequency"])
 
     def prefixes(side: str, overlap: Fraction) -> DataFrame:
-        spare = f"size(members) * {overlap.denominator - overlap.numerator}L div {overlap.denominator}"
-        return sets.selectExpr(
-            f"explode(slice(members, 1, int({spare}) + 1)) AS member",
-            f"digest AS digest_{side}",
-            f"size(members) AS size_{side}",
-        )
+        in_prefix = ranked.where(_reaches("size - rarer", "size", overlap))
+        return in_prefix.selectExpr("member", f"id AS id_{side}", f"size AS size_{side}")
 
-    at_least = f"{{}} * {threshold.denominator}L >= {{}} * {threshold.numerator}L".format
+    # The smaller set has to share more of itself than the threshold, which shortens its prefix.
     candidates = (
         skew_join(prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold), "member")
-        .where("size_a < size_b OR (size_a = size_b AND digest_a <= digest_b)")
-        .where(at_least("size_a", "size_b"))
-        .select("digest_a", "digest_b")
+        .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
+        .where(_reaches("size_a", "size_b", threshold))
+        .drop("member")
         .distinct()
     )
-    for side in ("a", "b"):
-        candidates = skew_join(candidates, sets.toDF(f"digest_{side}", f"members_{side}"), f"digest_{side}")
+    of_a = skew_join(candidates, members.selectExpr("id AS id_a", "member"), "id_a")
     return (
-        candidates.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")))
-        .selectExpr("digest_a", "digest_b", "shared", "size(members_a) + size(members_b) - shared AS either")
-        .where(at_least("shared", "either"))
+        skew_join(of_a, members.selectExpr("id AS id_b", "member"), ["id_b", "member"], "left_semi")
+        .groupBy(candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("id_a", "id_b", "shared", "size_a + size_b - shared AS either")
+        .where(_reaches("shared", "either", threshold))
     )
 
 
+def _reaches(part: str, whole: str, ratio: Fraction) -> str:
+    """``part / whole >= ratio`` in integers, so that a pair exactly at the threshold is not lost to rounding."""
+    return f"({part}) * {ratio.denominator} >= {whole} * {ratio.numerator}"
+
+
 def spelling_edges(rows: DataFrame, node: str, text: str, min_length: int, within: Sequence[str] = ()) -> DataFrame:
     """Edges that connect the nodes whose texts are equal or, if both have ``min_length`` characters, one edit apart.
 
     An edit inserts, deletes or replaces one character. Only rows that agree in the ``within`` columns are compared.
 
-    Each text is written with a wildcard in place of each character, and with one inserted at each position. Two texts
-    are one edit apart exactly if they share such a pattern, so every pattern's group is a clique and needs neither
-    pairs nor verification. The texts must not contain the wildcard ``*``.
+    Each distinct text is split into a head and a tail at every position, once as it is and once with the character
+    there left out. Two texts are one edit apart exactly if they have such a split in common. All texts with the same
+    split therefore match each other, and one edge each to the least of them connects them without any pairs.
     """
-    def patterns(positions: str, skipped: int) -> str:
-        pattern = f"concat(left({text}, i), '*', substring({text}, i + {skipped + 1}))"
-        return f"transform(sequence(0, {positions} - 1), i -> unhex(md5({pattern})))"
-
-    length = f"length({text})"
-    replaced, inserted = patterns(length, skipped=1), patterns(f"{length} + 1", skipped=0)
-    signatures = f"if({length} >= {max(min_length, 1)}, concat({replaced}, {inserted}), array(unhex(md5({text}))))"
-    return star_edges(rows.selectExpr(node, *within, f"explode({signatures}) AS _pattern"), node, [*within, "_pattern"])
+    texts = rows.groupBy(*within, text).agg(F.min(node).alias("target"))
+    equal = skew_join(rows.select(*within, text, F.col(node).alias("source")), texts, [*within, text])
+    splits = (
+        spread(texts.where(F.length(text) >= min_length))
+        .selectExpr(*within, text, "target AS source", f"explode(sequence(0, 2 * length({text}))) AS _cut")
+        .select(
+            "source",
+            F.xxhash64(*within, F.expr(f"left({text}, int(_cut div 2))")).alias("head"),
+            F.xxhash64(*within, F.expr(f"substring({text}, int((_cut + 3) div 2))")).alias("tail"),
+        )
+    )
+    # A split is shared by one text per character of the alphabet at most, so these windows are small.
+    one_edit = splits.select("source", F.min("source").over(Window.partitionBy("head", "tail")))
+    return equal.select("source", "target").union(one_edit).where("source != target")

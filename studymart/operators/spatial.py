@@ -24,6 +24,10 @@ _METRE = 0.001
 # A power of two, so that a cube's parts lie exactly inside it in floating point as well.
 _PARTS_PER_AXIS = 4
 
+# How far a position is from a box along one axis.
+_NEAR_SIDE = "greatest(min_{0} - position.{0}, position.{0} - max_{0}, 0)"
+_FAR_CORNER = "greatest(position.{0} - min_{0}, max_{0} - position.{0})"
+
 
 def nearest_neighbours(
     points: DataFrame, candidates: DataFrame, count: int, radius_km: float, cube_capacity: int = MAX_POINTS_PER_CUBE
@@ -35,7 +39,8 @@ def nearest_neighbours(
     """
     reach = chord_km(radius_km) + _METRE
     side = 2 * reach
-    targets = top_per_key(candidates, ["position"], ["key"], count + 1).selectExpr("key AS neighbour", "position AS target")
+    contenders = top_per_key(candidates, ["position"], ["key"], count + 1)
+    targets = contenders.selectExpr("key AS neighbour", "position AS target")
     corners = [_cube("position", side, shift) for shift in product((-reach, reach), repeat=3)]
     probes = (
         points.select("position")
@@ -62,28 +67,37 @@ def with_cluster(points: DataFrame, radius_km: float, cube_capacity: int = MAX_P
     """Add a ``cluster`` that is the same for points connected by steps of at most the radius.
 
     The cubes are so small that any two points in one are in range of each other. Only cubes have to be connected
-    then, and for that it is enough to find each point's nearest in every adjacent cube. ``points`` is read repeatedly.
+    then. One point of each cube settles most adjacent pairs, and for the others it is enough to find each point's
+    nearest in the other cube. ``points`` is read twice.
     """
     reach = chord_km(radius_km)
     side = reach / math.sqrt(3) * (1 - 1e-9)
     positions = materialize(points.select("position").distinct().withColumn("home", _cube("position", side)))
-    occupied = positions.select("home").distinct()
+    targets = positions.selectExpr("position AS target", "home AS cube")
+    cubes = targets.groupBy("cube").agg(*_bounds(), F.min("target").alias("example"))
     # Each pair of cubes is looked at from one side only.
     offsets = ", ".join(f"array{offset}" for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0))
     moved = ", ".join(f"home.{axis} + offset[{index}] AS {axis}" for index, axis in enumerate(_AXES))
     adjacent = (
-        occupied.selectExpr("home", f"explode(array({offsets})) AS offset")
+        cubes.selectExpr("cube AS home", f"explode(array({offsets})) AS offset")
         .selectExpr("home", f"struct({moved}) AS cube")
-        .join(occupied.toDF("cube"), "cube", "left_semi")
+        .join(cubes, "cube")
+    )
+    facing = materialize(
+        skew_join(positions, adjacent, "home")
+        .where(_distance_to_bounds(_NEAR_SIDE) <= reach + _METRE)
+        .select("position", "home", "cube", (great_circle_km("position", "example") <= radius_km).alias("settled"))
     )
-    probes = skew_join(positions, adjacent, "home").select(
+    settled = facing.where("settled").select("home", "cube").distinct()
+    probes = skew_join(facing, settled, ["home", "cube"], "left_anti").select(
         "position", F.struct("position", "cube").alias("search"), F.lit(reach + _METRE).alias("reach"), "cube"
     )
-    edges = (
-        _close_pairs(probes, positions.selectExpr("position AS target"), side, 1, cube_capacity)
+    searched = (
+        _close_pairs(probes, targets, side, 1, cube_capacity)
         .where(F.col("distance_km") <= radius_km)
-        .select(_cube("position", side).alias("source"), _cube("target", side).alias("target"))
+        .select(_cube("position", side), _cube("target", side))
     )
+    edges = settled.union(searched).toDF("source", "target")
     clustered = with_component(points.withColumn("home", _cube("position", side)), "home", edges)
     return clustered.drop("home").withColumnRenamed("component", "cluster")
 
@@ -114,23 +128,26 @@ def _into_parts(probes: DataFrame, targets: DataFrame, part_side: float, count:
 
     A part with ``count`` targets proves that the search need not go beyond that part's far corner.
     """
-    bounds = (F.expr(f"{end}(target.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES)
-    parts = targets.groupBy("cube", _cube("target", part_side).alias("part")).agg(F.count("*").alias("size"), *bounds)
-
-    def distance(along_axis: str) -> Column:
-        return F.sqrt(F.expr(" + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES)))
-
-    near_side = distance("greatest(min_{0} - position.{0}, position.{0} - max_{0}, 0)")
-    far_corner = distance("greatest(position.{0} - min_{0}, max_{0} - position.{0})")
-    proven = F.min(F.when(F.col("size") >= count, far_corner)).over(Window.partitionBy("search"))
+    part = _cube("target", part_side).alias("part")
+    parts = targets.groupBy("cube", part).agg(F.count("*").alias("size"), *_bounds())
+    proven = F.min(F.when(F.col("size") >= count, _distance_to_bounds(_FAR_CORNER))).over(Window.partitionBy("search"))
     return (
         skew_join(probes, parts, "cube")
         .withColumn("reach", F.least("reach", proven + 1.001 * _METRE))
-        .where(near_side <= F.col("reach"))
+        .where(_distance_to_bounds(_NEAR_SIDE) <= F.col("reach"))
         .selectExpr("position", "search", "reach", "part AS cube")
     )
 
 
+def _bounds() -> list[Column]:
+    """Aggregates that give the smallest box around a group's targets."""
+    return [F.expr(f"{end}(target.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]
+
+
+def _distance_to_bounds(along_axis: str) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES)))
+
+
 def _cube(position: str, side: float, shift: tuple[float, ...] = (0.0, 0.0, 0.0)) -> Column:
     cells = (f"floor(({position}.{axis} + {step!r}D) / {side!r}D) AS {axis}" for axis, step in zip(_AXES, shift))
     return F.expr(f"struct({', '.join(cells)})")

@@ -47,7 +47,11 @@ class Warehouse:
         self.quality_report = ReplacedTable(root / "quality_report")
 
     def run(
-        self, stages: Collection[Stage | str], replies: DataFrame | None = None, run_time: datetime | None = None
+        self,
+        stages: Collection[Stage | str],
+        replies: DataFrame | None = None,
+        run_time: datetime | None = None,
+        full_refresh: bool = False,
     ) -> None:
         """Run the chosen stages in their natural order. Extraction needs the fetched ``replies``."""
         chosen = set(map(Stage, stages))
@@ -60,7 +64,7 @@ class Warehouse:
         if Stage.LOAD in chosen:
             self.load()
         if Stage.MARTS in chosen:
-            self.refresh_marts(run_time)
+            self.refresh_marts(run_time, full_refresh)
 
     def extract(self, replies: DataFrame) -> None:
         """Land the replies not saved yet, and compact the days that are not finished."""
@@ -75,14 +79,14 @@ class Warehouse:
         if days := self._unfinished(self.compacted.days()):
             self.staging.load_documents(self.compacted.read(days), days)
 
-    def refresh_marts(self, run_time: datetime | None = None) -> None:
-        """Refresh all marts and take the snapshot, by default as of the newest load."""
+    def refresh_marts(self, run_time: datetime | None = None, full: bool = False) -> None:
+        """Refresh all marts and take the snapshot, by default as of the newest load. ``full`` rebuilds the facts."""
         run_time = run_time or max(self.staging.loads(), default=None)
         run_time = run_time or high_water_mark(self.staging.staged(STUDIES), STAMP)
         if run_time is None:
             log.warning("Staging is empty, so there are no marts to build")
             return
-        self.marts.refresh(self.staging, run_time)
+        self.marts.refresh(self.staging, run_time, full=full)
 
     def check(self) -> DataFrame:
         """Run the declared checks on the stored marts, and store and return the report."""

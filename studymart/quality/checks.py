@@ -129,7 +129,7 @@ def orphan_rows(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
 
     def orphans(check: Relationship) -> DataFrame:
         table = tables[check.model]
-        children = table.where(check.suspects()).select(table[0].alias("row_key"), F.col(check.column).alias("missing_key"))
+        children = table.where(check.suspects()).select(table.columns[0], check.column).toDF("row_key", "missing_key")
         parents = tables[check.parent].select(F.col(check.column).alias("missing_key"))
         return skew_join(children, parents, "missing_key", "left_anti").select(
             F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "row_key", "missing_key"

@@ -7,6 +7,7 @@ from studymart.marts.star import mart_rows, read_current
 from studymart.model import tables
 from studymart.model.tables import LINKS, STAGING_TABLES, Table
 from studymart.quality import checks, declared, rules
+from studymart.quality.completeness import completeness
 from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import output_folder
 from studymart.sources.inputs import DataFolder
@@ -66,6 +67,11 @@ def check_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.stray_keys(open_staging(spark, data_dir))
 
 
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each staging column every load filled, to show a field that the source stopped sending."""
+    return completeness(open_staging(spark, data_dir))
+
+
 def entity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sponsors, interventions and sites that the landed documents describe in more than one way."""
     return rules.conflicting_mentions(DataFolder(spark, data_dir).shards())

@@ -48,7 +48,8 @@ def stray_keys(staging: Staging) -> DataFrame:
         )
         for table in STAGING_TABLES
     )
-    return keys.where("stored_key IS DISTINCT FROM expected_key").groupBy(keys.columns).agg(F.count("*").alias("n_rows"))
+    mismatches = keys.where("stored_key IS DISTINCT FROM expected_key")
+    return mismatches.groupBy(keys.columns).agg(F.count("*").alias("n_rows"))
 
 
 def conflicting_mentions(shards: DataFrame) -> DataFrame:

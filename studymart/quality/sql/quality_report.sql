@@ -18,7 +18,8 @@ WITH entities(name, dimension) AS (
         ('dim_conditions', ['not_null', 'unique'], ['condition_name']),
         ('dim_studies', ['not_null'], ['brief_title']),
         ('dim_interventions', ['not_null'], ['intervention_type', 'intervention_name']),
-        ('dim_studies', ['not_null', 'accepted_values'], ['overall_status', 'is_active', 'enrollment_category', 'age_group']),
+        ('dim_studies', ['not_null', 'accepted_values'],
+        ['overall_status', 'is_active', 'enrollment_category', 'age_group']),
         ('dim_sponsors', ['not_null', 'accepted_values'], ['sponsor_class']),
         ('fact_study_sponsor', ['not_null', 'accepted_values'], ['is_lead', 'is_collaborator']),
         ('dim_studies', ['accepted_values'], ['study_type', 'allocation', 'intervention_model', 'sex'])

@@ -76,14 +76,12 @@ class StagingArea:
         if not pending:
             return
         is_pending = F.col(STAMP).isin(*map(stamp_literal, pending))
+        new = {table: rows.where(is_pending).select(table.columns).distinct() for table, rows in tables.items()}
         with self._batches.new_batch(stamp.isoformat() for stamp in pending) as batch:
             # Entities go before links, so even a reader that ignores the markers meets no link without its ends.
             for group in (ENTITIES, LINKS):
-                for_each(
-                    self._spark,
-                    [table for table in group if table in tables],
-                    lambda table: _write(batch, table, tables[table].where(is_pending).select(table.columns).distinct()),
-                )
+                given = [table for table in group if table in new]
+                for_each(self._spark, given, lambda table: _write(batch, table, new[table]))
 
     def load_documents(self, shards: DataFrame, days: Sequence[date] | None = None, require_lead: bool = True) -> None:
         """Normalize and publish the given ingest dates, or all, as one load each. Loaded dates are skipped.

@@ -89,7 +89,8 @@ def control_totals(staging: Staging) -> DataFrame:
     for table in STAGING_TABLES:
         nulls = " + ".join(f"int({column} IS NULL)" for column in table.columns)
         rows = staging.staged(table)
-        per_table.append(rows.selectExpr(f"'{table.name}' AS table_name", STAMP, f"{table.key} AS key", f"{nulls} AS nulls"))
+        columns = (f"'{table.name}' AS table_name", STAMP, f"{table.key} AS key", f"{nulls} AS nulls")
+        per_table.append(rows.selectExpr(*columns))
     return (
         union_all(per_table)
         .groupBy("table_name", STAMP)

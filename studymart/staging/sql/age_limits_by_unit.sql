@@ -1,6 +1,7 @@
 WITH limits AS (
     SELECT ingest_date, nct_id, unnest(['min', 'max']) AS bound,
-           regexp_extract_all(unnest([doc.eligibilityModule.minimumAge, doc.eligibilityModule.maximumAge]), '\S+') AS words
+           regexp_extract_all(unnest([doc.eligibilityModule.minimumAge, doc.eligibilityModule.maximumAge]), '\S+')
+               AS words
     FROM first_copies
 ), converted AS (
     SELECT *, CASE WHEN regexp_full_match(words[1], '[+-]?\d+') THEN try_cast(words[1] AS INTEGER) END AS number,

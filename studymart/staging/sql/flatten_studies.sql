@@ -30,8 +30,10 @@ SELECT study_key, nct_id,
        doc.eligibilityModule.eligibilityCriteria AS eligibility_criteria,
        doc.eligibilityModule.healthyVolunteers AS healthy_volunteers,
        doc.eligibilityModule.sex AS sex,
-       try_cast(regexp_extract(doc.eligibilityModule.minimumAge, '^\s*([+-]?\d+)(\s|$)', 1) AS INTEGER) AS minimum_age_years,
-       try_cast(regexp_extract(doc.eligibilityModule.maximumAge, '^\s*([+-]?\d+)(\s|$)', 1) AS INTEGER) AS maximum_age_years,
+       try_cast(regexp_extract(doc.eligibilityModule.minimumAge, '^\s*([+-]?\d+)(\s|$)', 1) AS INTEGER)
+           AS minimum_age_years,
+       try_cast(regexp_extract(doc.eligibilityModule.maximumAge, '^\s*([+-]?\d+)(\s|$)', 1) AS INTEGER)
+           AS maximum_age_years,
        doc.oversightModule.oversightHasDmc AS has_dmc,
        doc.oversightModule.isFdaRegulatedDrug AS is_fda_regulated_drug,
        doc.oversightModule.isFdaRegulatedDevice AS is_fda_regulated_device,

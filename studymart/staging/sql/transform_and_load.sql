@@ -7,7 +7,8 @@ WITH candidates AS (
     SELECT ingest_date, unnest(['conditions', 'study_conditions']), unnest([condition_key, study_condition_key])
     FROM mentioned_conditions
     UNION ALL
-    SELECT ingest_date, unnest(['interventions', 'study_interventions']), unnest([intervention_key, study_intervention_key])
+    SELECT ingest_date, unnest(['interventions', 'study_interventions']),
+           unnest([intervention_key, study_intervention_key])
     FROM mentioned_interventions
     UNION ALL
     SELECT ingest_date, unnest(['sites', 'study_sites']), unnest([site_key, study_site_key]) FROM mentioned_sites

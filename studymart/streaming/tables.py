@@ -63,7 +63,7 @@ def status_tracks(studies: DataFrame) -> DataFrame:
     That is one small entry per load and study; repeats collapse before the shuffle.
     """
     seen = F.sort_array(F.collect_set(F.struct(STAMP, "overall_status")))
-    run_starts = "filter(seen, (row, i) -> i = 0 OR row.overall_status IS DISTINCT FROM get(seen, i - 1).overall_status)"
+    run_starts = "filter(seen, (row, i) -> i = 0 OR NOT row.overall_status <=> get(seen, i - 1).overall_status)"
     return (
         studies.groupBy("study_key")
         .agg(seen.alias("seen"))

@@ -22,7 +22,8 @@ _DATES = ["2020-01", "2020-01-31", "2020-03-01", "2020-03", "2020-12", "2021-06-
 _BAD_DATES = ["", "2019", "2022-13", "2023-02-30", " 2020-01", "2020-01\n", "0000-01", "２０２０-０１", "2020-1"]
 _AGES = ["18 Years", "72 Months", "-1 month", "65", "+70 YEARS", " 900  days x", "5 Hours", "105 Week", "17 Decades"]
 _BAD_AGES = ["", "N/A", "1.5 Years", "18Years", "99999999999 Years", "Years 3"]
-_STATUSES = ["RECRUITING", "RECRUITING", "COMPLETED", "TERMINATED", "WITHDRAWN", "ACTIVE_NOT_RECRUITING", "Recruiting", ""]
+_STATUSES = [*["RECRUITING"] * 2, "COMPLETED", "TERMINATED", "WITHDRAWN", "ACTIVE_NOT_RECRUITING", "Recruiting", ""]
+_STUDY_TYPES = ["INTERVENTIONAL", "Other", ""]
 _LATITUDES = [0.0, 0.05, -0.05, 0.1, 0.4, 89.99, 89.93, 91.0, -1.0]
 _LONGITUDES = [0.0, 0.03, 179.98, -179.98, 180.0, -180.0, 181.0]
 _STAMPS = [
@@ -67,7 +68,7 @@ def _pool(name: str, data_type: T.DataType) -> list:
         return _DATES * 3 + _BAD_DATES
     if name.endswith("mumage"):
         return _AGES + _BAD_AGES
-    special = {"nctid": [*_IDS, "", " ", "nct1"], "overallstatus": _STATUSES, "studytype": ["INTERVENTIONAL", "Other", ""]}
+    special = {"nctid": [*_IDS, "", " ", "nct1"], "overallstatus": _STATUSES, "studytype": _STUDY_TYPES}
     return special.get(name, _TEXTS)
 
 
@@ -113,7 +114,7 @@ def _shards(draw: random.Random) -> list[dict]:
             "ingest_date": date(2025, 10, day),
             "page_no": page_no,
             "row_in_page": row,
-            "studies": None if draw.random() < 0.05 else {"protocolSection": draw.choice(documents) if day != 3 else None},
+            "studies": None if draw.random() < 0.05 or day == 3 else {"protocolSection": draw.choice(documents)},
             "next_page_token": draw.choice([None, "t"]),
         }
         for day in (2, 3, 5, 6, 7)
@@ -128,14 +129,16 @@ def _element(draw: random.Random):
     if draw.random() < 0.1:
         return draw.choice([None, {}, 7, [], json.dumps({"protocolSection": section})])
     if draw.random() < 0.35:
-        section = draw.choice([text, text, text[:-1], text + "}", json.dumps(text), "", " ", "null", "[1]", "7", 7, [], {}])
+        encoded = [text, text, text[:-1], text + "}", json.dumps(text)]
+        section = draw.choice([*encoded, "", " ", "null", "[1]", "7", 7, [], {}])
     return {"protocolSection": section, "hasResults": draw.choice([True, 1.5, [[0]]])}
 
 
 def _replies(draw: random.Random) -> list[dict]:
     bodies = []
     for _ in range(24):
-        page = {"studies": [_element(draw) for _ in range(draw.randrange(7))], "nextPageToken": draw.choice([None, "", "t"])}
+        elements = [_element(draw) for _ in range(draw.randrange(7))]
+        page = {"studies": elements, "nextPageToken": draw.choice([None, "", "t"])}
         text = json.dumps(page, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
         bodies.append(text.replace('"count": 100,', '"count": 100.0,'))
     broken = [None, "", "[]", "null", '{"studies": null}', '{"studies": {}}', '{"studies": "[]"}', '{"Studies": []}']

@@ -20,7 +20,9 @@ from studymart.sources.inputs import SCHEMAS
 
 DAY = date(2025, 10, 7)
 NEXT_DAY = date(2025, 10, 8)
-JUNE, JULY, AUGUST = datetime(2025, 6, 30, 0, 4, 11, 204518), datetime(2025, 7, 1), datetime(2025, 8, 18, 23, 59, 59, 999999)
+JUNE = datetime(2025, 6, 30, 0, 4, 11, 204518)
+JULY = datetime(2025, 7, 1)
+AUGUST = datetime(2025, 8, 18, 23, 59, 59, 999999)
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -43,7 +43,7 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
 
 
 def test_dominant_sites_stand_out_among_more_sites_than_the_sketch_tracks(spark):
-    site = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 240 = 1 THEN 'above' WHEN id % 510 = 2 THEN 'below' ELSE string(id) END"
+    site = "if(id % 3 = 0, 'hot', if(id % 240 = 1, 'above', if(id % 510 = 2, 'below', string(id))))"
     rows = spark.range(600_000).selectExpr("timestamp_ntz '2025-07-01' AS etl_created_at", f"{site} AS site_key")
     found = dict(values(sketches.dominant_sites(rows), "site_key", "approx_rows"))
     assert found == pytest.approx({"hot": 200_000, "above": 2_500}, abs=600)

@@ -71,7 +71,8 @@ def test_age_group_takes_the_first_rule_that_matches(check):
 @pytest.mark.parametrize("full_dates", [False, True])
 def test_partial_date_takes_only_real_dates(check, full_dates):
     junk = dict.fromkeys(["2020", "2020-13", "2023-02-30", "2020-03\n", " 2020-03", "0000-01", "2020-3", "", None])
-    real = {"2020-03": date(2020, 3, 1), "0001-01": date(1, 1, 1), "2024-02-29": date(2024, 2, 29) if full_dates else None}
+    leap_day = date(2024, 2, 29) if full_dates else None
+    real = {"2020-03": date(2020, 3, 1), "0001-01": date(1, 1, 1), "2024-02-29": leap_day}
     check(partial_date("text", full_dates), "text string", real | junk)
 
 

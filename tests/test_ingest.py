@@ -47,7 +47,8 @@ class TestDecoding:
         assert dict(values(decode_documents(texts, "protocol"), "given", "outcome")) == outcomes
 
     def test_a_value_of_the_wrong_type_nulls_only_itself(self, spark):
-        body = page_body(enrolling("A", 120.0), enrolling("B", "many"), document("C", designModule=[1]), enrolling("D", 3))
+        wrong_module = document("C", designModule=[1])
+        body = page_body(enrolling("A", 120.0), enrolling("B", "many"), wrong_module, enrolling("D", 3))
         documents = validated_documents(replies(spark, reply(1, 1, body)))
         assert values(documents, NCT_ID, COUNT) == [("A", 120), ("B", None), ("C", None), ("D", 3)]
 
@@ -79,7 +80,11 @@ class TestLanding:
             reply(4, 1, page_body(document("E")), NEXT_DAY),
         ]
         zone.land(replies(spark, *first))
-        again = [reply(5, 1, page_body(document("F"), None)), reply(6, 2, None, http_status=500), reply(7, 3, page_body())]
+        again = [
+            reply(5, 1, page_body(document("F"), None)),
+            reply(6, 2, None, http_status=500),
+            reply(7, 3, page_body()),
+        ]
         zone.land(replies(spark, *first, *again))
 
         assert values(zone.shards([DAY]), "page_no", NCT_ID) == [(1, None), (1, "F"), (2, "C")]
@@ -142,7 +147,8 @@ class TestShardFolders:
 
     def test_a_failed_compaction_publishes_nothing(self, spark, folder, tmp_path):
         write_shards(shards(spark, shard_rows(document("A"))), folder / "shards")
-        (tmp_path / "shards" / f"ingest_date={DAY}" / "broken.parquet").write_text("a corrupt file, made up for the test")
+        # A corrupt file, made up for the test.
+        (tmp_path / "shards" / f"ingest_date={DAY}" / "broken.parquet").write_text("this is not a Parquet file")
         compacted = CompactedDays(folder / "compacted")
         with pytest.raises(Exception, match="broken.parquet"):
             compact_folders(folder / "shards", compacted)

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen."""
+"""The models are measured on rows that they have not seen."""
 
 import random
 import statistics
@@ -92,10 +92,11 @@ class TestSiteSuggestions:
     def test_the_shortlists_give_what_scoring_every_site_would(self, spark):
         draw = random.Random(3)
         town = {f"{number:03d}": f"town{draw.randrange(5)}" for number in draw.sample(range(1000), 40)}
-        choices = {f"sponsor{number}": draw.sample(sorted(town), size) for number, size in enumerate([39, 0, *range(1, 12)])}
+        sizes = [39, 0, *range(1, 12)]
+        choices = {f"sponsor{number}": draw.sample(sorted(town), size) for number, size in enumerate(sizes)}
         suggested = suggest_sites(
             links(spark, STUDY_SPONSORS, [(sponsor, sponsor, True, False) for sponsor in choices]),
-            links(spark, STUDY_SITES, [(sponsor, site) for sponsor, used in choices.items() for site in [*used, "unknown"]]),
+            links(spark, STUDY_SITES, [(key, site) for key, used in choices.items() for site in [*used, "unknown"]]),
             staged(spark, SITES, *((site, None, city) for site, city in town.items())),
             count=3,
         )
@@ -150,7 +151,8 @@ class TestTherapeuticAreas:
         held_out = F.col("study_key") < "3"
         grouped = therapeutic_areas(conditions, studied.where(~held_out), tested.where(~held_out))
         areas_of_study = defaultdict(list)
-        for study, _, area in set(values(studied.where(held_out).join(grouped, "condition_key"), "study_key", "condition_key", "area_key")):
+        unseen = studied.where(held_out).select("study_key", "condition_key").distinct()
+        for study, area in values(unseen.join(grouped, "condition_key"), "study_key", "area_key"):
             areas_of_study[study].append(area)
 
         agreement = statistics.fmean(a == b for areas in areas_of_study.values() for a, b in combinations(areas, 2))

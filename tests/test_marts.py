@@ -44,8 +44,11 @@ class TestFacts:
 
     def test_new_columns_are_appended_and_lost_ones_kept(self, spark, folder):
         fact = ReplacedTable(folder)
-        refresh_fact(fact, frame(spark, [("a", 1, JUNE), ("b", 2, JUNE)], f"key string, lost int, {STAMP} timestamp_ntz"), "key")
-        widened = refresh_fact(fact, frame(spark, [("b", 3, JULY)], f"key string, new int, {STAMP} timestamp_ntz"), "key")
+        before = frame(spark, [("a", 1, JUNE), ("b", 2, JUNE)], f"key string, lost int, {STAMP} timestamp_ntz")
+        after = frame(spark, [("b", 3, JULY)], f"key string, new int, {STAMP} timestamp_ntz")
+        refresh_fact(fact, before, "key")
+        assert "new" in refresh_fact(fact, after.limit(0), "key").columns
+        widened = refresh_fact(fact, after, "key")
         assert widened.columns == ["key", "lost", STAMP, "new"]
         assert values(widened) == [("a", 1, JUNE, None), ("b", None, JULY, 3)]
 
@@ -53,7 +56,8 @@ class TestFacts:
 class TestSnapshots:
     @pytest.fixture
     def staging(self, spark):
-        studies = staged(spark, STUDIES, study("RECRUITING", JUNE), study("SUSPENDED", JULY), study("COMPLETED", AUGUST))
+        loads = [study("RECRUITING", JUNE), study("SUSPENDED", JULY), study("COMPLETED", AUGUST)]
+        studies = staged(spark, STUDIES, *loads)
         study_sites = staged(spark, STUDY_SITES, ("first", "study", "a", JUNE), ("second", "study", "b", JULY))
         return FixedStaging(spark, {STUDIES: studies, STUDY_SITES: study_sites})
 

@@ -46,7 +46,9 @@ def test_sponsor_groups_of_the_sample_equal_brute_force(spark, data_folders):
 
 def test_site_records_merge_only_on_good_evidence(spark):
     # Misspelled and incomplete records, made up for the test.
-    lyon, brest, metz = ("Lyon", None, "69000", "France"), ("Brest", None, None, "France"), ("Metz", None, None, "France")
+    lyon = ("Lyon", None, "69000", "France")
+    brest = ("Brest", None, None, "France")
+    metz = ("Metz", None, None, "France")
     records = [
         ("nord", "Hôpital Nord", *lyon, 45.75, 4.85),
         ("nord in capitals", "HOPITAL NORD.", *lyon),

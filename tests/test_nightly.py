@@ -53,5 +53,6 @@ def test_the_command_line_runs_checks_and_reports_on_a_warehouse(spark, tmp_path
     assert main(["unused", warehouse]) == 0
     assert capsys.readouterr().out == "dim_studies: not_null of brief_title has 1 failures\n"
 
-    assert main(["run", "fact_study_snapshot", f"{warehouse}/staging", "--run-time", "2026-01-02", "--save", report]) == 0
+    options = ["--run-time", "2026-01-02", "--save", report]
+    assert main(["run", "fact_study_snapshot", f"{warehouse}/staging", *options]) == 0
     assert values(spark.read.parquet(report), "snapshot_date_key", "num_sites") == [(20260102, 1)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studymart.functions.geo import position
-from studymart.operators.baskets import repeated_pairs, top_companions
+from studymart.operators.baskets import count_companions, repeated_pairs, top_companions
 from studymart.operators.graph import page_rank, with_component
 from studymart.operators.intervals import peaks, running_per_step
 from studymart.operators.joins import skew_join, without_keys
@@ -39,8 +39,9 @@ class TestJoins:
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             }
         )
-        facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS x")
-        dimension = first_per_key(spark.range(1000).selectExpr("id % 500 AS key", "id AS version"), ["key"], ["version"])
+        facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) key", "xxhash64(id) x")
+        versions = spark.range(1000).selectExpr("id % 500 AS key", "id AS version")
+        dimension = first_per_key(versions, ["key"], ["version"])
         plain, splittable = (
             joined.groupBy("key").agg(F.max("x"), F.count("version"))
             for joined in (facts.join(dimension, "key"), skew_join(facts, dimension, "key"))
@@ -59,8 +60,9 @@ class TestJoins:
 
 class TestSequences:
     def test_the_previous_row_is_found_across_blocks(self, spark, draw):
-        rows = [(key, number, draw.choice([None, "x", "y"])) for key in "ab" for number in draw.sample(range(-20, 90), 25)]
-        found = with_previous(frame(spark, rows, "key string, number bigint, value string"), ["key"], "number", ["value"], 4)
+        rows = [(key, n, draw.choice([None, "x", "y"])) for key in "ab" for n in draw.sample(range(-20, 90), 25)]
+        numbered = frame(spark, rows, "key string, number bigint, value string")
+        found = with_previous(numbered, ["key"], "number", ["value"], block_size=4)
         expected = [
             (*row[:2], *(before[1:] if before[0] == row[0] else (None, None)))
             for before, row in pairwise([(None,), *sorted(rows)])
@@ -84,7 +86,8 @@ def test_interval_sweeps(spark, draw):
     rows = [(key, first, first + draw.choice([0, 0, 1, 5])) for key in "ab" for first in draw.choices(range(60), k=20)]
     intervals = frame(spark, rows, "key string, first int, last int")
     running = Counter((key, step) for key, first, last in rows for step in range(first, last + 1))
-    assert values(running_per_step(intervals, "key"), "key", "step", "running") == sorted((*at, n) for at, n in running.items())
+    steps = values(running_per_step(intervals, "key"), "key", "step", "running")
+    assert steps == sorted((*at, n) for at, n in running.items())
     for key, count, peak, step in values(peaks(intervals, "key")):
         assert count == 20
         assert (-peak, step) == min((-n, at) for (owner, at), n in running.items() if owner == key)
@@ -102,7 +105,7 @@ class TestGraphs:
     def test_page_rank_with_dead_ends(self, spark, draw):
         nodes = ["pool", "", *map(str, range(20))]
         weights = {tuple(draw.sample(nodes[:18], 2)): draw.randint(1, 5) for _ in range(25)}
-        edges = frame(spark, [(*pair, weight) for pair, weight in weights.items()], "source string, target string, weight int")
+        edges = frame(spark, [(*pair, n) for pair, n in weights.items()], "source string, target string, weight int")
         scores = page_rank(frame(spark, zip(nodes), "node string"), edges, iterations=11)
         assert dict(values(scores)) == pytest.approx(brute_force.page_rank(nodes, weights, 11), rel=1e-12)
 
@@ -115,21 +118,25 @@ class TestBaskets:
 
     @staticmethod
     def table(spark, baskets, column="item"):
-        return frame(spark, [(key, item) for key, items in baskets.items() for item in items], f"basket int, {column} int")
+        rows = [(key, item) for key, items in baskets.items() for item in items]
+        return frame(spark, rows, f"basket int, {column} int")
 
     def test_repeated_pairs(self, spark, baskets):
         together = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
         found = values(repeated_pairs(self.table(spark, baskets)), "item_a", "item_b", "together")
         assert found == sorted((*pair, count) for pair, count in together.items() if count >= 2)
 
-    def test_top_companions(self, spark, draw, baskets):
+    def test_companions(self, spark, draw, baskets):
         subjects = {key: set(draw.sample(range(50), min(len(items), 40))) for key, items in baskets.items()}
-        expected = []
+        expected, counts = [], {}
         for subject in range(50):
             together = Counter(item for key, items in baskets.items() if subject in subjects[key] for item in items)
+            counts[subject] = len(together)
             best = sorted(together.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
             expected += [(subject, place, *entry) for place, entry in enumerate(best, 1)]
-        assert values(top_companions(self.table(spark, subjects, "subject"), self.table(spark, baskets), 5)) == expected
+        tables = self.table(spark, subjects, "subject"), self.table(spark, baskets)
+        assert values(top_companions(*tables, 5)) == expected
+        assert dict(values(count_companions(*tables))) == {subject: n for subject, n in counts.items() if n}
 
 
 class TestSimilarity:
@@ -137,7 +144,7 @@ class TestSimilarity:
     def test_no_similar_pair_is_missed(self, spark, draw, threshold):
         bases = [{0, *draw.sample(range(40), size)} for size in (2, 3, 4, 4, 8, 9, 19)]
         sets = [draw.choice(bases) ^ set(draw.sample(range(40), draw.randrange(3))) for _ in range(120)]
-        members = frame(spark, [(key, member) for key, group in enumerate(sets) for member in group], "id int, member int")
+        members = frame(spark, [(key, n) for key, group in enumerate(sets) for n in group], "id int, member int")
         expected = [
             (i, j, len(a & b), len(a & b) / len(a | b))
             for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -172,7 +179,8 @@ class TestSpatial:
 
     @staticmethod
     def points(spark, places):
-        rows = frame(spark, [(key, *place) for key, place in places.items()], "key int, latitude double, longitude double")
+        schema = "key int, latitude double, longitude double"
+        rows = frame(spark, [(key, *place) for key, place in places.items()], schema)
         return rows.select("key", position().alias("position"))
 
     @pytest.mark.parametrize("capacity", [1000, 6])

@@ -19,7 +19,7 @@ CHECKS = [
 
 @pytest.fixture
 def tables(spark):
-    children = [(1, 7, "red"), (2, 7, "red"), (3, 8, "Red"), (4, 8, ""), (5, None, None), (6, None, None), (7, 9, "Red")]
+    children = zip(range(1, 8), [7, 7, 8, 8, None, None, 9], ["red", "red", "Red", "", None, None, "Red"])
     return {
         "child": frame(spark, children, "id int, parent_id int, colour string"),
         "parent": frame(spark, [(7,), (7,), (9,), (10,), (None,)], "parent_id int"),

@@ -60,7 +60,7 @@ ODD_PAGE = shard_rows(
                 {"city": "Paris", "country": "France"},
                 {"facility": "Paris", "country": "France"},
                 {"country": "France"},
-                {"facility": "Hôpital Nord", "city": "Lyon", "country": "France", "geoPoint": {"lat": 45.75, "lon": 4.85}},
+                {"facility": "Hôpital Nord", "city": "Lyon", "country": "France", "geoPoint": {"lat": 45.75}},
             ]
         },
     },
@@ -181,7 +181,8 @@ def test_each_table_takes_one_pruned_scan_and_one_shuffle(spark, sample_data, ta
 def test_a_day_is_not_loaded_twice(spark, folder):
     area = StagingArea(folder)
     area.load_documents(shards(spark, shard_rows(document("A"))))
-    area.load_documents(shards(spark, shard_rows(document("A"), document("B")) + shard_rows(document("A"), day=NEXT_DAY)))
+    both_days = shard_rows(document("A"), document("B")) + shard_rows(document("A"), day=NEXT_DAY)
+    area.load_documents(shards(spark, both_days))
     assert values(area.staged(STUDIES), "nct_id", STAMP) == [("A", midnight(DAY)), ("A", midnight(NEXT_DAY))]
     assert area.staged(SPONSORS).inputFiles() == []
 

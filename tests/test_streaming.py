@@ -79,7 +79,8 @@ def test_an_interrupted_extraction_neither_loses_nor_repeats_pages(spark, folder
         resumed.run(stream)
         assert resumed.log.status() == SUCCESS
         assert values(zone.ledger(), "fetch_id") == [1, 2, 9]
-    assert values(zone.pages(), "page_no", "fetch_id", "study_rows", "next_page_token") == [(1, 9, 2, "t"), (2, 2, 0, None)]
+    pages = values(zone.pages(), "page_no", "fetch_id", "study_rows", "next_page_token")
+    assert pages == [(1, 9, 2, "t"), (2, 2, 0, None)]
 
 
 def test_consolidation_bounds_what_a_reader_merges(spark, folder):
