@@ -85,10 +85,14 @@ def design_cube(studies: DataFrame) -> DataFrame:
 
     ``totalled`` has a bit set for each attribute that is summed over, which tells a subtotal from a stored null.
     """
-    cube = studies.cube(*DESIGN_ATTRIBUTES).agg(
-        F.grouping_id().cast("int").alias("totalled"),
+    # A cube repeats each input row 16 times, so it is given the finest cells rather than the studies.
+    cells = studies.groupBy(*DESIGN_ATTRIBUTES).agg(
         F.count("*").alias("studies"),
         F.count_if(is_active()).alias("active_studies"),
         total_enrollment().alias("total_enrollment"),
     )
-    return cube.select("totalled", *DESIGN_ATTRIBUTES, "studies", "active_studies", "total_enrollment")
+    measures = cells.columns[len(DESIGN_ATTRIBUTES) :]
+    cube = cells.cube(*DESIGN_ATTRIBUTES).agg(
+        F.grouping_id().cast("int").alias("totalled"), *(F.sum(name).alias(name) for name in measures)
+    )
+    return cube.select("totalled", *DESIGN_ATTRIBUTES, *measures)

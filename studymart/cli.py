@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from studymart.catalog import JOBS, Job
 from studymart.ingest.page_files import read_json_pages, read_parquet_pages
+from studymart.marts.store import Refresh
 from studymart.model.documents import REPLY
 from studymart.plans.nightly import Stage, Warehouse
 from studymart.session import build_session
@@ -36,7 +37,7 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
         replies = spark.read.schema(REPLY).parquet(arguments.replies)
     elif arguments.json_pages:
         replies = read_json_pages(Folder(spark, arguments.json_pages))
-    warehouse.run(arguments.stages, replies, arguments.run_time, arguments.full_refresh)
+    warehouse.run(arguments.stages, replies, arguments.run_time, Refresh(arguments.refresh))
 
 
 def _import_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,7 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--json-pages", help="a folder of <date>/<page number>.json files")
     nightly.add_argument("--history", help="a data folder whose staging tables precede this warehouse")
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: the stamp of the newest load")
-    nightly.add_argument("--full-refresh", action="store_true", help="rebuild the link facts from all loads")
+    nightly.add_argument(
+        "--refresh",
+        choices=[mode.value for mode in Refresh],
+        default=Refresh.STANDARD.value,
+        help="standard rebuilds the dimensions and upserts the facts; full rebuilds all; incremental upserts all",
+    )
 
     archive = warehouse_command("import-pages", _import_pages, "Compact an archive of Parquet pages, ready to load.")
     archive.add_argument("archive", help="a folder of <date>/<page number>.parquet files")

@@ -3,7 +3,7 @@
 A variant is parsed once and then cast field by field, so one value of the wrong type nulls only itself.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import ColumnOrName
@@ -15,6 +15,11 @@ _CLOSING = '],"closed":true}'
 _WRAPPED = "struct<value: array<variant>, closed: boolean>"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a key count, as other JSON parsers do. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is exactly one valid JSON value."""
     wrapped = F.try_parse_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING))).try_cast(_WRAPPED)
@@ -26,10 +31,5 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.transform(F.array(wrapped), unwrap)[0]
 
 
-def member(value: ColumnOrName, name: str, data_type: str = "variant") -> Column:
-    """A member of a variant object; null if there is no such member or it cannot be read as that type."""
-    return F.try_variant_get(value, f"$.{name}", data_type)
-
-
 def is_string(value: ColumnOrName) -> Column:
     return F.schema_of_variant(value) == "STRING"

@@ -105,7 +105,11 @@ def profile_json_paths(replies: DataFrame) -> DataFrame:
                 counts = {(day, *key): count for key, count in count_values(body.as_py()).items()}
                 occurrences.update(counts)
                 pages.update(counts.keys())
-            rows = [(*key, count, pages[key]) for key, count in occurrences.items()]
+            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+            rows = [
+                (day, path.encode(errors="replace").decode(), kind, count, pages[day, path, kind])
+                for (day, path, kind), count in occurrences.items()
+            ]
             yield pa.record_batch(list(zip(*rows)), names=schema.names)
 
     return (

@@ -1,5 +1,6 @@
 """The landing zone: fetched pages as nested Parquet shards, in folders by ingest date."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from studymart.operators.rows import distinct_days
 from studymart.sources.batches import BATCH, BatchFolder, read_batches
 from studymart.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _SHARDS = "shards"
 _LEDGER = "replies"
 
@@ -37,10 +40,13 @@ class LandingZone:
         self._batches = BatchFolder(root)
 
     def is_empty(self) -> bool:
-        return not self._batches.published()
+        return self._batches.newest() is None
 
     def land(self, replies: DataFrame) -> None:
-        """Decode and store the replies that are not in the ledger yet. Each body is parsed once."""
+        """Decode and store those of the distinct replies that are not in the ledger yet. Each body is parsed once.
+
+        Replies that are not good are counted in the log, and :meth:`bad_replies` lists them.
+        """
         if not self.is_empty():
             saved = self.ledger(distinct_days(replies, "ingest_date")).select(*_REPLY_ID)
             replies = without_keys(replies, saved)
@@ -53,6 +59,8 @@ class LandingZone:
             ledger = one_per_reply.select(*_REPLY_ID, *_REPLY_DETAILS, "next_page_token")
             batch.write(_LEDGER, ledger, partition_by=["ingest_date"])
             batch.labels = [day.isoformat() for day in stored_days(batch.folder(_LEDGER))]
+        if bad := batch.read(_LEDGER).where(F.isnotnull("problem")).count():
+            log.info("%d of the replies landed in %s are errors or have a bad body", bad, batch.root.path)
 
     def days(self) -> list[date]:
         """The ingest dates that have a reply, even if only a bad one."""
@@ -93,5 +101,9 @@ class LandingZone:
     def _read(self, table: str, days: Days) -> DataFrame:
         if self.is_empty():
             raise FileNotFoundError(f"Nothing has been landed in {self._batches.root.path}")
-        rows = read_batches(table, self._batches.published()).drop(BATCH)
-        return rows if days is None else rows.where(F.col("ingest_date").isin(list(days)))
+        batches = self._batches.published()
+        if days is None:
+            return read_batches(table, batches).drop(BATCH)
+        # Batches of other days are not even listed. One is enough to give an empty result its schema.
+        relevant = [batch for batch in batches if any(day.isoformat() in batch.labels for day in days)]
+        return read_batches(table, relevant or batches[-1:]).drop(BATCH).where(F.col("ingest_date").isin(list(days)))

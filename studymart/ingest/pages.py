@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import is_present
-from studymart.functions.json import is_string, member, parse_json
-from studymart.model.documents import DOCUMENT, ID_PATH, PAGE
+from studymart.functions.json import allow_repeated_keys, is_string, parse_json
+from studymart.model.documents import DOCUMENT, ID_PATH, PAGE, PAGE_BODY
 from studymart.operators.rows import first_per_key
 
 HTTP_OK = 200
@@ -25,25 +25,18 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     """Add each reply's ``elements``, their ``study_count``, its ``next_page_token`` and its ``problem``.
 
     A reply is good, and its problem null, if it has status 200 and its body is a JSON object with a
-    ``studies`` array. The elements stay variants, so a malformed one cannot spoil its neighbours.
+    ``studies`` array.
     """
+    allow_repeated_keys(replies.sparkSession)
     succeeded = F.col("http_status") == HTTP_OK
-    return (
-        replies.withColumn("page", parse_json(F.when(succeeded, F.col("body"))))
-        .withColumns(
-            {
-                "elements": member("page", "studies", "array<variant>"),
-                "next_page_token": member("page", "nextPageToken", "string"),
-            }
-        )
-        .withColumns(
-            {
-                "study_count": F.array_size("elements"),
-                "problem": F.when(~succeeded, HTTP_ERROR).when(F.isnull("elements"), BAD_BODY),
-            }
-        )
-        .drop("page")
-    )
+    page = parse_json(F.when(succeeded, F.col("body"))).try_cast(PAGE_BODY)
+    decoded = {
+        "elements": F.col("page.studies"),
+        "next_page_token": F.col("page.nextPageToken"),
+        "study_count": F.array_size("page.studies"),
+        "problem": F.when(~succeeded, HTTP_ERROR).when(F.isnull("page.studies"), BAD_BODY),
+    }
+    return replies.withColumn("page", page).withColumns(decoded).drop("page")
 
 
 def kept_pages(replies: DataFrame) -> DataFrame:
@@ -60,6 +53,7 @@ def decode_documents(rows: DataFrame, protocol: str) -> DataFrame:
     sometimes sends JSON inside JSON. Undeclared fields are ignored, and a value that cannot be read as its
     declared type is null.
     """
+    allow_repeated_keys(rows.sparkSession)
     section = F.col(protocol).cast("variant")
     direct = F.col("_direct")
     outcome = (
@@ -84,7 +78,7 @@ def page_elements(replies: DataFrame) -> DataFrame:
     A reply without elements gives one row whose position is null, so that it can still be accounted for.
     """
     elements = replies.select("*", F.posexplode_outer("elements").alias("row_in_page", "element"))
-    sections = elements.withColumn("section", member("element", "protocolSection"))
+    sections = elements.withColumn("section", F.try_variant_get("element", "$.protocolSection", "variant"))
     return decode_documents(sections.drop("body", "elements", "element"), "section")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import stamp_literal
 from studymart.marts.star import latest_rows, newest_first
 from studymart.model.tables import STAMP
-from studymart.operators.incremental import high_water_mark, is_after, upsert
+from studymart.operators.incremental import is_after, newer_rows, upsert
 from studymart.sources.batches import BATCH, ReplacedTable
 
 
@@ -21,7 +21,7 @@ def refresh_fact(fact: ReplacedTable, staged: DataFrame, key: str) -> DataFrame:
     if not fact.exists():
         return fact.replace(latest_rows(staged, key))
     stored = fact.read()
-    delta = staged.where(is_after(STAMP, high_water_mark(stored, STAMP)))
+    delta = newer_rows(staged, stored, STAMP)
     has_new_columns = not set(delta.columns) <= {*stored.columns, BATCH}
     if not has_new_columns and delta.isEmpty():
         return stored

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from studymart.functions.columns import is_present
 from studymart.functions.studies import duration_months
-from studymart.marts.snapshots import link_counts
-from studymart.model.tables import STUDY_INTERVENTIONS, STUDY_SITES, STUDY_SPONSORS
 from studymart.operators.joins import skew_join
+from studymart.operators.rows import union_all
 
 
 @dataclass(frozen=True)
@@ -41,11 +40,6 @@ def with_country(site_links: DataFrame, sites: DataFrame, how: str = "inner") ->
     return skew_join(site_links, sites.where(is_present("country")).select("site_key", "country"), "site_key", how)
 
 
-def country_counts(study_sites: DataFrame, sites: DataFrame) -> DataFrame:
-    """The number of countries in which a study has a site, for the studies that have any."""
-    return with_country(study_sites, sites).groupBy("study_key").agg(F.count_distinct("country").alias("country_count"))
-
-
 def complexity(
     studies: DataFrame,
     sites: DataFrame,
@@ -54,13 +48,17 @@ def complexity(
     study_sponsors: DataFrame,
     weights: ComplexityWeights = ComplexityWeights(),
 ) -> DataFrame:
-    """How much a study has to coordinate: the weighted mean of its sites, interventions and collaborators."""
-    facts = {
-        STUDY_SITES: study_sites,
-        STUDY_INTERVENTIONS: study_interventions,
-        STUDY_SPONSORS: study_sponsors.where("is_collaborator"),
-    }
-    counts = link_counts(facts).withColumnRenamed(STUDY_SPONSORS.measure, "num_collaborators")
+    """Each study's number of countries, and the weighted mean of its sites, interventions and collaborators."""
+    counts = (
+        union_all([with_country(study_sites, sites, "left"), study_interventions, study_sponsors])
+        .groupBy("study_key")
+        .agg(
+            F.count("site_key").alias("num_sites"),
+            F.count("intervention_key").alias("num_interventions"),
+            F.count_if("is_collaborator").alias("num_collaborators"),
+            F.count_distinct("country").alias("country_count"),
+        )
+    )
     weighted = (
         F.col("num_sites") * weights.sites
         + F.col("num_interventions") * weights.interventions
@@ -69,7 +67,6 @@ def complexity(
     return (
         studies.select("study_key")
         .join(counts, "study_key", "left")
-        .join(country_counts(study_sites, sites), "study_key", "left")
         .fillna(0)
         .withColumn("complexity_score", weighted / weights.total)
     )

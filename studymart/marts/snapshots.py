@@ -11,7 +11,7 @@ from studymart.functions.keys import snapshot_key
 from studymart.functions.studies import is_active
 from studymart.model.tables import LINKS, STAMP, STUDIES, Link, Table
 from studymart.model.types import FLAG, INT, LONG, TEXT, TIMESTAMP, record
-from studymart.operators.history import carry_forward, daily_states
+from studymart.operators.history import states_on
 from studymart.operators.rows import union_all
 from studymart.sources.batches import BATCH, BatchFolder, read_batches
 from studymart.sources.folders import Folder
@@ -54,11 +54,12 @@ def past_snapshots(staging: Staging, snapshot_dates: Mapping[date, date]) -> Dat
     """
     run_days = sorted(snapshot_dates)
 
-    def on_run_days(table: Table) -> DataFrame:
-        return carry_forward(daily_states(staging.staged(table), table.key, STAMP), [table.key], run_days)
+    def on_run_days(table: Table, *values: str) -> DataFrame:
+        return states_on(staging.staged(table), table.key, STAMP, values, run_days)
 
     by = [STUDIES.key, "day"]
-    counted = on_run_days(STUDIES).join(link_counts({link: on_run_days(link) for link in LINKS}, by), by, "left")
+    counts = link_counts({link: on_run_days(link, STUDIES.key) for link in LINKS}, by)
+    counted = on_run_days(STUDIES, "overall_status", "enrollment_count").join(counts, by, "left")
     filed_under = F.map_from_arrays(F.lit(run_days), F.lit([snapshot_dates[day] for day in run_days]))
     day = F.col("day")
     return _snapshot_rows(counted.withColumns({"snapshot_date": filed_under[day], "created_at": day.cast(TIMESTAMP)}))

@@ -80,7 +80,11 @@ def site_dimension(sites: DataFrame, coordinates: bool = False) -> DataFrame:
 
 def mart_rows(staging: Staging, table: Table, run_time: datetime) -> DataFrame:
     """The whole dimension or link fact that a staging table feeds."""
-    rows = current_rows(staging, table)
+    return as_mart(current_rows(staging, table), table, run_time)
+
+
+def as_mart(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """Give staging rows the columns of their mart. Rows that already have them only get the new run time."""
     if table is STUDIES:
         return study_dimension(rows, run_time)
     return site_dimension(rows) if table is SITES else rows

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from enum import Enum
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,9 @@ from studymart.concurrency import for_each
 from studymart.functions.dates import midnight
 from studymart.marts.facts import refresh_fact
 from studymart.marts.snapshots import SnapshotTable, take_snapshot
-from studymart.marts.star import StagingAsOf, mart_rows
+from studymart.marts.star import StagingAsOf, as_mart, latest_rows, mart_rows
 from studymart.model.tables import LINKS, SNAPSHOT_MART, STAGING_TABLES, STAMP, STUDIES, Link, Table
+from studymart.operators.incremental import newer_rows, upsert
 from studymart.operators.rows import union_all
 from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import Folder
@@ -22,6 +24,20 @@ log = logging.getLogger(__name__)
 SNAPSHOT_SOURCES = (STUDIES, *LINKS)
 
 
+class Refresh(Enum):
+    """Which marts take only the rows stamped after their newest. The others are rebuilt from all loads.
+
+    A rebuild picks up loads that came late, but its cost grows with the history, where an upsert's does not.
+    """
+
+    STANDARD = "standard"
+    FULL = "full"
+    INCREMENTAL = "incremental"
+
+    def upserts(self, table: Table) -> bool:
+        return self is Refresh.INCREMENTAL or (self is Refresh.STANDARD and isinstance(table, Link))
+
+
 class Marts:
     """A folder with one subfolder per mart. Each mart changes atomically, so a run that stops can be repeated."""
 
@@ -36,18 +52,28 @@ class Marts:
     def read(self, name: str) -> DataFrame:
         return self.snapshots.read() if name == SNAPSHOT_MART else self.table(name).read()
 
-    def refresh_one(self, staging: Staging, table: Table, run_time: datetime, full: bool = False) -> DataFrame:
-        """Rebuild a dimension or upsert a link fact, and return it. ``full`` rebuilds a fact as well."""
+    def refresh_one(
+        self, staging: Staging, table: Table, run_time: datetime, mode: Refresh = Refresh.STANDARD
+    ) -> DataFrame:
+        """Bring one mart up to date and return it. As standard, a dimension is rebuilt and a link fact upserted."""
         stored = self.table(table.mart)
-        if isinstance(table, Link) and not full:
+        if not (mode.upserts(table) and stored.exists()):
+            return stored.replace(mart_rows(staging, table, run_time))
+        if isinstance(table, Link):
             return refresh_fact(stored, staging.staged(table), table.key)
-        return stored.replace(mart_rows(staging, table, run_time))
+        dimension = stored.read()
+        changes = as_mart(latest_rows(newer_rows(staging.staged(table), dimension, STAMP), table.key), table, run_time)
+        return stored.replace(as_mart(upsert(dimension, changes, table.key), table, run_time))
 
     def refresh(
-        self, staging: Staging, run_time: datetime, tables: Sequence[Table] = STAGING_TABLES, full: bool = False
+        self,
+        staging: Staging,
+        run_time: datetime,
+        tables: Sequence[Table] = STAGING_TABLES,
+        mode: Refresh = Refresh.STANDARD,
     ) -> None:
         """Refresh the marts of ``tables`` side by side, then add the run date's snapshot if it is due."""
-        for_each(self._root.spark, tables, lambda table: self.refresh_one(staging, table, run_time, full))
+        for_each(self._root.spark, tables, lambda table: self.refresh_one(staging, table, run_time, mode))
         if self.snapshots.admits(run_time.date()):
             facts = {link: self.read(link.mart) for link in LINKS}
             self.snapshots.append(take_snapshot(self.read(STUDIES.mart), facts, run_time), [run_time.date()])
@@ -57,7 +83,7 @@ class Marts:
         """Refresh for each past day that has no snapshot yet, oldest first, on what staging held by then."""
         for day in sorted(run_days):
             if self.snapshots.admits(day):
-                self.refresh(StagingAsOf(staging, day), midnight(day), tables)
+                self.refresh(StagingAsOf(staging, day), midnight(day), tables, Refresh.INCREMENTAL)
 
     def unused_folders(self) -> list[str]:
         stored = (*(self.table(table.mart) for table in STAGING_TABLES), self.snapshots, self.monthly_snapshots)

@@ -1,6 +1,6 @@
 """The raw layer: replies of the paged source, study documents and shard rows."""
 
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, VariantType
 
 from studymart.model.types import DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIMESTAMP, record
 
@@ -54,6 +54,9 @@ REPLY = record(
     fetch_id=LONG, ingest_date=DATE, page_no=LONG, fetched_at=TIMESTAMP, http_status=INT, page_token=TEXT, body=TEXT
 )
 
+# A reply's body. The elements are typed one by one later, so that a malformed one cannot spoil the others.
+PAGE_BODY = record(studies=ArrayType(VariantType()), nextPageToken=TEXT)
+
 # One element of a landed page.
 SHARD = record(
     ingest_date=DATE, page_no=LONG, row_in_page=INT, studies=record(protocolSection=DOCUMENT), next_page_token=TEXT

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import differs
+from studymart.functions.dates import end_of_day, stamp_literal
 from studymart.operators.rows import first_per_key
 
 
@@ -15,6 +16,20 @@ def daily_states(rows: DataFrame, key: str, stamp: str) -> DataFrame:
     return first_per_key(rows.withColumn("day", F.col(stamp).cast("date")), [key, "day"], [F.desc(stamp)])
 
 
+def states_on(rows: DataFrame, key: str, stamp: str, values: Sequence[str], days: Sequence[date]) -> DataFrame:
+    """For each ``day`` of ``days``, the ``values`` of every key's last row up to the end of it, in one aggregation."""
+    state = F.struct(*values)
+    per_day = (
+        F.struct(
+            F.lit(day).alias("day"),
+            F.max_by(state, F.when(F.col(stamp) <= stamp_literal(end_of_day(day)), F.col(stamp))).alias("state"),
+        )
+        for day in days
+    )
+    states = rows.groupBy(key).agg(F.array(*per_day).alias("states")).select(key, F.inline("states"))
+    return states.where(F.isnotnull("state")).select(key, "day", "state.*")
+
+
 def carry_forward(states: DataFrame, keys: Sequence[str], days: Sequence[date]) -> DataFrame:
     """For each of ``days``, each key's newest state up to then, with ``day`` set to it.
 

@@ -21,6 +21,11 @@ def is_after(column: str, mark: datetime | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > stamp_literal(mark)
 
 
+def newer_rows(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
+    """The source's rows after the target's newest. The cutoff is a literal, so it prunes the source's folders."""
+    return source.where(is_after(column, high_water_mark(target, column)))
+
+
 def upsert(target: DataFrame, delta: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
     """Replace the target's rows by the delta's rows with the same key, and add the others, in one shuffle.
 

@@ -11,7 +11,7 @@ from studymart.functions.dates import midnight
 from studymart.ingest.compaction import CompactedDays
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.status import RunLog
-from studymart.marts.store import Marts
+from studymart.marts.store import Marts, Refresh
 from studymart.model.tables import STAGING_TABLES, STAMP, STUDIES
 from studymart.operators.incremental import high_water_mark
 from studymart.quality.checks import report
@@ -51,7 +51,7 @@ class Warehouse:
         stages: Collection[Stage | str],
         replies: DataFrame | None = None,
         run_time: datetime | None = None,
-        full_refresh: bool = False,
+        refresh: Refresh = Refresh.STANDARD,
     ) -> None:
         """Run the chosen stages in their natural order. Extraction needs the fetched ``replies``."""
         chosen = set(map(Stage, stages))
@@ -64,7 +64,7 @@ class Warehouse:
         if Stage.LOAD in chosen:
             self.load()
         if Stage.MARTS in chosen:
-            self.refresh_marts(run_time, full_refresh)
+            self.refresh_marts(run_time, refresh)
 
     def extract(self, replies: DataFrame) -> None:
         """Land the replies not saved yet, and compact the days that are not finished."""
@@ -79,14 +79,14 @@ class Warehouse:
         if days := self._unfinished(self.compacted.days()):
             self.staging.load_documents(self.compacted.read(days), days)
 
-    def refresh_marts(self, run_time: datetime | None = None, full: bool = False) -> None:
-        """Refresh all marts and take the snapshot, by default as of the newest load. ``full`` rebuilds the facts."""
+    def refresh_marts(self, run_time: datetime | None = None, mode: Refresh = Refresh.STANDARD) -> None:
+        """Refresh all marts and take the snapshot, by default as of the newest load."""
         run_time = run_time or max(self.staging.loads(), default=None)
         run_time = run_time or high_water_mark(self.staging.staged(STUDIES), STAMP)
         if run_time is None:
             log.warning("Staging is empty, so there are no marts to build")
             return
-        self.marts.refresh(self.staging, run_time, full=full)
+        self.marts.refresh(self.staging, run_time, mode=mode)
 
     def check(self) -> DataFrame:
         """Run the declared checks on the stored marts, and store and return the report."""

@@ -125,17 +125,24 @@ def rows_with_nulls(tables: Tables, checks: Sequence[NotNull]) -> DataFrame:
 
 
 def orphan_rows(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
-    """Every row whose parent is missing, by the ``row_key`` in its table's first column."""
-
-    def orphans(check: Relationship) -> DataFrame:
-        table = tables[check.model]
-        children = table.where(check.suspects()).select(table.columns[0], check.column).toDF("row_key", "missing_key")
-        parents = tables[check.parent].select(F.col(check.column).alias("missing_key"))
-        return skew_join(children, parents, "missing_key", "left_anti").select(
-            F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "row_key", "missing_key"
+    """Every row whose parent is missing, by the ``row_key`` in its table's first column. All checks share one join."""
+    pointers = defaultdict(list)
+    for check in checks:
+        pointers[check.model].append(
+            f"struct('{check.column}' AS column_name, '{check.parent}' AS parent, `{check.column}` AS missing_key)"
         )
-
-    return union_all(map(orphans, checks))
+    children = union_all(
+        tables[model].selectExpr(
+            f"'{model}' AS model", f"`{tables[model].columns[0]}` AS row_key", f"inline(array({', '.join(found)}))"
+        )
+        for model, found in pointers.items()
+    )
+    parents = union_all(
+        tables[parent].selectExpr(f"'{column}' AS column_name", f"'{parent}' AS parent", f"`{column}` AS missing_key")
+        for parent, column in sorted({(check.parent, check.column) for check in checks})
+    )
+    orphans = skew_join(children.where(F.isnotnull("missing_key")), parents, parents.columns, "left_anti")
+    return orphans.select("model", "column_name", "row_key", "missing_key")
 
 
 def _count_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:

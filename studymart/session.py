@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A run repeats some hundreds of generated classes, which the default cache of 100 keeps evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.

@@ -73,7 +73,11 @@ class BatchFolder:
 
     def published(self) -> list[Batch]:
         """The visible batches, oldest first."""
-        return [self._batch(name.removesuffix(".json")) for name in self._markers.names() if name.endswith(".json")]
+        return [self._batch(name) for name in self._published_names()]
+
+    def newest(self) -> Batch | None:
+        names = self._published_names()
+        return self._batch(names[-1]) if names else None
 
     def labels(self) -> set[str]:
         return {label for batch in self.published() for label in batch.labels}
@@ -81,7 +85,7 @@ class BatchFolder:
     @contextmanager
     def new_batch(self, labels: Iterable[str] = ()) -> Iterator[Batch]:
         """A batch to write tables to. It is published only if the block ends without an error."""
-        number = max((int(batch.name.partition("-")[0]) for batch in self.published()), default=0) + 1
+        number = max((int(name.partition("-")[0]) for name in self._published_names()), default=0) + 1
         batch = Batch(self.root, f"{number:08d}-{unique_suffix()}", list(labels))
         yield batch
         schemas = {table: schema.jsonValue() for table, schema in batch.schemas.items()}
@@ -101,6 +105,9 @@ class BatchFolder:
             if name.startswith(f"{BATCH}=") and name not in keep
         ]
 
+    def _published_names(self) -> list[str]:
+        return [name.removesuffix(".json") for name in self._markers.names() if name.endswith(".json")]
+
     def _batch(self, name: str) -> Batch:
         if name not in self._read_so_far:
             marker = json.loads(self._markers.read_text(f"{name}.json"))
@@ -118,13 +125,13 @@ class ReplacedTable:
         self._versions = BatchFolder(root)
 
     def exists(self) -> bool:
-        return bool(self._versions.published())
+        return self._versions.newest() is not None
 
     def read(self) -> DataFrame:
-        versions = self._versions.published()
-        if not versions:
+        version = self._versions.newest()
+        if version is None:
             raise FileNotFoundError(f"No table has been written to {self._versions.root.path}")
-        return versions[-1].read(self._ROWS)
+        return version.read(self._ROWS)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows as the new version and return them as read back. They may derive from the old one."""

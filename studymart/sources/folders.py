@@ -38,6 +38,10 @@ class Folder:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the location."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, or nothing if the folder does not exist."""
         if not self.is_folder():

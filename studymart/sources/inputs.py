@@ -54,6 +54,9 @@ class DataFolder:
     def staged(self, table: Table) -> DataFrame:
         return self.read(staged_name(table))
 
+    def size(self, name: str) -> int:
+        return self._location(name).size()
+
     def stream(self, name: str, columns: Sequence[str] | None = None, files_per_batch: int = 10_000) -> DataFrame:
         """The table, or some of its columns, as a stream of files. A file must not change once it has appeared."""
         schema = SCHEMAS[name] if columns is None else StructType([SCHEMAS[name][column] for column in columns])

@@ -44,7 +44,7 @@ class StagingArea:
         self._batches = BatchFolder(root)
 
     def exists(self) -> bool:
-        return self._history() is not None or bool(self._batches.published())
+        return self._history() is not None or self._batches.newest() is not None
 
     def adopt_history(self, data_dir: str) -> None:
         """From now on, count the staging tables of a data folder as earlier loads. They are read where they are."""

@@ -12,6 +12,7 @@ from studymart.model.tables import LINKS, STAMP, STUDIES, STUDY_SITES
 from studymart.sources.folders import output_folder
 from studymart.sources.inputs import REPLIES, SHARDS, DataFolder, staged_name
 from studymart.streaming.extraction import fetch_activity
+from studymart.streaming.runner import session_for_state
 from studymart.streaming.staging import StreamedStaging
 from studymart.streaming.tables import StreamedAggregate, StreamedFact, status_tracks
 
@@ -38,10 +39,14 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return fact.read()
 
 
-def stream_study_tracker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_study_tracker(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Follow each study's status and its changes as staged rows arrive."""
     tracker = StreamedAggregate(output_folder(spark, output), STUDIES.key)
-    rows = DataFolder(spark, data_dir).stream(staged_name(STUDIES), columns=[STUDIES.key, "overall_status", STAMP])
+    source = staged_name(STUDIES)
+    session = session_for_state(spark, DataFolder(spark, data_dir).size(source), state_partitions)
+    rows = DataFolder(session, data_dir).stream(source, columns=[STUDIES.key, "overall_status", STAMP])
     tracker.run(status_tracks(rows))
     return tracker.read()
 
@@ -49,5 +54,5 @@ def stream_study_tracker(spark: SparkSession, data_dir: str, output: str | None
 def stream_fetch_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count replies, failures and studies per minute as replies arrive, and flag minutes over the request limit."""
     monitor = StreamedAggregate(output_folder(spark, output), "minute_start")
-    monitor.run(fetch_activity(DataFolder(spark, data_dir).stream(REPLIES)))
+    monitor.run(fetch_activity(DataFolder(session_for_state(spark), data_dir).stream(REPLIES)))
     return monitor.read()

@@ -2,10 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from studymart.sources.folders import Folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
+
+
+def session_for_state(spark: SparkSession, input_bytes: int = 0, partitions: int | None = None) -> SparkSession:
+    """A copy of the session in which a new stream keeps its state in the given number of partitions.
+
+    Adaptive execution cannot merge these, and each costs several files per batch however little it holds. By default
+    there is therefore one per core, or more if the input is large, but no more than the session itself would use.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_PARTITIONS, partitions or min(needed, int(spark.conf.get(_PARTITIONS))))
+    return session
+
 
 def run_stream(
     stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame], None], interval: str | None = None

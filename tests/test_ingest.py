@@ -52,6 +52,13 @@ class TestDecoding:
         documents = validated_documents(replies(spark, reply(1, 1, body)))
         assert values(documents, NCT_ID, COUNT) == [("A", 120), ("B", None), ("C", None), ("D", 3)]
 
+    def test_repeated_keys_and_broken_escapes_do_not_lose_a_page(self, spark):
+        # Odd but valid JSON, made up for the test.
+        section = r'{"identificationModule": {"nctId": "first", "nctId": "last"}, "\ud800": 1}'
+        page = replies(spark, reply(1, 1, '{"studies": [{"protocolSection": ' + section + "}]}"))
+        assert values(validated_documents(page), NCT_ID) == ["last"]
+        assert "studies[].protocolSection.?" in values(profile_json_paths(page), "path")
+
     def test_each_body_is_parsed_once_and_without_a_shuffle(self, spark, sample_data):
         landing = plan(page_elements(decode_replies(DataFolder(spark, str(sample_data / "sf0.001")).replies())))
         assert landing.count("THEN body#") == 1

@@ -6,11 +6,12 @@ from studymart.marts.calendar import date_dimension
 from studymart.marts.facts import refresh_fact
 from studymart.marts.measures import ComplexityWeights, complexity
 from studymart.marts.snapshots import SnapshotTable, take_snapshot
-from studymart.marts.star import StagingAsOf, latest_rows
-from studymart.marts.store import Marts
+from studymart.marts.star import StagingAsOf, latest_rows, mart_rows
+from studymart.marts.store import Marts, Refresh
 from studymart.model.tables import LINKS, SITES, STAMP, STUDIES, STUDY_INTERVENTIONS, STUDY_SITES, STUDY_SPONSORS
 from studymart.sources.batches import ReplacedTable
-from tests.support import AUGUST, JULY, JUNE, FixedStaging, failing, frame, links, plan, staged, values
+from studymart.sources.inputs import DataFolder
+from tests.support import AUGUST, JULY, JUNE, FixedStaging, bag, failing, frame, links, plan, staged, values
 
 
 def study(status, stamp, key="study"):
@@ -94,12 +95,20 @@ class TestSnapshots:
         without_june = FixedStaging(spark, {STUDY_SITES: staging.staged(STUDY_SITES).where("site_key = 'b'")})
         marts.refresh_one(without_june, STUDY_SITES, AUGUST)
         assert marts.refresh_one(staging, STUDY_SITES, AUGUST).count() == 1
-        assert marts.refresh_one(staging, STUDY_SITES, AUGUST, full=True).count() == 2
+        assert marts.refresh_one(staging, STUDY_SITES, AUGUST, Refresh.FULL).count() == 2
 
     def test_a_day_includes_its_last_microsecond(self, staging):
         assert StagingAsOf(staging, AUGUST.date()).staged(STUDIES).count() == 3
 
 
+@pytest.mark.parametrize("table", [STUDIES, SITES], ids=lambda table: table.mart)
+def test_an_upserted_dimension_equals_a_rebuilt_one(spark, folder, data_folders, table):
+    staging = DataFolder(spark, data_folders["hostile"])
+    Marts(folder).refresh_one(StagingAsOf(staging, AUGUST.date()), table, JUNE)
+    upserted = Marts(folder).refresh_one(staging, table, JULY, Refresh.INCREMENTAL)
+    assert bag(upserted.collect()) == bag(mart_rows(staging, table, JULY).collect())
+
+
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark):
     latest = latest_rows(staged(spark, STUDIES, study("A", JUNE), study(None, JULY)), "study_key")
     assert "row_number(), 1, Partial" in plan(latest)
