@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studymart.catalog import JOBS, Job
 from studymart.ingest.page_files import read_json_pages, read_parquet_pages
@@ -32,12 +32,18 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(spark, arguments.warehouse))
     if arguments.history:
         warehouse.staging.adopt_history(arguments.history)
-    replies = None
+    warehouse.run(arguments.stages, _replies(spark, arguments), arguments.run_time, Refresh(arguments.refresh))
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(Folder(spark, arguments.warehouse))
+    warehouse.arrivals.run(_replies(spark, arguments, streaming=True), arguments.interval)
+
+
+def _replies(spark: SparkSession, arguments: argparse.Namespace, streaming: bool = False) -> DataFrame | None:
     if arguments.replies:
-        replies = spark.read.schema(REPLY).parquet(arguments.replies)
-    elif arguments.json_pages:
-        replies = read_json_pages(Folder(spark, arguments.json_pages))
-    warehouse.run(arguments.stages, replies, arguments.run_time, Refresh(arguments.refresh))
+        return (spark.readStream if streaming else spark.read).schema(REPLY).parquet(arguments.replies)
+    return read_json_pages(Folder(spark, arguments.json_pages), streaming) if arguments.json_pages else None
 
 
 def _import_pages(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -89,9 +95,6 @@ def _parser() -> argparse.ArgumentParser:
     nightly = warehouse_command("nightly", _nightly, "Land and compact pages, load staging and refresh the marts.")
     stages = [stage.value for stage in Stage]
     nightly.add_argument("--stages", nargs="+", choices=stages, default=stages)
-    source = nightly.add_mutually_exclusive_group()
-    source.add_argument("--replies", help="a Parquet table of fetched replies")
-    source.add_argument("--json-pages", help="a folder of <date>/<page number>.json files")
     nightly.add_argument("--history", help="a data folder whose staging tables precede this warehouse")
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: the stamp of the newest load")
     nightly.add_argument(
@@ -101,6 +104,13 @@ def _parser() -> argparse.ArgumentParser:
         help="standard rebuilds the dimensions and upserts the facts; full rebuilds all; incremental upserts all",
     )
 
+    land = warehouse_command("land", _land, "Land pages as a stream, continuing where the last run stopped.")
+    land.add_argument("--interval", help='keep polling, for example every "1 minute"; default: stop when caught up')
+    for subparser in (nightly, land):
+        source = subparser.add_mutually_exclusive_group(required=subparser is land)
+        source.add_argument("--replies", help="a Parquet table of fetched replies")
+        source.add_argument("--json-pages", help="a folder of <date>/<page number>.json files")
+
     archive = warehouse_command("import-pages", _import_pages, "Compact an archive of Parquet pages, ready to load.")
     archive.add_argument("archive", help="a folder of <date>/<page number>.parquet files")
     warehouse_command("check", _check, "Run the declared checks on the marts. Exits with 1 if any fails.")

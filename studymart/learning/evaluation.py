@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +21,15 @@ def split(key: str, is_labelled: Column) -> Column:
 
 @dataclass(frozen=True)
 class Predictions:
-    """All rows as scored by one model, and its ``value`` of a ``measure`` on the held-out rows, if there are any."""
+    """All rows as scored by one ``model``, and its ``value`` of a ``measure`` on the held-out rows.
+
+    The model is None if there was nothing to learn from, and the value if there was nothing to measure.
+    """
 
     rows: DataFrame
     measure: str
-    value: float | None
+    value: float | None = None
+    model: PipelineModel | None = None
 
     def reported(self) -> DataFrame:
         """Log the measure, and return the rows with it in the metadata of their last column, the prediction."""

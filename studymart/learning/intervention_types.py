@@ -1,5 +1,6 @@
 """Telling an intervention's type from its name and description."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -21,17 +22,16 @@ def propose_types(interventions: DataFrame) -> Predictions:
     divided = interventions.withColumn("split", split("intervention_key", is_present("intervention_type")))
     examples = materialize(divided.select(*columns, _terms().alias("terms")))
     if examples.where(TRAIN).isEmpty():
-        return Predictions(examples.selectExpr(*columns, "string(NULL) AS predicted_type"), "accuracy", None)
+        return Predictions(examples.selectExpr(*columns, "string(NULL) AS predicted_type"), "accuracy")
 
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    examples = features.transform(examples)
     training = examples.where(TRAIN)
     types = StringIndexer(inputCol="intervention_type", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=0.1).fit(types.transform(training))
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-    rows = names.transform(model.transform(examples)).select(*columns, "predicted_type")
+    model = Pipeline(stages=[features, NaiveBayes(smoothing=0.1), names]).fit(types.transform(training))
+    rows = model.transform(examples).select(*columns, "predicted_type")
     accuracy = rows.where(TEST).selectExpr("avg(int(predicted_type = intervention_type))").first()[0]
-    return Predictions(rows, "accuracy", accuracy)
+    return Predictions(rows, "accuracy", accuracy, model)
 
 
 def _terms() -> Column:

@@ -1,5 +1,6 @@
 """Predicting how a study will go from what is known when it is registered."""
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -29,12 +30,15 @@ CATEGORICAL_INPUTS = (
     "is_fda_regulated_device",
 )
 
-# Longer or shorter durations are taken for errors in the dates.
+# Durations outside this range, and enrollments from this size on, are taken for errors in the record.
 SHORTEST_MONTHS, LONGEST_MONTHS = 1, 240
+IMPLAUSIBLE_ENROLLMENT = 100_000
 
 # Hashing needs no vocabulary, so the model keeps its size whatever odd values the registry sends.
 _HASHED_FEATURES = 2**12
 
+_BOOKKEEPING = ("study_key", "split", "label")
+
 
 def study_context(sponsors: DataFrame, study_sponsors: DataFrame, study_sites: DataFrame) -> DataFrame:
     """Per study: the class of its lead sponsor and its numbers of collaborators and sites."""
@@ -55,48 +59,48 @@ def early_stop_risks(studies: DataFrame, context: DataFrame) -> Predictions:
 
     Without any ended study to learn from, every risk is one half.
     """
-    label = F.when(stopped_early(), 1).when(has_status("COMPLETED"), 0)
-    examples = _examples(studies, context, label)
-    training = examples.where(TRAIN)
-    columns = ("study_key", "split", "label")
-    if training.isEmpty():
-        return Predictions(examples.select(*columns, F.lit(0.5).alias("risk")), "area under ROC", None)
+    measure = "area under ROC"
+    examples = _examples(studies, context, label=F.when(stopped_early(), 1).when(has_status("COMPLETED"), 0))
+    model = _fit(examples, LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4))
+    if model is None:
+        return Predictions(examples.select(*_BOOKKEEPING, F.lit(0.5).alias("risk")), measure)
 
-    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-4)
-    scored = learner.fit(training).transform(examples)
-    rows = scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    rows = model.transform(examples).select(*_BOOKKEEPING, vector_to_array(F.col("probability"))[1].alias("risk"))
     held_out = rows.where(TEST)
     area = None if held_out.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out)
-    return Predictions(rows, "area under ROC", area)
+    return Predictions(rows, measure, area, model)
 
 
 def duration_estimates(studies: DataFrame, context: DataFrame) -> Predictions:
-    """The months that a study takes, learned from completed studies.
+    """The months that a study takes, learned from completed studies. Here the enrollment is an input too.
 
     The regression is on the logarithm: the inputs act as factors, and the estimate is then a median, which a few
     very long studies do not pull up. Without any completed study to learn from, every estimate is one year.
     """
     months = duration_months()
-    label = F.when(has_status("COMPLETED") & months.between(SHORTEST_MONTHS, LONGEST_MONTHS), months)
-    size = {
-        "log_enrollment": F.coalesce(F.log(F.when(known_enrollment() < 100_000, known_enrollment())), F.lit(0.0)),
-        "enrollment_known": (known_enrollment() < 100_000).eqNullSafe(True),
-    }
-    examples = _examples(studies, context, label, **size)
-    training = examples.where(TRAIN)
-    estimate = F.lit(12.0)
-    if not training.isEmpty():
-        learner = LinearRegression(labelCol="log_months", solver="l-bfgs", regParam=0.001, maxIter=50, tol=1e-4)
-        examples = learner.fit(training.withColumn("log_months", F.log("label"))).transform(examples)
-        estimate = F.expr(f"least(greatest(exp(prediction), {SHORTEST_MONTHS}D), {LONGEST_MONTHS}D)")
-    actual = F.col("label").alias("actual_months")
-    rows = examples.select("study_key", "split", actual, estimate.alias("predicted_months"))
+    enrollment = F.when(known_enrollment() < IMPLAUSIBLE_ENROLLMENT, known_enrollment())
+    examples = _examples(
+        studies,
+        context,
+        label=F.when(has_status("COMPLETED") & months.between(SHORTEST_MONTHS, LONGEST_MONTHS), months),
+        log_enrollment=F.coalesce(F.log(enrollment), F.lit(0.0)),
+        enrollment_known=enrollment.isNotNull(),
+    )
+    learner = LinearRegression(solver="l-bfgs", regParam=0.001, maxIter=50, tol=1e-4)
+    model = _fit(examples.withColumn("label", F.log("label")), learner)
+    if model is None:
+        scored = examples.withColumn("predicted_months", F.lit(12.0))
+    else:
+        in_range = F.expr(f"least(greatest(exp(prediction), {SHORTEST_MONTHS}), {LONGEST_MONTHS})")
+        scored = model.transform(examples).withColumn("predicted_months", in_range)
+
+    rows = scored.select(*_BOOKKEEPING, "predicted_months").withColumnRenamed("label", "actual_months")
     error = rows.where(TEST).selectExpr("avg(abs(predicted_months - actual_months))").first()[0]
-    return Predictions(rows, "mean absolute error", error)
+    return Predictions(rows, "mean absolute error", error, model)
 
 
 def _examples(studies: DataFrame, context: DataFrame, label: Column, **more_inputs: Column) -> DataFrame:
-    """Every study with its ``label``, ``split`` and ``features``."""
+    """Every study with its split and its label. All other columns are inputs."""
     inputs = {
         **{name: F.expr(f"coalesce(string({name}), 'missing')") for name in (*CATEGORICAL_INPUTS, "lead_class")},
         "age_group": age_group("minimum_age_years", "maximum_age_years"),
@@ -105,11 +109,20 @@ def _examples(studies: DataFrame, context: DataFrame, label: Column, **more_inpu
         "log_collaborators": F.expr("log1p(coalesce(collaborators, 0))"),
         **more_inputs,
     }
-    table = studies.join(context, "study_key", "left").select(
-        "study_key",
-        label.alias("label"),
-        split("study_key", label.isNotNull()),
-        *(column.alias(name) for name, column in inputs.items()),
+    return materialize(
+        studies.join(context, "study_key", "left").select(
+            "study_key",
+            split("study_key", label.isNotNull()),
+            label.alias("label"),
+            *(column.alias(name) for name, column in inputs.items()),
+        )
     )
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(materialize(table))
+
+
+def _fit(examples: DataFrame, learner: Estimator) -> PipelineModel | None:
+    training = examples.where(TRAIN)
+    if training.isEmpty():
+        return None
+    inputs = [name for name in examples.columns if name not in _BOOKKEEPING]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
+    return Pipeline(stages=[hasher, learner]).fit(training)

@@ -75,7 +75,7 @@ def _embed(members: DataFrame) -> DataFrame:
     vectors = weights.where("item = context").select("item", _vector("if(xxhash64(item, {}) < 0, -1D, 1D)"))
     for _ in range(_SMOOTHING_STEPS):
         contexts = skew_join(weights, vectors, "item").groupBy("context").agg(sums)
-        vectors = skew_join(weights, contexts, "context").groupBy("item").agg(means)
+        vectors = materialize(skew_join(weights, contexts, "context").groupBy("item").agg(means))
     return vectors
 
 

@@ -43,11 +43,12 @@ class Marts:
 
     def __init__(self, root: Folder):
         self._root = root
+        self._tables: dict[str, ReplacedTable] = {}
         self.snapshots = SnapshotTable(root / SNAPSHOT_MART)
         self.monthly_snapshots = SnapshotTable(root / f"{SNAPSHOT_MART}_monthly")
 
     def table(self, name: str) -> ReplacedTable:
-        return ReplacedTable(self._root / name)
+        return self._tables.setdefault(name, ReplacedTable(self._root / name))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshots.read() if name == SNAPSHOT_MART else self.table(name).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 10
+_STEPS_PER_CHECKPOINT = 7
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -28,14 +28,16 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
             edges = skew_join(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges = materialize(_undirected(edges))
 
-    # The merges are followed from the last and smallest back to the first, so the rows are joined only once.
-    result = None
-    for step in reversed([rows.withColumn("component", F.col(node)), *merges]):
-        if result is not None:
-            followed = skew_join(step, result.toDF("component", "_final"), "component", "left")
-            step = followed.withColumn("component", F.coalesce("_final", "component")).select(step.columns)
-        result = step
-    return result
+    return _follow(rows.withColumn("component", F.col(node)), merges)
+
+
+def _follow(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Take each ``component`` through all merges. The later, smaller ones are combined first."""
+    if not merges:
+        return rows
+    destinations = _follow(merges[0], merges[1:]).toDF("component", "_final")
+    followed = skew_join(rows, destinations, "component", "left")
+    return followed.withColumn("component", F.coalesce("_final", "component")).select(rows.columns)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

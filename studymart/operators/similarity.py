@@ -10,6 +10,9 @@ from studymart.operators.joins import skew_join
 from studymart.operators.rows import spread
 from studymart.sources.scratch import materialize
 
+# Two differently seeded 64-bit hashes, since one alone would collide among billions of values.
+_HASH_HALVES = ("_high", "_low")
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose Jaccard similarity reaches the threshold: ``id_a < id_b``, ``shared``, ``similarity``.
@@ -22,8 +25,12 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     members = materialize(members)
-    fingerprint = F.expr("struct(bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member))) AS fingerprint")
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") >= min_size)
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in _HASH_HALVES))
+    sets = (
+        members.groupBy("id")
+        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .where(F.col("size") >= min_size)
+    )
     originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
     copies = materialize(skew_join(sets, originals, "fingerprint").drop("fingerprint"))
 
@@ -85,15 +92,13 @@ def spelling_edges(rows: DataFrame, node: str, text: str, min_length: int, withi
     """
     texts = rows.groupBy(*within, text).agg(F.min(node).alias("target"))
     equal = skew_join(rows.select(*within, text, F.col(node).alias("source")), texts, [*within, text])
+    # An even cut falls between two characters, and an odd one leaves a character out.
+    head, tail = F.expr(f"left({text}, int(_cut div 2))"), F.expr(f"substring({text}, int((_cut + 3) div 2))")
     splits = (
         spread(texts.where(F.length(text) >= min_length))
         .selectExpr(*within, text, "target AS source", f"explode(sequence(0, 2 * length({text}))) AS _cut")
-        .select(
-            "source",
-            F.xxhash64(*within, F.expr(f"left({text}, int(_cut div 2))")).alias("head"),
-            F.xxhash64(*within, F.expr(f"substring({text}, int((_cut + 3) div 2))")).alias("tail"),
-        )
+        .select("source", *(F.xxhash64(F.lit(half), *within, head, tail).alias(half) for half in _HASH_HALVES))
     )
     # A split is shared by one text per character of the alphabet at most, so these windows are small.
-    one_edit = splits.select("source", F.min("source").over(Window.partitionBy("head", "tail")))
+    one_edit = splits.select("source", F.min("source").over(Window.partitionBy(*_HASH_HALVES)))
     return equal.select("source", "target").union(one_edit).where("source != target")

@@ -20,6 +20,7 @@ from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import Folder, output_folder
 from studymart.sources.inputs import DataFolder
 from studymart.staging.area import StagingArea
+from studymart.streaming.extraction import ResumableExtraction
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ class Warehouse:
     def __init__(self, root: Folder):
         self.extraction_log = RunLog(root / "extraction_log")
         self.landing = LandingZone(root / "landing")
+        self.arrivals = ResumableExtraction(self.landing, root / "arrivals")
         self.compacted = CompactedDays(root / "compacted")
         self.staging = StagingArea(root / "staging")
         self.marts = Marts(root / "marts")
@@ -53,23 +55,24 @@ class Warehouse:
         run_time: datetime | None = None,
         refresh: Refresh = Refresh.STANDARD,
     ) -> None:
-        """Run the chosen stages in their natural order. Extraction needs the fetched ``replies``."""
+        """Run the chosen stages in their natural order."""
         chosen = set(map(Stage, stages))
         if not chosen:
             raise ValueError("Choose at least one of the stages extract, load and marts")
         if Stage.EXTRACT in chosen:
-            if replies is None:
-                raise ValueError("The extract stage needs replies to land")
             self.extract(replies)
         if Stage.LOAD in chosen:
             self.load()
         if Stage.MARTS in chosen:
             self.refresh_marts(run_time, refresh)
 
-    def extract(self, replies: DataFrame) -> None:
-        """Land the replies not saved yet, and compact the days that are not finished."""
+    def extract(self, replies: DataFrame | None = None) -> None:
+        """Land the replies not saved yet, unless :attr:`arrivals` does that, and compact the unfinished days."""
+        if replies is None and self.landing.is_empty():
+            raise ValueError("The extract stage needs replies to land")
         with self.extraction_log.run():
-            self.landing.land(replies)
+            if replies is not None:
+                self.landing.land(replies)
             if days := self._unfinished(self.landing.days()):
                 self.compacted.replace(self.landing.shards(days), days)
                 log.info("Compacted %s", ", ".join(map(str, days)))

@@ -46,6 +46,9 @@ class UpsertSink:
         rows = read_batches(table, batches)
         return (rows if len(batches) == 1 else self._merges[table](rows)).drop(BATCH)
 
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders(self._live_batches())
+
     def _publish(self, rows_of: Callable[[str], DataFrame], labels: list[str]) -> None:
         with self._batches.new_batch(labels) as batch:
             for_each(batch.root.spark, list(self._merges), lambda table: batch.write(table, rows_of(table)))

@@ -4,8 +4,10 @@ import pytest
 
 from studymart.cli import main
 from studymart.ingest.status import FAILURE, IN_PROGRESS, SUCCESS
+from studymart.model.documents import SHARD
+from studymart.model.types import record
 from studymart.plans.nightly import Stage, Warehouse
-from tests.support import DAY, NEXT_DAY, document, failing, page_body, replies, reply, values
+from tests.support import DAY, NEXT_DAY, document, failing, page_body, replies, reply, shard_rows, values, write_file
 
 
 def files(folder: Path, *layers: str) -> set[Path]:
@@ -42,13 +44,22 @@ def test_two_nights_with_a_failure_and_a_rerun(spark, folder, tmp_path):
     assert files(tmp_path, *layers) == before
 
 
+def test_an_archive_of_parquet_pages_can_be_imported(spark, folder, tmp_path):
+    page = record(studies=SHARD["studies"].dataType)
+    write_file(tmp_path / "archive" / str(DAY) / "3.parquet", shard_rows(document("A")), page)
+    assert main(["import-pages", str(tmp_path / "warehouse"), str(tmp_path / "archive")]) == 0
+    assert values(Warehouse(folder / "warehouse").compacted.read(), "ingest_date", "page_no") == [(DAY, 3)]
+
+
 def test_the_command_line_runs_checks_and_reports_on_a_warehouse(spark, tmp_path, capsys):
     page = tmp_path / "pages" / str(DAY) / "1.json"
     page.parent.mkdir(parents=True)
     page.write_text(page_body(document("A", "RECRUITING", ["North"])))
     warehouse, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
 
-    assert main(["nightly", warehouse, "--json-pages", str(tmp_path / "pages")]) == 0
+    assert main(["land", warehouse, "--json-pages", str(tmp_path / "pages")]) == 0
+    assert main(["nightly", warehouse, "--json-pages", str(tmp_path / "pages"), "--stages", "extract", "load"]) == 0
+    assert main(["nightly", warehouse]) == 0
     assert main(["check", warehouse]) == 1
     assert main(["unused", warehouse]) == 0
     assert capsys.readouterr().out == "dim_studies: not_null of brief_title has 1 failures\n"

@@ -101,3 +101,4 @@ def test_consolidation_bounds_what_a_reader_merges(spark, folder):
         sink.upsert(lambda _: batch)
     assert values(sink.read("rows")) == [("a", 2), ("b", 1), ("c", 4)]
     assert len({Path(name).parent for name in sink.read("rows").inputFiles()}) == 2
+    assert len(sink.unused_folders()) == 3
