@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.analytics.sponsors import study_leads
 from studymart.functions.studies import has_status, is_active, known_enrollment, stopped_early, total_enrollment
 from studymart.operators.baskets import count_companions, repeated_pairs, top_companions
 from studymart.operators.joins import skew_join
@@ -34,7 +33,7 @@ def landscape(
     sizes = exact_median(linked, "condition_key", "enrollment").withColumnRenamed("median", "median_enrollment")
     competitors = count_companions(
         linked.selectExpr("study_key AS basket", "condition_key AS subject"),
-        study_leads(study_sponsors).toDF("basket", "item"),
+        study_sponsors.where("is_lead").selectExpr("study_key AS basket", "sponsor_key AS item"),
     ).toDF("condition_key", "lead_sponsors")
     result = conditions.select("condition_key", "condition_name")
     for measures in (volumes, sizes, competitors):

@@ -42,7 +42,7 @@ def portfolios(
     result = sponsors.select("sponsor_key", "sponsor_name", "sponsor_class").join(outcomes, "sponsor_key", "left")
     led = roles.where(leads).selectExpr("study_key AS basket", "sponsor_key AS subject")
     for name, links, key in (("conditions", study_conditions, "condition_key"), ("sites", study_sites, "site_key")):
-        linked = links.selectExpr("study_key AS basket", f"{key} AS item").distinct()
+        linked = links.selectExpr("study_key AS basket", f"{key} AS item")
         result = result.join(count_companions(led, linked).toDF("sponsor_key", name), "sponsor_key", "left")
     return result.fillna(0)
 

@@ -1,5 +1,5 @@
-SELECT site_key, (row_number() OVER (PARTITION BY site_key ORDER BY round(distance_km * 1000),
-       neighbour_key))::INTEGER AS place,
+SELECT site_key,
+       (row_number() OVER (PARTITION BY site_key ORDER BY round(distance_km * 1000), neighbour_key))::INTEGER AS place,
        neighbour_key, distance_km
 FROM site_distances
 WHERE distance_km <= 50

@@ -1,7 +1,7 @@
 WITH monthly AS (
     SELECT site_key, month, count(*) AS running, count(*) FILTER (month = first_month) AS starting
-    FROM (SELECT study_key, first_month, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE
-                     AS month
+    FROM (SELECT study_key, first_month,
+                 unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS month
           FROM latest_studies)
     JOIN (SELECT DISTINCT study_key, site_key FROM latest_study_sites) USING (study_key)
     GROUP BY ALL

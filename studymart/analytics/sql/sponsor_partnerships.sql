@@ -5,8 +5,7 @@ WITH pairs AS (
     GROUP BY ALL
 )
 SELECT *,
-       studies / (SELECT count(DISTINCT study_key)
-       FROM latest_study_sponsors WHERE is_lead AND sponsor_key = p.lead_key)
-           AS share_of_led,
+       studies / (SELECT count(DISTINCT study_key) FROM latest_study_sponsors
+                  WHERE is_lead AND sponsor_key = p.lead_key) AS share_of_led,
        EXISTS (SELECT 1 FROM pairs WHERE lead_key = p.collaborator_key AND collaborator_key = p.lead_key) AS reciprocal
 FROM pairs p

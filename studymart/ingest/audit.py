@@ -1,19 +1,12 @@
-"""Audits of the raw layer: gaps in the page sequence, drift in the JSON, and changes from day to day."""
+"""Whether each day's extraction is complete: missing, repeated and failed pages."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.functions.columns import differs, is_present
-from studymart.ingest.pages import decode_replies, kept_pages
-from studymart.model.documents import DOCUMENT, ID_PATH, PAGE, PROTOCOL
-from studymart.model.types import DATE, LONG, TEXT, record
+from studymart.functions.columns import differs
+from studymart.ingest.pages import decode_replies
+from studymart.model.documents import PAGE
 from studymart.operators.joins import skew_join
-from studymart.operators.rows import distinct_days, first_per_key
 from studymart.operators.sequences import with_previous
 from studymart.sources.scratch import materialize
 
@@ -60,112 +53,3 @@ def failed_pages(replies: DataFrame) -> DataFrame:
         .where("failures = attempts")
         .select(*PAGE, "attempts", "last.*")
     )
-
-
-def profile_json_paths(replies: DataFrame) -> DataFrame:
-    """How often each JSON path occurs with each type in a day's pages, and on how many of them.
-
-    Paths look like ``studies[].protocolSection.designModule``. The walk is done in Python because it goes to
-    any depth and must tell ``120`` from ``120.0`` as written. Only counts leave the tasks.
-    """
-    json_types = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        bool: "boolean",
-        int: "integer",
-        float: "float",
-        type(None): "null",
-    }
-    schema = record(ingest_date=DATE, path=TEXT, json_type=TEXT, occurrences=LONG, page_count=LONG)
-
-    def count_values(body: str) -> Counter:
-        counts = Counter()
-        pending = [(key, [value]) for key, value in json.loads(body).items()]
-        while pending:
-            path, values = pending.pop()
-            for kind, count in Counter(map(type, values)).items():
-                counts[path, json_types[kind]] += count
-            members, elements = defaultdict(list), []
-            for value in values:
-                if type(value) is dict:
-                    for key, child in value.items():
-                        members[key].append(child)
-                elif type(value) is list:
-                    elements += value
-            pending += [(f"{path}.{key}", children) for key, children in members.items()]
-            if elements:
-                pending.append((f"{path}[]", elements))
-        return counts
-
-    def count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, pages = Counter(), Counter()
-            for day, body in zip(batch["ingest_date"].to_pylist(), batch["body"]):
-                counts = {(day, *key): count for key, count in count_values(body.as_py()).items()}
-                occurrences.update(counts)
-                pages.update(counts.keys())
-            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-            rows = [
-                (day, path.encode(errors="replace").decode(), kind, count, pages[day, path, kind])
-                for (day, path, kind), count in occurrences.items()
-            ]
-            yield pa.record_batch(list(zip(*rows)), names=schema.names)
-
-    return (
-        kept_pages(decode_replies(replies))
-        .select("ingest_date", "body")
-        .mapInArrow(count_pages, schema)
-        .groupBy("ingest_date", "path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("page_count").alias("page_count"))
-    )
-
-
-def compare_days(shards: DataFrame) -> DataFrame:
-    """The studies that each ingest date added, removed or changed against the ingest date before it.
-
-    A study's document on a day is its first copy. Each module is reduced to a digest in the scan, so the
-    documents themselves are never shuffled. ``went_back`` marks a copy older than the one it followed.
-    """
-    days = F.lit(distinct_days(shards, "ingest_date")).cast("array<date>")
-    modules = sorted(DOCUMENT.names)
-    # The module is wrapped in a struct so that a null module and a module of nulls give different JSON.
-    digests = F.array(*(F.unhex(F.md5(F.to_json(F.struct(f"{PROTOCOL}.{name}")))) for name in modules))
-    copies = shards.select(
-        F.array_position(days, F.col("ingest_date")).cast("int").alias("day"),
-        "page_no",
-        "row_in_page",
-        F.col(f"{PROTOCOL}.{ID_PATH}").alias("nct_id"),
-        F.col(f"{PROTOCOL}.statusModule.lastUpdatePostDateStruct.date").alias("updated"),
-        digests.alias("digests"),
-    ).where(is_present("nct_id"))
-
-    history = Window.partitionBy("nct_id").orderBy("day")
-    day = F.col("day")
-    documents = first_per_key(copies, ["day", "nct_id"], ["page_no", "row_in_page"]).withColumns(
-        {
-            "before": F.when(F.lag(day).over(history) == day - 1, F.lag(F.struct("updated", "digests")).over(history)),
-            "gone_next_day": differs(F.lead(day).over(history), day + 1),
-        }
-    )
-
-    changed = F.concat_ws(
-        ",", F.filter(F.lit(modules), lambda _, index: F.col("digests")[index] != F.col("before.digests")[index])
-    )
-    went_back = (F.col("updated") < F.col("before.updated")).eqNullSafe(True)
-
-    def change(on_day, kind, changed_modules=F.lit(None).cast("string"), older=F.lit(False)):
-        return F.struct(
-            F.element_at(days, on_day).alias("ingest_date"),
-            "nct_id",
-            F.lit(kind).alias("change_type"),
-            changed_modules.alias("changed_modules"),
-            older.alias("went_back"),
-        )
-
-    changes = F.array(
-        F.when(F.isnull("before") & (day > 1), change(day, "added")),
-        F.when(changed != "", change(day, "changed", changed, went_back)),
-        F.when(F.col("gone_next_day") & (day < F.array_size(days)), change(day + 1, "removed")),
-    )
-    return documents.select(F.inline(F.array_compact(changes)))

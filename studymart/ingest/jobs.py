@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import is_present
-from studymart.ingest import audit
+from studymart.ingest import audit, changes, drift
 from studymart.ingest.compaction import CompactedDays, compact_folders
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.pages import ACCEPTED, validated_documents
@@ -102,9 +102,9 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the JSON paths and types of each day's pages, to show when the source changes its format."""
-    return audit.profile_json_paths(DataFolder(spark, data_dir).replies())
+    return drift.profile_json_paths(DataFolder(spark, data_dir).replies())
 
 
 def daily_study_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the studies that each landed day added, removed or changed."""
-    return audit.compare_days(DataFolder(spark, data_dir).shards())
+    return changes.compare_days(DataFolder(spark, data_dir).shards())

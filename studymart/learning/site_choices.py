@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studymart.analytics.sponsors import study_leads
 from studymart.functions.text import fold
 from studymart.operators.joins import skew_join
-from studymart.operators.rows import top_per_key
+from studymart.operators.rows import top_per_key, union_all
 from studymart.operators.sequences import with_rank
 from studymart.sources.scratch import materialize
 
@@ -45,24 +45,22 @@ def suggest_sites(
         .agg(F.count_distinct("study_key").alias("studies"))
     )
     in_areas = choices.withColumn("area", F.expr(f"explode(array(town, {_WORLD}))"))
-    offers = materialize(_ranked_sites(in_areas))
-    visits = materialize(_area_weights(in_areas, leads, local_share))
+    offers = _ranked_sites(in_areas)
+    visits = _area_weights(in_areas, leads, local_share)
 
     wanted = (
         visits.withColumn("last", F.col("used") + count)
         .withColumn("first", F.expr(f"explode(sequence(1, last, {_RANKS_PER_ARRAY}))"))
         .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {_RANKS_PER_ARRAY - 1}, last)))"))
     )
-    shortlist = (
-        skew_join(wanted, offers, ["area", "rank"])
-        .select("sponsor_key", "site_key")
-        .distinct()
-        .join(choices, ["sponsor_key", "site_key"], "left_anti")
-    )
+    # A site found through the world lacks its local part. If that part matters, its town's list has it too.
+    score = f"local_weight * sqrt(sponsors) / appeal + world_weight * sponsors / {max(choices.count(), 1)} AS score"
+    shortlist = skew_join(wanted, offers, ["area", "rank"]).selectExpr("sponsor_key", "site_key", "sponsors", score)
     scored = (
-        skew_join(skew_join(shortlist, offers, "site_key"), visits, ["sponsor_key", "area"])
+        union_all([shortlist, choices.selectExpr("sponsor_key", "site_key", "true AS used")])
         .groupBy("sponsor_key", "site_key")
-        .agg(F.expr("sum(weight * share) AS score"), F.max("sponsors").alias("sponsors_using"))
+        .agg(F.max("score").alias("score"), F.max("sponsors").alias("sponsors_using"), F.max("used").alias("used"))
+        .where(F.isnull("used"))
     )
     best = top_per_key(scored, ["sponsor_key"], [F.desc("score"), "site_key"], count)
     return skew_join(best, known, "site_key").select(
@@ -71,24 +69,22 @@ def suggest_sites(
 
 
 def _ranked_sites(choices: DataFrame) -> DataFrame:
-    """Each area's sites, ranked by the number of ``sponsors`` that chose them, with their ``share`` of its walks.
+    """Each area's sites, ranked by the number of ``sponsors`` that chose them, and the ``appeal`` of them all.
 
-    Within a city the numbers are damped, since a site's fame is already what the world's ranking stands for.
+    Within a city a site appeals by the square root of its sponsors, since fame is what the world already stands for.
     """
-    appeal = f"if(area = {_WORLD}, sponsors, sqrt(sponsors))"
-    popularity = choices.groupBy("area", "site_key").agg(F.count("*").alias("sponsors"))
-    totals = popularity.groupBy("area").agg(F.expr(f"sum({appeal}) AS total"))
+    popularity = materialize(choices.groupBy("area", "site_key").agg(F.count("*").alias("sponsors")))
+    totals = popularity.groupBy("area").agg(F.sum(F.sqrt("sponsors")).alias("appeal"))
     blocked = popularity.withColumns({"fewer": -F.col("sponsors"), "key_range": F.substring("site_key", 1, 3)})
     ranked = with_rank(blocked, ["area"], ["fewer", "key_range"], "site_key")
-    share = f"{appeal} / total AS share"
-    return skew_join(ranked, totals, "area").selectExpr("area", "rank", "site_key", "sponsors", share)
+    return skew_join(ranked, totals, "area").select("area", "rank", "site_key", "sponsors", "appeal")
 
 
 def _area_weights(choices: DataFrame, leads: DataFrame, local_share: float) -> DataFrame:
-    """The chance (``weight``) that a sponsor's walk goes to an area, and how many sites it has ``used`` there."""
+    """Per sponsor and area: the sites ``used``, and the chances that the walk goes to that town and to the world."""
     everyone_in_the_world = leads.selectExpr("sponsor_key", f"{_WORLD} AS area")
-    visits = (
-        choices.unionByName(everyone_in_the_world, allowMissingColumns=True)
+    visits = materialize(
+        union_all([choices, everyone_in_the_world])
         .groupBy("sponsor_key", "area")
         .agg(F.sum("studies").alias("studies"), F.count("site_key").alias("used"))
     )
@@ -96,5 +92,6 @@ def _area_weights(choices: DataFrame, leads: DataFrame, local_share: float) -> D
     totals = visits.groupBy("sponsor_key").agg(
         F.expr("coalesce(max(studies), 1) AS total"), F.expr(f"sum({local}) AS all_local")
     )
-    weight = f"if(area = {_WORLD}, total - all_local, {local}) / total AS weight"
-    return skew_join(visits, totals, "sponsor_key").selectExpr("sponsor_key", "area", "used", weight)
+    return skew_join(visits, totals, "sponsor_key").selectExpr(
+        "sponsor_key", "area", "used", f"{local} / total AS local_weight", "1 - all_local / total AS world_weight"
+    )

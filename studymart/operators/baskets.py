@@ -51,10 +51,17 @@ def top_companions(subjects: DataFrame, items: DataFrame, count: int) -> DataFra
     return ranked.select("subject", "place", "item", "together")
 
 
-def count_companions(subjects: DataFrame, items: DataFrame) -> DataFrame:
-    """For each ``subject`` that shares a basket with any item, the number of distinct such items, as ``companions``."""
-    largest = _largest_baskets(subjects, items)
-    further = skew_join(_met_elsewhere(subjects, items, largest).distinct(), items, ["basket", "item"], "left_anti")
+def count_companions(subjects: DataFrame, items: DataFrame, max_direct_subjects: int = 16) -> DataFrame:
+    """For each ``subject`` that shares a basket with any item, the number of distinct such items, as ``companions``.
+
+    Here ``items`` may repeat rows. A basket with few subjects repeats its items only a few times, so it is never
+    worth setting aside, and where all baskets are like that the extra steps run on nothing.
+    """
+    crowded = subjects.groupBy("basket").count().where(F.col("count") > max_direct_subjects)
+    crowded_items = skew_join(items, crowded, "basket", "left_semi").distinct()
+    largest = _largest_baskets(subjects, crowded_items)
+    met = _met_elsewhere(subjects, items, largest).distinct()
+    further = skew_join(met, crowded_items, ["basket", "item"], "left_anti")
     counts = largest.select("subject", "size").union(further.selectExpr("subject", "1"))
     return counts.groupBy("subject").agg(F.sum("size").alias("companions"))
 
@@ -64,9 +71,9 @@ def _largest_baskets(subjects: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _met_elsewhere(subjects: DataFrame, items: DataFrame, largest: DataFrame) -> DataFrame:
-    """A row for each item of each other basket of a subject. Its ``basket`` is the subject's largest."""
-    others = skew_join(subjects, largest.selectExpr("subject", "basket AS largest"), "subject")
-    met = skew_join(others.where("basket != largest"), items, "basket")
+    """A row for each item of each other basket of a subject. Its ``basket`` is the one set aside, if any."""
+    others = skew_join(subjects, largest.selectExpr("subject", "basket AS largest"), "subject", "left")
+    met = skew_join(others.where("basket IS DISTINCT FROM largest"), items, "basket")
     return met.selectExpr("subject", "largest AS basket", "item")
 
 

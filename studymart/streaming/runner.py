@@ -1,5 +1,6 @@
 """Running a stream with durable progress."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,34 +10,42 @@ from studymart.sources.folders import Folder
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
 
+_starting = threading.Lock()
 
-def session_for_state(spark: SparkSession, input_bytes: int = 0, partitions: int | None = None) -> SparkSession:
-    """A copy of the session in which a new stream keeps its state in the given number of partitions.
 
-    Adaptive execution cannot merge these, and each costs several files per batch however little it holds. By default
-    there is therefore one per core, or more if the input is large, but no more than the session itself would use.
+def state_partitions_for(spark: SparkSession, input_bytes: int = 0) -> int:
+    """One partition per core, or more if the state grows with a large input, but no more than the session would use.
+
+    Adaptive execution cannot merge state partitions, and each costs several files per batch however little it holds.
     """
     needed = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_STATE_PARTITION)
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set(_PARTITIONS, partitions or min(needed, int(spark.conf.get(_PARTITIONS))))
-    return session
+    return min(needed, int(spark.conf.get(_PARTITIONS)))
 
 
 def run_stream(
-    stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame], None], interval: str | None = None
+    stream: DataFrame,
+    checkpoint: Folder,
+    handle: Callable[[DataFrame], None],
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each micro-batch of new or changed rows to ``handle``, continuing from the checkpoint.
 
     This returns once the input that is there now has been handled. With an ``interval`` such as ``"1 minute"`` it
     keeps polling until the query is stopped. A batch that was under way when a run ended is handled again by the
-    next, so ``handle`` must be idempotent.
+    next, so ``handle`` must be idempotent. The first run fixes the ``state_partitions`` of a checkpoint for good.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).trigger(**trigger)
-    query = writer.foreachBatch(lambda rows, _: handle(rows)).start()
+    settings = stream.sparkSession.conf
+    # A query copies the session's settings when it starts, so the change needs to last no longer than that.
+    with _starting:
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, state_partitions or usual)
+        try:
+            query = writer.foreachBatch(lambda rows, _: handle(rows)).start()
+        finally:
+            settings.set(_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

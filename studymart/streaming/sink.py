@@ -33,11 +33,11 @@ class UpsertSink:
         self._merges = merges
         self._consolidate_after = consolidate_after
 
-    def upsert(self, rows_of: Callable[[str], DataFrame]) -> None:
-        """Publish one batch. ``rows_of`` gives its rows for a table, already with one row per key."""
-        self._publish(rows_of, labels=[])
+    def upsert(self, tables: Mapping[str, DataFrame]) -> None:
+        """Publish one batch, which has rows for every table and holds each key once."""
+        self._publish(tables, labels=[])
         if len(self._live_batches()) > self._consolidate_after:
-            self._publish(self.read, labels=[_CONSOLIDATED])
+            self._publish({table: self.read(table) for table in self._merges}, labels=[_CONSOLIDATED])
 
     def read(self, table: str) -> DataFrame:
         batches = self._live_batches()
@@ -49,9 +49,9 @@ class UpsertSink:
     def unused_folders(self) -> list[str]:
         return self._batches.unused_folders(self._live_batches())
 
-    def _publish(self, rows_of: Callable[[str], DataFrame], labels: list[str]) -> None:
+    def _publish(self, tables: Mapping[str, DataFrame], labels: list[str]) -> None:
         with self._batches.new_batch(labels) as batch:
-            for_each(batch.root.spark, list(self._merges), lambda table: batch.write(table, rows_of(table)))
+            for_each(batch.root.spark, list(self._merges), lambda table: batch.write(table, tables[table]))
 
     def _live_batches(self) -> list[Batch]:
         batches = self._batches.published()

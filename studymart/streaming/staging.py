@@ -12,8 +12,6 @@ from studymart.staging.normalize import deduplicate, normalize_with_positions
 from studymart.streaming.runner import run_stream
 from studymart.streaming.sink import UpsertSink
 
-_TABLES = {table.name: table for table in STAGING_TABLES}
-
 
 class StreamedStaging:
     """Ends up with the same nine tables as the nightly load, in whatever order and batches the shards come.
@@ -24,7 +22,7 @@ class StreamedStaging:
 
     def __init__(self, root: Folder):
         self._checkpoint = root / "checkpoint"
-        self._sink = UpsertSink(root / "tables", {name: partial(_merge, table) for name, table in _TABLES.items()})
+        self._sink = UpsertSink(root / "tables", {table.name: partial(_merge, table) for table in STAGING_TABLES})
 
     def run(self, shards: DataFrame, interval: str | None = None) -> None:
         run_stream(identified_documents(shards), self._checkpoint, self._load, interval)
@@ -36,7 +34,7 @@ class StreamedStaging:
         # Column pruning does not reach into a micro-batch, so without the cache each table would read all of it.
         documents.persist()
         try:
-            self._sink.upsert(lambda name: normalize_with_positions(documents, _TABLES[name]))
+            self._sink.upsert({table.name: normalize_with_positions(documents, table) for table in STAGING_TABLES})
         finally:
             documents.unpersist()
 

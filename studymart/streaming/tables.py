@@ -30,7 +30,7 @@ class StreamedFact:
         return self._sink.read(_ROWS)
 
     def _upsert(self, links: DataFrame) -> None:
-        self._sink.upsert(lambda _: self._merge(links))
+        self._sink.upsert({_ROWS: self._merge(links)})
 
     def _merge(self, links: DataFrame) -> DataFrame:
         key, *values, _ = self._link.columns
@@ -49,12 +49,15 @@ class StreamedAggregate:
         self._checkpoint = root / "checkpoint"
         self._sink = UpsertSink(root / "table", {_ROWS: newest_wins(key)})
 
-    def run(self, aggregate: DataFrame, interval: str | None = None) -> None:
-        run_stream(aggregate, self._checkpoint, lambda changed: self._sink.upsert(lambda _: changed), interval)
+    def run(self, aggregate: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> None:
+        run_stream(aggregate, self._checkpoint, self._upsert, interval, state_partitions)
 
     def read(self) -> DataFrame:
         return self._sink.read(_ROWS)
 
+    def _upsert(self, changed: DataFrame) -> None:
+        self._sink.upsert({_ROWS: changed})
+
 
 def status_tracks(studies: DataFrame) -> DataFrame:
     """Each study's current status, the one before, and how often and when it last changed.

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from studymart.ingest.alignment import SchemaConflictError, read_aligned, scans_by_stored_types
-from studymart.ingest.audit import profile_json_paths
 from studymart.ingest.compaction import CompactedDays, compact_folders
+from studymart.ingest.drift import profile_json_paths
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.page_files import read_json_pages, read_parquet_pages
 from studymart.ingest.pages import decode_documents, decode_replies, page_elements, validated_documents

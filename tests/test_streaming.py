@@ -16,7 +16,7 @@ from studymart.specifications import specifications
 from studymart.staging.normalize import normalize
 from studymart.streaming import jobs
 from studymart.streaming.extraction import ResumableExtraction
-from studymart.streaming.runner import session_for_state
+from studymart.streaming.runner import state_partitions_for
 from studymart.streaming.sink import UpsertSink, newest_wins
 from studymart.streaming.staging import StreamedStaging
 from tests.support import assert_matches_sql, bag, document, frame, page_body, reply, values, write_file
@@ -84,21 +84,19 @@ def test_an_interrupted_extraction_neither_loses_nor_repeats_pages(spark, folder
     assert pages == [(1, 9, 2, "t"), (2, 2, 0, None)]
 
 
-def test_state_partitions_follow_the_input_and_leave_the_session_alone(spark, configure):
-    setting = "spark.sql.shuffle.partitions"
-    configure({setting: "5000", "spark.sql.session.timeZone": "Asia/Tokyo"})
-    sessions = [session_for_state(spark, size) for size in (0, 2**37, 2**50)]
+def test_state_partitions_follow_the_input_and_leave_the_session_alone(spark, configure, data_folders, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "5000"})
     cores = spark.sparkContext.defaultParallelism
-    assert [int(session.conf.get(setting)) for session in sessions] == [cores, 1024, 5000]
-    assert sessions[0].conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
-    assert spark.conf.get(setting) == "5000"
+    assert [state_partitions_for(spark, size) for size in (0, 2**37, 2**50)] == [cores, 1024, 5000]
+    jobs.stream_study_tracker(spark, data_folders["hostile"], output=str(tmp_path), state_partitions=2)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
 def test_consolidation_bounds_what_a_reader_merges(spark, folder):
     sink = UpsertSink(folder, {"rows": newest_wins("key")}, consolidate_after=2)
     for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("c", 4)]):
-        batch = frame(spark, rows, "key string, value int")
-        sink.upsert(lambda _: batch)
+        sink.upsert({"rows": frame(spark, rows, "key string, value int")})
     assert values(sink.read("rows")) == [("a", 2), ("b", 1), ("c", 4)]
     assert len({Path(name).parent for name in sink.read("rows").inputFiles()}) == 2
     assert len(sink.unused_folders()) == 3
