@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from studymart.functions.studies import is_active, known_enrollment, stopped_early
 from studymart.operators.baskets import count_companions
-from studymart.operators.graph import page_rank, with_component
+from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
+from studymart.operators.page_rank import page_rank
 from studymart.sources.scratch import materialize
 
 
@@ -93,7 +94,7 @@ def networks(study_sponsors: DataFrame) -> DataFrame:
 
 def influence(study_sponsors: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank in which a collaborator endorses the lead once for every study that they share."""
-    links = materialize(study_roles(study_sponsors))
-    edges = collaborations(links).selectExpr("collaborator_key AS source", "lead_key AS target", "studies AS weight")
-    nodes = links.selectExpr("sponsor_key AS node").distinct()
-    return page_rank(nodes, edges, iterations).toDF("sponsor_key", "score")
+    members = study_roles(study_sponsors).selectExpr(
+        "study_key AS group", "sponsor_key AS node", "is_collaborator AS is_source", "is_lead AS is_target"
+    )
+    return page_rank(members, iterations).toDF("sponsor_key", "score")

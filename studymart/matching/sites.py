@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studymart.functions.geo import is_located
 from studymart.functions.text import fold_accents
-from studymart.operators.graph import with_component
+from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
 from studymart.operators.similarity import spelling_edges
 from studymart.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations over an edge table with the columns ``source`` and ``target``.
+"""Connected components by joins and aggregations over an edge table with the columns ``source`` and ``target``.
 
 No node's neighbours are ever gathered in one place, so a node with a third of all edges is no obstacle.
 """
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 7
-
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the column ``component``: one and the same node for all nodes that a chain of edges connects.
@@ -54,37 +52,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     nearby = neighbours.groupBy("neighbour").agg(F.expr(f"min(least({lot('node')}, {lot('neighbour')})) AS lot"))
     return skew_join(neighbours, nearby, "neighbour").groupBy("node").agg(F.expr("min(lot).holder AS component"))
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank ``score`` of each text ``node`` after a fixed number of iterations from equal scores.
-
-    A node passes its score along its edges in proportion to their ``weight``, or to all nodes alike if it has none.
-    All that is shared alike goes through one extra node, the pool. Its next content is itself a weighted sum of the
-    current scores, so an iteration is just one join and one sum, with no total to fetch in between.
-    """
-    pool = "'pool'"
-    # The prefix keeps any real node from being taken for the pool.
-    edges = edges.selectExpr("concat(':', source) AS source", "concat(':', target) AS target", "weight")
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    sources = materialize(nodes.selectExpr("concat(':', node) AS source").join(out_weights, "source", "left"))
-
-    along_edges = skew_join(edges, sources, "source").selectExpr(
-        "source", "target", f"{damping}D * weight / out_weight AS share"
-    )
-    from_pool = sources.selectExpr(f"{pool} AS source", "source AS target", f"1D / {max(sources.count(), 1)} AS share")
-    pooled_parts = sources.selectExpr("source AS target", f"if(out_weight IS NULL, 1D, 1D - {damping}D) AS pooled_part")
-    transitions = materialize(
-        skew_join(along_edges.union(from_pool), pooled_parts, "target")
-        .selectExpr("source", f"stack(2, target, share, {pool}, share * pooled_part) AS (target, share)")
-        .groupBy("source", "target")
-        .agg(F.sum("share").alias("share"))
-    )
-
-    scores = transitions.where(f"source = {pool}").selectExpr("target", "share AS score")
-    for step in range(1, iterations + 1):
-        passed_on = skew_join(transitions, scores.toDF("source", "score"), "source")
-        scores = passed_on.groupBy("target").agg(F.expr("sum(share * score) AS score"))
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < iterations:
-            scores = materialize(scores)
-    return scores.where(f"target != {pool}").selectExpr("substring(target, 2) AS node", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.geo import chord_km, great_circle_km
-from studymart.operators.graph import with_component
+from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
 from studymart.operators.rows import top_per_key, union_all
 from studymart.sources.scratch import materialize

@@ -4,16 +4,17 @@ import random
 import statistics
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from studymart.functions.geo import position
 from studymart.operators.baskets import count_companions, repeated_pairs, top_companions
-from studymart.operators.graph import page_rank, with_component
+from studymart.operators.components import with_component
 from studymart.operators.intervals import peaks, running_per_step
 from studymart.operators.joins import skew_join, without_keys
+from studymart.operators.page_rank import page_rank
 from studymart.operators.rows import first_per_key
 from studymart.operators.sequences import with_previous, with_rank
 from studymart.operators.similarity import similar_sets, spelling_edges
@@ -102,12 +103,20 @@ class TestGraphs:
         assert found.count() == 400
         assert brute_force.groups_of(found.collect()) == brute_force.components(range(400), edges)
 
-    def test_page_rank_with_dead_ends(self, spark, draw):
-        nodes = ["pool", "", *map(str, range(20))]
-        weights = {tuple(draw.sample(nodes[:18], 2)): draw.randint(1, 5) for _ in range(25)}
-        edges = frame(spark, [(*pair, n) for pair, n in weights.items()], "source string, target string, weight int")
-        scores = page_rank(frame(spark, zip(nodes), "node string"), edges, iterations=11)
-        assert dict(values(scores)) == pytest.approx(brute_force.page_rank(nodes, weights, 11), rel=1e-12)
+    @pytest.mark.parametrize("max_direct_targets", [100, 2])
+    def test_page_rank_with_dead_ends_and_double_roles(self, spark, draw, max_direct_targets):
+        names = ["ool", "", *map(str, range(20))]
+        rows = [
+            (str(group), node, draw.random() < 0.5, draw.random() < 0.5)
+            for group, size in enumerate([15, 9, *draw.choices(range(1, 5), k=14)])
+            for node in draw.sample(names, size)
+        ]
+        weights = Counter((a[1], b[1]) for a, b in permutations(rows, 2) if a[0] == b[0] and a[2] and b[3])
+        members = frame(spark, rows, "group string, node string, is_source boolean, is_target boolean")
+        scores = page_rank(members, iterations=11, max_direct_targets=max_direct_targets)
+        expected = brute_force.page_rank(sorted({row[1] for row in rows}), weights, 11)
+        assert len({source for source, _ in weights}) < len(expected)
+        assert dict(values(scores)) == pytest.approx(expected, rel=1e-12)
 
 
 class TestBaskets:
