@@ -21,6 +21,7 @@ from studymart.sources.scratch import materialize
 _DIMENSIONS = 48
 _SMOOTHING_STEPS = 5
 _MOST_AREAS_BY_DEFAULT = 500
+_VECTORS_PER_PARTITION = 250_000
 
 
 def therapeutic_areas(
@@ -28,8 +29,8 @@ def therapeutic_areas(
 ) -> DataFrame:
     """Every condition with its area, which takes the key and name of its most studied condition.
 
-    By default the number of areas is the square root of the number of conditions. A condition that shares no study
-    with any other condition or intervention offers nothing to go by, and is an area of its own.
+    By default the number of areas is the square root of the number of conditions, up to 500. A condition that shares
+    no study with any other condition or intervention offers nothing to go by, and is an area of its own.
     """
     members = materialize(
         study_conditions.selectExpr("study_key", "concat('c', condition_key) AS item")
@@ -43,9 +44,12 @@ def therapeutic_areas(
 
     placed_count = described.where(is_placed).count()
     area_count = min(area_count or min(round(math.sqrt(placed_count)), _MOST_AREAS_BY_DEFAULT), placed_count)
+    # K-means draws its first centres by position, so the rows get a layout that depends only on their keys.
+    partitions = 8 + placed_count // _VECTORS_PER_PARTITION
+    placed = described.where(is_placed).repartition(partitions, "item").sortWithinPartitions("item")
     columns = ("condition_key", "condition_name", "studies")
     grouped = (
-        _cluster(described.where(is_placed), area_count)
+        _cluster(placed, area_count)
         .selectExpr(*columns, "string(cluster) AS area")
         .union(described.where(~is_placed).select(*columns, "item"))
     )
