@@ -108,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--interval", help='keep polling, for example every "1 minute"; default: stop when caught up')
     for subparser in (nightly, land):
         source = subparser.add_mutually_exclusive_group(required=subparser is land)
-        source.add_argument("--replies", help="a Parquet table of fetched replies")
+        source.add_argument("--replies", help="a folder of Parquet files with fetched replies")
         source.add_argument("--json-pages", help="a folder of <date>/<page number>.json files")
 
     archive = warehouse_command("import-pages", _import_pages, "Compact an archive of Parquet pages, ready to load.")

@@ -57,15 +57,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).qualified().removeprefix("file:") in stored.inputFiles()[0]
 
 
-def _cluster_session(checkpoint_setting):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+def _session(master, checkpoint_setting):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: checkpoint_setting))
 
 
 def test_a_cluster_uses_the_folder_that_it_names():
-    assert output_folder(_cluster_session("hdfs:///shared")).path.startswith("hdfs:///shared/")
+    assert output_folder(_session("yarn", "hdfs:///shared")).path.startswith("hdfs:///shared/")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        output_folder(_cluster_session(None))
+        output_folder(_session("yarn", None))
+
+
+def test_a_single_process_may_use_a_temporary_folder():
+    assert Path(shared_folder(_session("local[2]", None)).path).is_dir()
