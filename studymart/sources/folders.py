@@ -56,11 +56,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file that appears under its name only once it is complete."""
         pending = (self / f"{name}.pending-{unique_suffix()}")._location
         stream = self._file_system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(pending, (self / name)._location):
