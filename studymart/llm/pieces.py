@@ -10,6 +10,7 @@ The sentencepiece library is used to read the model file and to check that the m
 
 import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -93,11 +94,15 @@ class PieceModel:
         surfaces = Texts(self._surface_array.take(tokens))
         content, bounds = surfaces.data.tobytes(), surfaces.offsets[offsets - offsets[0]]
         openers = np.searchsorted(surfaces.offsets, bounds[:-1], side="right") - 1
+        # A control id has no text, but the bytes on its two sides do not make one character.
+        breaks = surfaces.offsets[:-1][np.diff(surfaces.offsets) == 0]
+        breaks_by_text = np.split(breaks, np.searchsorted(breaks, bounds[1:]))
         texts = []
-        for start, end, opener in zip(bounds[:-1], bounds[1:], openers):
+        for start, end, opener, own_breaks in zip(bounds[:-1], bounds[1:], openers, breaks_by_text):
             # The first visible piece loses the space that encoding put in front of the text.
             added_space = start < end and tokens[opener].as_py() in self._word_openers
-            texts.append(_text_of(content[start + added_space : end]))
+            cuts = [start + added_space, *own_breaks[own_breaks > start], end]
+            texts.append("".join(_text_of(content[first:last]) for first, last in pairwise(cuts)))
         return texts
 
     @cached_property
