@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from studymart.llm.frames import look_up
 from studymart.sources.folders import Folder
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path)

@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.llm.corpus import read_table, trusted_documents
+from studymart.llm.language_model import fit_language_model, score_documents
 from studymart.llm.license_templates import BASE_MENTIONS
 from studymart.llm.licenses import scan_licenses
 from studymart.llm.mixing import mix_sources, repeating_weights
+from studymart.llm.near_duplicates import near_duplicate_groups
 from studymart.llm.pieces import encode_pieces
 from studymart.llm.quality import fit_log_ratios, judge_quality
+from studymart.llm.repeats import cut_repeats, find_repeats
 from studymart.llm.token_files import read_token_files, write_token_files
 from studymart.llm.vocabularies import tokenizer_file
 from studymart.sources.folders import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
+FOLDS, HELD_OUT_FOLD = 7, 2
 WEIGHT_PATTERN = (5, 2, 1)
 
 
@@ -52,6 +57,32 @@ def token_shards(
     return read_token_files(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once the 50-byte strings that an earlier document has are cut out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cut_repeats(find_repeats(docs)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model trained on six sevenths of them. ``held_out`` marks the others."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    docs = read_table(spark, data_dir, "documents").select("doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text")
+    model = fit_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.token_count).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=90)
+
+
 def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the SentencePiece model and decode it again."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
