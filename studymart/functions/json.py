@@ -3,10 +3,14 @@
 A variant is parsed once and then cast field by field, so one value of the wrong type nulls only itself.
 """
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType, VariantType
 
-from studymart.functions.columns import ColumnOrName
+from studymart.functions.unusual_json import simplified
+from studymart.model.types import DOUBLE, FLAG, TEXT, record
+from studymart.sources.executors import ship_library
 
 # Spark's parser stops after the first value and ignores what follows. The text is therefore wrapped in an
 # object whose closing part it can only reach if nothing but white space follows that value.
@@ -14,14 +18,62 @@ _OPENING = '{"value":['
 _CLOSING = '],"closed":true}'
 _WRAPPED = "struct<value: array<variant>, closed: boolean>"
 
+_ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a key count, as other JSON parsers do. Spark offers this only as a session setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def parse_json(rows: DataFrame, text: str, parsed: str, schema: DataType = VariantType()) -> DataFrame:
+    """Add the column ``parsed``, a variant or a struct of variants, null unless ``text`` is exactly one JSON value.
 
-def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is exactly one valid JSON value."""
+    Spark's parser also refuses some valid JSON: repeated keys, very long strings, very deep nesting. Only the texts
+    that it refuses are sent to Python, which tells the invalid ones from the others and rewrites those.
+    """
+    ship_library(rows.sparkSession)
+    refused = F.when(F.isnull(parsed), F.col(text))
+    second_attempt = F.from_json(F.arrow_udf(_simplify, TEXT)(refused), schema, _ANY_STRING_LENGTH)
+    first_attempt = rows.withColumn(parsed, _parse_natively(text).try_cast(schema))
+    return first_attempt.withColumn(parsed, F.coalesce(parsed, second_attempt))
+
+
+def unconverted(schema: DataType) -> DataType:
+    """The type to cast a variant to ahead of :func:`strictly_typed`. Only a JSON string can be cast to binary."""
+    if isinstance(schema, StructType):
+        return record(**{field.name: unconverted(field.dataType) for field in schema})
+    if isinstance(schema, ArrayType):
+        return ArrayType(unconverted(schema.elementType))
+    return BinaryType() if schema == TEXT else VariantType()
+
+
+def strictly_typed(value: Column, schema: DataType) -> Column:
+    """Null wherever the JSON has another type than declared. A plain cast would make 1 of ``true`` and 0 of ``0.5``."""
+    return _with_checked_scalars(value, schema).cast(schema)
+
+
+def _with_checked_scalars(value: Column, schema: DataType) -> Column:
+    if _is_all_text(schema):
+        return value
+    if isinstance(schema, ArrayType):
+        return F.transform(value, lambda element: _with_checked_scalars(element, schema.elementType))
+    if isinstance(schema, StructType):
+        checked = value
+        for field in schema:
+            if not _is_all_text(field.dataType):
+                checked = checked.withField(field.name, _with_checked_scalars(value[field.name], field.dataType))
+        return checked
+    written = F.to_json(value)
+    if schema == FLAG:
+        return F.when(written.isin("true", "false"), written == "true")
+    if schema == DOUBLE:
+        return written.try_cast(DOUBLE)
+    return F.when(written.try_cast(DOUBLE) % 1 == 0, value.try_cast(schema))
+
+
+def _is_all_text(schema: DataType) -> bool:
+    if isinstance(schema, StructType):
+        return all(_is_all_text(field.dataType) for field in schema)
+    return _is_all_text(schema.elementType) if isinstance(schema, ArrayType) else schema == TEXT
+
+
+def _parse_natively(text: str) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING))).try_cast(_WRAPPED)
 
     def unwrap(parsed: Column) -> Column:
@@ -31,5 +83,5 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.transform(F.array(wrapped), unwrap)[0]
 
 
-def is_string(value: ColumnOrName) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _simplify(texts: pa.Array) -> pa.Array:
+    return pa.array([simplified(text.as_py()) for text in texts], pa.string())

@@ -7,9 +7,9 @@ schemas there are, only different types make different groups.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from studymart.operators.joins import skew_join
 from studymart.operators.rows import union_all
+from studymart.sources.executors import arrow_can_open, arrow_location, ship_library
 from studymart.sources.folders import Folder
+from studymart.sources.scratch import materialize
 
 # A Parquet file ends with its metadata, the metadata's length as four little-endian bytes, and "PAR1".
 _TRAILER_BYTES = 8
@@ -48,37 +51,59 @@ def conform(shards: DataFrame, schema: StructType) -> DataFrame:
 def scans_by_stored_types(root: Folder, schema: StructType, folders: Sequence[Folder] | None = None) -> list[DataFrame]:
     """One scan of the declared fields for each way in which the files store them.
 
-    The executors look at the files. Only their names come back, which any Spark scan has to hold as well.
+    The executors read the files' footers. A folder whose files all agree is scanned as a folder, and only the files of
+    the other folders are named one by one.
     """
-
-    def as_stored(declared: DataType, found: pa.DataType) -> DataType | None:
-        """None for a field without a type, which is how a writer stores one that was null throughout."""
-        if isinstance(declared, StructType) and pa.types.is_struct(found):
-            children = {child.name: child.type for child in found}
-            types = (
-                as_stored(field.dataType, children[field.name]) if field.name in children else field.dataType
-                for field in declared
-            )
-            fields = [StructField(name, kind) for name, kind in zip(declared.names, types) if kind is not None]
-            return StructType(fields) if fields else None
-        if isinstance(declared, ArrayType) and (pa.types.is_list(found) or pa.types.is_large_list(found)):
-            element = as_stored(declared.elementType, found.value_type)
-            return None if element is None else ArrayType(element)
-        return None if pa.types.is_null(found) else from_arrow_type(found, prefer_timestamp_ntz=True)
-
-    @F.pandas_udf("string")
-    def stored_schema(footers: pd.Series) -> pd.Series:
-        return footers.map(lambda footer: as_stored(schema, pa.struct(pq.read_schema(pa.BufferReader(footer)))).json())
-
     paths = [folder.path for folder in folders or [root]]
-    files = root.spark.read.load(paths, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    groups = files.groupBy(stored_schema(_footer(F.col("content")))).agg(F.collect_list("path")).collect()
+    listed = root.spark.read.load(paths, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    whole_folder = F.regexp_replace("path", "[^/]+$", "*.parquet").alias("folder")
+    files = materialize(listed.select("path", whole_folder, _stored_schema(root, schema).alias("stored")))
+    kinds = files.groupBy("folder").agg(F.min("stored").alias("stored"), F.max("stored").alias("last"))
+    uniform = kinds.where("stored = last").select("stored", "folder")
+    mixed = skew_join(files, uniform.select("folder"), "folder", "left_anti").select("stored", "path")
+    groups = defaultdict(list)
+    for stored, location in uniform.union(mixed).toLocalIterator():
+        groups[stored].append(location)
     return [
         root.spark.read.schema(StructType.fromJson(json.loads(stored))).option("basePath", root.path).parquet(*names)
-        for stored, names in sorted(groups)
+        for stored, names in sorted(groups.items())
     ]
 
 
+def _stored_schema(root: Folder, declared: StructType) -> Column:
+    """How a listed file stores the declared fields, as JSON. From a store that only Spark reaches, it is read whole."""
+    ship_library(root.spark)
+
+    def describe(files: pa.Array) -> pa.Array:
+        found = (pa.struct(_read_schema(file.as_py())) for file in files)
+        return pa.array([_as_stored(declared, fields).json() for fields in found], pa.string())
+
+    return F.arrow_udf(describe, "string")("path" if arrow_can_open(root.qualified()) else _footer(F.col("content")))
+
+
+def _read_schema(location_or_footer: str | bytes) -> pa.Schema:
+    if isinstance(location_or_footer, bytes):
+        return pq.read_schema(pa.BufferReader(location_or_footer))
+    file_system, path = arrow_location(location_or_footer)
+    return pq.read_schema(path, filesystem=file_system)
+
+
+def _as_stored(declared: DataType, found: pa.DataType) -> DataType | None:
+    """None for a field without a type, which is how a writer stores one that was null throughout."""
+    if isinstance(declared, StructType) and pa.types.is_struct(found):
+        children = {child.name: child.type for child in found}
+        types = (
+            _as_stored(field.dataType, children[field.name]) if field.name in children else field.dataType
+            for field in declared
+        )
+        fields = [StructField(name, kind) for name, kind in zip(declared.names, types) if kind is not None]
+        return StructType(fields) if fields else None
+    if isinstance(declared, ArrayType) and (pa.types.is_list(found) or pa.types.is_large_list(found)):
+        element = _as_stored(declared.elementType, found.value_type)
+        return None if element is None else ArrayType(element)
+    return None if pa.types.is_null(found) else from_arrow_type(found, prefer_timestamp_ntz=True)
+
+
 def _footer(content: Column) -> Column:
     big_endian = F.concat(*(F.substring(content, -5 - index, 1) for index in range(4)))
     length = F.conv(F.hex(big_endian), 16, 10).cast("int") + _TRAILER_BYTES

@@ -1,6 +1,5 @@
 """What the source's JSON really looks like, declared or not, so that a change of format is noticed early."""
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -8,8 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.ingest.pages import decode_replies, kept_pages
+from studymart.functions import unusual_json
+from studymart.ingest.pages import without_superseded
 from studymart.model.types import DATE, LONG, TEXT, record
+from studymart.sources.executors import ship_library
+
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    int: "integer",
+    float: "float",
+    type(None): "null",
+}
+_COUNTS = record(ingest_date=DATE, path=TEXT, json_type=TEXT, occurrences=LONG, page_count=LONG)
 
 
 def profile_json_paths(replies: DataFrame) -> DataFrame:
@@ -18,55 +30,56 @@ def profile_json_paths(replies: DataFrame) -> DataFrame:
     Paths look like ``studies[].protocolSection.designModule``. The walk is done in Python because it goes to
     any depth and must tell ``120`` from ``120.0`` as written. Only counts leave the tasks.
     """
-    json_types = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        bool: "boolean",
-        int: "integer",
-        float: "float",
-        type(None): "null",
-    }
-    schema = record(ingest_date=DATE, path=TEXT, json_type=TEXT, occurrences=LONG, page_count=LONG)
-
-    # Local functions are sent to the executors whole, so those need not have this package installed.
-    def count_values(body: str) -> Counter:
-        counts = Counter()
-        pending = [(key, [value]) for key, value in json.loads(body).items()]
-        while pending:
-            path, values = pending.pop()
-            for kind, count in Counter(map(type, values)).items():
-                counts[path, json_types[kind]] += count
-            members, elements = defaultdict(list), []
-            for value in values:
-                if type(value) is dict:
-                    for key, child in value.items():
-                        members[key].append(child)
-                elif type(value) is list:
-                    elements += value
-            pending += [(f"{path}.{key}", children) for key, children in members.items()]
-            if elements:
-                pending.append((f"{path}[]", elements))
-        return counts
-
-    def count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, pages = Counter(), Counter()
-            for day, body in zip(batch["ingest_date"].to_pylist(), batch["body"]):
-                counts = {(day, *key): count for key, count in count_values(body.as_py()).items()}
-                occurrences.update(counts)
-                pages.update(counts.keys())
-            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-            rows = [
-                (day, path.encode(errors="replace").decode(), kind, count, pages[day, path, kind])
-                for (day, path, kind), count in occurrences.items()
-            ]
-            yield pa.record_batch(list(zip(*rows)), names=schema.names)
-
+    ship_library(replies.sparkSession)
     return (
-        kept_pages(decode_replies(replies))
+        without_superseded(replies)
         .select("ingest_date", "body")
-        .mapInArrow(count_pages, schema)
+        .mapInArrow(_count_pages, _COUNTS)
         .groupBy("ingest_date", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("page_count").alias("page_count"))
     )
+
+
+def _count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, pages = Counter(), Counter()
+        for day, body in zip(batch["ingest_date"].to_pylist(), batch["body"]):
+            counts = {(day, *key): count for key, count in _count_values(_page_in(body.as_py())).items()}
+            occurrences.update(counts)
+            pages.update(counts.keys())
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        rows = [
+            (day, path.encode(errors="replace").decode(), kind, count, pages[day, path, kind])
+            for (day, path, kind), count in occurrences.items()
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), names=_COUNTS.names)
+
+
+def _page_in(body: str | None) -> dict:
+    """The body's content if it is a page of studies, and otherwise nothing. Only the types of numbers are kept."""
+    try:
+        page = unusual_json.load(body or "", parse_int=len)
+    except ValueError:
+        return {}
+    return page if isinstance(page, dict) and isinstance(page.get("studies"), list) else {}
+
+
+def _count_values(page: dict) -> Counter:
+    counts = Counter()
+    pending = [(key, [value]) for key, value in page.items()]
+    while pending:
+        path, values = pending.pop()
+        for kind, count in Counter(map(type, values)).items():
+            counts[path, _JSON_TYPES[kind]] += count
+        members, elements = defaultdict(list), []
+        for value in values:
+            if type(value) is dict:
+                for key, child in value.items():
+                    members[key].append(child)
+            elif type(value) is list:
+                elements += value
+        pending += [(f"{path}.{key}", children) for key, children in members.items()]
+        if elements:
+            pending.append((f"{path}[]", elements))
+    return counts

@@ -1,15 +1,15 @@
 """The landing zone: fetched pages as nested Parquet shards, in folders by ingest date."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.ingest.pages import ACCEPTED, decode_replies, kept_pages, page_elements
+from studymart.ingest.pages import ACCEPTED, REPLY_ID, decode_replies, kept_pages, page_elements, superseded_replies
 from studymart.ingest.shards import stored_days
-from studymart.model.documents import PAGE, POSITION, SHARD
+from studymart.model.documents import POSITION, SHARD
 from studymart.operators.joins import without_keys
 from studymart.operators.rows import distinct_days
 from studymart.sources.batches import BATCH, BatchFolder, read_batches
@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 _SHARDS = "shards"
 _LEDGER = "replies"
 
-_REPLY_ID = (*PAGE, "fetch_id")
 _REPLY_DETAILS = ("http_status", "problem", "study_count")
 
 Days = Sequence[date] | None
@@ -48,7 +47,7 @@ class LandingZone:
         Replies that are not good are counted in the log, and :meth:`bad_replies` lists them.
         """
         if not self.is_empty():
-            saved = self.ledger(distinct_days(replies, "ingest_date")).select(*_REPLY_ID)
+            saved = self.ledger(distinct_days(replies, "ingest_date")).select(*REPLY_ID)
             replies = without_keys(replies, saved)
             if replies.isEmpty():
                 return
@@ -56,11 +55,11 @@ class LandingZone:
         with self._batches.new_batch() as batch:
             batch.write(_SHARDS, rows, partition_by=["ingest_date"])
             one_per_reply = batch.read(_SHARDS).where("coalesce(row_in_page, 0) = 0")
-            ledger = one_per_reply.select(*_REPLY_ID, *_REPLY_DETAILS, "next_page_token")
+            ledger = one_per_reply.select(*REPLY_ID, *_REPLY_DETAILS, "next_page_token")
             batch.write(_LEDGER, ledger, partition_by=["ingest_date"])
             batch.labels = [day.isoformat() for day in stored_days(batch.folder(_LEDGER))]
         if bad := batch.read(_LEDGER).where(F.isnotnull("problem")).count():
-            log.info("%d of the replies landed in %s are errors or have a bad body", bad, batch.root.path)
+            log.warning("%d of the replies landed in %s are errors or have a bad body", bad, batch.root.path)
 
     def days(self) -> list[date]:
         """The ingest dates that have a reply, even if only a bad one."""
@@ -71,13 +70,13 @@ class LandingZone:
         return self._read(_LEDGER, days)
 
     def bad_replies(self, days: Days = None) -> DataFrame:
-        return self.ledger(days).where(F.isnotnull("problem")).select(*_REPLY_ID, "http_status", "problem")
+        return self.ledger(days).where(F.isnotnull("problem")).select(*REPLY_ID, "http_status", "problem")
 
     def pages(self, days: Days = None) -> DataFrame:
         """The reply in force for each page, with the number of ``study_rows`` found stored for it."""
-        stored = self._study_rows(days).groupBy(*_REPLY_ID).agg(F.count("*").alias("study_rows"))
-        pages = kept_pages(self.ledger(days)).join(stored, list(_REPLY_ID), "left")
-        return pages.select(*_REPLY_ID, "study_rows", "next_page_token").fillna(0, "study_rows")
+        stored = self._study_rows(days).groupBy(*REPLY_ID).agg(F.count("*").alias("study_rows"))
+        pages = kept_pages(self.ledger(days)).join(stored, list(REPLY_ID), "left")
+        return pages.select(*REPLY_ID, "study_rows", "next_page_token").fillna(0, "study_rows")
 
     def shards(self, days: Days = None) -> DataFrame:
         """One row per element of each page in force, null and malformed elements included."""
@@ -87,23 +86,40 @@ class LandingZone:
         """The position of each element that is no usable document, and the reason."""
         return self._rows_in_force(days).where(F.col("outcome") != ACCEPTED).select(*POSITION, "outcome")
 
+    def state(self) -> str:
+        """A name for what has been landed so far. Later states have greater names."""
+        return self._batches.newest().name
+
+    def days_changed_since(self, states: Mapping[date, str]) -> list[date]:
+        """Of the given days, those with a reply that was landed after the day's state. No table is read for this."""
+        last_landed = {label: batch.name for batch in self._batches.published() for label in batch.labels}
+        return sorted(day for day, state in states.items() if last_landed.get(day.isoformat(), "") > state)
+
+    def pages_since(self, states: Mapping[date, str]) -> DataFrame:
+        """The replies in force that were landed after the given state of their day."""
+        days = self.days_changed_since(states)
+        known = F.map_from_arrays(F.lit(days).cast("array<date>"), F.lit([states[day] for day in days]))
+        in_force = kept_pages(self._read_with_batch(_LEDGER, days))
+        return in_force.where(F.col(BATCH) > known[F.col("ingest_date")]).select(*REPLY_ID)
+
     def unused_folders(self) -> list[str]:
         return self._batches.unused_folders()
 
     def _rows_in_force(self, days: Days) -> DataFrame:
-        good = self.ledger(days).where(F.isnull("problem"))
-        superseded = good.join(kept_pages(good), list(_REPLY_ID), "left_anti").select(*_REPLY_ID)
-        return without_keys(self._study_rows(days), superseded)
+        return without_keys(self._study_rows(days), superseded_replies(self.ledger(days)))
 
     def _study_rows(self, days: Days) -> DataFrame:
         return self._read(_SHARDS, days).where(F.isnotnull("row_in_page"))
 
     def _read(self, table: str, days: Days) -> DataFrame:
+        return self._read_with_batch(table, days).drop(BATCH)
+
+    def _read_with_batch(self, table: str, days: Days) -> DataFrame:
         if self.is_empty():
             raise FileNotFoundError(f"Nothing has been landed in {self._batches.root.path}")
         batches = self._batches.published()
         if days is None:
-            return read_batches(table, batches).drop(BATCH)
+            return read_batches(table, batches)
         # Batches of other days are not even listed. One is enough to give an empty result its schema.
         relevant = [batch for batch in batches if any(day.isoformat() in batch.labels for day in days)]
-        return read_batches(table, relevant or batches[-1:]).drop(BATCH).where(F.col("ingest_date").isin(list(days)))
+        return read_batches(table, relevant or batches[-1:]).where(F.col("ingest_date").isin(list(days)))

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.ingest.alignment import conform, scans_by_stored_types
-from studymart.ingest.pages import HTTP_OK
-from studymart.model.documents import SHARD
-from studymart.model.types import TEXT, record
+from studymart.ingest.pages import HTTP_OK, decode_documents
+from studymart.model.documents import PROTOCOL, SHARD
+from studymart.model.types import TEXT, record, type_at
 from studymart.operators.rows import union_all
 from studymart.sources.folders import Folder
 
-_DAY_AND_PAGE = r"/(\d{4}-\d{2}-\d{2})/(\d+)\.\w+$"
+_DAY_AND_PAGE = r"(\d{4}-\d{2}-\d{2})(?:/(\d+)\.\w+|\.parquet)$"
 
 
 def read_json_pages(root: Folder, streaming: bool = False) -> DataFrame:
@@ -35,7 +35,9 @@ def read_json_pages(root: Folder, streaming: bool = False) -> DataFrame:
 def read_parquet_pages(root: Folder) -> DataFrame:
     """Shard rows from ``.parquet`` files with the columns ``studies`` and ``nextPageToken``, in any drifted schema.
 
-    Such files do not record where a row stood, so its position is taken from the file's name and row order.
+    Such files do not record where a row stood, so its position is taken from the file's name and row order. A file
+    whose name ends in ``<YYYY-MM-DD>.parquet`` holds a whole day and counts as its page 1. Protocol sections may be
+    stored as JSON text; one that is not valid becomes null.
     """
     stored = record(studies=SHARD["studies"].dataType, nextPageToken=TEXT)
     columns = (
@@ -44,15 +46,21 @@ def read_parquet_pages(root: Folder) -> DataFrame:
         "studies",
         F.col("nextPageToken").alias("next_page_token"),
     )
-    groups = [conform(files.select(*columns), SHARD) for files in scans_by_stored_types(root, stored)]
+    groups = [conform(_decoded(files.select(*columns)), SHARD) for files in scans_by_stored_types(root, stored)]
     return union_all(groups) if groups else root.spark.createDataFrame([], SHARD)
 
 
+def _decoded(rows: DataFrame) -> DataFrame:
+    if type_at(rows.schema, PROTOCOL) != TEXT:
+        return rows
+    return decode_documents(rows.withColumn("section", F.col(PROTOCOL)), "section")
+
+
 def _page_columns() -> tuple[Column, Column]:
     path = F.col("_metadata.file_path")
     misnamed = F.raise_error(F.concat(path, F.lit(" is not named <date>/<page number>")))
     checked = F.when(path.rlike(_DAY_AND_PAGE), path).otherwise(misnamed)
     return (
         F.regexp_extract(checked, _DAY_AND_PAGE, 1).cast("date").alias("ingest_date"),
-        F.regexp_extract(checked, _DAY_AND_PAGE, 2).cast("bigint").alias("page_no"),
+        F.coalesce(F.regexp_extract(checked, _DAY_AND_PAGE, 2).try_cast("bigint"), F.lit(1)).alias("page_no"),
     )

@@ -1,14 +1,18 @@
-"""Decoding the source's replies into study documents. Every step but :func:`kept_pages` works without a shuffle."""
+"""Decoding the source's replies into study documents. Bodies and documents stay where they were read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.columns import is_present
-from studymart.functions.json import allow_repeated_keys, is_string, parse_json
+from studymart.functions.json import parse_json, strictly_typed, unconverted
 from studymart.model.documents import DOCUMENT, ID_PATH, PAGE, PAGE_BODY
+from studymart.model.types import TEXT
+from studymart.operators.joins import with_keys, without_keys
 from studymart.operators.rows import first_per_key
+from studymart.sources.scratch import materialize
 
 HTTP_OK = 200
+REPLY_ID = (*PAGE, "fetch_id")
 
 # Why a reply is not good.
 HTTP_ERROR = "http_error"
@@ -27,16 +31,15 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     A reply is good, and its problem null, if it has status 200 and its body is a JSON object with a
     ``studies`` array.
     """
-    allow_repeated_keys(replies.sparkSession)
     succeeded = F.col("http_status") == HTTP_OK
-    page = parse_json(F.when(succeeded, F.col("body"))).try_cast(PAGE_BODY)
+    pages = parse_json(replies.withColumn("_text", F.when(succeeded, F.col("body"))), "_text", "page", PAGE_BODY)
     decoded = {
         "elements": F.col("page.studies"),
-        "next_page_token": F.col("page.nextPageToken"),
+        "next_page_token": _string_in(F.col("page.nextPageToken")),
         "study_count": F.array_size("page.studies"),
         "problem": F.when(~succeeded, HTTP_ERROR).when(F.isnull("page.studies"), BAD_BODY),
     }
-    return replies.withColumn("page", page).withColumns(decoded).drop("page")
+    return pages.withColumns(decoded).drop("_text", "page")
 
 
 def kept_pages(replies: DataFrame) -> DataFrame:
@@ -46,29 +49,44 @@ def kept_pages(replies: DataFrame) -> DataFrame:
     return best.where(F.isnull("problem"))
 
 
+def superseded_replies(ledger: DataFrame) -> DataFrame:
+    """Of decoded replies without their bodies, the ids of the good ones whose page has a later good reply."""
+    good = ledger.where(F.isnull("problem"))
+    return good.join(kept_pages(good), list(REPLY_ID), "left_anti").select(*REPLY_ID)
+
+
+def without_superseded(replies: DataFrame) -> DataFrame:
+    """The replies with status 200, of which at most one per page is good: the last such.
+
+    Only pages that have several are decoded to decide this.
+    """
+    answered = replies.where(F.col("http_status") == HTTP_OK)
+    contested = with_keys(answered, answered.groupBy(*PAGE).count().where("count > 1").drop("count"))
+    ledger = materialize(decode_replies(contested).select(*REPLY_ID, "problem"))
+    return without_keys(answered, superseded_replies(ledger))
+
+
 def decode_documents(rows: DataFrame, protocol: str) -> DataFrame:
     """Replace a column of protocol sections by the typed ``studies`` struct and an ``outcome``.
 
     The column holds variants or JSON text. A section that is a string is decoded once more, since the source
-    sometimes sends JSON inside JSON. Undeclared fields are ignored, and a value that cannot be read as its
-    declared type is null.
+    sometimes sends JSON inside JSON. Undeclared fields are ignored, and a value of another JSON type than
+    declared is null. A count must be a whole number, though it may be written as ``120.0``.
     """
-    allow_repeated_keys(rows.sparkSession)
     section = F.col(protocol).cast("variant")
-    direct = F.col("_direct")
+    layout = unconverted(DOCUMENT)
     outcome = (
         F.when(F.isnotnull("_text") & F.isnull("_decoded"), UNPARSABLE)
         .when(F.isnull("_document"), NOT_OBJECT)
-        .when(~is_present(f"_document.{ID_PATH}"), MISSING_ID)
+        .when(~is_present(F.col(f"_document.{ID_PATH}").cast(TEXT)), MISSING_ID)
         .otherwise(ACCEPTED)
     )
+    studies = F.struct(strictly_typed(F.col("_document"), DOCUMENT).alias("protocolSection"))
     return (
-        rows.withColumn("_direct", section.try_cast(DOCUMENT))
-        .withColumn("_text", F.when(direct.isNull() & is_string(section), section.cast("string")))
-        .withColumn("_decoded", parse_json("_text"))
-        .withColumn("_document", F.coalesce(direct, F.col("_decoded").try_cast(DOCUMENT)))
-        .withColumns({"studies": F.struct(F.col("_document").alias("protocolSection")), "outcome": outcome})
-        .drop(protocol, "_direct", "_text", "_decoded", "_document")
+        parse_json(rows.withColumn("_text", _string_in(section)), "_text", "_decoded")
+        .withColumn("_document", F.coalesce("_decoded", section).try_cast(layout))
+        .withColumns({"studies": studies, "outcome": outcome})
+        .drop(protocol, "_text", "_decoded", "_document")
     )
 
 
@@ -84,4 +102,8 @@ def page_elements(replies: DataFrame) -> DataFrame:
 
 def validated_documents(replies: DataFrame) -> DataFrame:
     """Every element of every page's last good reply, decoded and marked as accepted or with why it is not."""
-    return page_elements(kept_pages(decode_replies(replies))).where(F.isnotnull("row_in_page"))
+    return page_elements(decode_replies(without_superseded(replies))).where(F.isnotnull("row_in_page"))
+
+
+def _string_in(value: Column) -> Column:
+    return strictly_typed(value.try_cast(unconverted(TEXT)), TEXT)

@@ -55,7 +55,7 @@ REPLY = record(
 )
 
 # A reply's body. The elements are typed one by one later, so that a malformed one cannot spoil the others.
-PAGE_BODY = record(studies=ArrayType(VariantType()), nextPageToken=TEXT)
+PAGE_BODY = record(studies=ArrayType(VariantType()), nextPageToken=VariantType())
 
 # One element of a landed page.
 SHARD = record(

@@ -26,15 +26,23 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_route")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def without_keys(
+    rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, key_count: int | None = None
+) -> DataFrame:
     """Drop the rows that match a row of ``keys``, a frame of fixed-width key columns.
 
-    This is for wide rows that are costly to shuffle. The keys are counted first: if they are few they are
-    broadcast and the rows stay where they are, and otherwise both sides are shuffled.
+    This is for rows that are costly to shuffle. The keys are counted first, unless ``key_count`` bounds their number:
+    if they are few they are broadcast and the rows stay where they are, and otherwise both sides are shuffled.
     """
-    count = keys.count()
-    if count == 0:
-        return rows
-    if count <= max_broadcast_rows:
-        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(rows.columns)
-    return skew_join(rows, keys, keys.columns, "left_anti").select(rows.columns)
+    count = keys.count() if key_count is None else key_count
+    return _filter_by_keys(rows, keys, "left_anti", count <= max_broadcast_rows) if count else rows
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`without_keys` would drop."""
+    return _filter_by_keys(rows, keys, "left_semi", keys.count() <= MAX_BROADCAST_ROWS)
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, are_few: bool) -> DataFrame:
+    joined = rows.join(F.broadcast(keys), keys.columns, how) if are_few else skew_join(rows, keys, keys.columns, how)
+    return joined.select(rows.columns)

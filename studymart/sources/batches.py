@@ -4,7 +4,7 @@ Plain Parquet has no transactions: an overwrite deletes before it writes, and se
 one. So every write goes to a new folder, and a small marker written last makes it visible::
 
     <root>/<table>/batch=<name>/...     ordinary Parquet, as Spark writes it
-    <root>/_published/<name>.json       the batch's labels and the schemas of its tables
+    <root>/_published/<name>.json       the batch's labels and notes, and the schemas of its tables
 
 A job that stops midway leaves folders without a marker, which nobody reads. Nothing is ever overwritten or
 deleted, so a running reader is never disturbed. Each root takes one writer at a time.
@@ -34,6 +34,7 @@ class Batch:
     name: str
     labels: list[str]
     schemas: dict[str, StructType] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def folder(self, table: str) -> Folder:
         return self.root / table / f"{BATCH}={self.name}"
@@ -89,7 +90,8 @@ class BatchFolder:
         batch = Batch(self.root, f"{number:08d}-{unique_suffix()}", list(labels))
         yield batch
         schemas = {table: schema.jsonValue() for table, schema in batch.schemas.items()}
-        self._markers.create_text(f"{batch.name}.json", json.dumps({"labels": batch.labels, "schemas": schemas}))
+        marker = {"labels": batch.labels, "schemas": schemas, "notes": batch.notes}
+        self._markers.create_text(f"{batch.name}.json", json.dumps(marker))
         self._read_so_far[batch.name] = batch
 
     def unused_folders(self, in_use: Iterable[Batch] | None = None) -> list[str]:
@@ -112,7 +114,7 @@ class BatchFolder:
         if name not in self._read_so_far:
             marker = json.loads(self._markers.read_text(f"{name}.json"))
             schemas = {table: StructType.fromJson(schema) for table, schema in marker["schemas"].items()}
-            self._read_so_far[name] = Batch(self.root, name, marker["labels"], schemas)
+            self._read_so_far[name] = Batch(self.root, name, marker["labels"], schemas, marker.get("notes", {}))
         return self._read_so_far[name]
 
 

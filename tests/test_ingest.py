@@ -1,10 +1,14 @@
+import json
 import os
+import re
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from studymart.functions.unusual_json import simplified
+from studymart.ingest import alignment
 from studymart.ingest.alignment import SchemaConflictError, read_aligned, scans_by_stored_types
 from studymart.ingest.compaction import CompactedDays, compact_folders
 from studymart.ingest.drift import profile_json_paths
@@ -52,6 +56,52 @@ class TestDecoding:
         documents = validated_documents(replies(spark, reply(1, 1, body)))
         assert values(documents, NCT_ID, COUNT) == [("A", 120), ("B", None), ("C", None), ("D", 3)]
 
+    def test_no_value_is_made_out_of_one_of_another_type(self, spark):
+        counts = [True, 120.7, 0.5, "12", 1e30, 120.0, 1e2, 2**62 + 1]
+        body = page_body(*(enrolling(str(number), count) for number, count in enumerate(counts)))
+        found = values(validated_documents(replies(spark, reply(1, 1, body))), NCT_ID, COUNT)
+        assert [count for _, count in found] == [None, None, None, None, None, 120, 100, 2**62 + 1]
+
+        mistyped = {
+            "identificationModule": {"nctId": "A", "briefTitle": {"text": "x"}, "acronym": False},
+            "oversightModule": {"oversightHasDmc": 1, "isFdaRegulatedDrug": "true", "isFdaRegulatedDevice": False},
+            "conditionsModule": {"conditions": [["x"], "y"]},
+            "contactsLocationsModule": {"locations": [{"geoPoint": {"lat": True, "lon": 4}}]},
+        }
+        section = validated_documents(replies(spark, reply(1, 1, page_body(mistyped)))).first().studies[0]
+        assert section.identificationModule == ("A", None, None, None, None)
+        assert section.oversightModule == (None, None, False)
+        assert section.conditionsModule.conditions == [None, "y"]
+        assert section.contactsLocationsModule.locations[0].geoPoint == (None, 4.0)
+
+    def test_an_element_beyond_the_limits_of_the_parser_loses_nothing(self, spark):
+        # Outsized JSON, made up for the test.
+        long = document("long", descriptionModule={"briefSummary": "x" * 21_000_000})
+        bodies = [page_body(document("A"), long, token="t")]
+        for value in ("[" * 1100 + "]" * 1100, "[" * 50_000 + "]" * 50_000, "9" * 5000, '{"%s": 1}' % ("k" * 60_000)):
+            section = '{"identificationModule": {"nctId": "odd", "acronym": %s}}' % value
+            bodies.append(page_body(document("A"), "HERE", section, token="t").replace('"HERE"', section))
+        pages = replies(spark, *(reply(number, number, body) for number, body in enumerate(bodies)))
+        summary = "length(studies.protocolSection.descriptionModule.briefSummary)"
+        assert values(validated_documents(pages), NCT_ID, "outcome", "next_page_token", summary) == [
+            *[("A", "accepted", "t", None)] * 5,
+            ("long", "accepted", "t", 21_000_000),
+            *[("odd", "accepted", "t", None)] * 8,
+        ]
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+    def test_deep_text_must_still_be_valid(self):
+        opening, closing = '[{"a]": ' * 20_000, "}]" * 20_000
+        assert simplified(f"{opening}1{closing}").startswith('[{"a]": [')
+        for broken in (f"{opening}NaN{closing}", f"{opening}1,{closing}", f"{opening}1{closing}]", f"{opening}1"):
+            assert simplified(broken) is None
+
+    @pytest.mark.parametrize("job", [validated_documents, profile_json_paths])
+    def test_no_page_is_shuffled_to_find_the_last_good_reply(self, spark, sample_data, job):
+        steps = plan(job(DataFolder(spark, str(sample_data / "sf0.01")).replies()))
+        shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", steps))
+        assert not re.search("body|elements|page#", shuffled)
+
     def test_repeated_keys_and_broken_escapes_do_not_lose_a_page(self, spark):
         # Odd but valid JSON, made up for the test.
         section = r'{"identificationModule": {"nctId": "first", "nctId": "last"}, "\ud800": 1}'
@@ -179,6 +229,28 @@ class TestAlignment:
         ]
         assert len(scans_by_stored_types(folder, self.SCHEMA)) == 3
 
+    def test_only_footers_are_read_unless_the_store_allows_nothing_else(self, folder, tmp_path, configure, monkeypatch):
+        for name, count in (("all alike/1", 1), ("all alike/2", 2), ("mixed/3", 3), ("mixed/4", 4.0), ("5", 5.0)):
+            write_inferred(tmp_path / f"{name}.parquet", [{"doc": {"count": count}}])
+        with monkeypatch.context() as patch:
+            patch.setattr(alignment, "arrow_can_open", lambda location: False)
+            assert values(read_aligned(folder, self.SCHEMA), "doc.count") == [1, 2, 3, 4, 5]
+        configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+        assert values(read_aligned(folder, self.SCHEMA), "doc.count") == [1, 2, 3, 4, 5]
+
+    def test_day_files_and_sections_stored_as_text_are_imported(self, folder, tmp_path):
+        # A corrupted section, made up for the test.
+        sections = [json.dumps(enrolling("A", 5)), "{cut", None]
+        write_inferred(tmp_path / str(DAY) / "4.parquet", [{"studies": {"protocolSection": text}} for text in sections])
+        whole_day = tmp_path / str(NEXT_DAY) / f"studies - {NEXT_DAY}.parquet"
+        write_inferred(whole_day, [{"studies": {"protocolSection": enrolling("B", 6)}}])
+        assert values(read_parquet_pages(folder), "ingest_date", "page_no", "row_in_page", NCT_ID, COUNT) == [
+            (DAY, 4, 0, "A", 5),
+            (DAY, 4, 1, None, None),
+            (DAY, 4, 2, None, None),
+            (NEXT_DAY, 1, 0, "B", 6),
+        ]
+
     def test_a_real_conflict_names_the_file_and_publishes_nothing(self, folder, tmp_path):
         day = tmp_path / "shards" / f"ingest_date={DAY}"
         write_inferred(day / "1.parquet", [{"doc": {"count": 1}}])
