@@ -11,8 +11,10 @@ from studymart.functions.dates import date_key
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
+FIRST_DAY, LAST_DAY = date(1980, 1, 1), date(2099, 12, 31)
 
-def date_dimension(holidays: DataFrame, first_day: date, last_day: date) -> DataFrame:
+
+def date_dimension(holidays: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
     """One row per day of the range, both ends included. Weeks are ISO weeks and start on Monday, day 1."""
     day_count = max((last_day - first_day).days + 1, 0)
     days = holidays.sparkSession.range(day_count).select(

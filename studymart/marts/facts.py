@@ -1,31 +1,100 @@
-"""Incremental upkeep of the link facts."""
+"""Incremental upkeep of the marts, at a cost that follows what is new."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import stamp_literal
-from studymart.marts.star import latest_rows, newest_first
+from studymart.marts.star import latest_rows
 from studymart.model.tables import STAMP
-from studymart.operators.incremental import is_after, newer_rows, upsert
-from studymart.sources.batches import BATCH, ReplacedTable
+from studymart.operators.incremental import high_water_mark, is_after, upsert
+from studymart.sources.batches import BATCH, Batch, BatchFolder, read_batches
+from studymart.sources.folders import Folder
 
+MAX_DELTAS = 32
+_ROWS = "rows"
+_DELTA = "delta"
 
-def refresh_fact(fact: ReplacedTable, staged: DataFrame, key: str) -> DataFrame:
+
+class UpsertedTable:
+    """A table with one row per ``key``, stored as a whole version and the deltas since.
+
+    An upsert only writes its delta, and reading merges. Once the deltas have more rows than the whole version, or
+    there are more than ``MAX_DELTAS`` of them, the merged table is stored as a new whole version.
+    """
+
+    def __init__(self, root: Folder, key: str):
+        self.key = key
+        self._batches = BatchFolder(root)
+
+    def exists(self) -> bool:
+        return self._batches.newest() is not None
+
+    def notes(self) -> dict:
+        """What the last write noted, by itself and for its caller."""
+        return self._in_use()[-1].notes
+
+    def newest_stamp(self) -> datetime | None:
+        """The high-water mark. The markers have it, unless the table was written by a version that did not note it."""
+        if not all("newest" in batch.notes for batch in self._in_use()):
+            return high_water_mark(self.read(), STAMP)
+        stamps = filter(None, (batch.notes["newest"] for batch in self._in_use()))
+        return max(map(datetime.fromisoformat, stamps), default=None)
+
+    def read(self) -> DataFrame:
+        whole, *deltas = self._in_use()
+        if not deltas:
+            return whole.read(_ROWS)
+        changes = read_batches(_ROWS, deltas)
+        latest = latest_rows(changes, self.key) if len(deltas) > 1 else changes.drop(BATCH)
+        return upsert(whole.read(_ROWS), latest, self.key, _row_count(deltas))
+
+    def replace(self, rows: DataFrame, **notes: str) -> None:
+        self._write(rows, [], notes)
+
+    def upsert(self, delta: DataFrame, **notes: str) -> None:
+        """Add rows that have each key once, and are stamped after all stored ones."""
+        self._write(delta, [_DELTA], notes)
+        whole, *deltas = self._in_use()
+        if len(deltas) > MAX_DELTAS or _row_count(deltas) > _row_count([whole]):
+            self.replace(self.read(), **notes)
+
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders(self._in_use() if self.exists() else [])
+
+    def _write(self, rows: DataFrame, labels: list[str], notes: dict) -> None:
+        written = Observation()
+        totals = (F.count("*").alias("rows"), F.max(STAMP).alias("newest"))
+        with self._batches.new_batch(labels) as batch:
+            batch.write(_ROWS, rows.observe(written, *totals))
+            count, newest = written.get.values()
+            batch.notes = {**notes, "rows": count, "newest": newest and newest.isoformat()}
+
+    def _in_use(self) -> list[Batch]:
+        batches = self._batches.published()
+        if not batches:
+            raise FileNotFoundError(f"No table has been written to {self._batches.root.path}")
+        return batches[max(index for index, batch in enumerate(batches) if _DELTA not in batch.labels) :]
+
+
+def _row_count(batches: list[Batch]) -> int:
+    return sum(batch.notes.get("rows", 0) for batch in batches)
+
+
+def refresh_fact(fact: UpsertedTable, staged: DataFrame) -> DataFrame:
     """Upsert the staging rows stamped after the fact's newest row, and return the fact.
 
     An absent or empty fact takes all rows. Links are never removed, and a row that arrives with a stamp at or
     before the fact's newest is not picked up, so loads must be stamped in increasing order.
     """
     if not fact.exists():
-        return fact.replace(latest_rows(staged, key))
-    stored = fact.read()
-    delta = newer_rows(staged, stored, STAMP)
-    has_new_columns = not set(delta.columns) <= {*stored.columns, BATCH}
-    if not has_new_columns and delta.isEmpty():
-        return stored
-    return fact.replace(upsert(stored, delta, key, newest_first(delta)).drop(BATCH))
+        fact.replace(latest_rows(staged, fact.key))
+        return fact.read()
+    delta = staged.where(is_after(STAMP, fact.newest_stamp()))
+    if not delta.isEmpty() or not set(delta.columns) <= {*fact.read().columns, BATCH}:
+        fact.upsert(latest_rows(delta, fact.key))
+    return fact.read()
 
 
 def preview_refresh(fact_keys: DataFrame, high_water: datetime | None, staged: DataFrame, key: str) -> DataFrame:

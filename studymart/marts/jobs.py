@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from studymart.concurrency import for_each
 from studymart.marts import measures
-from studymart.marts.calendar import date_dimension
+from studymart.marts.calendar import FIRST_DAY, LAST_DAY, date_dimension
 from studymart.marts.facts import preview_refresh, refresh_fact
 from studymart.marts.snapshots import take_snapshot
 from studymart.marts.star import StagingAsOf, current_rows, read_current, site_dimension
-from studymart.marts.store import Marts
+from studymart.marts.store import DATE_MART, GEO_MART, Marts
 from studymart.model import tables
 from studymart.model.tables import LINKS, STAMP, Entity, Link
 from studymart.operators.incremental import high_water_mark
@@ -70,27 +70,27 @@ def dim_sites(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def dim_sites_geo(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the variant of the site dimension that keeps latitude and longitude."""
     sites = site_dimension(*read_current(spark, data_dir, tables.SITES), coordinates=True)
-    return Marts(output_folder(spark, output)).table("dim_sites_geo").replace(sites)
+    return Marts(output_folder(spark, output)).rebuilt[GEO_MART].replace(sites)
 
 
 def dim_date(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = date(1980, 1, 1),
-    last_day: date = date(2099, 12, 31),
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
     output: str | None = None,
 ) -> DataFrame:
     """Rebuild the calendar dimension, marking the data folder's holidays."""
     days = date_dimension(DataFolder(spark, data_dir).read(HOLIDAYS), first_day, last_day)
-    return Marts(output_folder(spark, output)).table("dim_date").replace(days)
+    return Marts(output_folder(spark, output)).rebuilt[DATE_MART].replace(days)
 
 
 def _link_fact(spark: SparkSession, data_dir: str, link: Link, previous_refresh: date, output: str | None) -> DataFrame:
     """Bring the fact up to the day of the previous refresh, then upsert what has been staged since."""
     staging = open_staging(spark, data_dir)
-    fact = Marts(output_folder(spark, output)).table(link.mart)
-    refresh_fact(fact, StagingAsOf(staging, previous_refresh).staged(link), link.key)
-    return refresh_fact(fact, staging.staged(link), link.key)
+    fact = Marts(output_folder(spark, output)).keyed[link.mart]
+    refresh_fact(fact, StagingAsOf(staging, previous_refresh).staged(link))
+    return refresh_fact(fact, staging.staged(link))
 
 
 def fact_study_sponsor(

@@ -60,9 +60,14 @@ def past_snapshots(staging: Staging, snapshot_dates: Mapping[date, date]) -> Dat
     by = [STUDIES.key, "day"]
     counts = link_counts({link: on_run_days(link, STUDIES.key) for link in LINKS}, by)
     counted = on_run_days(STUDIES, "overall_status", "enrollment_count").join(counts, by, "left")
-    filed_under = F.map_from_arrays(F.lit(run_days), F.lit([snapshot_dates[day] for day in run_days]))
+    dated = F.map_from_arrays(F.lit(run_days), F.lit([snapshot_dates[day] for day in run_days]))
     day = F.col("day")
-    return _snapshot_rows(counted.withColumns({"snapshot_date": filed_under[day], "created_at": day.cast(TIMESTAMP)}))
+    return _snapshot_rows(counted.withColumns({"snapshot_date": dated[day], "created_at": day.cast(TIMESTAMP)}))
+
+
+def filed_under(snapshot: DataFrame, day: date) -> DataFrame:
+    """The same snapshot with the date and keys of another day."""
+    return _snapshot_rows(snapshot.withColumn("snapshot_date", F.lit(day)))
 
 
 def _snapshot_rows(counted: DataFrame) -> DataFrame:
@@ -82,6 +87,9 @@ class SnapshotTable:
     def __init__(self, root: Folder):
         self._batches = BatchFolder(root)
 
+    def exists(self) -> bool:
+        return self._batches.newest() is not None
+
     def dates(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._batches.labels()))
 
@@ -110,9 +118,12 @@ class SnapshotTable:
             return self._batches.root.spark.createDataFrame([], SNAPSHOT)
         return read_batches(self._ROWS, batches).drop(BATCH)
 
+    def on(self, days: Sequence[date]) -> DataFrame:
+        return self.read().where(_is_dated(days))
+
     def newest(self) -> DataFrame:
         """The snapshot of the last stored date."""
-        return self.read().where(_is_dated(self.dates()[-1:]))
+        return self.on(self.dates()[-1:])
 
     def unused_folders(self) -> list[str]:
         return self._batches.unused_folders()

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from studymart.concurrency import for_each
 from studymart.functions.dates import midnight
-from studymart.marts.facts import refresh_fact
-from studymart.marts.snapshots import SnapshotTable, take_snapshot
+from studymart.marts.facts import UpsertedTable, refresh_fact
+from studymart.marts.snapshots import SnapshotTable, filed_under, take_snapshot
 from studymart.marts.star import StagingAsOf, as_mart, latest_rows, mart_rows
 from studymart.model.tables import LINKS, SNAPSHOT_MART, STAGING_TABLES, STAMP, STUDIES, Link, Table
-from studymart.operators.incremental import newer_rows, upsert
+from studymart.operators.incremental import is_after
 from studymart.operators.rows import union_all
 from studymart.sources.batches import ReplacedTable
 from studymart.sources.folders import Folder
@@ -22,6 +22,9 @@ from studymart.sources.inputs import Staging
 log = logging.getLogger(__name__)
 
 SNAPSHOT_SOURCES = (STUDIES, *LINKS)
+MONTHLY_SNAPSHOT_MART = f"{SNAPSHOT_MART}_monthly"
+DATE_MART = "dim_date"
+GEO_MART = "dim_sites_geo"
 
 
 class Refresh(Enum):
@@ -43,28 +46,38 @@ class Marts:
 
     def __init__(self, root: Folder):
         self._root = root
-        self._tables: dict[str, ReplacedTable] = {}
+        self.keyed = {table.mart: UpsertedTable(root / table.mart, table.key) for table in STAGING_TABLES}
+        self.rebuilt = {name: ReplacedTable(root / name) for name in (DATE_MART, GEO_MART)}
         self.snapshots = SnapshotTable(root / SNAPSHOT_MART)
-        self.monthly_snapshots = SnapshotTable(root / f"{SNAPSHOT_MART}_monthly")
-
-    def table(self, name: str) -> ReplacedTable:
-        return self._tables.setdefault(name, ReplacedTable(self._root / name))
+        self.monthly_snapshots = SnapshotTable(root / MONTHLY_SNAPSHOT_MART)
+        histories = {SNAPSHOT_MART: self.snapshots, MONTHLY_SNAPSHOT_MART: self.monthly_snapshots}
+        self._by_name = {**self.keyed, **self.rebuilt, **histories}
 
     def read(self, name: str) -> DataFrame:
-        return self.snapshots.read() if name == SNAPSHOT_MART else self.table(name).read()
+        stored = self._by_name[name]
+        # Every study shows the time of the last refresh, which an upsert does not write into the rows that it leaves.
+        if name == STUDIES.mart and (run_time := stored.notes().get("run_time")):
+            return as_mart(stored.read(), STUDIES, datetime.fromisoformat(run_time))
+        return stored.read()
+
+    def create_views(self) -> None:
+        """Let SQL in this session read each mart that has been built, as it is now, under its name."""
+        built = [name for name, stored in self._by_name.items() if stored.exists()]
+        for_each(self._root.spark, built, lambda name: self.read(name).createOrReplaceTempView(name))
 
     def refresh_one(
         self, staging: Staging, table: Table, run_time: datetime, mode: Refresh = Refresh.STANDARD
     ) -> DataFrame:
         """Bring one mart up to date and return it. As standard, a dimension is rebuilt and a link fact upserted."""
-        stored = self.table(table.mart)
+        stored = self.keyed[table.mart]
         if not (mode.upserts(table) and stored.exists()):
-            return stored.replace(mart_rows(staging, table, run_time))
-        if isinstance(table, Link):
-            return refresh_fact(stored, staging.staged(table), table.key)
-        dimension = stored.read()
-        changes = as_mart(latest_rows(newer_rows(staging.staged(table), dimension, STAMP), table.key), table, run_time)
-        return stored.replace(as_mart(upsert(dimension, changes, table.key), table, run_time))
+            stored.replace(mart_rows(staging, table, run_time))
+        elif isinstance(table, Link):
+            return refresh_fact(stored, staging.staged(table))
+        else:
+            changes = latest_rows(staging.staged(table).where(is_after(STAMP, stored.newest_stamp())), table.key)
+            stored.upsert(as_mart(changes, table, run_time), run_time=run_time.isoformat())
+        return self.read(table.mart)
 
     def refresh(
         self,
@@ -80,6 +93,13 @@ class Marts:
             self.snapshots.append(take_snapshot(self.read(STUDIES.mart), facts, run_time), [run_time.date()])
         log.info("Refreshed %d marts as of %s", len(tables), run_time)
 
+    def keep_monthly_snapshot(self) -> None:
+        """If the month of the newest daily snapshot has no monthly one yet, file that month's first under its 1st."""
+        days = self.snapshots.dates()
+        if days and self.monthly_snapshots.admits(month := days[-1].replace(day=1)):
+            first_run = min(day for day in days if day >= month)
+            self.monthly_snapshots.append(filed_under(self.snapshots.on([first_run]), month), [month])
+
     def replay(self, staging: Staging, run_days: Sequence[date], tables: Sequence[Table] = SNAPSHOT_SOURCES) -> None:
         """Refresh for each past day that has no snapshot yet, oldest first, on what staging held by then."""
         for day in sorted(run_days):
@@ -87,8 +107,7 @@ class Marts:
                 self.refresh(StagingAsOf(staging, day), midnight(day), tables, Refresh.INCREMENTAL)
 
     def unused_folders(self) -> list[str]:
-        stored = (*(self.table(table.mart) for table in STAGING_TABLES), self.snapshots, self.monthly_snapshots)
-        return [folder for mart in stored for folder in mart.unused_folders()]
+        return [folder for mart in self._by_name.values() for folder in mart.unused_folders()]
 
     def overview(self) -> DataFrame:
         """One row per mart with its size, the range of its keys and its newest stamp."""

@@ -1,13 +1,13 @@
 """The steps of an incremental refresh: find the cutoff, take what is newer, merge it in."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import stamp_literal
-from studymart.operators.rows import first_per_key, union_all
+from studymart.operators.joins import without_keys
+from studymart.operators.rows import union_all
 
 
 def high_water_mark(target: DataFrame, column: str) -> datetime | None:
@@ -21,17 +21,11 @@ def is_after(column: str, mark: datetime | None) -> Column:
     return F.lit(True) if mark is None else F.col(column) > stamp_literal(mark)
 
 
-def newer_rows(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The source's rows after the target's newest. The cutoff is a literal, so it prunes the source's folders."""
-    return source.where(is_after(column, high_water_mark(target, column)))
+def upsert(target: DataFrame, delta: DataFrame, key: str, delta_rows: int | None = None) -> DataFrame:
+    """Replace the target's rows by the delta's rows with the same key, and add the others.
 
-
-def upsert(target: DataFrame, delta: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
-    """Replace the target's rows by the delta's rows with the same key, and add the others, in one shuffle.
-
-    Of several delta rows with one key, the first in ``order`` counts. Rows are replaced whole and none is removed.
-    A column that only the delta has is appended, null for the rows kept; a column that the delta lacks stays, null
-    for the delta's rows.
+    The delta has each key once, and at most ``delta_rows`` rows if that is known. For a small one, the target is not
+    shuffled. Rows are replaced whole and none is removed. A column that only the delta has is appended, null for the
+    rows kept; a column that the delta lacks stays, null for the delta's rows.
     """
-    both = union_all([target, delta.withColumn("_is_new", F.lit(True))])
-    return first_per_key(both, [key], [F.desc("_is_new"), *order]).drop("_is_new")
+    return union_all([without_keys(target, delta.select(key), key_count=delta_rows), delta])

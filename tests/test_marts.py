@@ -1,15 +1,16 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from studymart.marts import facts as facts_module
 from studymart.marts.calendar import date_dimension
-from studymart.marts.facts import refresh_fact
+from studymart.marts.facts import UpsertedTable, refresh_fact
 from studymart.marts.measures import ComplexityWeights, complexity
 from studymart.marts.snapshots import SnapshotTable, take_snapshot
 from studymart.marts.star import StagingAsOf, latest_rows, mart_rows
 from studymart.marts.store import Marts, Refresh
 from studymart.model.tables import LINKS, SITES, STAMP, STUDIES, STUDY_INTERVENTIONS, STUDY_SITES, STUDY_SPONSORS
-from studymart.sources.batches import ReplacedTable
 from studymart.sources.inputs import DataFolder
 from tests.support import AUGUST, JULY, JUNE, FixedStaging, bag, failing, frame, links, plan, staged, values
 
@@ -19,9 +20,33 @@ def study(status, stamp, key="study"):
 
 
 class TestFacts:
+    @pytest.fixture
+    def fact(self, folder):
+        return UpsertedTable(folder, STUDY_SITES.key)
+
     @pytest.fixture
     def refresh(self, spark, folder):
-        return lambda *rows: refresh_fact(ReplacedTable(folder), staged(spark, STUDY_SITES, *rows), STUDY_SITES.key)
+        return lambda *rows: refresh_fact(UpsertedTable(folder, STUDY_SITES.key), staged(spark, STUDY_SITES, *rows))
+
+    def test_a_small_delta_neither_rewrites_nor_shuffles_the_stored_rows(self, spark, refresh, configure):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        stored = set(refresh(*((key, "s", "old", JUNE) for key in "abc")).inputFiles())
+        fact = refresh(("b", "s", "new", JULY)).select(STUDY_SITES.key, "site_key")
+        assert values(fact) == [("a", "old"), ("b", "new"), ("c", "old")]
+        assert spark.read.parquet(*set(fact.inputFiles()) - stored).count() == 1
+        assert "hashpartitioning" not in plan(fact)
+
+    def test_deltas_are_consolidated_when_they_get_many_or_large(self, fact, refresh, monkeypatch):
+        monkeypatch.setattr(facts_module, "MAX_DELTAS", 2)
+        loads = ["abcd", "a", "ae", "e", "uvwxyz"]
+        folders = []
+        for day, keys in enumerate(loads, start=1):
+            rows = refresh(*((key, "s", str(day), datetime(2025, 1, day)) for key in keys))
+            folders.append(len({Path(name).parent for name in rows.inputFiles()}))
+            latest = {key: str(number) for number, seen in enumerate(loads[:day], start=1) for key in seen}
+            assert values(rows, STUDY_SITES.key, "site_key") == sorted(latest.items())
+        assert folders == [1, 2, 3, 1, 1]
+        assert len(fact.unused_folders()) == 6
 
     def test_only_rows_after_the_newest_stored_one_are_taken(self, refresh):
         refresh(("kept", "s", "a", JUNE), ("replaced", "s", "b", JULY))
@@ -36,20 +61,20 @@ class TestFacts:
         row = ("link", "s", "a", JUNE)
         assert sorted(refresh(row).inputFiles()) == sorted(refresh(row).inputFiles())
 
-    def test_a_failed_refresh_leaves_the_fact_readable(self, spark, folder, refresh):
+    def test_a_failed_refresh_leaves_the_fact_readable(self, spark, fact, refresh):
         refresh(("link", "s", "a", JUNE))
         newer = staged(spark, STUDY_SITES, ("link", "s", "b", JULY))
         with pytest.raises(Exception, match="made-up failure"):
-            refresh_fact(ReplacedTable(folder), newer.union(failing(newer)), STUDY_SITES.key)
-        assert values(ReplacedTable(folder).read(), "site_key") == ["a"]
+            refresh_fact(fact, newer.union(failing(newer)))
+        assert values(fact.read(), "site_key") == ["a"]
 
     def test_new_columns_are_appended_and_lost_ones_kept(self, spark, folder):
-        fact = ReplacedTable(folder)
+        fact = UpsertedTable(folder, "key")
         before = frame(spark, [("a", 1, JUNE), ("b", 2, JUNE)], f"key string, lost int, {STAMP} timestamp_ntz")
         after = frame(spark, [("b", 3, JULY)], f"key string, new int, {STAMP} timestamp_ntz")
-        refresh_fact(fact, before, "key")
-        assert "new" in refresh_fact(fact, after.limit(0), "key").columns
-        widened = refresh_fact(fact, after, "key")
+        refresh_fact(fact, before)
+        assert "new" in refresh_fact(fact, after.limit(0)).columns
+        widened = refresh_fact(fact, after)
         assert widened.columns == ["key", "lost", STAMP, "new"]
         assert values(widened) == [("a", 1, JUNE, None), ("b", None, JULY, 3)]
 
