@@ -18,6 +18,13 @@ from studymart.session import build_session
 from studymart.sources.folders import Folder
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PROBLEMS = {
+    "bad-replies": lambda warehouse: warehouse.landing.bad_replies(),
+    "rejects": lambda warehouse: warehouse.landing.rejects(),
+    "skipped": lambda warehouse: warehouse.staging.skipped_documents(),
+    "late-pages": Warehouse.late_pages,
+}
+_SAVE_HELP = "write the result to this new Parquet folder instead of showing it"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -32,7 +39,14 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(spark, arguments.warehouse))
     if arguments.history:
         warehouse.staging.adopt_history(arguments.history)
-    warehouse.run(arguments.stages, _replies(spark, arguments), arguments.run_time, Refresh(arguments.refresh))
+    warehouse.run(
+        arguments.stages,
+        _replies(spark, arguments),
+        arguments.run_time,
+        Refresh(arguments.refresh),
+        arguments.load_late_pages,
+        spark.read.parquet(arguments.holidays) if arguments.holidays else None,
+    )
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -58,6 +72,16 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if failed else 0
 
 
+def _problems(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(Folder(spark, arguments.warehouse))
+    _output(_PROBLEMS[arguments.kind](warehouse), arguments)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Warehouse(Folder(spark, arguments.warehouse)).marts.create_views()
+    _output(spark.sql(arguments.statement), arguments)
+
+
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in Warehouse(Folder(spark, arguments.warehouse)).unused_folders():
         print(folder)
@@ -65,7 +89,10 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    result = job(spark, arguments.data_dir, **{name: getattr(arguments, name) for name in _options_of(job)})
+    _output(job(spark, arguments.data_dir, **{name: getattr(arguments, name) for name in _options_of(job)}), arguments)
+
+
+def _output(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -96,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     stages = [stage.value for stage in Stage]
     nightly.add_argument("--stages", nargs="+", choices=stages, default=stages)
     nightly.add_argument("--history", help="a data folder whose staging tables precede this warehouse")
+    nightly.add_argument("--holidays", help="a Parquet table with the column holiday_date, to rebuild dim_date with")
+    nightly.add_argument("--load-late-pages", action="store_true", help="load days anew that got pages after their load")
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: the stamp of the newest load")
     nightly.add_argument(
         "--refresh",
@@ -114,6 +143,12 @@ def _parser() -> argparse.ArgumentParser:
     archive = warehouse_command("import-pages", _import_pages, "Compact an archive of Parquet pages, ready to load.")
     archive.add_argument("archive", help="a folder of <date>/<page number>.parquet files")
     warehouse_command("check", _check, "Run the declared checks on the marts. Exits with 1 if any fails.")
+    problems = warehouse_command("problems", _problems, "List what was fetched but has not reached staging.")
+    problems.add_argument("kind", choices=list(_PROBLEMS))
+    query = warehouse_command("sql", _sql, "Run a Spark SQL statement that reads the marts by name.")
+    query.add_argument("statement")
+    for subparser in (problems, query):
+        subparser.add_argument("--save", help=_SAVE_HELP)
     warehouse_command("unused", _unused, "List the folders that failed runs and replaced versions have left.")
 
     jobs = commands.add_parser("run", help="Run one job on a data folder.").add_subparsers(
@@ -123,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         subparser = jobs.add_parser(name, help=summary.splitlines()[0], description=summary)
         subparser.add_argument("data_dir")
-        subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+        subparser.add_argument("--save", help=_SAVE_HELP)
         for option, settings in _options_of(job).items():
             subparser.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
         subparser.set_defaults(command=_run_job)

@@ -29,15 +29,27 @@ class CompactedDays:
     def days(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._batches.labels()))
 
-    def replace(self, shards: DataFrame, days: Sequence[date] = (), rows_per_file: int = DOCUMENTS_PER_FILE) -> None:
+    def origins(self) -> dict[date, str]:
+        """For each day that was compacted with one, the origin given."""
+        notes = {date.fromisoformat(day): batch.notes for day, batch in self._batch_of_each_day().items()}
+        return {day: origin for day, noted in notes.items() if (origin := noted.get("origin"))}
+
+    def replace(
+        self,
+        shards: DataFrame,
+        days: Sequence[date] = (),
+        rows_per_file: int = DOCUMENTS_PER_FILE,
+        origin: str | None = None,
+    ) -> None:
         """Store whole days of shard rows, unchanged, in place of those days' earlier output.
 
         The ``days`` are replaced even if no row has them. Rebalancing merges a small day into one task and
-        splits a large day over many.
+        splits a large day over many. The ``origin`` names what the rows were read from.
         """
         with self._batches.new_batch() as batch:
             batch.write(_DOCUMENTS, shards.hint("rebalance", "ingest_date"), ["ingest_date"], rows_per_file)
             batch.labels = sorted(day.isoformat() for day in {*days, *stored_days(batch.folder(_DOCUMENTS))})
+            batch.notes["origin"] = origin
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""

@@ -6,14 +6,18 @@ from datetime import date, datetime
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from studymart.concurrency import for_each
 from studymart.functions.dates import midnight
 from studymart.ingest.compaction import CompactedDays
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.status import RunLog
-from studymart.marts.store import Marts, Refresh
+from studymart.marts.calendar import date_dimension
+from studymart.marts.store import DATE_MART, Marts, Refresh
 from studymart.model.tables import STAGING_TABLES, STAMP, STUDIES
 from studymart.operators.incremental import high_water_mark
+from studymart.operators.rows import distinct_days
 from studymart.quality.checks import report
 from studymart.quality.declared import MART_CHECKS
 from studymart.sources.batches import ReplacedTable
@@ -36,10 +40,12 @@ class Warehouse:
 
     Each stage works out what is left to do from what is stored. The stages can therefore run together or from
     separate processes, and after a failure the same call continues where it stopped. A day is finished once it
-    is loaded: replies that come for it later are landed, but not loaded.
+    is loaded: replies that come for it later are landed and warned of, but loaded only on request.
     """
 
     def __init__(self, root: Folder):
+        self._spark = root.spark
+        self._rebuilds = root / "rebuilds"
         self.extraction_log = RunLog(root / "extraction_log")
         self.landing = LandingZone(root / "landing")
         self.arrivals = ResumableExtraction(self.landing, root / "arrivals")
@@ -54,6 +60,8 @@ class Warehouse:
         replies: DataFrame | None = None,
         run_time: datetime | None = None,
         refresh: Refresh = Refresh.STANDARD,
+        load_late_pages: bool = False,
+        holidays: DataFrame | None = None,
     ) -> None:
         """Run the chosen stages in their natural order."""
         chosen = set(map(Stage, stages))
@@ -62,9 +70,9 @@ class Warehouse:
         if Stage.EXTRACT in chosen:
             self.extract(replies)
         if Stage.LOAD in chosen:
-            self.load()
+            self.load(load_late_pages)
         if Stage.MARTS in chosen:
-            self.refresh_marts(run_time, refresh)
+            self.refresh_marts(run_time, refresh, holidays)
 
     def extract(self, replies: DataFrame | None = None) -> None:
         """Land the replies not saved yet, unless :attr:`arrivals` does that, and compact the unfinished days."""
@@ -74,22 +82,52 @@ class Warehouse:
             if replies is not None:
                 self.landing.land(replies)
             if days := self._unfinished(self.landing.days()):
-                self.compacted.replace(self.landing.shards(days), days)
-                log.info("Compacted %s", ", ".join(map(str, days)))
+                self._compact(days)
 
-    def load(self) -> None:
-        """Load each compacted day that is not finished into staging."""
+    def load(self, load_late_pages: bool = False) -> None:
+        """Load each compacted day that is not finished into staging, and warn of what is left out.
+
+        With ``load_late_pages``, every day that has :meth:`late_pages` is compacted and loaded anew, under its own stamp.
+        """
         if days := self._unfinished(self.compacted.days()):
-            self.staging.load_documents(self.compacted.read(days), days)
+            self._load(days)
+        if not self.landing.days_changed_since(self.staging.origins()):
+            return
+        late = self.late_pages()
+        if not load_late_pages and (count := late.count()):
+            log.warning("%d pages came after their day was loaded and are not in staging; see --load-late-pages", count)
+        if load_late_pages and (days := distinct_days(late, "ingest_date")):
+            self._compact(days)
+            self._load(days)
+
+    def late_pages(self) -> DataFrame:
+        """The good replies that were landed too late for the load of their day. Imported days are not covered."""
+        return self.landing.pages_since(self.staging.origins())
+
+    def refresh_marts(
+        self, run_time: datetime | None = None, mode: Refresh = Refresh.STANDARD, holidays: DataFrame | None = None
+    ) -> None:
+        """Refresh all marts, by default as of the newest load, take the snapshots that are due, and renew the views.
 
-    def refresh_marts(self, run_time: datetime | None = None, mode: Refresh = Refresh.STANDARD) -> None:
-        """Refresh all marts and take the snapshot, by default as of the newest load."""
+        The first refresh after late pages were loaded is a full one, since their stamp is not new. The calendar is
+        built on the first run, and again whenever ``holidays`` are given.
+        """
         run_time = run_time or max(self.staging.loads(), default=None)
         run_time = run_time or high_water_mark(self.staging.staged(STUDIES), STAMP)
         if run_time is None:
             log.warning("Staging is empty, so there are no marts to build")
             return
-        self.marts.refresh(self.staging, run_time, mode=mode)
+        reloads = self.staging.reload_count()
+        is_outdated = reloads > 0 and not (self._rebuilds / str(reloads)).exists()
+        steps = [
+            lambda: self.marts.refresh(self.staging, run_time, mode=Refresh.FULL if is_outdated else mode),
+            lambda: self._keep_calendar(holidays),
+        ]
+        for_each(self._spark, steps, lambda step: step())
+        if is_outdated:
+            self._rebuilds.create_text(str(reloads), run_time.isoformat())
+        self.marts.keep_monthly_snapshot()
+        self.marts.create_views()
 
     def check(self) -> DataFrame:
         """Run the declared checks on the stored marts, and store and return the report."""
@@ -101,6 +139,24 @@ class Warehouse:
         layers = (self.landing, self.compacted, self.staging, self.marts, self.quality_report)
         return [folder for layer in layers for folder in layer.unused_folders()]
 
+    def _compact(self, days: list[date]) -> None:
+        # The state is taken first, so a page that lands meanwhile can only be reported as late, and never be missed.
+        origin = self.landing.state()
+        self.compacted.replace(self.landing.shards(days), days, origin=origin)
+        log.info("Compacted %s", ", ".join(map(str, days)))
+
+    def _load(self, days: list[date]) -> None:
+        self.staging.load_documents(self.compacted.read(days), days, origins=self.compacted.origins(), reload=True)
+        if count := self.staging.skipped_documents().where(F.col("ingest_date").isin(days)).count():
+            log.warning("%d documents were rejected as unreadable or without an id; see the command problems", count)
+
+    def _keep_calendar(self, holidays: DataFrame | None) -> None:
+        calendar = self.marts.rebuilt[DATE_MART]
+        if holidays is not None:
+            calendar.replace(date_dimension(holidays))
+        elif not calendar.exists():
+            calendar.replace(date_dimension(self._spark.sql("SELECT date(NULL) AS holiday_date LIMIT 0")))
+
     def _unfinished(self, days: list[date]) -> list[date]:
         loaded = self.staging.loads()
         return [day for day in days if midnight(day) not in loaded]

@@ -22,6 +22,7 @@ from studymart.staging.normalize import candidate_counts, normalize_with_positio
 log = logging.getLogger(__name__)
 
 _HISTORY = "history.txt"
+_ORIGINS = "origins"
 _COUNTS = "load_counts"
 _SKIPPED = "skipped_documents"
 _REPORT_SCHEMAS = {
@@ -33,7 +34,7 @@ _REPORT_SCHEMAS = {
 
 
 class StagingArea:
-    """Loads become visible in all nine tables at once, and a load that is visible is never taken again.
+    """Loads become visible in all nine tables at once, and a load that is visible is taken again only on request.
 
     Each load has a folder of its own in every table, so a reader that filters on the stamp skips the others.
     """
@@ -59,12 +60,21 @@ class StagingArea:
         """The stamps of the loads published here."""
         return {datetime.fromisoformat(label) for label in self._batches.labels()}
 
+    def origins(self) -> dict[date, str]:
+        """For each day that was loaded with one, the origin given."""
+        notes = (batch.notes.get(_ORIGINS, {}) for batch in self._batches.published())
+        return {date.fromisoformat(day): origin for origins in notes for day, origin in origins.items()}
+
+    def reload_count(self) -> int:
+        """How many loads have been replaced so far. Incremental refreshes do not notice a replacement."""
+        return len(self._replaced_loads())
+
     def staged(self, table: Table) -> DataFrame:
         """The visible rows. The extra column ``batch`` orders rows that share a key and a stamp; null is oldest."""
         history = self._history()
         parts = [] if history is None else [DataFolder(self._spark, history).staged(table)]
         if batches := self._batches_with(table.name):
-            parts.append(read_batches(table.name, batches))
+            parts.append(self._in_force(table.name, batches, STAMP))
         return union_all(parts) if parts else self._spark.createDataFrame([], table.schema)
 
     def append(self, tables: Mapping[Table, DataFrame], stamps: Collection[datetime] | None = None) -> None:
@@ -83,12 +93,20 @@ class StagingArea:
                 given = [table for table in group if table in new]
                 for_each(self._spark, given, lambda table: _write(batch, table, new[table]))
 
-    def load_documents(self, shards: DataFrame, days: Sequence[date] | None = None, require_lead: bool = True) -> None:
-        """Normalize and publish the given ingest dates, or all, as one load each. Loaded dates are skipped.
-
-        The row counts and the positions of the documents without an id are published with the rows.
+    def load_documents(
+        self,
+        shards: DataFrame,
+        days: Sequence[date] | None = None,
+        require_lead: bool = True,
+        origins: Mapping[date, str] | None = None,
+        reload: bool = False,
+    ) -> None:
+        """Normalize and publish the given ingest dates, or all, as one load each.
+
+        Loaded dates are skipped, or with ``reload`` replaced whole. The row counts, the positions of the documents
+        without an id, and the ``origins`` that say what each day was loaded from are published with the rows.
         """
-        loaded = self.loads()
+        loaded = set() if reload else self.loads()
         days = distinct_days(shards, "ingest_date") if days is None else days
         days = [day for day in days if midnight(day) not in loaded]
         if not days:
@@ -107,6 +125,7 @@ class StagingArea:
                 _SKIPPED: shards.where(~has_id()).select(*POSITION),
             }
             for_each(self._spark, list(reports), lambda name: batch.write(name, reports[name]))
+            batch.notes[_ORIGINS] = {day.isoformat(): origin for day, origin in (origins or {}).items() if day in days}
         log.info("Loaded %s into staging", ", ".join(map(str, days)))
 
     def row_counts(self) -> DataFrame:
@@ -127,7 +146,18 @@ class StagingArea:
         batches = self._batches_with(name)
         if not batches:
             return self._spark.createDataFrame([], _REPORT_SCHEMAS[name])
-        return read_batches(name, batches).drop(BATCH)
+        return self._in_force(name, batches, "ingest_date").drop(BATCH)
+
+    def _in_force(self, table: str, batches: Sequence[Batch], load_column: str) -> DataFrame:
+        rows = read_batches(table, batches)
+        replaced = [f"('{name}', TIMESTAMP_NTZ '{stamp}')" for name, stamp in self._replaced_loads()]
+        load = f"({BATCH}, cast({load_column} AS timestamp_ntz))"
+        return rows.where(f"{load} NOT IN ({', '.join(replaced)})") if replaced else rows
+
+    def _replaced_loads(self) -> list[tuple[str, str]]:
+        loads = [(batch.name, stamp) for batch in self._batches.published() for stamp in batch.labels]
+        last = {stamp: name for name, stamp in loads}
+        return [(name, stamp) for name, stamp in loads if name != last[stamp]]
 
     def _batches_with(self, table: str) -> list[Batch]:
         return [batch for batch in self._batches.published() if table in batch.schemas]

@@ -113,6 +113,22 @@ def mentions_of(documents: DataFrame, entity: Entity, require_lead: bool = True)
     return unnest(documents)
 
 
+def mention_counts(require_lead: bool = True) -> dict[Entity, Column]:
+    """For each entity, the number of rows that :func:`mentions_of` gives a document, without unnesting anything."""
+
+    def count(path: str, condition: str) -> Column:
+        return F.expr(f"coalesce(array_size(filter(document.{path}, element -> {condition})), 0)")
+
+    has_lead = is_present("document.sponsorCollaboratorsModule.leadSponsor.name")
+    collaborators = count("sponsorCollaboratorsModule.collaborators.name", "element != ''")
+    return {
+        SPONSORS: F.when(has_lead, collaborators + 1).otherwise(0 if require_lead else collaborators),
+        CONDITIONS: count("conditionsModule.conditions", "element != ''"),
+        INTERVENTIONS: count("armsInterventionsModule.interventions.name", "element != ''"),
+        SITES: count("contactsLocationsModule.locations", "element.facility != '' OR element.city != ''"),
+    }
+
+
 def _unnest(documents: DataFrame, entity: Entity, elements: str, fields: Mapping[str, str]) -> DataFrame:
     context = [name for name in documents.columns if name != "document"]
     return (

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from studymart.functions.ages import age_group, age_years
 from studymart.model.documents import POSITION
 from studymart.model.tables import AGE_COLUMNS, LINKS, STAMP, STUDIES, STUDY_PATHS, Entity, Link
-from studymart.operators.rows import first_per_key, union_all
-from studymart.staging.mentions import SEEN_ORDER, identified_documents, mentions_of, own_key
+from studymart.operators.rows import first_per_key
+from studymart.staging.mentions import SEEN_ORDER, identified_documents, mention_counts, mentions_of, own_key
 
 
 def normalize(shards: DataFrame, table: Entity | Link, require_lead: bool = True) -> DataFrame:
@@ -37,13 +37,11 @@ def deduplicate(rows: DataFrame, table: Entity | Link) -> DataFrame:
 
 
 def candidate_counts(documents: DataFrame, require_lead: bool = True) -> DataFrame:
-    """Per load and ``table_name``, the number ``rows_in`` of rows before deduplication, where there are any."""
-    candidates = [documents.select(STAMP, F.lit([STUDIES.name]).alias("tables"))]
-    for link in LINKS:
-        mentions = mentions_of(documents, link.entity, require_lead)
-        candidates.append(mentions.select(STAMP, F.lit([link.entity.name, link.name]).alias("tables")))
-    counts = union_all(candidates).groupBy(STAMP, "tables").agg(F.count("*").alias("rows_in"))
-    return counts.select(STAMP, F.explode("tables").alias("table_name"), "rows_in")
+    """Per load and ``table_name``, the number ``rows_in`` of rows before deduplication, from one scan."""
+    mentions = mention_counts(require_lead)
+    sums = (F.sum(mentions[link.entity]).alias(table.name) for link in LINKS for table in (link.entity, link))
+    counts = documents.groupBy(STAMP).agg(F.count("*").alias(STUDIES.name), *sums)
+    return counts.unpivot(STAMP, None, "table_name", "rows_in")
 
 
 def age_limits(shards: DataFrame) -> DataFrame:

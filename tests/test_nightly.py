@@ -5,9 +5,22 @@ import pytest
 from studymart.cli import main
 from studymart.ingest.status import FAILURE, IN_PROGRESS, SUCCESS
 from studymart.model.documents import SHARD
+from studymart.model.tables import STUDIES
 from studymart.model.types import record
 from studymart.plans.nightly import Stage, Warehouse
-from tests.support import DAY, NEXT_DAY, document, failing, page_body, replies, reply, shard_rows, values, write_file
+from tests.support import (
+    DAY,
+    NEXT_DAY,
+    document,
+    failing,
+    frame,
+    page_body,
+    replies,
+    reply,
+    shard_rows,
+    values,
+    write_file,
+)
 
 
 def files(folder: Path, *layers: str) -> set[Path]:
@@ -38,12 +51,54 @@ def test_two_nights_with_a_failure_and_a_rerun(spark, folder, tmp_path):
     history = values(warehouse.marts.snapshots.read(), "snapshot_date_key", "overall_status", "num_sites")
     assert history == [(20251007, "RECRUITING", 2), (20251008, None, 0), (20251008, "COMPLETED", 3)]
 
+    assert values(spark.sql("SELECT nct_id, overall_status FROM dim_studies")) == [("A", "COMPLETED"), ("B", None)]
+    monthly = spark.sql("SELECT snapshot_date_key, overall_status, num_sites FROM fact_study_snapshot_monthly")
+    assert values(monthly) == [(20251001, "RECRUITING", 2)]
+    warehouse.run([Stage.MARTS], holidays=frame(spark, [(DAY,)], "holiday_date date"))
+    dated = "SELECT DISTINCT day_name, is_holiday FROM fact_study_snapshot JOIN dim_date ON snapshot_date_key = date_key"
+    assert values(spark.sql(dated)) == [("Tuesday", True), ("Wednesday", False)]
+
     layers = ("landing", "compacted", "staging", "marts/fact_study_site", "marts/fact_study_snapshot")
     before = files(tmp_path, *layers)
     warehouse.run(Stage, both_nights)
     assert files(tmp_path, *layers) == before
 
 
+def test_late_pages_are_warned_of_and_loaded_once_on_request(spark, folder, tmp_path, caplog):
+    fetched = [
+        reply(1, 1, page_body(document("A", "RECRUITING", ["North"]), document(None), None)),
+        reply(2, 2, None, http_status=500),
+        reply(3, 1, page_body(document("B", "COMPLETED", ["South"])), NEXT_DAY),
+    ]
+    refetched = reply(4, 2, page_body(document("B", "RECRUITING", ["West"]), document("C", "RECRUITING", ["East"])))
+    warehouse, everything = Warehouse(folder), replies(spark, *fetched, refetched)
+    warehouse.run(Stage, replies(spark, *fetched))
+    assert "2 documents were rejected" in caplog.text
+    assert warehouse.late_pages().isEmpty()
+
+    warehouse.run([Stage.EXTRACT, Stage.LOAD], everything)
+    assert "1 pages came after their day was loaded" in caplog.text
+    assert values(warehouse.late_pages()) == [(DAY, 2, 4)]
+    assert values(warehouse.staging.staged(STUDIES), "nct_id") == ["A", "B"]
+
+    Warehouse(folder).run([Stage.LOAD], load_late_pages=True)
+    Warehouse(folder).run([Stage.MARTS])
+    assert values(warehouse.staging.staged(STUDIES), "nct_id") == ["A", "B", "B", "C"]
+    assert warehouse.staging.skipped_documents().count() == 2
+    star = "fact_study_site LEFT JOIN dim_studies USING (study_key) LEFT JOIN dim_sites USING (site_key)"
+    assert values(spark.sql(f"SELECT nct_id, overall_status, facility_name FROM {star}")) == [
+        ("A", "RECRUITING", "North"),
+        ("B", "COMPLETED", "South"),
+        ("B", "COMPLETED", "West"),
+        ("C", "RECRUITING", "East"),
+    ]
+
+    layers = ("landing", "compacted", "staging", "marts/fact_study_site")
+    before = files(tmp_path, *layers)
+    warehouse.run(Stage, everything, load_late_pages=True)
+    assert files(tmp_path, *layers) == before
+
+
 def test_an_archive_of_parquet_pages_can_be_imported(spark, folder, tmp_path):
     page = record(studies=SHARD["studies"].dataType)
     write_file(tmp_path / "archive" / str(DAY) / "3.parquet", shard_rows(document("A")), page)
@@ -64,6 +119,10 @@ def test_the_command_line_runs_checks_and_reports_on_a_warehouse(spark, tmp_path
     assert main(["unused", warehouse]) == 0
     assert capsys.readouterr().out == "dim_studies: not_null of brief_title has 1 failures\n"
 
+    assert main(["problems", warehouse, "rejects"]) == main(["problems", warehouse, "late-pages"]) == 0
+    assert main(["sql", warehouse, "SELECT facility_name FROM dim_sites"]) == 0
+    assert "North" in capsys.readouterr().out
+
     options = ["--run-time", "2026-01-02", "--save", report]
     assert main(["run", "fact_study_snapshot", f"{warehouse}/staging", *options]) == 0
     assert values(spark.read.parquet(report), "snapshot_date_key", "num_sites") == [(20260102, 1)]
