@@ -12,7 +12,7 @@ from studymart.model.tables import LINKS, STAMP, STUDIES, STUDY_SITES
 from studymart.sources.folders import output_folder
 from studymart.sources.inputs import REPLIES, SHARDS, DataFolder, staged_name
 from studymart.streaming.extraction import fetch_activity
-from studymart.streaming.runner import state_partitions_for
+from studymart.streaming.runner import state_partitions_for, stateful_session
 from studymart.streaming.staging import StreamedStaging
 from studymart.streaming.tables import StreamedAggregate, StreamedFact, status_tracks
 
@@ -44,15 +44,16 @@ def stream_study_tracker(
 ) -> DataFrame:
     """Follow each study's status and its changes as staged rows arrive."""
     tracker = StreamedAggregate(output_folder(spark, output), STUDIES.key)
-    inputs, source = DataFolder(spark, data_dir), staged_name(STUDIES)
-    tracks = status_tracks(inputs.stream(source, columns=[STUDIES.key, "overall_status", STAMP]))
-    tracker.run(tracks, state_partitions=state_partitions or state_partitions_for(spark, inputs.size(source)))
+    source = staged_name(STUDIES)
+    partitions = state_partitions or state_partitions_for(spark, DataFolder(spark, data_dir).size(source))
+    inputs = DataFolder(stateful_session(spark, partitions, large_state=True), data_dir)
+    tracker.run(status_tracks(inputs.stream(source, columns=[STUDIES.key, "overall_status", STAMP])))
     return tracker.read()
 
 
 def stream_fetch_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count replies, failures and studies per minute as replies arrive, and flag minutes over the request limit."""
     monitor = StreamedAggregate(output_folder(spark, output), "minute_start")
-    activity = fetch_activity(DataFolder(spark, data_dir).stream(REPLIES))
-    monitor.run(activity, state_partitions=state_partitions_for(spark))
+    inputs = DataFolder(stateful_session(spark, state_partitions_for(spark)), data_dir)
+    monitor.run(fetch_activity(inputs.stream(REPLIES)))
     return monitor.read()

@@ -1,6 +1,5 @@
 """Running a stream with durable progress."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,12 @@ from studymart.sources.folders import Folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_STATE_PARTITION = 128 * 2**20
-
-_starting = threading.Lock()
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def state_partitions_for(spark: SparkSession, input_bytes: int = 0) -> int:
@@ -22,30 +25,33 @@ def state_partitions_for(spark: SparkSession, input_bytes: int = 0) -> int:
     return min(needed, int(spark.conf.get(_PARTITIONS)))
 
 
+def stateful_session(spark: SparkSession, state_partitions: int, large_state: bool = False) -> SparkSession:
+    """A session to read a stream in, with the caller's settings but for those of its state.
+
+    A ``large_state`` is kept in RocksDB and not on the heap. The first run fixes both choices for a checkpoint.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value and (spark.conf.isModifiable(name) or not name.startswith("spark.")):
+            session.conf.set(name, value)
+    for name, value in {_PARTITIONS: state_partitions, **(_STATE_ON_DISK if large_state else {})}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_stream(
-    stream: DataFrame,
-    checkpoint: Folder,
-    handle: Callable[[DataFrame], None],
-    interval: str | None = None,
-    state_partitions: int | None = None,
+    stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame], None], interval: str | None = None
 ) -> None:
     """Pass each micro-batch of new or changed rows to ``handle``, continuing from the checkpoint.
 
     This returns once the input that is there now has been handled. With an ``interval`` such as ``"1 minute"`` it
     keeps polling until the query is stopped. A batch that was under way when a run ended is handled again by the
-    next, so ``handle`` must be idempotent. The first run fixes the ``state_partitions`` of a checkpoint for good.
+    next, so ``handle`` must be idempotent.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    # A query copies the session's settings when it starts, so the change needs to last no longer than that.
-    with _starting:
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, state_partitions or usual)
-        try:
-            query = writer.foreachBatch(lambda rows, _: handle(rows)).start()
-        finally:
-            settings.set(_PARTITIONS, usual)
+    query = writer.foreachBatch(lambda rows, _: handle(rows)).start()
     try:
         query.awaitTermination()
     finally:

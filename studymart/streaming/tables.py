@@ -49,8 +49,8 @@ class StreamedAggregate:
         self._checkpoint = root / "checkpoint"
         self._sink = UpsertSink(root / "table", {_ROWS: newest_wins(key)})
 
-    def run(self, aggregate: DataFrame, interval: str | None = None, state_partitions: int | None = None) -> None:
-        run_stream(aggregate, self._checkpoint, self._upsert, interval, state_partitions)
+    def run(self, aggregate: DataFrame, interval: str | None = None) -> None:
+        run_stream(aggregate, self._checkpoint, self._upsert, interval)
 
     def read(self) -> DataFrame:
         return self._sink.read(_ROWS)

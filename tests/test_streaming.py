@@ -84,11 +84,16 @@ def test_an_interrupted_extraction_neither_loses_nor_repeats_pages(spark, folder
     assert pages == [(1, 9, 2, "t"), (2, 2, 0, None)]
 
 
-def test_state_partitions_follow_the_input_and_leave_the_session_alone(spark, configure, data_folders, tmp_path):
+def test_state_partitions_follow_the_input_and_leave_the_session_alone(
+    spark, configure, data_folders, tmp_path, monkeypatch
+):
     configure({"spark.sql.shuffle.partitions": "5000"})
     cores = spark.sparkContext.defaultParallelism
     assert [state_partitions_for(spark, size) for size in (0, 2**37, 2**50)] == [cores, 1024, 5000]
-    jobs.stream_study_tracker(spark, data_folders["hostile"], output=str(tmp_path), state_partitions=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"The job changed {setting}"))
+        jobs.stream_study_tracker(spark, data_folders["hostile"], output=str(tmp_path), state_partitions=2)
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
