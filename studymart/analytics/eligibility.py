@@ -1,25 +1,29 @@
-"""Eligibility criteria, which the registry gives as one text per study: headings, each followed by a list."""
+"""Eligibility criteria, which the registry gives as one text per study: headings, each followed by a list or by prose."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.studies import has_status, stopped_early
 
-_BEFORE_HEADING = r"(?im)^(?=[ \t]*(?:key )?(?:in|ex)clusion criteria)"
-_HEADING = r"\A[ \t]*(?:key )?(inclusion|exclusion) criteria"
-_LIST_ITEM = r"(?m)^[ \t]*(?:[*•-]|[0-9]+[.)])[ \t]+(\S.*)"
+# A heading starts a line, or else ends in a colon.
+_TITLE = "(?:key )?(inclusion|exclusion) criteria"
+_BEFORE_HEADING = rf"(?m)^(?=[ \t]*{_TITLE})|(?<!key )\b(?={_TITLE}:)"
+_HEADING = rf"\A[ \t]*{_TITLE}[ \t]*:?"
+_ITEM_START = r"(?m)^[ \t]*(?:[*•-]|[0-9]+[.)])(?!\S)|\n[ \t\r]*\n"
 
 
 def criteria(studies: DataFrame) -> DataFrame:
-    """The studies with one row per bulleted or numbered ``criterion``, in lower case and with single spaces.
+    """The studies with one row per ``criterion``, in lower case and with single spaces.
 
-    Its ``kind`` is ``inclusion`` or ``exclusion`` after the heading above it, and null if there is none.
+    A criterion runs from a bullet, a number, a heading or a blank line to the next, so wrapped lines and prose are kept
+    whole. Its ``kind`` is ``inclusion`` or ``exclusion`` after the heading before it, and null if there is none.
     """
     return (
         studies.withColumn("section", F.explode(F.split(F.lower("eligibility_criteria"), _BEFORE_HEADING)))
         .withColumn("kind", F.nullif(F.regexp_extract("section", _HEADING, 1), F.lit("")))
-        .withColumn("criterion", F.explode(F.regexp_extract_all("section", F.lit(_LIST_ITEM), 1)))
+        .withColumn("criterion", F.explode(F.split(F.regexp_replace("section", _HEADING, ""), _ITEM_START)))
         .withColumn("criterion", F.trim(F.regexp_replace("criterion", r"\s+", " ")))
+        .where("criterion != ''")
         .drop("section")
     )
 

@@ -69,7 +69,10 @@ def peak_loads(studies: DataFrame, study_sites: DataFrame) -> DataFrame:
 
 
 def overdue(studies: DataFrame, as_of: date, verify_within_months: int = 24) -> DataFrame:
-    """Active studies whose completion month is over, or whose status has not been verified for too long."""
+    """Active studies whose completion month is over, or whose status has not been verified for too long.
+
+    A study without a real verification date was never verified. It is listed, with null ``months_unverified``.
+    """
     now = month_number(F.lit(as_of))
     return (
         studies.where(is_active())
@@ -80,7 +83,7 @@ def overdue(studies: DataFrame, as_of: date, verify_within_months: int = 24) ->
             (now - study_month("completion_date")).alias("months_past_completion"),
             (now - study_month("status_verified_date")).alias("months_unverified"),
         )
-        .where(f"months_past_completion > 0 OR months_unverified > {verify_within_months}")
+        .where(f"months_past_completion > 0 OR months_unverified > {verify_within_months} OR months_unverified IS NULL")
     )
 
 

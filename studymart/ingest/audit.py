@@ -7,9 +7,13 @@ from studymart.functions.columns import differs
 from studymart.ingest.pages import decode_replies
 from studymart.model.documents import PAGE
 from studymart.operators.joins import skew_join
+from studymart.operators.rows import union_all
 from studymart.operators.sequences import with_previous
 from studymart.sources.scratch import materialize
 
+# A gap is listed in runs, so that a stray page number does not make one huge array.
+_PAGES_PER_RUN = 65_536
+
 
 def audit_page_sequence(replies: DataFrame) -> DataFrame:
     """For each page with a good reply: pages missing before it, a break in the token chain, an earlier twin.
@@ -44,12 +48,21 @@ def audit_page_sequence(replies: DataFrame) -> DataFrame:
 
 
 def failed_pages(replies: DataFrame) -> DataFrame:
-    """The pages that never got a good reply, with the token to ask for them again and how the last attempt ended."""
+    """The pages that never got a good reply, with the token to ask for them again and how the last attempt ended.
+
+    A page from 1 up to a day's last that has no reply at all is listed with 0 attempts. Its token is known only if the
+    page just before it has a good reply.
+    """
     last_attempt = F.max_by(F.struct("page_token", "http_status", "problem", "fetched_at"), "fetch_id")
-    return (
-        decode_replies(replies)
-        .groupBy(*PAGE)
-        .agg(F.count("*").alias("attempts"), F.count("problem").alias("failures"), last_attempt.alias("last"))
-        .where("failures = attempts")
-        .select(*PAGE, "attempts", "last.*")
+    next_token = F.max_by("next_page_token", F.when(F.isnull("problem"), F.col("fetch_id"))).alias("next_token")
+    totals = (F.count("*").alias("attempts"), F.count("problem").alias("failures"))
+    pages = materialize(decode_replies(replies).groupBy(*PAGE).agg(*totals, last_attempt.alias("last"), next_token))
+    gaps = (
+        with_previous(pages.where("page_no > 0"), ["ingest_date"], "page_no", ["next_token"])
+        .selectExpr("ingest_date", "previous.next_token", "nvl(previous.page_no, 0) + 1 AS first", "page_no - 1 AS last")
+        .where("first <= last")
+        .withColumn("run", F.explode(F.sequence("first", "last", F.lit(_PAGES_PER_RUN))))
+        .withColumn("page_no", F.explode(F.sequence("run", F.least("last", F.col("run") + _PAGES_PER_RUN - 1))))
+        .selectExpr(*PAGE, "0L AS attempts", "if(page_no = first, next_token, NULL) AS page_token")
     )
+    return union_all([pages.where("failures = attempts").select(*PAGE, "attempts", "last.*"), gaps])

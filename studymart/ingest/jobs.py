@@ -96,7 +96,7 @@ def page_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages whose every fetch failed, as a work list for the fetcher."""
+    """List the pages that are absent or whose every fetch failed, as a work list for the fetcher."""
     return audit.failed_pages(DataFolder(spark, data_dir).replies())
 
 

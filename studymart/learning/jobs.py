@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studymart.learning.intervention_types import propose_types
 from studymart.learning.outcomes import duration_estimates, early_stop_risks, study_context
 from studymart.learning.site_choices import suggest_sites
-from studymart.learning.therapeutic_areas import therapeutic_areas
+from studymart.learning.therapeutic_areas import AREA_COUNT, therapeutic_areas
 from studymart.marts.star import read_current
 from studymart.model.tables import (
     CONDITIONS,
@@ -45,7 +45,7 @@ def recommend_sites(spark: SparkSession, data_dir: str, count: int = 10) -> Data
     return suggest_sites(*read_current(spark, data_dir, STUDY_SPONSORS, STUDY_SITES, SITES), count)
 
 
-def group_conditions(spark: SparkSession, data_dir: str, area_count: int | None = None) -> DataFrame:
+def group_conditions(spark: SparkSession, data_dir: str, area_count: int = AREA_COUNT) -> DataFrame:
     """Group the free-text conditions into therapeutic areas."""
     sources = (CONDITIONS, STUDY_CONDITIONS, STUDY_INTERVENTIONS)
     return therapeutic_areas(*read_current(spark, data_dir, *sources), area_count)

@@ -30,9 +30,8 @@ CATEGORICAL_INPUTS = (
     "is_fda_regulated_device",
 )
 
-# Durations outside this range, and enrollments from this size on, are taken for errors in the record.
+# Durations outside this range are taken for errors in the record.
 SHORTEST_MONTHS, LONGEST_MONTHS = 1, 240
-IMPLAUSIBLE_ENROLLMENT = 100_000
 
 # Hashing needs no vocabulary, so the model keeps its size whatever odd values the registry sends.
 _HASHED_FEATURES = 2**12
@@ -78,7 +77,7 @@ def duration_estimates(studies: DataFrame, context: DataFrame) -> Predictions:
     very long studies do not pull up. Without any completed study to learn from, every estimate is one year.
     """
     months = duration_months()
-    enrollment = F.when(known_enrollment() < IMPLAUSIBLE_ENROLLMENT, known_enrollment())
+    enrollment = known_enrollment()
     examples = _examples(
         studies,
         context,

@@ -6,8 +6,6 @@ that share studies, or are treated with the same interventions, end up pointing
 Vectors are summed per study and handed back, so the members of a study are never paired with each other.
 """
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StandardScaler
@@ -18,19 +16,21 @@ from pyspark.sql import functions as F
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
+# About as many as the top level of a medical classification has.
+AREA_COUNT = 25
+
 _DIMENSIONS = 48
 _SMOOTHING_STEPS = 5
-_MOST_AREAS_BY_DEFAULT = 500
 _VECTORS_PER_PARTITION = 250_000
 
 
 def therapeutic_areas(
-    conditions: DataFrame, study_conditions: DataFrame, study_interventions: DataFrame, area_count: int | None = None
+    conditions: DataFrame, study_conditions: DataFrame, study_interventions: DataFrame, area_count: int = AREA_COUNT
 ) -> DataFrame:
     """Every condition with its area, which takes the key and name of its most studied condition.
 
-    By default the number of areas is the square root of the number of conditions, up to 500. A condition that shares
-    no study with any other condition or intervention offers nothing to go by, and is an area of its own.
+    There are ``area_count`` areas at any size. Besides these, a condition that shares no study with any other
+    condition or intervention offers nothing to go by, and is an area of its own.
     """
     members = materialize(
         study_conditions.selectExpr("study_key", "concat('c', condition_key) AS item")
@@ -43,13 +43,12 @@ def therapeutic_areas(
     described = materialize(known.join(volumes, "item", "left").fillna(0).join(_embed(members), "item", "left"))
 
     placed_count = described.where(is_placed).count()
-    area_count = min(area_count or min(round(math.sqrt(placed_count)), _MOST_AREAS_BY_DEFAULT), placed_count)
     # K-means draws its first centres by position, so the rows get a layout that depends only on their keys.
     partitions = 8 + placed_count // _VECTORS_PER_PARTITION
     placed = described.where(is_placed).repartition(partitions, "item").sortWithinPartitions("item")
     columns = ("condition_key", "condition_name", "studies")
     grouped = (
-        _cluster(placed, area_count)
+        _cluster(placed, min(area_count, placed_count))
         .selectExpr(*columns, "string(cluster) AS area")
         .union(described.where(~is_placed).select(*columns, "item"))
     )

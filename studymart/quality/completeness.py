@@ -13,7 +13,10 @@ from studymart.sources.inputs import Staging
 
 
 def completeness(staging: Staging) -> DataFrame:
-    """Per entity table, load and column: the share of rows that are neither null nor empty, and its last change."""
+    """Per entity table, load and column: the share of rows that are neither null nor empty, and its last change.
+
+    Copies of a row count once, so replaying part of a load moves no share.
+    """
     counts = union_all(_filled_counts(staging.staged(table), table) for table in ENTITIES)
     share = F.col("filled_rows") / F.col("load_rows")
     before = F.lag(share).over(Window.partitionBy("table_name", "column_name").orderBy(STAMP))
@@ -22,13 +25,12 @@ def completeness(staging: Staging) -> DataFrame:
 
 def _filled_counts(rows: DataFrame, table: Table) -> DataFrame:
     fields = table.schema[1:-1]
-    filled = (
-        F.expr(f"count_if({field.name} != '')" if field.dataType == TEXT else f"count({field.name})").alias(field.name)
-        for field in fields
-    )
+    flags = (f"nvl({field.name} != '', false)" if field.dataType == TEXT else f"isnotnull({field.name})" for field in fields)
     return (
-        rows.groupBy(STAMP)
-        .agg(F.count("*").alias("load_rows"), *filled)
+        rows.selectExpr(table.key, STAMP, *(f"{flag} AS {name}" for flag, name in zip(flags, fields.names)))
+        .distinct()
+        .groupBy(STAMP)
+        .agg(F.count("*").alias("load_rows"), *(F.count_if(name).alias(name) for name in fields.names))
         .unpivot([STAMP, "load_rows"], fields.names, "column_name", "filled_rows")
         .select(F.lit(table.name).alias("table_name"), "column_name", STAMP, "load_rows", "filled_rows")
     )

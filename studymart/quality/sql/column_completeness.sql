@@ -1,16 +1,18 @@
 WITH filled AS (
     SELECT 'studies' AS table_name, etl_created_at, coalesce(COLUMNS(* EXCLUDE (study_key, etl_created_at))::TEXT, '')
-    FROM stg_studies
+    FROM (SELECT DISTINCT * FROM stg_studies)
     UNION ALL BY NAME
-    SELECT 'sponsors' AS table_name, etl_created_at, coalesce(COLUMNS('_name|_class'), '') FROM stg_sponsors
+    SELECT 'sponsors' AS table_name, etl_created_at, coalesce(COLUMNS('_name|_class'), '')
+    FROM (SELECT DISTINCT * FROM stg_sponsors)
     UNION ALL BY NAME
-    SELECT 'conditions' AS table_name, etl_created_at, coalesce(COLUMNS('_name'), '') FROM stg_conditions
+    SELECT 'conditions' AS table_name, etl_created_at, coalesce(COLUMNS('_name'), '')
+    FROM (SELECT DISTINCT * FROM stg_conditions)
     UNION ALL BY NAME
     SELECT 'interventions' AS table_name, etl_created_at, coalesce(COLUMNS('_type|_name|_description'), '')
-    FROM stg_interventions
+    FROM (SELECT DISTINCT * FROM stg_interventions)
     UNION ALL BY NAME
     SELECT 'sites' AS table_name, etl_created_at, coalesce(COLUMNS(* EXCLUDE (site_key, etl_created_at))::TEXT, '')
-    FROM stg_sites
+    FROM (SELECT DISTINCT * FROM stg_sites)
 )
 SELECT *,
        filled_share - lag(filled_share) OVER (PARTITION BY table_name, column_name ORDER BY etl_created_at)

@@ -14,9 +14,25 @@ def test_criteria_are_counted_under_their_headings(spark):
     }
     rows = ({"study_key": key, "overall_status": key, "eligibility_criteria": text} for key, text in texts.items())
     assert values(criteria_usage(staged(spark, STUDIES, *rows))) == [
-        (None, "adults", 1, 0, None),
+        (None, "adults prose, 1. not a list", 1, 0, None),
+        (None, " ".join(["filler"] * 20_000), 1, 0, None),
         ("exclusion", "fever", 3, 2, 0.5),
         ("exclusion", "meets no inclusion criteria", 1, 1, 1.0),
         ("inclusion", "fever", 1, 1, 1.0),
         ("inclusion", "signed consent", 1, 1, 0.0),
     ]
+
+
+def test_wrapped_items_and_prose_are_kept_whole(spark):
+    texts = [
+        "Exclusion Criteria:\n* History of\n  stroke\n* History of\n  asthma",
+        "Inclusion Criteria: adults with asthma. Key exclusion criteria: smokers\n\nThose who cannot\ntravel",
+    ]
+    rows = ({"study_key": text, "eligibility_criteria": text} for text in texts)
+    assert values(criteria_usage(staged(spark, STUDIES, *rows)), "kind", "criterion", "studies") == [
+        ("exclusion", "history of asthma", 1),
+        ("exclusion", "history of stroke", 1),
+        ("exclusion", "smokers", 1),
+        ("exclusion", "those who cannot travel", 1),
+        ("inclusion", "adults with asthma.", 1),
+    ]

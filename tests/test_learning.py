@@ -12,7 +12,7 @@ from studymart.learning import jobs
 from studymart.learning.intervention_types import propose_types
 from studymart.learning.outcomes import duration_estimates, early_stop_risks, study_context
 from studymart.learning.site_choices import suggest_sites
-from studymart.learning.therapeutic_areas import therapeutic_areas
+from studymart.learning.therapeutic_areas import AREA_COUNT, therapeutic_areas
 from studymart.marts.star import read_current
 from studymart.model.tables import (
     CONDITIONS,
@@ -55,6 +55,16 @@ class TestSupervised:
         assert error <= 0.8 * statistics.fmean(abs(actual - median) for actual, _ in held_out)
         assert reported(rows) == pytest.approx(error)
 
+    def test_large_enrollments_reach_the_duration_model(self, spark):
+        ended = {"overall_status": "COMPLETED", "start_date": "2020-01"}
+        rows = (
+            {"study_key": f"f{power}", "enrollment_count": 10**power, "completion_date": f"202{power}-01", **ended}
+            for power in range(1, 8)
+        )
+        context = study_context(*(staged(spark, table) for table in (SPONSORS, STUDY_SPONSORS, STUDY_SITES)))
+        estimates = dict(values(duration_estimates(staged(spark, STUDIES, *rows), context).rows, "study_key", "predicted_months"))
+        assert estimates["f4"] < estimates["f5"] < estimates["f6"] < estimates["f7"]
+
     def test_most_intervention_types_are_recovered(self, spark, large):
         rows = jobs.fill_intervention_type(spark, large)
         accuracy = statistics.fmean(values(rows.where("split = 'test'"), "predicted_type = intervention_type"))
@@ -150,6 +160,7 @@ class TestTherapeuticAreas:
         conditions, studied, tested = read_current(spark, large, CONDITIONS, STUDY_CONDITIONS, STUDY_INTERVENTIONS)
         held_out = F.col("study_key") < "3"
         grouped = therapeutic_areas(conditions, studied.where(~held_out), tested.where(~held_out))
+        assert grouped.where("area_conditions > 1").select("area_key").distinct().count() <= AREA_COUNT
         areas_of_study = defaultdict(list)
         unseen = studied.where(held_out).select("study_key", "condition_key").distinct()
         for study, area in values(unseen.join(grouped, "condition_key"), "study_key", "area_key"):
