@@ -32,7 +32,11 @@ def chord_km(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
+def arc_km(chord: Column) -> Column:
+    """The inverse of :func:`chord_km`."""
+    return F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+
+
 def great_circle_km(a: str, b: str) -> Column:
     """The distance along the surface between two columns of :func:`position`."""
-    chord = F.expr(f"sqrt(pow({a}.x - {b}.x, 2) + pow({a}.y - {b}.y, 2) + pow({a}.z - {b}.z, 2))")
-    return F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    return arc_km(F.expr(f"sqrt(pow({a}.x - {b}.x, 2) + pow({a}.y - {b}.y, 2) + pow({a}.z - {b}.z, 2))"))

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
-from studymart.operators.rows import first_per_key, top_per_key
+from studymart.operators.rows import first_per_key, spread, top_per_key
+from studymart.operators.similarity import set_fingerprint
+from studymart.sources.scratch import materialize
+
+# A basket with no more subjects than this repeats its items only so many times, and is simply paired up.
+MAX_DIRECT_SUBJECTS = 16
 
 
 def repeated_pairs(items: DataFrame) -> DataFrame:
@@ -36,29 +41,54 @@ def repeated_pairs(items: DataFrame) -> DataFrame:
     return _add_lookup(counted, items).where("together >= 2").select(*pair, "together")
 
 
-def top_companions(subjects: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def top_companions(
+    subjects: DataFrame, items: DataFrame, count: int, max_direct: int = MAX_DIRECT_SUBJECTS
+) -> DataFrame:
     """For each ``subject``, the ``count`` items that share most baskets with it: ``place``, ``item`` and ``together``.
 
-    Ties go to the lesser item. Items that a subject meets only in its largest basket all tie at one, so no more than
-    that basket's least ``count`` items can reach the list.
+    Ties go to the lesser item. Crowded baskets are counted once for all subjects that are in the same ones, under one
+    of them as a proxy. Of the items that a subject meets only there, no more than its proxy's best can reach its list.
+    """
+    subjects, items = materialize(subjects), materialize(items)
+    crowded = materialize(_crowded(subjects, max_direct))
+    direct = skew_join(skew_join(subjects, crowded, "basket", "left_anti"), items, "basket")
+    if crowded.isEmpty():
+        return _best(direct.groupBy("subject", "item").agg(F.count("*").alias("together")), count)
+
+    in_crowded = skew_join(subjects, crowded, "basket", "left_semi")
+    sets = in_crowded.groupBy("subject").agg(set_fingerprint("basket").alias("baskets"))
+    proxies = materialize(skew_join(sets, sets.groupBy("baskets").agg(F.min("subject").alias("proxy")), "baskets"))
+    of_proxies = skew_join(in_crowded, proxies.where("subject = proxy"), "subject", "left_semi")
+    largest = materialize(_largest_baskets(of_proxies, items))
+    shared = materialize(_contenders(spread(of_proxies), items, largest, count))
+
+    best_shared = _best(_add_lookup(shared, items), count).selectExpr("subject AS proxy", "item")
+    inherited = skew_join(proxies, best_shared, "proxy").selectExpr("subject", "item", "0 AS own")
+    own = inherited.union(direct.selectExpr("subject", "item", "1")).groupBy("subject", "item").agg(F.sum("own").alias("own"))
+    set_aside = skew_join(proxies, largest.selectExpr("subject AS proxy", "basket"), "proxy")
+    elsewhere = shared.selectExpr("subject AS proxy", "item", "count")
+    counted = skew_join(skew_join(own, set_aside, "subject", "left"), elsewhere, ["proxy", "item"], "left")
+    return _best(_add_lookup(counted.withColumn("count", F.expr("own + coalesce(count, 0)")), items), count)
+
+
+def _contenders(subjects: DataFrame, items: DataFrame, largest: DataFrame, count: int) -> DataFrame:
+    """The items that can be among a subject's best, with their ``count`` outside its largest ``basket``.
+
+    Items that it meets only in that basket all tie at one, so no more than the least ``count`` of them contend.
     """
-    largest = _largest_baskets(subjects, items)
     formed = _met_elsewhere(subjects, items, largest).withColumn("count", F.lit(1))
     least_items = top_per_key(items, ["basket"], ["item"], count)
     fallbacks = skew_join(largest, least_items, "basket").selectExpr("subject", "basket", "item", "0 AS count")
-    counted = formed.union(fallbacks).groupBy("subject", "basket", "item").agg(F.sum("count").alias("count"))
-    ranked = top_per_key(_add_lookup(counted, items), ["subject"], [F.desc("together"), "item"], count)
-    return ranked.select("subject", "place", "item", "together")
+    return formed.union(fallbacks).groupBy("subject", "basket", "item").agg(F.sum("count").alias("count"))
 
 
-def count_companions(subjects: DataFrame, items: DataFrame, max_direct_subjects: int = 16) -> DataFrame:
+def count_companions(subjects: DataFrame, items: DataFrame, max_direct: int = MAX_DIRECT_SUBJECTS) -> DataFrame:
     """For each ``subject`` that shares a basket with any item, the number of distinct such items, as ``companions``.
 
     Here ``items`` may repeat rows. A basket with few subjects repeats its items only a few times, so it is never
     worth setting aside, and where all baskets are like that the extra steps run on nothing.
     """
-    crowded = subjects.groupBy("basket").count().where(F.col("count") > max_direct_subjects)
-    crowded_items = skew_join(items, crowded, "basket", "left_semi").distinct()
+    crowded_items = skew_join(items, _crowded(subjects, max_direct), "basket", "left_semi").distinct()
     largest = _largest_baskets(subjects, crowded_items)
     met = _met_elsewhere(subjects, items, largest).distinct()
     further = skew_join(met, crowded_items, ["basket", "item"], "left_anti")
@@ -66,6 +96,15 @@ def count_companions(subjects: DataFrame, items: DataFrame, max_direct_subjects:
     return counts.groupBy("subject").agg(F.sum("size").alias("companions"))
 
 
+def _crowded(subjects: DataFrame, max_direct: int) -> DataFrame:
+    return subjects.groupBy("basket").count().where(F.col("count") > max_direct).select("basket")
+
+
+def _best(counted: DataFrame, count: int) -> DataFrame:
+    ranked = top_per_key(counted, ["subject"], [F.desc("together"), "item"], count)
+    return ranked.select("subject", "place", "item", "together")
+
+
 def _largest_baskets(subjects: DataFrame, items: DataFrame) -> DataFrame:
     return first_per_key(skew_join(subjects, _basket_sizes(items), "basket"), ["subject"], [F.desc("size"), "basket"])
 

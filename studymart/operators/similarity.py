@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
@@ -12,6 +12,12 @@ from studymart.sources.scratch import materialize
 
 # Two differently seeded 64-bit hashes, since one alone would collide among billions of values.
 _HASH_HALVES = ("_high", "_low")
+_COPIES_PER_SLICE = 256
+
+
+def set_fingerprint(member: str) -> Column:
+    """An aggregate of 128 bits that is the same for groups with the same distinct members."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in _HASH_HALVES))
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -25,26 +31,39 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     members = materialize(members)
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in _HASH_HALVES))
     sets = (
         members.groupBy("id")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("size"), set_fingerprint("member").alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
-    originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
+    slices = F.ceil(F.count("*") / _COPIES_PER_SLICE).alias("slices")
+    originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"), slices)
     copies = materialize(skew_join(sets, originals, "fingerprint").drop("fingerprint"))
 
     distinct_sets = copies.where("id = original").select("id", "size")
     equal = distinct_sets.selectExpr("id AS original_a", "id AS original_b", "size AS shared", "size AS either")
     matches = equal.union(_similar_originals(skew_join(members, distinct_sets, "id"), threshold))
-    for side in "ab":
-        original = f"original_{side}"
-        matches = skew_join(matches, copies.selectExpr(f"original AS {original}", f"id AS {side}"), original)
-    return matches.where("original_a != original_b OR a < b").selectExpr(
+    return _between_copies(matches, copies).selectExpr(
         "least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "shared / either AS similarity"
     )
 
 
+def _between_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
+    """Repeat each match of two originals for every pair ``a`` and ``b`` of their copies.
+
+    The copies of an original are cut into slices, and the pairs of slices are dealt out to all tasks.
+    """
+    numbered = copies.withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+    slices = materialize(numbered.groupBy("original", "slice").agg(F.collect_list("id").alias("ids")))
+    named = {side: slices.toDF(f"original_{side}", f"slice_{side}", side) for side in "ab"}
+    for side in "ab":
+        matches = spread(skew_join(matches, named[side].drop(side), f"original_{side}"))
+    for side in "ab":
+        matches = skew_join(matches, named[side], [f"original_{side}", f"slice_{side}"])
+    pairs = spread(matches).withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    return pairs.where("original_a != original_b OR a < b")
+
+
 def _similar_originals(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of different, similar sets once: their ids, and their numbers of members in both and in either."""
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
@@ -92,13 +111,39 @@ def spelling_edges(rows: DataFrame, node: str, text: str, min_length: int, withi
     """
     texts = rows.groupBy(*within, text).agg(F.min(node).alias("target"))
     equal = skew_join(rows.select(*within, text, F.col(node).alias("source")), texts, [*within, text])
-    # An even cut falls between two characters, and an odd one leaves a character out.
-    head, tail = F.expr(f"left({text}, int(_cut div 2))"), F.expr(f"substring({text}, int((_cut + 3) div 2))")
-    splits = (
-        spread(texts.where(F.length(text) >= min_length))
-        .selectExpr(*within, text, "target AS source", f"explode(sequence(0, 2 * length({text}))) AS _cut")
-        .select("source", *(F.xxhash64(F.lit(half), *within, head, tail).alias(half) for half in _HASH_HALVES))
-    )
+    splits = _hashed_splits(texts.where(F.length(text) >= min_length), text, within)
     # A split is shared by one text per character of the alphabet at most, so these windows are small.
     one_edit = splits.select("source", F.min("source").over(Window.partitionBy(*_HASH_HALVES)))
     return equal.select("source", "target").union(one_edit).where("source != target")
+
+
+def _hashed_splits(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """Every split of each text as a ``source`` and a hash, in time linear in the length of the text.
+
+    A character is hashed with its distance from the start if it is in the head, and from the end if in the tail. A split
+    is the exclusive or of these, so it follows from running totals.
+    """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    measured = texts.select(
+        F.col("target").alias("source"),
+        F.length(text).alias("length"),
+        F.col(text).alias("text"),
+        *(F.xxhash64(F.lit(half), *within).alias(half) for half in _HASH_HALVES),
+        F.xxhash64(*within, text).alias("spelling"),
+    )
+    characters = measured.repartition(partitions, "source", "spelling").selectExpr(
+        "* EXCEPT (text)", "posexplode(split(text, '')) AS (place, character)"
+    )
+    whole = Window.partitionBy("source", "spelling")
+    so_far = whole.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for half in _HASH_HALVES:
+        in_head, in_tail = (F.expr(f"xxhash64('{half}', character, {at})") for at in ("place", "place - length"))
+        after = F.col(half).bitwiseXOR(F.bit_xor(in_tail).over(whole))
+        after = after.bitwiseXOR(F.bit_xor(in_head.bitwiseXOR(in_tail)).over(so_far))
+        characters = characters.withColumns({f"after{half}": after, f"head{half}": in_head, f"tail{half}": in_tail})
+
+    def split(formula: str) -> str:
+        return f"struct({', '.join(f'{formula.format(half)} AS {half}' for half in _HASH_HALVES)})"
+
+    behind, without, ahead = map(split, ("after{0}", "after{0} ^ head{0}", "after{0} ^ head{0} ^ tail{0}"))
+    return characters.selectExpr("source", f"inline(slice(array({behind}, {without}, {ahead}), 1, if(place = 0, 3, 2)))")

@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.functions.geo import chord_km, great_circle_km
+from studymart.functions.geo import arc_km, chord_km, great_circle_km
 from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
 from studymart.operators.rows import top_per_key, union_all
@@ -21,6 +21,8 @@ MAX_POINTS_PER_CUBE = 128
 
 _AXES = "xyz"
 _METRE = 0.001
+# Bounds are widened by this many kilometres against rounding, so splitting a cube any finer would decide nothing.
+_PRECISION = 1e-9
 # A power of two, so that a cube's parts lie exactly inside it in floating point as well.
 _PARTS_PER_AXIS = 4
 
@@ -45,13 +47,11 @@ def nearest_neighbours(
     probes = (
         points.select("position")
         .distinct()
-        .withColumns({"search": F.col("position"), "reach": F.lit(reach)})
+        .withColumn("search", F.col("position"))
         .withColumn("cube", F.explode(F.array_distinct(F.array(*corners))))
     )
-    in_range = _close_pairs(probes, materialize(targets), side, count + 1, cube_capacity).where(
-        F.col("distance_km") <= radius_km
-    )
-    nearest = top_per_key(in_range, ["position"], [F.round(F.col("distance_km") * 1000), "neighbour"], count + 1)
+    in_range = _close_pairs(probes, materialize(targets), side, count + 1, radius_km, cube_capacity)
+    nearest = top_per_key(in_range, ["position"], [_metres(F.col("distance_km")), "neighbour"], count + 1)
     shortlists = nearest.groupBy("position").agg(
         F.expr("sort_array(collect_list(struct(place, neighbour, distance_km))) AS shortlist")
     )
@@ -73,7 +73,7 @@ def with_cluster(points: DataFrame, radius_km: float, cube_capacity: int = MAX_P
     reach = chord_km(radius_km)
     side = reach / math.sqrt(3) * (1 - 1e-9)
     positions = materialize(points.select("position").distinct().withColumn("home", _cube("position", side)))
-    targets = positions.selectExpr("position AS target", "home AS cube")
+    targets = positions.selectExpr("xxhash64(position) AS neighbour", "position AS target", "home AS cube")
     cubes = targets.groupBy("cube").agg(*_bounds(), F.min("target").alias("example"))
     # Each pair of cubes is looked at from one side only.
     offsets = ", ".join(f"array{offset}" for offset in product(range(-2, 3), repeat=3) if offset > (0, 0, 0))
@@ -90,55 +90,79 @@ def with_cluster(points: DataFrame, radius_km: float, cube_capacity: int = MAX_P
     )
     settled = facing.where("settled").select("home", "cube").distinct()
     probes = skew_join(facing, settled, ["home", "cube"], "left_anti").select(
-        "position", F.struct("position", "cube").alias("search"), F.lit(reach + _METRE).alias("reach"), "cube"
-    )
-    searched = (
-        _close_pairs(probes, targets, side, 1, cube_capacity)
-        .where(F.col("distance_km") <= radius_km)
-        .select(_cube("position", side), _cube("target", side))
+        "position", F.struct("position", "cube").alias("search"), "cube"
     )
+    in_range = _close_pairs(probes, targets, side, 1, radius_km, cube_capacity)
+    searched = in_range.select(_cube("position", side), _cube("target", side))
     edges = settled.union(searched).toDF("source", "target")
     clustered = with_component(points.withColumn("home", _cube("position", side)), "home", edges)
     return clustered.drop("home").withColumnRenamed("component", "cluster")
 
 
-def _close_pairs(probes: DataFrame, targets: DataFrame, side: float, count: int, capacity: int) -> DataFrame:
-    """Pairs of a probe's ``position`` and a row of ``targets``, among them each search's ``count`` nearest in reach.
+def _close_pairs(
+    probes: DataFrame, targets: DataFrame, side: float, count: int, radius_km: float, capacity: int
+) -> DataFrame:
+    """Pairs of a probe's ``position`` and a row of ``targets`` within the radius, among them each search's best ``count``.
 
-    A probe tells a ``search`` to look from a ``position`` into a ``cube``, no further than ``reach``. Targets that are
-    within a metre of being among the nearest are included, so that ties in whole metres can still be settled.
+    A probe tells a ``search`` to look from a ``position`` into a ``cube``. The best targets are the nearest in whole
+    metres, and of those the ones with the least ``neighbour``.
     """
     pairs = []
     while True:
         targets = targets.withColumn("cube", _cube("target", side))
         crowded = targets.groupBy("cube").count().where(F.col("count") > capacity).select("cube")
-        if side < _METRE or crowded.isEmpty():
+        if side < _PRECISION or crowded.isEmpty() or probes.isEmpty():
             pairs.append(skew_join(probes, targets, "cube"))
             break
         pairs.append(skew_join(probes, skew_join(targets, crowded, "cube", "left_anti"), "cube"))
         targets = materialize(skew_join(targets, crowded, "cube", "left_semi"))
         side /= _PARTS_PER_AXIS
-        probes = materialize(_into_parts(probes, targets, side, count))
-    paired = union_all(pairs).drop("search", "reach", "cube")
-    return paired.withColumn("distance_km", great_circle_km("position", "target"))
+        least = materialize(top_per_key(targets.withColumn("cube", _cube("target", side)), ["cube"], ["neighbour"], count))
+        probes = materialize(_into_parts(probes, targets, least.where(F.col("place") == count), side, radius_km))
+        pairs.append(skew_join(probes.where("all_tie").drop("all_tie"), least.drop("place"), "cube"))
+        probes = probes.where("NOT all_tie").drop("all_tie")
+    paired = union_all(pairs).drop("search", "cube").withColumn("distance_km", great_circle_km("position", "target"))
+    return paired.where(F.col("distance_km") <= radius_km)
 
 
-def _into_parts(probes: DataFrame, targets: DataFrame, part_side: float, count: int) -> DataFrame:
-    """Send each probe on into the parts of its cube that are near enough.
+def _into_parts(
+    probes: DataFrame, targets: DataFrame, last_needed: DataFrame, part_side: float, radius_km: float
+) -> DataFrame:
+    """Send each probe on into the parts of its cube that can hold one of its best targets.
 
-    A part with ``count`` targets proves that the search need not go beyond that part's far corner.
+    ``last_needed`` has, for each part with enough targets for a search, the last of the least that it would take. If
+    such a part is within the radius, the search need not go beyond its far corner, nor at that distance beyond that
+    target. Where the targets of a part ``all_tie`` in whole metres, only its least matter and it need not be split.
     """
     part = _cube("target", part_side).alias("part")
-    parts = targets.groupBy("cube", part).agg(F.count("*").alias("size"), *_bounds())
-    proven = F.min(F.when(F.col("size") >= count, _distance_to_bounds(_FAR_CORNER))).over(Window.partitionBy("search"))
+    parts = targets.groupBy("cube", part).agg(F.min("neighbour").alias("first"), *_bounds())
+    parts = parts.join(last_needed.selectExpr("cube AS part", "neighbour AS last"), "part", "left")
+    near, far = F.col("near"), F.col("far")
+    measured = skew_join(probes, parts, "cube").withColumns(
+        {
+            "near": arc_km(_distance_to_bounds(_NEAR_SIDE)) - _PRECISION,
+            "far": arc_km(_distance_to_bounds(_FAR_CORNER)) + _PRECISION,
+        }
+    )
+
+    def standing(distance: Column, key: str) -> Column:
+        return F.struct(_metres(distance).alias("metres"), F.col(key).alias("key"))
+
+    is_proof = F.isnotnull("last") & (far <= radius_km)
+    proven = F.min(F.when(is_proof, standing(far, "last"))).over(Window.partitionBy("search"))
+    all_tie = (_metres(near) == _metres(far)) & (far <= radius_km)
     return (
-        skew_join(probes, parts, "cube")
-        .withColumn("reach", F.least("reach", proven + 1.001 * _METRE))
-        .where(_distance_to_bounds(_NEAR_SIDE) <= F.col("reach"))
-        .selectExpr("position", "search", "reach", "part AS cube")
+        measured.where(near <= radius_km)
+        .withColumn("proven", proven)
+        .where(F.isnull("proven") | (standing(near, "first") <= F.col("proven")))
+        .select("position", "search", F.col("part").alias("cube"), all_tie.alias("all_tie"))
     )
 
 
+def _metres(distance_km: Column) -> Column:
+    return F.floor(distance_km * 1000 + 0.5)
+
+
 def _bounds() -> list[Column]:
     """Aggregates that give the smallest box around a group's targets."""
     return [F.expr(f"{end}(target.{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES]

@@ -144,11 +144,28 @@ class TestBaskets:
             best = sorted(together.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
             expected += [(subject, place, *entry) for place, entry in enumerate(best, 1)]
         tables = self.table(spark, subjects, "subject"), self.table(spark, baskets)
-        assert values(top_companions(*tables, 5)) == expected
+        for max_direct in (2, 16, 100):
+            assert values(top_companions(*tables, 5, max_direct)) == expected
         assert dict(values(count_companions(*tables))) == {subject: n for subject, n in counts.items() if n}
 
+    def test_twin_baskets_are_ranked_once_and_not_once_per_subject(self, spark):
+        twins = spark.range(100_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
+        best = top_companions(twins.toDF("basket", "subject"), twins, 2).groupBy("place", "item", "together").count()
+        assert values(best) == [(1, 0, 2, 50_000), (2, 1, 2, 50_000)]
+
 
 class TestSimilarity:
+    def test_the_pairs_of_one_group_of_equal_sets_come_from_many_tasks(self, spark):
+        members = spark.range(4000).selectExpr("id div 2 AS id", "id % 2 AS member")
+        per_task = values(similar_sets(members, Fraction(1)).groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(per_task) == 2000 * 1999 // 2
+        assert max(per_task) < sum(per_task) / 3
+
+    def test_very_long_spellings_are_compared_in_full(self, spark):
+        long = "ab" * 100_000
+        texts = frame(spark, enumerate([long + "x", long[1:] + "x", long + "yz"]), "id int, text string")
+        assert set(values(spelling_edges(texts, "id", "text", min_length=5).distinct())) == {(1, 0)}
+
     @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
     def test_no_similar_pair_is_missed(self, spark, draw, threshold):
         bases = [{0, *draw.sample(range(40), size)} for size in (2, 3, 4, 4, 8, 9, 19)]
@@ -203,6 +220,12 @@ class TestSpatial:
         points = self.points(spark, places)
         assert values(nearest_neighbours(points, points.where("key % 3 != 0"), 3, 50, capacity)) == expected
 
+    def test_points_that_all_tie_are_not_all_paired(self, spark):
+        at_pole = spark.range(50_000).selectExpr("id AS key", "90D AS latitude", "id / 500 AS longitude")
+        points = at_pole.select("key", position().alias("position"))
+        found = nearest_neighbours(points, points, 2, 50).groupBy("place", "neighbour").count()
+        assert values(found) == [(1, 0, 49_999), (1, 1, 1), (2, 1, 49_998), (2, 2, 2)]
+
     @pytest.mark.parametrize("capacity", [1000, 6])
     def test_clusters(self, spark, places, capacity):
         steps = [(a, b) for a, b in combinations(places, 2) if brute_force.haversine_km(places[a], places[b]) <= 10]
