@@ -8,12 +8,15 @@ every missing field. Records are merged on two kinds of evidence:
   given their city's coordinates.
 * ``place``: a record without a name of its own joins the named facility of its place if there is just one, and no
   study lists both. A study that lists both knows them as two sites.
+
+Town names recur. Where the records of one name and country give several states or lie far apart, the name alone is no
+place: records must also agree in their state, or roughly in their coordinates.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.functions.geo import is_located
+from studymart.functions.geo import is_located, position
 from studymart.functions.text import fold_accents
 from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
@@ -22,20 +25,31 @@ from studymart.sources.scratch import materialize
 
 MIN_LENGTH_FOR_TYPOS = 8
 
-# A label used in this many cities, such as "Research Site", does not name any one facility.
-MIN_CITIES_FOR_GENERIC_LABEL = 10
+# Labels that sponsors put in place of a facility's name, as a pattern on the folded label.
+GENERIC_LABELS = r"(?:research|investigational|investigative|study|trial|clinical)site$|^localinstitution$|^site$"
+
+# Records of one town lie no further apart than this.
+TOWN_WIDTH_KM = 100
 
-# Records are in the same place if they agree in one of these pairs, so any single field may be missing or wrong.
-_PLACE_PAIRS = (("town", "land"), ("postcode", "land"), ("town", "postcode"), ("north", "east"))
+# Records are in the same place if they agree in one of these, so any single field may be missing or wrong.
+_PLACES = (
+    ("sole_town", "land"),
+    ("town", "region", "land"),
+    ("town", "degrees"),
+    ("postcode", "land"),
+    ("town", "postcode"),
+    ("north", "east"),
+)
 
 
-def group_sites(sites: DataFrame, study_sites: DataFrame) -> DataFrame:
+def group_sites(sites: DataFrame, study_sites: DataFrame, generic_labels: str = GENERIC_LABELS) -> DataFrame:
     """Each site's facility, described by the facility's best record, with the evidence that put it there.
 
-    The best record is the named one that most studies use. Its ``matched_by`` is null.
+    The best record is the named one that most studies use. Its ``matched_by`` is null. A label that matches
+    ``generic_labels``, in lower case and without spaces or punctuation, is not a name.
     """
     links = materialize(study_sites.select("study_key", "site_key").distinct())
-    records = materialize(_comparable(sites))
+    records = materialize(_comparable(sites, generic_labels))
     spellings = records.selectExpr("site_key", "label", "numbers", "explode(places) AS place")
     edges = spelling_edges(spellings, "site_key", "label", MIN_LENGTH_FOR_TYPOS, within=["place", "numbers"])
     by_name = materialize(with_component(records, "site_key", edges))
@@ -62,7 +76,7 @@ def group_sites(sites: DataFrame, study_sites: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(sites: DataFrame) -> DataFrame:
+def _comparable(sites: DataFrame, generic_labels: str) -> DataFrame:
     """Each record with its folded ``label``, the ``numbers`` in it, its ``places``, and whether it is ``named``."""
 
     def folded(column):
@@ -72,26 +86,30 @@ def _comparable(sites: DataFrame) -> DataFrame:
         {
             "label": folded("facility_name"),
             "town": folded("city"),
+            "region": folded("state"),
             "land": folded("country"),
             # Drops the four-digit extension that some records add to a five-digit code.
             "postcode": folded(F.regexp_replace("zip", r"^(\d{5})-\d{4}$", "$1")),
             "north": F.when(is_located(), F.expr("string(bigint(round(latitude * 1000)))")),
             "east": F.when(is_located(), F.expr("string(bigint(round(longitude * 1000)))")),
+            "degrees": F.when(is_located(), F.expr("concat(int(round(latitude)), ' ', int(round(longitude)))")),
+            "position": F.when(is_located(), position()),
         }
     )
-    places = ", ".join(f"concat('{first}:', {first}, '/{second}:', {second})" for first, second in _PLACE_PAIRS)
+    width = " + ".join(f"pow(max(position.{axis}) - min(position.{axis}), 2)" for axis in "xyz")
+    recurs = F.expr(f"min(region) != max(region) OR sqrt({width}) > {TOWN_WIDTH_KM}").alias("recurs")
+    fields = skew_join(fields, fields.groupBy("town", "land").agg(recurs), ["town", "land"], "left")
+    fields = fields.withColumn("sole_town", F.expr("if(recurs, NULL, town)"))
+    places = ", ".join(" || ".join(f"'/{name}:' || {name}" for name in names) for names in _PLACES)
     records = fields.selectExpr(
         "site_key",
         "facility_name",
         "city",
         "country",
-        "town",
         "coalesce(nullif(label, town), '') AS label",
         f"array_compact(array({places})) AS places",
     ).withColumn("numbers", F.regexp_replace("label", r"\P{Nd}+", ""))
-    cities = records.groupBy("label").agg(F.count_distinct("town").alias("cities"))
-    named = (F.col("label") != "") & (F.col("cities") < MIN_CITIES_FOR_GENERIC_LABEL)
-    return skew_join(records, cities, "label").withColumn("named", named).drop("town", "cities")
+    return records.withColumn("named", (F.col("label") != "") & ~F.col("label").rlike(generic_labels))
 
 
 def _sole_named_facilities(records: DataFrame, links: DataFrame) -> DataFrame:

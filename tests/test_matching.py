@@ -82,3 +82,24 @@ def test_site_records_merge_only_on_good_evidence(spark):
         ("only clinic", "only clinic", None),
         ("unnamed beside one", "only clinic", "place"),
     ]
+
+
+def test_towns_of_one_name_and_the_branches_of_a_chain_stay_apart(spark):
+    # Facilities made up for the test.
+    missouri, massachusetts = ("Springfield", "Missouri", None, "US"), ("Springfield", "Massachusetts", None, "US")
+    records = [
+        ("mercy in missouri", "Mercy Hospital", *missouri, 37.2, -93.3),
+        ("mercy in missouri by its state", "MERCY HOSPITAL", *missouri),
+        ("mercy in missouri by its point", "Mercy Hospital.", "Springfield", "MO", None, "US", 37.21, -93.29),
+        ("mercy in massachusetts", "Mercy  Hospital", *massachusetts, 42.1, -72.6),
+        ("mercy in either", "Mercy-Hospital", "Springfield", None, None, "US"),
+        ("hospital in the north", "Melo General Hospital", "Bezu", "North", None, "Peru", -5.0, -80.0),
+        ("label in the south", "Research Site", "Bezu", "South", None, "Peru", -15.0, -72.0),
+        ("unrelated", "Harbour Clinic", "Town 0", None, None, "Chile"),
+        *((f"branch {number}", "Andes Dialysis", f"Town {number}", None, None, "Chile") for number in range(12)),
+    ]
+    resolved = group_sites(staged(spark, SITES, *records), links(spark, STUDY_SITES, []))
+    assert values(resolved.where("site_key != facility_key"), "site_key", "facility_key") == [
+        ("mercy in missouri by its point", "mercy in missouri"),
+        ("mercy in missouri by its state", "mercy in missouri"),
+    ]
