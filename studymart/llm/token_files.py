@@ -20,7 +20,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +30,7 @@ from studymart.llm.frames import whole_text
 from studymart.llm.tasks import Columns, chunks, map_batches
 from studymart.llm.vocabularies import LOOKUP_CHUNK_BYTES, WordCache
 from studymart.operators.rows import spread
+from studymart.sources.executors import arrow_location
 from studymart.sources.folders import Folder, unique_suffix
 from studymart.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def read_token_files(folder: Folder) -> DataFrame:
     location = folder.qualified()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        file_system, path = _file_system(location)
+        file_system, path = arrow_location(location)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             with file_system.open_input_file(f"{path}/{listed['file']}") as file:
                 yield from _documents(TokenShard(file), listed["start"])
@@ -180,15 +180,8 @@ def _fill_shards(pieces: Iterable[_Piece], shard_tokens: int) -> Iterator[list[_
         yield shard
 
 
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(location: str, name: str, doc_ids: pa.Array, ids: tuple[np.ndarray, ...], boundaries: np.ndarray):
-    file_system, path = _file_system(location)
+    file_system, path = arrow_location(location)
     file_system.create_dir(path)
     coded, named = EliasFano.encode(boundaries).to_bytes(), pa.record_batch({"doc_id": doc_ids})
     trailer = pa.BufferOutputStream()
