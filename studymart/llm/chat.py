@@ -11,21 +11,23 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from studymart.llm.arrays import ranges
 from studymart.llm.frames import whole_text
 from studymart.llm.tasks import Columns, chunks, map_batches
+from studymart.operators.joins import with_keys, without_keys
+from studymart.sources.scratch import materialize
 
-TURNS_PER_PART = 1024
-_TURNS_PER_CHUNK = 2048
+PART_CHARS = 1 << 19
 _TOKENS_PER_CHUNK = 1 << 18
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _EXAMPLES = "conv_id long, part long, formatted string, input_ids array<int>, loss_mask array<boolean>"
@@ -37,7 +39,8 @@ class ChatTemplate:
     """A turn is ``turn_start``, the role, ``text_start``, the text and ``turn_end``.
 
     These markers, the tokenizer's own special tokens and the ``reserved`` markers of other common templates are the
-    control strings. Inside a role or text, each gets a backslash after its first character, and backslashes are doubled.
+    control strings. Inside a role or text, each gets a backslash after its first character, and backslashes are
+    doubled.
     """
 
     turn_start: str = "<|im_start|>"
@@ -46,36 +49,50 @@ class ChatTemplate:
     reserved: tuple[str, ...] = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
     learned_roles: tuple[str, ...] = ("assistant",)
 
+    @property
+    def markers(self) -> list[str]:
+        return [self.turn_start, self.text_start, self.turn_end]
+
 
 def format_conversations(
-    turns: DataFrame, tokenizer_path: Path, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, tokenizer_path: Path, template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``formatted``, ``input_ids`` and ``loss_mask``.
 
-    There is one row per ``conv_id`` and ``part``. A part has ``turns_per_part`` turn numbers, so an ordinary
-    conversation is one row, and an endless one is spread over many tasks; its parts add up to the encoding of the whole.
+    A conversation of up to ``part_chars`` characters is one row, with ``part`` 0. A longer one is spread over many
+    tasks and cut between turns; its rows, in ascending order of ``part``, add up to the encoding of the whole.
 
     A null role or text is empty. Rows are ordered by turn, with null last, then by role and text, and repeated rows
     are all kept. The rows with a null ``conv_id`` form one conversation. Other columns are ignored. The markers get new
     ids after the vocabulary if the tokenizer lacks them.
     """
-    codec = _broadcast_codec(turns, tokenizer_path, template)
+    codec, marker_chars = _broadcast_codec(turns, tokenizer_path, template), sum(map(len, template.markers))
+    order = ("conv_id", F.col("turn").asc_nulls_last(), "role")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches, "turns", _TURNS_PER_CHUNK):
-            formatted, ids, masks = zip(*map(codec.value.encode, chunk["turns"].to_pylist()))
-            yield {"conv_id": chunk["conv_id"], "part": chunk["part"], "formatted": formatted, "input_ids": ids, "loss_mask": masks}
+        in_order = (turn for chunk in chunks(batches, "text") for turn in chunk.to_pylist())
+        for (conv_id, first_part), own in groupby(in_order, key=itemgetter("conv_id", "first_part")):
+            for part, gathered in enumerate(_cut_between_turns(own, part_chars, marker_chars), first_part):
+                yield _one_row(conv_id=conv_id, part=part, **codec.value.encode(gathered))
+
+    def encoded(dealt: DataFrame, first_part: Column) -> DataFrame:
+        ordered = dealt.sortWithinPartitions(*order, "text").withColumn("first_part", first_part)
+        return map_batches(ordered, encode, _EXAMPLES)
 
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    parts = turns.select(F.col("conv_id").cast("long"), F.expr(f"turn div {turns_per_part} AS part"), turn.alias("turn"))
-    return map_batches(parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns")), encode, _EXAMPLES)
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    rows = rows.withColumn("conversation", F.xxhash64("conv_id"))
+    chars = F.sum(F.length("role") + F.length("text") + marker_chars).alias("chars")
+    endless = materialize(rows.groupBy("conversation").agg(chars).where(F.col("chars") > part_chars).drop("chars"))
+    whole = without_keys(rows, endless).repartition("conv_id")
+    ranged = with_keys(rows, endless).repartitionByRange(*order, F.left("text", F.lit(64)))
+    return encoded(whole, F.lit(0)).union(encoded(ranged, F.spark_partition_id() * F.lit(1 << 32)))
 
 
 def read_back(examples: DataFrame, tokenizer_path: Path, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Decode the ids of ``format_conversations`` and sum up each conversation, for comparison with its source.
 
-    ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and ``loss_sha256`` cover
-    the unescaped text under the mask. The tokenizer must be lossless. A digest is sequential, so the parts of a
+    ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and ``loss_sha256``
+    cover the unescaped text under the mask. The tokenizer must be lossless. A digest is sequential, so the parts of a
     conversation stream through one task, one at a time.
     """
     codec = _broadcast_codec(examples, tokenizer_path, template)
@@ -83,13 +100,27 @@ def read_back(examples: DataFrame, tokenizer_path: Path, template: ChatTemplate
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (part for chunk in chunks(batches, "input_ids", _TOKENS_PER_CHUNK) for part in _parts(chunk))
         for conv_id, own in groupby(parts, key=lambda part: part[0]):
-            summary = {"conv_id": conv_id, **codec.value.summarise(part[1:] for part in own)}
-            yield {name: [value] for name, value in summary.items()}
+            yield _one_row(conv_id=conv_id, **codec.value.summarise(part[1:] for part in own))
 
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", F.col("part").asc_nulls_last())
+    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return map_batches(ordered.select("conv_id", "input_ids", "loss_mask"), digest, _DIGESTS)
 
 
+def _one_row(**values) -> Columns:
+    return {name: [value] for name, value in values.items()}
+
+
+def _cut_between_turns(turns: Iterable[dict], part_chars: int, marker_chars: int) -> Iterator[list[dict]]:
+    gathered, chars = [], 0
+    for turn in turns:
+        if chars > part_chars:
+            yield gathered
+            gathered, chars = [], 0
+        gathered.append(turn)
+        chars += len(turn["role"]) + len(turn["text"]) + marker_chars
+    yield gathered
+
+
 def _parts(chunk: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
     for conv_id, ids, mask in zip(*chunk.columns):
         yield conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
@@ -102,14 +133,13 @@ def _broadcast_codec(rows: DataFrame, tokenizer_path: Path, template: ChatTempla
 class _Codec:
     def __init__(self, definition: str, template: ChatTemplate):
         self._definition, self._template = definition, template
-        self._markers = [template.turn_start, template.text_start, template.turn_end]
-        if any(len(control) < 2 or "\\" in control for control in (*self._markers, *template.reserved)):
+        if any(len(control) < 2 or "\\" in control for control in (*template.markers, *template.reserved)):
             raise ValueError("A control string needs two characters or more, and no backslash")
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.add_special_tokens(self._markers)
+        tokenizer.add_special_tokens(self._template.markers)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # A post-processor may trim white space off the offsets, which would leave some tokens without a span.
@@ -124,16 +154,16 @@ class _Codec:
 
     @cached_property
     def _turn(self) -> re.Pattern:
-        return re.compile("(.*?)".join(map(re.escape, self._markers)), re.DOTALL)
+        return re.compile("(.*?)".join(map(re.escape, self._template.markers)), re.DOTALL)
 
-    def encode(self, turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+    def encode(self, turns: list[dict]) -> dict:
         formatted, spans = self._render(turns)
         encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
         token_starts, token_ends = np.array(encoding.offsets).T
         firsts = np.searchsorted(token_ends, spans[:, 0], side="right")
         mask = np.zeros(len(token_starts), bool)
         mask[ranges(firsts, np.searchsorted(token_starts, spans[:, 1]) - firsts)] = True
-        return formatted, np.array(encoding.ids, np.int32), mask
+        return {"formatted": formatted, "input_ids": encoding.ids, "loss_mask": mask}
 
     def _render(self, turns: list[dict]) -> tuple[str, np.ndarray]:
         """The text, and the start and end of every learned turn's own text in it."""
