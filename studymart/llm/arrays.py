@@ -65,6 +65,12 @@ def lists_of(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def byte_strings(content: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of an array, cut at the given offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 class Groups:
     """The elements of an array grouped by value. Groups are numbered in ascending order of their values."""
 

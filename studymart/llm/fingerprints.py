@@ -1,8 +1,8 @@
 """Document fingerprints that follow edit distance (Chakraborty, Goldenberg and Koucký, 2016).
 
 A walk emits the character it stands on and then stays or moves on, by a coin that depends on the step and on that
-character. All texts share the coins. An insertion or deletion throws two walks out of step, but they drift back together
-and then stay so, which turns a small edit distance into a small Hamming distance between the emitted strings.
+character. All texts share the coins. An insertion or deletion throws two walks out of step, but they drift back
+together and then stay so, which turns a small edit distance into a small Hamming distance between the emitted strings.
 
 A fingerprint samples those strings. Each sample takes, of the steps that its text's walk lasts, the one with the lowest
 random priority, so it is uniform over the whole text and texts of similar length mostly take the same step. Groups of
@@ -35,7 +35,7 @@ _STEPS_BETWEEN_SWEEPS = 64
 
 @dataclass(frozen=True)
 class EditEmbedding:
-    """A fingerprint has one byte for each of the ``samples`` of each of the ``walks``, and a band ``band_size`` of them."""
+    """A fingerprint has ``samples`` bytes from each of the ``walks``, and a band has ``band_size`` of them."""
 
     walks: int = 4
     samples: int = 32
@@ -49,14 +49,17 @@ class EditEmbedding:
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of samples in which two fingerprints agree: 1 for equal texts, and near 0 for unrelated ones."""
         places = F.sequence(F.lit(1), F.lit(self.size))
-        return F.size(F.filter(places, lambda place: F.substring(left, place, 1) == F.substring(right, place, 1))) / self.size
+        agreeing = F.filter(places, lambda place: F.substring(left, place, 1) == F.substring(right, place, 1))
+        return F.size(agreeing) / self.size
 
     def bands(self, fingerprint: Column) -> Column:
         starts = range(1, self.size + 1, self.band_size)
         return F.array(*(F.xxhash64(F.lit(start), F.substring(fingerprint, start, self.band_size)) for start in starts))
 
-    def verified_edits(self, left: tuple[Column, Column], right: tuple[Column, Column], max_edits: int = MAX_EDITS) -> Column:
-        """For two pairs of text and fingerprint, their edit distance if they share a band and it is within the limit."""
+    def verified_edits(
+        self, left: tuple[Column, Column], right: tuple[Column, Column], max_edits: int = MAX_EDITS
+    ) -> Column:
+        """The edit distance of two texts, each given with its fingerprint. Null if too large or no band agrees."""
         candidates = F.arrays_overlap(self.bands(left[1]), self.bands(right[1]))
         return F.when(candidates, F.nullif(F.levenshtein(left[0], right[0], max_edits), F.lit(-1)))
 
@@ -111,7 +114,7 @@ class EditEmbedding:
 def add_fingerprints(
     docs: DataFrame, columns: Mapping[str, str] | None = None, embedding: EditEmbedding = EditEmbedding()
 ) -> DataFrame:
-    """Add the binary ``fingerprint`` of ``text``, or for each entry of ``columns`` that of the key under the value's name.
+    """Add the binary ``fingerprint`` of ``text``. ``columns`` can map other text columns to names for theirs.
 
     A fingerprint depends on the whole text and on nothing else, so equal texts and repeated rows get equal ones. That
     of a null or empty text is all zeros.
@@ -135,19 +138,25 @@ def find_edited_copies(
     Every pair that shares a band is verified, once per pair of distinct texts, so no result is false. A true pair is
     missed only if no band agrees, which gets likelier with more edits. Null texts are empty and match each other.
     """
-
-    def indexed(rows: DataFrame, side: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        keyed = rows.select(F.col("doc_id").alias(f"{side}_id"), F.sha2(whole_text(), 256).alias(side), whole_text().alias("text"))
-        texts = materialize(add_fingerprints(first_per_key(keyed, [side], [f"{side}_id"]).select(side, "text"), None, embedding))
-        bands = texts.select(side, F.length("text").alias(f"{side}_length"), F.explode(embedding.bands(F.col("fingerprint"))).alias("band"))
-        return keyed.drop("text"), texts.select(side, F.col("text").alias(f"{side}_text")), bands
-
-    (query_ids, query_texts, query_bands), (doc_ids, doc_texts, doc_bands) = indexed(queries, "query"), indexed(docs, "doc")
-    collisions = skew_join(doc_bands, query_bands, "band").where(F.abs(F.col("query_length") - F.col("doc_length")) <= max_edits)
-    candidates = skew_join(skew_join(collisions.select("query", "doc").distinct(), query_texts, "query"), doc_texts, "doc")
-    measured = candidates.select("query", "doc", F.levenshtein("query_text", "doc_text", max_edits).alias("edits"))
-    named = skew_join(skew_join(measured.where("edits >= 0"), query_ids, "query"), doc_ids, "doc")
-    return named.select("query_id", "doc_id", "edits")
+    query_ids, query_texts, query_bands = _index(queries, "query", embedding)
+    doc_ids, doc_texts, doc_bands = _index(docs, "doc", embedding)
+    collisions = skew_join(doc_bands, query_bands, "band").where(f"abs(query_length - doc_length) <= {max_edits}")
+    candidates = skew_join(collisions.select("query", "doc").distinct(), query_texts, "query")
+    edits = F.levenshtein("query_text", "doc_text", max_edits).alias("edits")
+    verified = materialize(skew_join(candidates, doc_texts, "doc").select("query", "doc", edits)).where("edits >= 0")
+    return skew_join(skew_join(verified, query_ids, "query"), doc_ids, "doc").select("query_id", "doc_id", "edits")
+
+
+def _index(docs: DataFrame, side: str, embedding: EditEmbedding) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ids of all rows, the distinct texts, and their bands. Each has the text's digest in the column ``side``."""
+    keyed = docs.select(F.sha2(whole_text(), 256).alias("digest"), "doc_id", whole_text().alias("text"))
+    distinct = materialize(add_fingerprints(first_per_key(keyed, ["digest"], ["doc_id"]), embedding=embedding))
+    bands = distinct.select("digest", F.length("text"), F.explode(embedding.bands(F.col("fingerprint"))))
+    return (
+        keyed.select("digest", "doc_id").toDF(side, f"{side}_id"),
+        distinct.select("digest", "text").toDF(side, f"{side}_text"),
+        bands.toDF(side, f"{side}_length", "band"),
+    )
 
 
 def _symbols(text: str) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A gated recurrent network over a fixed set of symbols, with a class-factored softmax, in numpy.
 
 The probability of the next symbol is that of its class times that of the symbol within the class, so a step costs about
-twice the square root of the number of symbols. Many sequences, or *lanes*, advance together. Arrays inside the recurrence
-have one column per lane, which keeps each gate contiguous.
+twice the square root of the number of symbols. Many sequences, or *lanes*, advance together. Arrays inside the
+recurrence have one column per lane, which keeps each gate contiguous.
 """
 
 from collections.abc import Iterator
@@ -22,14 +22,14 @@ _MOMENTUM, _SMOOTHING, _FLOOR = 0.9, 0.99, 1e-5
 
 @dataclass(frozen=True)
 class Architecture:
-    """Symbols are numbered by falling frequency, and class ``c`` has those from ``class_starts[c]`` to the next start."""
+    """Symbols are numbered by falling frequency, and each class runs from its start to that of the next."""
 
     hidden_size: int
     class_starts: np.ndarray
     end_symbol: int
 
     @classmethod
-    def for_frequencies(cls, frequencies: np.ndarray, end_symbol: int, hidden_size: int, classes: int) -> "Architecture":
+    def fitted_to(cls, frequencies: np.ndarray, end_symbol: int, hidden_size: int, classes: int) -> "Architecture":
         """Classes get equal shares of the square roots of the frequencies, so common symbols are in small ones."""
         roots = np.sqrt(frequencies)
         shares = np.searchsorted(np.cumsum(roots), roots.sum() * np.arange(classes) / classes)
@@ -60,8 +60,8 @@ class Network:
     @classmethod
     def initial(cls, architecture: Architecture, frequencies: np.ndarray, seed: int) -> "Network":
         """A random recurrence under an output layer that ignores it and gives every symbol its frequency."""
-        network, random = cls(architecture, np.zeros(architecture.parameter_count, np.float32)), np.random.default_rng(seed)
-        size = architecture.hidden_size
+        network = cls(architecture, np.zeros(architecture.parameter_count, np.float32))
+        size, random = architecture.hidden_size, np.random.default_rng(seed)
         for weights in (network.embedding, network.from_input, network.from_state):
             weights[:] = random.normal(0, size**-0.5, weights.shape)
         # Update gates start out between half and nearly shut, so the state holds both short and long memories.
@@ -71,7 +71,7 @@ class Network:
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-        """The natural log probability of each whole sequence. Each is a lane, whose state passes from window to window."""
+        """The natural log probability of each whole sequence. Each is a lane that keeps its state between windows."""
         totals, gathered = np.zeros(len(offsets) - 1), []
         for *piece, is_last in self._states(symbols, offsets, window):
             gathered.append(piece)
@@ -116,7 +116,9 @@ class Network:
             rate = learning_rate * (1 - first / length) / (1 - _MOMENTUM**update)
             self.parameters -= rate * mean / np.sqrt(square / (1 - _SMOOTHING**update) + _FLOOR**2)
 
-    def backpropagate(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: "Network") -> np.ndarray:
+    def backpropagate(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: "Network"
+    ) -> np.ndarray:
         """Put the gradient of one window's mean loss into ``gradient``, and return the state after the window."""
         size = self.architecture.hidden_size
         gradient.parameters[:] = 0
@@ -165,7 +167,7 @@ class Network:
         return states, tape
 
     def _output(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None) -> tuple:
-        """The log probability of each target and, given a ``gradient`` to add to, the loss's derivative by each state."""
+        """The log probability of each target and, given a ``gradient`` to add to, the error of each state."""
         classes = self._classes[targets]
         order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
         states, classes, targets = states.take(order, axis=0), classes[order], targets[order]
@@ -191,7 +193,8 @@ class Network:
             rows = slice(first, first + _STATES_PER_SOFTMAX)
             softmax("class", slice(None), rows, classes[rows])
         for number in np.flatnonzero(np.diff(bounds)):
-            rows, units = slice(*bounds[number : number + 2]), slice(*self.architecture.class_starts[number : number + 2])
+            rows = slice(*bounds[number : number + 2])
+            units = slice(*self.architecture.class_starts[number : number + 2])
             if units.stop - units.start > 1:
                 softmax("symbol", units, rows, targets[rows] - units.start)
 

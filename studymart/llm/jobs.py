@@ -14,7 +14,7 @@ from studymart.llm.licenses import scan_licenses
 from studymart.llm.mixing import mix_sources, repeating_weights
 from studymart.llm.near_duplicates import near_duplicate_groups
 from studymart.llm.pieces import encode_pieces
-from studymart.llm.quality import fit_log_ratios, judge_quality
+from studymart.llm.quality import VERDICT_COLUMNS, fit_log_ratios, judge_quality
 from studymart.llm.repeats import cut_repeats, find_repeats
 from studymart.llm.token_files import read_token_files, write_token_files
 from studymart.llm.vocabularies import tokenizer_file
@@ -71,11 +71,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model trained on six sevenths of them. ``held_out`` marks the others."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
-    docs = read_table(spark, data_dir, "documents").select("doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     model = fit_language_model(docs.where("NOT held_out"))
-    train_tokens = F.lit(model.token_count).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("train_tokens", F.lit(model.token_count).cast("long"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +106,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and decide whether to keep it. The labels tell which documents are the trusted target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
-    return judge_quality(docs, fit_log_ratios(trusted, docs)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    return judge_quality(docs, fit_log_ratios(trusted, docs)).select("doc_id", *VERDICT_COLUMNS)

@@ -48,7 +48,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent ``words`` and their ``counts``. The first ``own_count`` have ``symbols``, and after them each group."""
+    """Frequent ``words`` and their ``counts``. ``symbols`` are for the first ``own_count``, then for the groups."""
 
     words: pa.Array
     counts: np.ndarray
@@ -84,13 +84,14 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     network depends on how the rows are partitioned and ordered, so it repeats only for the same files and settings.
     """
     texts = docs.select("text")
-    counts = materialize(map_batches(texts, _count, "token string, count long").groupBy("token").agg(F.sum("count").alias("count")))
+    partial_counts = map_batches(texts, _count, "token string, count long")
+    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     # Two bytes have at most 65,793 values, counting the shorter tokens.
     openings = counts.groupBy(F.substring(F.col("token").cast("binary"), 1, 2).alias("opening"))
     openings = openings.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toArrow()
     vocabulary, frequencies = _vocabulary(counts, openings, settings)
 
-    architecture = Architecture.for_frequencies(frequencies, vocabulary.symbols[0], settings.hidden_size, settings.classes)
+    architecture = Architecture.fitted_to(frequencies, vocabulary.symbols[0], settings.hidden_size, settings.classes)
     parameters = Network.initial(architecture, frequencies, settings.seed).parameters
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     for number in range(settings.rounds):
@@ -122,9 +123,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     rare_counts = model.counts.where(F.col("count") <= int(model.vocabulary.counts[-1]))
     found = skew_join(scored.select("number", F.explode("rare").alias("token")), rare_counts, "token")
-    sums = found.groupBy("number").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    sums = found.groupBy("number").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     log_total = float(np.log10(model.token_count + model.distinct_count + 1))
-    complete = scored.join(sums, "number", "left").fillna(0, ["rare_known", "rare_logs"]).withColumns(
+    joined = scored.join(sums, "number", "left").fillna(0, ["rare_known", "rare_logs"])
+    complete = joined.withColumns(
         {
             "n_known": F.col("n_known") + F.col("rare_known"),
             "base_score": F.col("log_counts") + F.col("rare_logs") - F.col("n_tokens") * log_total,

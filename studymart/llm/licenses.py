@@ -24,7 +24,9 @@ GRAM_WORDS = 3
 _FIRST_LETTER = 0x100
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS
+) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_words`` and the ``spans`` that quote a template, in text order.
 
     A span has ``first_word`` and ``last_word`` (from 0), the template's ``name`` and ``label``, and a ``similarity``

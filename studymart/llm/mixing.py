@@ -56,8 +56,8 @@ def mix_sources(
     cut_offs = _cut_offs(_ranked(lots, design, length_bias).where("ranking IS NOT NULL"), tolerance)
 
     decided = _ranked(rows, design, length_bias).join(F.broadcast(cut_offs), "source", "left")
-    drawn = F.expr("if(cell < last_cell OR ranking <= last_ranking, 1, 0)")
-    return unwrap(decided.withColumn("copies", F.col("whole_copies") + drawn), "size", "source_size", "target", "copies")
+    copies = F.expr("whole_copies + if(cell < last_cell OR ranking <= last_ranking, 1, 0)")
+    return unwrap(decided.withColumn("copies", copies), "size", "source_size", "target", "copies")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source,
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_copies: int
 ) -> dict[Source, float]:
-    """Share ``total`` by weight. A target stops at ``max_copies`` times its source's size, and the excess is reshared."""
+    """Share ``total`` by weight. A target stops at ``max_copies`` times its size, and the excess is reshared."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights must not be negative")
     targets = dict.fromkeys(sizes, 0.0)

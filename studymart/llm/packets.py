@@ -1,4 +1,4 @@
-"""Shuffling small fixed-width records in packets, since a Spark row would weigh several times as much as each record."""
+"""Shuffling small fixed-width records in packets, since a Spark row weighs several times as much as a record."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from studymart.llm.arrays import Texts, changes
-from studymart.llm.tasks import Columns, arrow_schema, batch_of, ship_library
+from studymart.llm.arrays import Texts, byte_strings, changes
+from studymart.llm.tasks import Columns, arrow_schema, batch_of
+from studymart.sources.executors import ship_library
 
 PACKETS = "address long, sender long, records binary"
 
@@ -17,11 +18,10 @@ def pack(records: np.ndarray, addresses: np.ndarray, sender: int = 0) -> Columns
     order = np.argsort(addresses, kind="stable")
     starts = np.flatnonzero(changes(addresses[order]))
     offsets = np.append(starts, len(records)) * records.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
     return {
         "address": addresses[order[starts]].astype(np.int64),
         "sender": np.full(len(starts), sender),
-        "records": pa.Array.from_buffers(pa.large_binary(), len(starts), buffers),
+        "records": byte_strings(records.take(order), offsets),
     }
 
 
@@ -32,7 +32,9 @@ def unpack(packets: pa.Table, record: np.dtype, column: str = "records") -> tupl
     return content.data.view(record), np.repeat(packets["sender"].to_numpy(), counts)
 
 
-def map_groups(rows: DataFrame, key: str, compute: Callable[[int, pa.Table], Columns], schema: str = PACKETS) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[int, pa.Table], Columns], schema: str = PACKETS
+) -> DataFrame:
     """Apply ``compute`` to the rows of each integer key. The caller sees to it that every group fits in memory."""
     ship_library(rows.sparkSession)
     types = arrow_schema(schema)

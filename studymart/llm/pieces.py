@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from studymart.llm.arrays import Texts, lists_of
+from studymart.llm.arrays import Texts, byte_strings, lists_of
 from studymart.llm.tasks import Columns, add_columns
 from studymart.llm.vocabularies import LOOKUP_CHUNK_BYTES, WordCache
 
@@ -174,8 +174,7 @@ def _words(texts: pa.Array) -> pa.ListArray:
     opens[1:-1] &= ~spaces[:-1] & (spaced.data[:-1] != SPACE_MARK.encode()[-1])
     opens[spaced.offsets] = True
     cuts = np.flatnonzero(opens)
-    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(spaced.data)])
-    return lists_of(words, np.searchsorted(cuts, spaced.offsets))
+    return lists_of(byte_strings(spaced.data, cuts), np.searchsorted(cuts, spaced.offsets))
 
 
 def _text_of(content: bytes) -> str:

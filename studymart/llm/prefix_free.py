@@ -2,8 +2,8 @@
 
 A rolling hash marks some strings of a fixed width as *triggers*, and a phrase runs from one trigger through the next.
 The suffix at any position of the text is then the rest of a phrase followed by the rest of the parse. No phrase suffix
-is a prefix of another, so text suffixes sort by their rank in the dictionary of distinct phrases, and ties by the rank of
-the parse suffix that follows. However often a phrase is repeated, its bytes are sorted once.
+is a prefix of another, so text suffixes sort by their rank in the dictionary of distinct phrases, and ties by the rank
+of the parse suffix that follows. However often a phrase is repeated, its bytes are sorted once.
 
 Finding repeats of ``length`` bytes needs that order only to this depth. The triggers are chosen so that every string of
 that length holds a whole one, and equal strings hold the same first one. The suffixes can therefore be divided by
@@ -121,7 +121,7 @@ class Parsing:
         return entries
 
     def repeated_windows(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows of a shard that an entry with a smaller owner has too: their entry, and bytes before the trigger."""
+        """The windows that an entry with a smaller owner has too: their entry, and their lead on the trigger."""
         dictionary_ranks, phrase_ends = self._dictionary_order(entries["phrase"])
         parse_ranks, agreement = self._parse_order(entries["sequel"])
 

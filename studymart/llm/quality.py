@@ -31,7 +31,9 @@ _LINE_BYTES = bytes(byte != ord("\n") for byte in range(256))
 _SPACE_OR_CONTINUATION_BYTES = bytes(byte in WHITE_SPACE or 0x80 <= byte < 0xC0 for byte in range(256))
 _TOKEN_CLASSES = bytes(0 if byte in WHITE_SPACE else 1 + (chr(byte) in string.punctuation) for byte in range(256))
 
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ", ".join(f"{name} long" for name in _COUNTS) + ", log_ratio double"
+VERDICT_COLUMNS = (*_COUNTS, "base_failed", "kept", "log_ratio")
 
 
 def fit_log_ratios(

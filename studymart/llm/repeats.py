@@ -48,8 +48,8 @@ def find_repeats(
 
     A byte is in a span if it lies in a string of ``length`` bytes that a document with a smaller ``doc_id`` has too. A
     span has a ``start`` and an exclusive ``end``, counted from 0. Repeats within one document do not count, nor do
-    those between rows that share an id, so repeated rows get equal results. A null id is later than all others, and
-    a null text is empty. Phrases are told apart by 64-bit hashes. ``block_bytes`` and ``frequent`` only divide the work.
+    those between rows that share an id, so repeated rows get equal results. A null id is later than all others, and a
+    null text is empty. Phrases are told apart by 64-bit hashes. ``block_bytes`` and ``frequent`` only divide the work.
     """
     text = whole_text()
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_OWNER))
@@ -120,7 +120,7 @@ class _Search:
     frequent: int
 
     def spans(self, blocks: DataFrame) -> DataFrame:
-        """The ``spans`` of each ``digest`` that has any. It is one plan, so all three steps read one shuffle of texts."""
+        """The ``spans`` of each ``digest`` that has any. As one plan, the three steps share one shuffle of texts."""
         shared = map_groups(map_groups(blocks, "block", self._tally_triggers), "address", self._shared_triggers)
         verdicts = map_groups(deliver(shared, blocks, "block", self._send_phrases), "address", self._sort_shard)
         answers = union_all([shared, verdicts.withColumnRenamed("records", "verdicts")])

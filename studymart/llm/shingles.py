@@ -1,10 +1,10 @@
 """Word shingle sets, and an exact division of them into neighbourhoods that no similar pair crosses.
 
 Unrelated documents are all at Jaccard distance 1 from each other, so no document is a useful pivot for the corpus as a
-whole. The top level therefore takes single shingles as its pivots, the rarest first. A set lies in the Voronoi region of
-its first shingle, and would have to lose ``k`` shingles to get into that of its ``k + 1``-th. So it is on the boundary
-of just as many regions as it has shingles to spare, and two similar sets always share a region; this is the prefix
-filter. Regions that share a set are merged into a neighbourhood, which lets each set be shuffled only once.
+whole. The top level therefore takes single shingles as its pivots, the rarest first. A set lies in the Voronoi region
+of its first shingle, and would have to lose ``k`` shingles to get into that of its ``k + 1``-th. So it is on the
+boundary of just as many regions as it has shingles to spare, and two similar sets always share a region; this is the
+prefix filter. Regions that share a set are merged into a neighbourhood, which lets each set be shuffled only once.
 """
 
 from collections.abc import Iterator
@@ -66,7 +66,8 @@ class Shingling:
     def _probed_per_mille(self) -> int:
         """Holders are counted for the shingles in a fixed slice of the hash range, a good twice what a set can spare.
 
-        Any common order of shingles keeps the result exact. This one puts the slice first, to save most of the counting.
+        Any common order of shingles keeps the result exact. This one puts the slice first, to save most of the
+        counting.
         """
         return 22 * max(100 - self.min_percent, 1)
 
@@ -75,13 +76,18 @@ class Shingling:
         return F.expr(f"size * {100 - self.min_percent} div 100")
 
     def describe(self, docs: DataFrame, with_shingles: bool = False) -> DataFrame:
-        """For rows of ``doc_id``, ``row`` and ``text``: the first two, and the ``key`` and ``size`` of the text's set."""
+        """For rows of ``doc_id``, ``row`` and ``text``: the first two, and the set's ``key`` and ``size``."""
 
         def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for chunk in chunks(batches, "text"):
                 sets = ShingleSets(chunk["text"], self.width)
-                shingles = lists_of(sets.shingles, offsets_of(sets.sizes))
-                yield {"doc_id": chunk["doc_id"], "row": chunk["row"], "key": sets.keys, "size": sets.sizes, "shingles": shingles}
+                yield {
+                    "doc_id": chunk["doc_id"],
+                    "row": chunk["row"],
+                    "key": sets.keys,
+                    "size": sets.sizes,
+                    "shingles": lists_of(sets.shingles, offsets_of(sets.sizes)),
+                }
 
         schema = "doc_id long, row long, key long, size long"
         return map_batches(docs, shingle, f"{schema}, shingles array<long>" if with_shingles else schema)
@@ -109,7 +115,7 @@ class Shingling:
         def add_up(_: int, packets: pa.Table) -> Columns:
             counts, _ = unpack(packets, _COUNT)
             by_key = Groups(counts["key"])
-            return {"key": counts["key"][by_key.examples], "own": by_key.reduce(np.add, counts["count"].astype(np.int64))}
+            return {"key": counts["key"][by_key.examples], "own": by_key.reduce(np.add, counts["count"])}
 
         partial_counts = map_groups(map_batches(docs.select("text"), probe, PACKETS), "address", count_own)
         counted = sets.join(map_groups(partial_counts, "address", add_up, "key long, own long"), "key", "left")

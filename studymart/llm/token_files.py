@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from studymart.llm.arrays import lists_of, offsets_of
+from studymart.llm.arrays import byte_strings, lists_of, offsets_of
 from studymart.llm.elias_fano import EliasFano
 from studymart.llm.frames import whole_text
 from studymart.llm.tasks import Columns, chunks, map_batches
@@ -64,7 +64,8 @@ def write_token_files(
             doc_ids, ids, lengths = zip(*shard)
             name, boundaries = f"tokens-{unique_suffix()}{unique_suffix()}.bin", offsets_of(np.concatenate(lengths))
             _write_shard(location, name, pa.concat_arrays(doc_ids), ids, boundaries)
-            yield {"file": [name], "number": [number], "n_documents": [len(boundaries) - 1], "n_tokens": boundaries[-1:]}
+            sizes = {"n_documents": [len(boundaries) - 1], "n_tokens": boundaries[-1:]}
+            yield {"file": [name], "number": [number], **sizes}
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
@@ -208,10 +209,9 @@ def _documents(shard: TokenShard, shard_start: int) -> Iterator[Columns]:
         some = doc_ids[first : first + _DOCUMENTS_PER_READ]
         boundaries = shard.boundaries.select(first + np.arange(len(some) + 1))
         ids = shard.tokens(boundaries[0], boundaries[-1]).astype("<u4")
-        buffers = [None, pa.py_buffer(4 * (boundaries - boundaries[0])), pa.py_buffer(ids)]
         yield {
             "doc_id": some,
             "start": shard_start + boundaries[:-1],
             "n_tokens": np.diff(boundaries),
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(some), buffers),
+            "ids": byte_strings(ids, 4 * (boundaries - boundaries[0])),
         }

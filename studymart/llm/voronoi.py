@@ -91,8 +91,8 @@ class MetricJoin:
 
     def _moves(self, rows: DataFrame, pivots: DataFrame) -> DataFrame:
         """The pivots that each set goes to, and whether as a ``resident``."""
-        common = F.size(F.array_intersect("shingles", "pivot_shingles")).alias("common")
-        overlaps = skew_join(rows, pivots, "region").select("region", "key", "resident", "pivot", "size", "pivot_size", common)
+        common = F.size(F.array_intersect("shingles", "pivot_shingles"))
+        overlaps = skew_join(rows, pivots, "region").withColumn("common", common)
         by_distance = Window.partitionBy("region", "key").orderBy("distance", "pivot")
         measured = overlaps.withColumn("distance", F.expr("1 - common / (size + pivot_size - common)")).withColumns(
             {
@@ -103,8 +103,8 @@ class MetricJoin:
         return measured.where(F.col("excess") <= 2 * self.radius).select("region", "key", "pivot", "resident")
 
     def _tiles(self, rows: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Regions that each pair a slice of the residents with a slice of the candidates, and edges found on the way."""
-        difference = F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles"))
+        """Regions that each pair some of the residents with some of the candidates, and edges found on the way."""
+        difference = F.expr("array_except(shingles, pivot_shingles) || array_except(pivot_shingles, shingles)")
         reduced = skew_join(rows, pivots, "region").withColumn("shingles", difference).drop("pivot_shingles")
         if self.count_links:
             reduced = reduced.withColumn("settled", F.lit(False))
@@ -113,8 +113,10 @@ class MetricJoin:
             reduced = reduced.withColumns({"settled": settled, "resident": ~settled})
         reduced = materialize(reduced)
 
-        loads = (self._load(F.col("resident")).alias("resident_slices"), self._load(F.lit(True)).alias("candidate_slices"))
-        sliced = skew_join(reduced, reduced.groupBy("region").agg(*loads).where("resident_slices > 0"), "region")
+        loads = reduced.groupBy("region").agg(
+            self._load(F.col("resident")).alias("resident_slices"), self._load(F.lit(True)).alias("candidate_slices")
+        )
+        sliced = skew_join(reduced, loads.where("resident_slices > 0"), "region")
 
         def side(members: DataFrame, own: str, other: str) -> DataFrame:
             placed = members.selectExpr(
@@ -125,8 +127,8 @@ class MetricJoin:
             tile = F.xxhash64("region", "resident_slice", "candidate_slice").alias("region")
             return placed.select(tile, *_SET_COLUMNS, "shingles", F.lit(True).alias(own), F.lit(False).alias(other))
 
-        tiles = side(sliced.where("resident"), "resident", "candidate").unionByName(side(sliced, "candidate", "resident"))
-        return tiles, reduced.where("settled").selectExpr("key AS source", "pivot AS target", "0L AS links")
+        sides = [side(sliced.where("resident"), "resident", "candidate"), side(sliced, "candidate", "resident")]
+        return union_all(sides), reduced.where("settled").selectExpr("key AS source", "pivot AS target", "0L AS links")
 
 
 def _linked(sizes, differences, min_percent: int):
@@ -204,16 +206,21 @@ class _Region:
 
     def _differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The sizes of the symmetric differences, from the product of the two sides' incidence matrices."""
-        sides = [(owners_of(self._counts[sets]), self._shingles[ranges(self._starts[sets], self._counts[sets])]) for sets in (left, right)]
+        sides = [self._memberships(left), self._memberships(right)]
         on_both = np.logical_and(*(np.bincount(shingles, minlength=self._shingle_count) for _, shingles in sides))
         columns, width = np.where(on_both, np.cumsum(on_both) - 1, -1), on_both.sum()
         cells = [(rows[on_both[shingles]], columns[shingles[on_both[shingles]]]) for rows, shingles in sides]
         common = np.zeros((len(left), len(right)), np.int64)
         for first in range(0, width, _MATRIX_COLUMNS):
             span = range(first, min(first + _MATRIX_COLUMNS, width))
-            common += (_incidence(*cells[0], len(left), span) @ _incidence(*cells[1], len(right), span).T).astype(np.int64)
+            product = _incidence(*cells[0], len(left), span) @ _incidence(*cells[1], len(right), span).T
+            common += product.astype(np.int64)
         return np.where(left[:, None] == right, 0, self._lengths[left, None] + self._lengths[right] - 2 * common)
 
+    def _memberships(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every shingle of some sets, the place of its set among them and its own number."""
+        return owners_of(self._counts[sets]), self._shingles[ranges(self._starts[sets], self._counts[sets])]
+
 
 def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, span: range) -> np.ndarray:
     matrix, inside = np.zeros((height, len(span)), np.float32), (columns >= span.start) & (columns < span.stop)

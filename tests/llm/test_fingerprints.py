@@ -58,7 +58,8 @@ def test_the_search_finds_edited_copies_and_no_strangers(spark):
 
 def test_pairs_in_one_row_are_banded_and_verified(spark):
     text = prose(1, 300)
-    pairs = frame(spark, [(1, text, text), (2, text, text + "é!"), (3, text, prose(2, 300))], "pair int, a string, b string")
+    rows = [(1, text, text), (2, text, text + "é!"), (3, text, prose(2, 300))]
+    pairs = frame(spark, rows, "pair int, a string, b string")
     printed = add_fingerprints(pairs, {"a": "of_a", "b": "of_b"})
     edits = EMBEDDING.verified_edits((F.col("a"), F.col("of_a")), (F.col("b"), F.col("of_b")))
     likeness = F.round(EMBEDDING.likeness(F.col("of_a"), F.col("of_b")))

@@ -19,7 +19,7 @@ SMALL = ModelSettings(network_words=30, rare_groups=4, classes=5, rounds=2, broa
 
 @pytest.fixture
 def network() -> Network:
-    architecture = Architecture.for_frequencies(1 / np.arange(1, SYMBOLS + 1), END, hidden_size=4, classes=5)
+    architecture = Architecture.fitted_to(1 / np.arange(1, SYMBOLS + 1), END, hidden_size=4, classes=5)
     return Network(architecture, np.random.default_rng(0).normal(0, 0.7, architecture.parameter_count))
 
 
@@ -30,16 +30,17 @@ def log_likelihood(network: Network, symbols: list[int], window: int = 4) -> flo
 def test_the_gradient_is_that_of_the_likelihood(network):
     symbols = [0, 7, 11, END, 5, 0, 0, 9, END]
     gradient = Network(network.architecture, np.zeros_like(network.parameters))
-    network.backpropagate(np.array([END, *symbols[:-1]])[:, None], np.array(symbols)[:, None], np.zeros((4, 1)), gradient)
-    nudges = 1e-6 * np.eye(len(network.parameters))
-    nudged = np.array([log_likelihood(Network(network.architecture, network.parameters + nudge), symbols) for nudge in nudges])
-    assert gradient.parameters == pytest.approx((log_likelihood(network, symbols) - nudged) / 1e-6 / len(symbols), abs=1e-5)
+    inputs, targets = np.array([[END, *symbols[:-1]], symbols])[:, :, None]
+    network.backpropagate(inputs, targets, np.zeros((4, 1)), gradient)
+    nudged = (Network(network.architecture, row) for row in network.parameters + 1e-6 * np.eye(len(network.parameters)))
+    losses = log_likelihood(network, symbols) - np.array([log_likelihood(other, symbols) for other in nudged])
+    assert gradient.parameters == pytest.approx(losses / 1e-6 / len(symbols), abs=1e-5)
 
 
 def test_the_next_symbol_has_a_proper_distribution(network):
     history = [1, 8, 2, 2, 10]
-    chances = [math.exp(log_likelihood(network, [*history, symbol]) - log_likelihood(network, history)) for symbol in range(SYMBOLS)]
-    assert sum(chances) == pytest.approx(1)
+    continued = sum(math.exp(log_likelihood(network, [*history, symbol])) for symbol in range(SYMBOLS))
+    assert math.log(continued) == pytest.approx(log_likelihood(network, history))
 
 
 def test_the_state_is_carried_so_windows_and_neighbours_do_not_matter(network):
@@ -71,13 +72,14 @@ def test_the_model_learns_word_order(spark):
 def test_odd_rows_get_exact_counts_also_for_tokens_that_are_not_broadcast(spark):
     training = ODD_ROWS[:-2]
     counts = Counter(token for row in training for token in [*words(ascii_lower(row[1])), ""])
+    total = counts.total() + len(counts) + 1
     model = fit_language_model(documents(spark, training), SMALL)
     scored = score_documents(odd_documents(spark).selectExpr("*", "text AS original"), model).collect()
     assert len(scored) == len(ODD_ROWS)
     for row in scored:
         seen = [counts[token] for token in [*words(ascii_lower(row.original)), ""]]
         assert (row.n_tokens, row.n_known, row.token) == (len(seen), sum(map(bool, seen)), "extra")
-        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen))
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / total) for count in seen))
         assert -math.inf < row.score < 0
 
 

@@ -11,8 +11,8 @@ GRANT = NOTICES[0].text
 
 
 def spans_of(spark, *texts: str) -> list[list[tuple]]:
-    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
-    return [[(span.name, span.first_word, span.last_word, round(span.similarity, 2)) for span in row.spans] for row in rows]
+    described = "transform(spans, span -> (span.name, span.first_word, span.last_word, round(span.similarity, 2)))"
+    return [spans for _, spans in values(scan_licenses(documents(spark, enumerate(texts))), "doc_id", described)]
 
 
 def test_the_job_agrees_with_sql_and_runs_no_python(spark, corpus_dir):

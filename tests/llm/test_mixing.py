@@ -14,7 +14,8 @@ from tests.support import bag, values
 def test_an_excess_is_reshared_until_no_target_is_above_its_cap():
     sizes = {"tiny": 10, "small": 100, "large": 890, "empty": 0, "unweighted": 5}
     weights = {"tiny": 5, "small": 2, "large": 1, "empty": 9}
-    assert capped_targets(sizes, weights, 1000, 3) == {"tiny": 30, "small": 300, "large": 670, "empty": 0, "unweighted": 0}
+    targets = capped_targets(sizes, weights, 1000, 3)
+    assert targets == {"tiny": 30, "small": 300, "large": 670, "empty": 0, "unweighted": 0}
 
 
 def test_the_job_comes_near_every_target(spark, corpus_dir):
@@ -57,7 +58,8 @@ def test_odd_rows_and_reruns(spark):
     rows = mixed.collect()
     assert len(rows) == len(ODD_ROWS) + 1
     assert all(row.size == len(words(row.text)) and row.cell == "extra" for row in rows)
-    assert {(row.source, row.copies) for row in rows if row.source != "c"} == {("a", 3), ("b", 3), (None, 3), ("wordless", 0)}
+    capped = {(row.source, row.copies) for row in rows if row.source != "c"}
+    assert capped == {("a", 3), ("b", 3), (None, 3), ("wordless", 0)}
     assert bag(mix_sources(docs.coalesce(1), weights).collect()) == bag(rows)
     assert Counter(values(repeat_copies(mixed).where("doc_id IN (4, 6, 30)"), "doc_id")) == {4: 3, 6: 9}
 

@@ -12,7 +12,7 @@ from studymart.llm.vocabularies import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.support import frame, values
 
-TRICKY = [" ", "  ", " " * 17, "▁", "\n", "\t", "a", "aa", "the", "ing", "Á", "<s>", "</s>", "<0x41>", "=", "-", "1", "漢"]
+TRICKY = [" ", "  ", " " * 17, "\n", "\t", *"▁ a aa the ing Á <s> </s> <0x41> = - 1 漢".split()]
 
 
 @pytest.fixture(scope="module")

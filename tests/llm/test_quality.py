@@ -31,7 +31,7 @@ def test_the_job_measures_as_brute_force_does(spark, corpus_dir, corpus_texts):
 def test_documents_whose_labels_were_held_out_are_judged_right(spark, corpus_dir, corpus_texts):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
     docs = documents(spark, corpus_texts.items())
-    trusted = documents(spark, [(doc_id, corpus_texts[doc_id]) for doc_id, good in labels.items() if good and doc_id % 2])
+    trusted = docs.where(docs.doc_id.isin([doc_id for doc_id, good in labels.items() if good and doc_id % 2]))
     judged = judge_quality(docs, fit_log_ratios(trusted, docs)).where("NOT base_failed AND doc_id % 2 = 0").collect()
     kept = {quality: [row.kept for row in judged if labels.get(row.doc_id) == quality] for quality in (0, 1)}
     assert np.mean(kept[1]) > 0.99

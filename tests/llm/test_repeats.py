@@ -4,7 +4,6 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,6 +14,8 @@ from studymart.llm.repeats import cut_repeats, find_repeats
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import bag, values
 
+FRAGMENTS = st.sampled_from(["a", "b", "\0", "\0\0\0\0", "abab", "é", prose(1, 9)])
+
 
 def brute_force(rows, length: int = 50) -> list[tuple]:
     """For each row: its id, its removed spans and its remaining bytes."""
@@ -38,10 +39,7 @@ def results_of(found) -> list[tuple]:
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(
-    st.lists(st.lists(st.sampled_from(["a", "b", "\0", "\0\0\0\0", "abab", "é", prose(1, 9)]), max_size=25).map("".join)),
-    st.sampled_from([8, 9, 13, 50]),
-)
+@given(st.lists(st.lists(FRAGMENTS, max_size=25).map("".join)), st.sampled_from([8, 9, 13, 50]))
 def test_the_suffix_order_finds_exactly_the_repeated_windows(texts, length):
     parsing, laid_out = Parsing(length), Texts(pa.array(texts, pa.string()))
     phrases = parsing.parse(laid_out)
