@@ -2,7 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
-Each stage's result is written to the shared folder and read again, so a lost executor repeats part of one stage at most.
+Each stage's result is written to the shared folder and read again, so a lost executor repeats part of one stage at
+most.
 """
 
 import argparse
