@@ -1,4 +1,4 @@
-"""Eligibility criteria, which the registry gives as one text per study: headings, each followed by a list or by prose."""
+"""Eligibility criteria, which the registry gives as one text per study: headings, each followed by a list or prose."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--stages", nargs="+", choices=stages, default=stages)
     nightly.add_argument("--history", help="a data folder whose staging tables precede this warehouse")
     nightly.add_argument("--holidays", help="a Parquet table with the column holiday_date, to rebuild dim_date with")
-    nightly.add_argument("--load-late-pages", action="store_true", help="load days anew that got pages after their load")
+    nightly.add_argument("--load-late-pages", action="store_true", help="reload days that got pages after their load")
     nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: the stamp of the newest load")
     nightly.add_argument(
         "--refresh",

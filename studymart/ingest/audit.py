@@ -59,10 +59,10 @@ def failed_pages(replies: DataFrame) -> DataFrame:
     pages = materialize(decode_replies(replies).groupBy(*PAGE).agg(*totals, last_attempt.alias("last"), next_token))
     gaps = (
         with_previous(pages.where("page_no > 0"), ["ingest_date"], "page_no", ["next_token"])
-        .selectExpr("ingest_date", "previous.next_token", "nvl(previous.page_no, 0) + 1 AS first", "page_no - 1 AS last")
+        .withColumns({"first": F.expr("nvl(previous.page_no, 0) + 1"), "last": F.col("page_no") - 1})
         .where("first <= last")
         .withColumn("run", F.explode(F.sequence("first", "last", F.lit(_PAGES_PER_RUN))))
         .withColumn("page_no", F.explode(F.sequence("run", F.least("last", F.col("run") + _PAGES_PER_RUN - 1))))
-        .selectExpr(*PAGE, "0L AS attempts", "if(page_no = first, next_token, NULL) AS page_token")
+        .selectExpr(*PAGE, "0L AS attempts", "if(page_no = first, previous.next_token, NULL) AS page_token")
     )
     return union_all([pages.where("failures = attempts").select(*PAGE, "attempts", "last.*"), gaps])

@@ -64,7 +64,8 @@ def top_companions(
 
     best_shared = _best(_add_lookup(shared, items), count).selectExpr("subject AS proxy", "item")
     inherited = skew_join(proxies, best_shared, "proxy").selectExpr("subject", "item", "0 AS own")
-    own = inherited.union(direct.selectExpr("subject", "item", "1")).groupBy("subject", "item").agg(F.sum("own").alias("own"))
+    contending = inherited.union(direct.selectExpr("subject", "item", "1"))
+    own = contending.groupBy("subject", "item").agg(F.sum("own").alias("own"))
     set_aside = skew_join(proxies, largest.selectExpr("subject AS proxy", "basket"), "proxy")
     elsewhere = shared.selectExpr("subject AS proxy", "item", "count")
     counted = skew_join(skew_join(own, set_aside, "subject", "left"), elsewhere, ["proxy", "item"], "left")

@@ -120,8 +120,8 @@ def spelling_edges(rows: DataFrame, node: str, text: str, min_length: int, withi
 def _hashed_splits(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
     """Every split of each text as a ``source`` and a hash, in time linear in the length of the text.
 
-    A character is hashed with its distance from the start if it is in the head, and from the end if in the tail. A split
-    is the exclusive or of these, so it follows from running totals.
+    A character is hashed with its distance from the start if it is in the head, and from the end if in the tail. A
+    split is the exclusive or of these, so it follows from running totals.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     measured = texts.select(
@@ -146,4 +146,5 @@ def _hashed_splits(texts: DataFrame, text: str, within: Sequence[str]) -> DataFr
         return f"struct({', '.join(f'{formula.format(half)} AS {half}' for half in _HASH_HALVES)})"
 
     behind, without, ahead = map(split, ("after{0}", "after{0} ^ head{0}", "after{0} ^ head{0} ^ tail{0}"))
-    return characters.selectExpr("source", f"inline(slice(array({behind}, {without}, {ahead}), 1, if(place = 0, 3, 2)))")
+    splits = f"if(place = 0, array({ahead}, {without}, {behind}), array({without}, {behind}))"
+    return characters.selectExpr("source", f"inline({splits})")

@@ -102,7 +102,7 @@ def with_cluster(points: DataFrame, radius_km: float, cube_capacity: int = MAX_P
 def _close_pairs(
     probes: DataFrame, targets: DataFrame, side: float, count: int, radius_km: float, capacity: int
 ) -> DataFrame:
-    """Pairs of a probe's ``position`` and a row of ``targets`` within the radius, among them each search's best ``count``.
+    """Pairs of a probe's ``position`` and a row of ``targets`` in range, among them each search's best ``count``.
 
     A probe tells a ``search`` to look from a ``position`` into a ``cube``. The best targets are the nearest in whole
     metres, and of those the ones with the least ``neighbour``.
@@ -117,7 +117,8 @@ def _close_pairs(
         pairs.append(skew_join(probes, skew_join(targets, crowded, "cube", "left_anti"), "cube"))
         targets = materialize(skew_join(targets, crowded, "cube", "left_semi"))
         side /= _PARTS_PER_AXIS
-        least = materialize(top_per_key(targets.withColumn("cube", _cube("target", side)), ["cube"], ["neighbour"], count))
+        in_parts = targets.withColumn("cube", _cube("target", side))
+        least = materialize(top_per_key(in_parts, ["cube"], ["neighbour"], count))
         probes = materialize(_into_parts(probes, targets, least.where(F.col("place") == count), side, radius_km))
         pairs.append(skew_join(probes.where("all_tie").drop("all_tie"), least.drop("place"), "cube"))
         probes = probes.where("NOT all_tie").drop("all_tie")

@@ -87,7 +87,8 @@ class Warehouse:
     def load(self, load_late_pages: bool = False) -> None:
         """Load each compacted day that is not finished into staging, and warn of what is left out.
 
-        With ``load_late_pages``, every day that has :meth:`late_pages` is compacted and loaded anew, under its own stamp.
+        With ``load_late_pages``, every day that has :meth:`late_pages` is compacted and loaded anew, under its own
+        stamp.
         """
         if days := self._unfinished(self.compacted.days()):
             self._load(days)

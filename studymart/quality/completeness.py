@@ -6,6 +6,7 @@ A field that the source renames does not fail a load: it silently becomes null.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.functions.columns import is_present
 from studymart.model.tables import ENTITIES, STAMP, Table
 from studymart.model.types import TEXT
 from studymart.operators.rows import union_all
@@ -25,9 +26,9 @@ def completeness(staging: Staging) -> DataFrame:
 
 def _filled_counts(rows: DataFrame, table: Table) -> DataFrame:
     fields = table.schema[1:-1]
-    flags = (f"nvl({field.name} != '', false)" if field.dataType == TEXT else f"isnotnull({field.name})" for field in fields)
+    filled = ((is_present if field.dataType == TEXT else F.isnotnull)(field.name).alias(field.name) for field in fields)
     return (
-        rows.selectExpr(table.key, STAMP, *(f"{flag} AS {name}" for flag, name in zip(flags, fields.names)))
+        rows.select(table.key, STAMP, *filled)
         .distinct()
         .groupBy(STAMP)
         .agg(F.count("*").alias("load_rows"), *(F.count_if(name).alias(name) for name in fields.names))

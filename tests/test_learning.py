@@ -62,7 +62,8 @@ class TestSupervised:
             for power in range(1, 8)
         )
         context = study_context(*(staged(spark, table) for table in (SPONSORS, STUDY_SPONSORS, STUDY_SITES)))
-        estimates = dict(values(duration_estimates(staged(spark, STUDIES, *rows), context).rows, "study_key", "predicted_months"))
+        scored = duration_estimates(staged(spark, STUDIES, *rows), context).rows
+        estimates = dict(values(scored, "study_key", "predicted_months"))
         assert estimates["f4"] < estimates["f5"] < estimates["f6"] < estimates["f7"]
 
     def test_most_intervention_types_are_recovered(self, spark, large):

@@ -55,8 +55,9 @@ def test_two_nights_with_a_failure_and_a_rerun(spark, folder, tmp_path):
     monthly = spark.sql("SELECT snapshot_date_key, overall_status, num_sites FROM fact_study_snapshot_monthly")
     assert values(monthly) == [(20251001, "RECRUITING", 2)]
     warehouse.run([Stage.MARTS], holidays=frame(spark, [(DAY,)], "holiday_date date"))
-    dated = "SELECT DISTINCT day_name, is_holiday FROM fact_study_snapshot JOIN dim_date ON snapshot_date_key = date_key"
-    assert values(spark.sql(dated)) == [("Tuesday", True), ("Wednesday", False)]
+    dated = "fact_study_snapshot JOIN dim_date ON snapshot_date_key = date_key"
+    days = spark.sql(f"SELECT DISTINCT day_name, is_holiday FROM {dated}")
+    assert values(days) == [("Tuesday", True), ("Wednesday", False)]
 
     layers = ("landing", "compacted", "staging", "marts/fact_study_site", "marts/fact_study_snapshot")
     before = files(tmp_path, *layers)

@@ -36,7 +36,8 @@ def test_replayed_rows_move_no_filled_share(spark):
     loads = [(key, key, kind, stamp) for stamp in (JUNE, JULY) for key, kind in (("a", "NIH"), ("b", ""))]
     staging = FixedStaging(spark, {SPONSORS: staged(spark, SPONSORS, *loads, loads[-1], loads[-1])})
     classes = completeness(staging).where("column_name = 'sponsor_class'")
-    assert values(classes, STAMP, "load_rows", "filled_share", "share_change") == [(JUNE, 2, 0.5, None), (JULY, 2, 0.5, 0)]
+    shares = values(classes, STAMP, "load_rows", "filled_share", "share_change")
+    assert shares == [(JUNE, 2, 0.5, None), (JULY, 2, 0.5, 0)]
 
 
 def test_active_studies_are_overdue_if_past_their_end_or_not_verified(spark):
