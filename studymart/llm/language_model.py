@@ -5,7 +5,7 @@ tokens are symbols of the network. Every other token belongs to a group by its f
 group, and the token takes its add-one share of the group's training count. All tokens never seen in training share one
 count in their group. So the model is a proper distribution over an open vocabulary, and knows every training token.
 
-Training is one pass over all training text, in rounds. In a round, every partition trains a copy of the network on its
+Training is one pass over all training text, in cycles. In a cycle, every partition trains a copy of the network on its
 share, and the copies are averaged by the tokens they saw (McDonald, Hall and Mann, 2010).
 """
 
@@ -40,7 +40,7 @@ class ModelSettings:
     rare_groups: int = 256
     classes: int = 48
     window: int = 32
-    rounds: int = 4
+    cycles: int = 4
     learning_rate: float = 0.02
     broadcast_words: int = 1 << 18
     seed: int = 0
@@ -94,10 +94,10 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     architecture = Architecture.fitted_to(frequencies, vocabulary.symbols[0], settings.hidden_size, settings.classes)
     parameters = Network.initial(architecture, frequencies, settings.seed).parameters
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
-        rate = settings.learning_rate * (1 - number / settings.rounds)
-        parameters = _train_round(share, shared, architecture, parameters, settings.window, rate)
+    for number in range(settings.cycles):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.cycles)) == number)
+        rate = settings.learning_rate * (1 - number / settings.cycles)
+        parameters = _train_cycle(share, shared, architecture, parameters, settings.window, rate)
     totals = (int(openings[name].to_numpy().sum()) for name in ("tokens", "distinct"))
     return LanguageModel(settings, counts, *totals, vocabulary, architecture, parameters)
 
@@ -184,7 +184,7 @@ def _vocabulary(counts: DataFrame, openings: pa.Table, settings: ModelSettings)
     return Vocabulary(words, word_counts, own_count, np.argsort(by_frequency), group_masses), frequencies[by_frequency]
 
 
-def _train_round(
+def _train_cycle(
     texts: DataFrame, vocabulary: Broadcast, architecture: Architecture, start: np.ndarray, window: int, rate: float
 ) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -14,7 +14,7 @@ from studymart.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.support import ODD_ROWS, ascii_lower, assert_agrees_with_sql, documents, odd_documents, words
 
 SYMBOLS, END = 12, 3
-SMALL = ModelSettings(network_words=30, rare_groups=4, classes=5, rounds=2, broadcast_words=40)
+SMALL = ModelSettings(network_words=30, rare_groups=4, classes=5, cycles=2, broadcast_words=40)
 
 
 @pytest.fixture
