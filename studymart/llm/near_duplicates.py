@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
-Documents with equal sets are joined as one. ``shingles`` divides the distinct sets into neighbourhoods, and ``voronoi``
-finds every link within each. No pair is ever a row: the join returns only counts and edges that span the groups.
+Documents with equal sets are joined as one. ``shingles`` makes the first regions, and ``voronoi`` splits them further
+and finds every link. No pair is ever a row: the join returns only counts, and edges that span the groups.
 """
 
 from pyspark.sql import DataFrame
@@ -68,7 +68,7 @@ def _grouped(docs: DataFrame, shingling: Shingling, join: MetricJoin) -> DataFra
     social = materialize(shingling.without_loners(distinct, texts).select("key", "weight", "earliest.row"))
     shingled = shingling.describe(look_up(texts, social.select("row"), "row", "left_semi"), with_shingles=True)
     sets = materialize(first_per_key(shingled, ["key"], ["row"]).drop("doc_id", "row").join(social.drop("row"), "key"))
-    edges = materialize(join.links(sets.join(shingling.neighbourhoods(sets), "key")))
+    edges = materialize(join.links(sets.join(shingling.regions(sets), "key")))
 
     components = materialize(with_component(distinct, "key", edges))
     heads = components.groupBy("component").agg(F.min("earliest").alias("head"))

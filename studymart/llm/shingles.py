@@ -1,12 +1,13 @@
-"""Word shingle sets, and an exact division of them into neighbourhoods that no similar pair crosses.
+"""Word shingle sets, and their first division into regions, such that any two similar sets meet in one.
 
-Unrelated documents are all at Jaccard distance 1 from each other, so no document is a useful pivot for the corpus as a
-whole. The top level therefore takes single shingles as its pivots, the rarest first. A set lies in the Voronoi region
-of its first shingle, and would have to lose ``k`` shingles to get into that of its ``k + 1``-th. So it is on the
-boundary of just as many regions as it has shingles to spare, and two similar sets always share a region; this is the
-prefix filter. Regions that share a set are merged into a neighbourhood, which lets each set be shuffled only once.
+Unrelated documents are all at Jaccard distance 1 from each other, so distances to a few documents cannot divide a whole
+corpus. The top level therefore measures against single shingles, the rarest first. A set lies in the Voronoi cell of
+its first shingle, and would have to lose ``k`` shingles to get into that of its ``k + 1``-th. So it is on the boundary
+of just as many cells as it has shingles to spare, and two similar sets always share one; this is the prefix filter.
+The least set that has a shingle is its pivot, and the cells of one pivot make a region, so a set is in only a few.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from studymart.llm.arrays import GOLDEN, Groups, Texts, hash_windows, lists_of, mix, offsets_of, ranges
 from studymart.llm.packets import PACKETS, map_groups, pack, unpack
 from studymart.llm.tasks import Columns, chunks, map_batches
-from studymart.operators.components import with_component
 from studymart.operators.joins import skew_join
+from studymart.sources.scratch import materialize
 
 _PROBES_PER_BUCKET = 1 << 20
 _PROBE = np.dtype([("tag", "<u4"), ("key", "<i8")])
@@ -121,17 +122,40 @@ class Shingling:
         counted = sets.join(map_groups(partial_counts, "address", add_up, "key long, own long"), "key", "left")
         return counted.where(F.coalesce("own", F.lit(0)) <= self._spare()).drop("own")
 
-    def neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        """For rows of ``key``, ``size`` and ``shingles``: the ``key`` and its ``region``."""
+    def regions(self, sets: DataFrame) -> DataFrame:
+        """For rows of ``key``, ``size`` and ``shingles``: each ``region`` of a ``key``, and its ``earlier`` ones.
+
+        Larger regions are earlier. A pair belongs to the first region that it shares, so a region is left out if all
+        its sets have the same first one elsewhere.
+        """
+        members = materialize(self._with_company(materialize(self._reached_regions(sets))))
+        in_order = Window.partitionBy("key").orderBy(F.desc("members"), "region")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        listed = members.select("key", "region", F.collect_list("region").over(before).alias("earlier"))
+        first = F.expr("nvl(get(earlier, 0), region)")
+        needed = (F.min(first) != F.max(first)) | (F.min(first) == F.col("region"))
+        return skew_join(listed, listed.groupBy("region").agg(needed.alias("needed")).where("needed"), "region", "semi")
+
+    def _with_company(self, members: DataFrame) -> DataFrame:
+        """Leave a set out of regions where no other has a size close enough, and count each region's ``members``."""
+        band_width = math.log(100 / self.min_percent) + 1e-6
+        banded = members.withColumn("band", F.floor(F.log("size") / band_width))
+        region = Window.partitionBy("region")
+        bands = banded.groupBy("region", "band").count()
+        bands = bands.withColumn("close", F.sum("count").over(region.orderBy("band").rangeBetween(-1, 1)))
+        peopled = bands.where("close > 1").select("region", "band", F.sum("count").over(region).alias("members"))
+        return skew_join(banded, peopled, ["region", "band"]).select("key", "region", "members")
+
+    def _reached_regions(self, sets: DataFrame) -> DataFrame:
         in_slice = F.filter("shingles", lambda shingle: F.pmod(shingle, F.lit(1000)) < self._probed_per_mille)
-        sliced = sets.select("key", "shingles", self._spare().alias("spare"), in_slice.alias("slice"))
-        probes = sliced.selectExpr("key", "spare", "explode(if(size(slice) > spare, slice, shingles)) AS shingle")
-        spread = probes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("target"))
-        # Shingles that tie on both columns stand together in the order and name the same set, so they count as one.
-        ties = skew_join(probes, spread, "shingle").groupBy("key", "spare", "holders", "target").count()
-        rarer = F.sum("count").over(Window.partitionBy("key").orderBy("holders", "target")) - F.col("count")
-        edges = ties.withColumn("rarer", rarer).where("rarer <= spare").selectExpr("key AS source", "target")
-        return with_component(sets.select("key"), "key", edges).withColumnRenamed("component", "region")
+        sliced = sets.withColumns({"spare": self._spare(), "slice": in_slice})
+        probes = sliced.selectExpr("key", "size", "explode(if(size(slice) > spare, slice, shingles)) AS shingle")
+        holders = probes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("region"))
+        # Shingles that tie on both columns stand together in the order and lead to one region, so they count as one.
+        ties = skew_join(probes, holders, "shingle").groupBy("key", "size", "holders", "region").count()
+        rarer = F.sum("count").over(Window.partitionBy("key").orderBy("holders", "region")) - F.col("count")
+        reached = ties.withColumn("rarer", rarer).where(F.col("rarer") <= self._spare())
+        return reached.select("key", "size", "region").distinct()
 
 
 def _sole_holders(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,7 @@ _WORTHWHILE = 0.6
 _ROUNDING = 1e-9
 _LEAF_PAIRS = 64
 _MATRIX_ROWS, _MATRIX_COLUMNS = 512, 4096
-_SET_COLUMNS = ("key", "size", "weight")
+_SET_COLUMNS = ("key", "size", "weight", "earlier", "shingles")
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,9 @@ class MetricJoin:
     def links(self, sets: DataFrame) -> DataFrame:
         """For rows of ``region``, ``key``, ``size``, ``weight`` and ``shingles``: edges that span the linked sets.
 
-        An edge leads from ``source`` to a ``target`` that links connect it with. The ``links`` of a source's edges add
-        up to the weight of the sets that it is linked to directly.
+        A set may be given in several regions, each time with its ``earlier`` ones, and a pair counts only in the first
+        that it shares. An edge leads from ``source`` to a ``target`` that links connect it with. The ``links`` of a
+        source's edges add up to the weight of the sets that it is linked to directly.
         """
         rows, ready, edges = materialize(sets.withColumn("resident", F.lit(True))), [], []
         while not (crowded := materialize(self._crowded(rows))).isEmpty():
@@ -125,7 +126,7 @@ class MetricJoin:
                 f"explode(sequence(0L, {other}_slices - 1)) AS {other}_slice",
             )
             tile = F.xxhash64("region", "resident_slice", "candidate_slice").alias("region")
-            return placed.select(tile, *_SET_COLUMNS, "shingles", F.lit(True).alias(own), F.lit(False).alias(other))
+            return placed.select(tile, *_SET_COLUMNS, F.lit(True).alias(own), F.lit(False).alias(other))
 
         sides = [side(sliced.where("resident"), "resident", "candidate"), side(sliced, "candidate", "resident")]
         return union_all(sides), reduced.where("settled").selectExpr("key AS source", "pivot AS target", "0L AS links")
@@ -152,19 +153,13 @@ def _worth_splitting(moves: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 class _Region:
-    """The sets of one task. Only shingles that two of them have are kept, since no others can be in an intersection."""
+    """The sets of one task."""
 
     def __init__(self, sets: pa.Table, join: MetricJoin):
         self._join = join
-        self._keys, self._sizes, self._weights = (sets[name].to_numpy() for name in _SET_COLUMNS)
+        self._keys, self._sizes, self._weights = (sets[name].to_numpy() for name in ("key", "size", "weight"))
         self._sides = tuple(np.flatnonzero(sets[name].to_numpy()) for name in ("resident", "candidate"))
-        lists = sets["shingles"].combine_chunks()
-        self._lengths = np.diff(lists.offsets.to_numpy())
-        shingles = Groups(lists.flatten().to_numpy())
-        shared = shingles.sizes[shingles.numbers] > 1
-        self._shingles, self._shingle_count = shingles.numbers[shared], len(shingles.sizes)
-        self._counts = np.bincount(owners_of(self._lengths)[shared], minlength=len(sets))
-        self._starts = offsets_of(self._counts)[:-1]
+        self._shingles, self._earlier_regions = _Overlaps(sets["shingles"]), _Overlaps(sets["earlier"])
 
     def edges(self) -> Columns:
         links, roots = np.zeros(len(self._keys), np.int64), np.arange(len(self._keys))
@@ -172,6 +167,7 @@ class _Region:
             sizes = self._sizes[residents, None] + self._sizes[candidates]
             linked = _linked(sizes, self._differences(residents, candidates), self._join.min_percent)
             linked &= self._keys[residents, None] != self._keys[candidates]
+            linked &= self._earlier_regions.between(residents, candidates) == 0
             links[residents] += linked @ self._weights[candidates]
             left, right = np.nonzero(linked)
             _unite(roots, residents[left], candidates[right])
@@ -205,21 +201,39 @@ class _Region:
         return 2 * differences / (self._sizes[left, None] + self._sizes[right] + differences)
 
     def _differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The sizes of the symmetric differences, from the product of the two sides' incidence matrices."""
+        """The sizes of the symmetric differences."""
+        lengths = self._shingles.lengths
+        return lengths[left, None] + lengths[right] - 2 * self._shingles.between(left, right)
+
+
+class _Overlaps:
+    """Some sets of integers. Only the elements that two of them have are kept, since no others are in an overlap."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        lists = column.combine_chunks()
+        self.lengths = np.diff(lists.offsets.to_numpy())
+        elements = Groups(lists.flatten().to_numpy())
+        shared = elements.sizes[elements.numbers] > 1
+        self._elements, self._element_count = elements.numbers[shared], len(elements.sizes)
+        self._counts = np.bincount(owners_of(self.lengths)[shared], minlength=len(lists))
+        self._starts = offsets_of(self._counts)[:-1]
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The sizes of the intersections, from the product of the two sides' incidence matrices."""
         sides = [self._memberships(left), self._memberships(right)]
-        on_both = np.logical_and(*(np.bincount(shingles, minlength=self._shingle_count) for _, shingles in sides))
-        columns, width = np.where(on_both, np.cumsum(on_both) - 1, -1), on_both.sum()
-        cells = [(rows[on_both[shingles]], columns[shingles[on_both[shingles]]]) for rows, shingles in sides]
+        on_both = np.logical_and(*(np.bincount(elements, minlength=self._element_count) for _, elements in sides))
+        columns, width = np.cumsum(on_both) - 1, on_both.sum()
+        cells = [(rows[on_both[elements]], columns[elements[on_both[elements]]]) for rows, elements in sides]
         common = np.zeros((len(left), len(right)), np.int64)
         for first in range(0, width, _MATRIX_COLUMNS):
             span = range(first, min(first + _MATRIX_COLUMNS, width))
             product = _incidence(*cells[0], len(left), span) @ _incidence(*cells[1], len(right), span).T
             common += product.astype(np.int64)
-        return np.where(left[:, None] == right, 0, self._lengths[left, None] + self._lengths[right] - 2 * common)
+        return np.where(left[:, None] == right, self.lengths[right], common)
 
     def _memberships(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every shingle of some sets, the place of its set among them and its own number."""
-        return owners_of(self._counts[sets]), self._shingles[ranges(self._starts[sets], self._counts[sets])]
+        """For every element of some sets, the place of its set among them and its own number."""
+        return owners_of(self._counts[sets]), self._elements[ranges(self._starts[sets], self._counts[sets])]
 
 
 def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, span: range) -> np.ndarray:
