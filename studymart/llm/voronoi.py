@@ -6,8 +6,9 @@ that resident is at most ``2 * r`` further from this pivot than from its own nea
 pivot within that window. Every set stays resident in one region, and so finds each of its links exactly once.
 
 Regions are split by Spark joins until they fit a task, and inside the task until they are small. Splitting stops paying
-where the sets are all about equally far apart, as in a large family of near copies. Such a region is cut into tiles,
-with each set reduced to its difference from one pivot, which leaves the distances as they are.
+where the sets are all about equally far apart, as in a large family of near copies. There each set is reduced to its
+difference from the family's centre, which leaves the distances as they are. Sets near the centre are linked by the
+triangle inequality without being compared, and the remaining comparisons are cut into tiles.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ _WORTHWHILE = 0.6
 _ROUNDING = 1e-9
 _LEAF_PAIRS = 64
 _MATRIX_ROWS, _MATRIX_COLUMNS = 512, 4096
+_SIDES = ("resident", "candidate")
 _SET_COLUMNS = ("key", "size", "weight", "earlier", "shingles")
 
 
@@ -42,8 +44,8 @@ _SET_COLUMNS = ("key", "size", "weight", "earlier", "shingles")
 class MetricJoin:
     """Links sets whose intersection is at least ``min_percent`` of their union.
 
-    Counting links means comparing all members of a family of near copies. Without ``count_links``, those that link to
-    the family's pivot are known to be connected and are not compared with each other.
+    Without ``count_links``, the members of a family that are known to be connected are not compared with each other,
+    even if it is open whether they are linked directly.
     """
 
     min_percent: int
@@ -70,8 +72,8 @@ class MetricJoin:
             moves = materialize(self._moves(rows, pivots))
             split = materialize(_worth_splitting(moves, crowded))
 
-            tiles, spokes = self._tiles(skew_join(rows, split, "region", "left_anti"), pivots.where("place = 1"))
-            ready.append(tiles)
+            spokes, open_pairs = self._settle(_around_centres(skew_join(rows, split, "region", "left_anti"), pivots))
+            ready.append(self._tiles(open_pairs))
             edges.append(spokes)
             moved = rows.drop("resident").join(skew_join(moves, split, "region", "left_semi"), ["region", "key"])
             rows = materialize(moved.withColumn("region", F.xxhash64("region", "pivot")).drop("pivot"))
@@ -103,24 +105,38 @@ class MetricJoin:
         )
         return measured.where(F.col("excess") <= 2 * self.radius).select("region", "key", "pivot", "resident")
 
-    def _tiles(self, rows: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Regions that each pair some of the residents with some of the candidates, and edges found on the way."""
-        difference = F.expr("array_except(shingles, pivot_shingles) || array_except(pivot_shingles, shingles)")
-        reduced = skew_join(rows, pivots, "region").withColumn("shingles", difference).drop("pivot_shingles")
-        if self.count_links:
-            reduced = reduced.withColumn("settled", F.lit(False))
-        else:
-            settled = _linked(F.col("size") + F.col("pivot_size"), F.size("shingles"), self.min_percent)
-            reduced = reduced.withColumns({"settled": settled, "resident": ~settled})
-        reduced = materialize(reduced)
-
-        loads = reduced.groupBy("region").agg(
-            self._load(F.col("resident")).alias("resident_slices"), self._load(F.lit(True)).alias("candidate_slices")
-        )
-        sliced = skew_join(reduced, loads.where("resident_slices > 0"), "region")
+    def _settle(self, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Edges for the sets of each family's core, and regions that hold all pairs which these leave open.
 
-        def side(members: DataFrame, own: str, other: str) -> DataFrame:
-            placed = members.selectExpr(
+        Sets within half the radius of the centre all link with each other. For mere connection, it is enough that a
+        set's distance and that of the most central set add up to no more than the radius.
+        """
+        safe_radius = self.radius - 2 * _ROUNDING
+        in_clique = (2 * F.col("distance") <= safe_radius) & (F.size("earlier") == 0)
+        summaries = families.groupBy("region").agg(
+            F.min(F.struct("distance", "key")).alias("anchor"), F.sum(F.when(in_clique, F.col("weight"))).alias("total")
+        )
+        near_anchor = F.col("distance") + F.col("anchor.distance") <= safe_radius
+        rows, core = skew_join(families, summaries, "region"), in_clique if self.count_links else near_anchor
+
+        def pairing(name: str, residents: Column, candidates: Column) -> DataFrame:
+            region = F.xxhash64("region", F.lit(name)).alias("region")
+            return rows.select(region, *_SET_COLUMNS, residents.alias("resident"), candidates.alias("candidate"))
+
+        counted = F.col("resident") & F.lit(self.count_links)
+        links = F.when(counted, F.col("total") - F.col("weight")).otherwise(0)
+        spokes = rows.where(core).select("key", "anchor.key", links).toDF("source", "target", "links")
+        if not self.count_links:
+            return spokes, pairing("outer", ~core, F.lit(True))
+        return spokes, pairing("outer", counted & ~core, F.lit(True)).union(pairing("core", counted & core, ~core))
+
+    def _tiles(self, rows: DataFrame) -> DataFrame:
+        """Regions that each pair a slice of the residents with a slice of the candidates."""
+        loads = rows.groupBy("region").agg(*(self._load(F.col(side)).alias(f"{side}_slices") for side in _SIDES))
+        sliced = skew_join(rows, materialize(loads).where("resident_slices > 0 AND candidate_slices > 0"), "region")
+
+        def side(own: str, other: str) -> DataFrame:
+            placed = sliced.where(own).selectExpr(
                 "*",
                 f"pmod(xxhash64(key), {own}_slices) AS {own}_slice",
                 f"explode(sequence(0L, {other}_slices - 1)) AS {other}_slice",
@@ -128,8 +144,7 @@ class MetricJoin:
             tile = F.xxhash64("region", "resident_slice", "candidate_slice").alias("region")
             return placed.select(tile, *_SET_COLUMNS, F.lit(True).alias(own), F.lit(False).alias(other))
 
-        sides = [side(sliced.where("resident"), "resident", "candidate"), side(sliced, "candidate", "resident")]
-        return union_all(sides), reduced.where("settled").selectExpr("key AS source", "pivot AS target", "0L AS links")
+        return side(*_SIDES).unionByName(side(*reversed(_SIDES)))
 
 
 def _linked(sizes, differences, min_percent: int):
@@ -143,7 +158,19 @@ def _pair_count() -> Column:
 
 def _pivots(rows: DataFrame) -> DataFrame:
     drawn = top_per_key(rows.where("resident"), ["region"], [F.xxhash64("region", "key"), "key"], PIVOTS)
-    return drawn.selectExpr("region", "place", "key AS pivot", "size AS pivot_size", "shingles AS pivot_shingles")
+    return drawn.selectExpr("region", "key AS pivot", "size AS pivot_size", "shingles AS pivot_shingles")
+
+
+def _around_centres(rows: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Reduce each set to its difference from the shingles that most pivots have, and add its ``distance``."""
+    voters = pivots.withColumn("voters", F.count("*").over(Window.partitionBy("region")))
+    votes = voters.select("region", "voters", F.explode("pivot_shingles").alias("shingle"))
+    counted = votes.groupBy(votes.columns).count()
+    centres = counted.groupBy("region").agg(F.expr("collect_list(if(2 * count > voters, shingle, NULL)) AS centre"))
+    difference = F.expr("array_except(shingles, centre) || array_except(centre, shingles)")
+    reduced = skew_join(rows, centres, "region").withColumn("shingles", difference)
+    distance = F.expr("2 * size(shingles) / (size + size(centre) + size(shingles))")
+    return materialize(reduced.withColumn("distance", distance).drop("centre"))
 
 
 def _worth_splitting(moves: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -158,7 +185,7 @@ class _Region:
     def __init__(self, sets: pa.Table, join: MetricJoin):
         self._join = join
         self._keys, self._sizes, self._weights = (sets[name].to_numpy() for name in ("key", "size", "weight"))
-        self._sides = tuple(np.flatnonzero(sets[name].to_numpy()) for name in ("resident", "candidate"))
+        self._sides = tuple(np.flatnonzero(sets[name].to_numpy()) for name in _SIDES)
         self._shingles, self._earlier_regions = _Overlaps(sets["shingles"]), _Overlaps(sets["earlier"])
 
     def edges(self) -> Columns:

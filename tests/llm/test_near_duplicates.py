@@ -52,6 +52,12 @@ def test_dropping_keeps_the_first_of_each_group_without_counting_links(spark, fa
     assert values(kept, "doc_id") == sorted({head for _, _, head, _ in brute_force(families)})
 
 
+def test_a_huge_close_family_is_linked_and_counted_without_comparing_its_members(spark):
+    family = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{prose(1, 30)} ', id) AS text")
+    found = near_duplicate_groups(family).groupBy("component_id", "n_links").count()
+    assert values(found) == [(0, 59_999, 60_000)]
+
+
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     letters = "a b c d e f g h i j k l".split()
     more = [(20, "one"), (21, "one two"), (22, "ONE\ntwo"), (23, "two one"), (24, "é"), (25, "É")]
