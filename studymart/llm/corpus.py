@@ -1,10 +1,14 @@
 """A corpus folder: ``documents``, ``labels`` and ``conversations`` as ``<name>.parquet``, each a file or a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.llm.frames import look_up
 from studymart.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -12,6 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path)
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels, or no rows if the folder has none. Then no text is trusted, and only the plain rules apply."""
+    if (Folder(spark, data_dir) / "labels.parquet").exists():
+        return read_table(spark, data_dir, "labels")
+    log.warning("%s has no labels, so documents are judged by length and repetition alone", data_dir)
+    return spark.sql("SELECT 0L AS doc_id, 0 AS quality, 0 AS toxic LIMIT 0")
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls both good and not toxic. A null in a label vouches for nothing."""
     vouched = labels.where("quality = 1 AND toxic = 0").select("doc_id")

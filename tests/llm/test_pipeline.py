@@ -36,13 +36,6 @@ def test_the_decisions_of_every_stage_reach_the_output(spark, tmp_path):
     assert sum(row.source == "b" for row in encoded) in (21, 22)
 
 
-@pytest.fixture(scope="module")
-def unlabelled(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("corpus")
-    frame(spark, [(None, None, None)], LABELS).write.parquet(str(folder / "labels.parquet"))
-    return str(folder)
-
-
 @pytest.mark.parametrize(
     "name, row_count",
     [
@@ -53,9 +46,9 @@ def unlabelled(spark, tmp_path_factory) -> str:
         ("piece_encoding", len(ODD_ROWS)),
     ],
 )
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, unlabelled, name, row_count):
+def test_a_stage_takes_odd_rows_empty_tables_and_a_folder_without_labels(spark, tmp_path, name, row_count):
     stage = dict(corpus_pipeline.STAGES)[name]
-    result = stage(spark, odd_documents(spark), unlabelled)
+    result = stage(spark, odd_documents(spark), str(tmp_path))
     assert len(result.collect()) == row_count
     assert name == "piece_encoding" or result.columns == DOCUMENT_COLUMNS
-    assert stage(spark, documents(spark, []), unlabelled).collect() == []
+    assert stage(spark, documents(spark, []), str(tmp_path)).collect() == []
