@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import stamp_literal
@@ -64,11 +64,10 @@ class UpsertedTable:
         return self._batches.unused_folders(self._in_use() if self.exists() else [])
 
     def _write(self, rows: DataFrame, labels: list[str], notes: dict) -> None:
-        written = Observation()
-        totals = (F.count("*").alias("rows"), F.max(STAMP).alias("newest"))
         with self._batches.new_batch(labels) as batch:
-            batch.write(_ROWS, rows.observe(written, *totals))
-            count, newest = written.get.values()
+            batch.write(_ROWS, rows)
+            # An Observation would spare this scan, but in Spark 4.1 it keeps the session's ML models from serializing.
+            ((count, newest),) = batch.read(_ROWS).selectExpr("count(*)", f"max({STAMP})").collect()
             batch.notes = {**notes, "rows": count, "newest": newest and newest.isoformat()}
 
     def _in_use(self) -> list[Batch]:
