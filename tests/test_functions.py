@@ -97,11 +97,12 @@ def test_activity_is_never_null(check):
     check(is_active(), "overall_status string", cases)
 
 
-def test_json_must_be_exactly_one_value(check):
+def test_json_must_be_exactly_one_value(spark):
     valid = {' {"a": 1}\n': '{"a":1}', "null": "null", '"s"': '"s"', "[1]": "[1]"}
     # Corrupted JSON, made up for the test.
     invalid = dict.fromkeys(["", " ", "{bad", '{"a": 1} x', '{"a": 1}}', "1, 2", "[1]]}", "{'a': 1}", "NaN", None])
-    check(F.to_json(parse_json("text")), "text string", valid | invalid)
+    parsed = parse_json(frame(spark, zip(valid | invalid), "text string"), "text", "value")
+    assert dict(parsed.select("text", F.to_json("value")).collect()) == valid | invalid
 
 
 def test_folding_keeps_letters_and_digits_of_any_script(check):
