@@ -79,7 +79,7 @@ def add_columns(
 def sum_over_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:
-    """The sum of one vector of doubles per partition. At most ``SUM_GROUPS`` vectors leave the executors."""
+    """The sum of one vector of doubles per partition. Only the total leaves the executors."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vector = compute(batches)
@@ -93,5 +93,6 @@ def sum_over_partitions(
             yield {"vector": [total.tobytes()]}
 
     partials = map_batches(rows, partial, "vector binary").withColumn("group", F.spark_partition_id() % SUM_GROUPS)
-    subtotals = map_batches(partials.repartition("group"), subtotal, "vector binary").collect()
-    return sum((np.frombuffer(vector) for (vector,) in subtotals), np.zeros(length))
+    subtotals = map_batches(partials.repartition("group"), subtotal, "vector binary")
+    total = map_batches(subtotals.repartition(1), subtotal, "vector binary").collect()
+    return np.frombuffer(total[0].vector) if total else np.zeros(length)
