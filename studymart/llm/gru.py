@@ -89,7 +89,7 @@ class Network:
         state = np.zeros((self.architecture.hidden_size, len(starts)), self.parameters.dtype)
         while len(starts):
             places = starts + np.arange(window)[:, None]
-            states, _ = self._forward(inputs.take(places, mode="clip"), state)
+            states = self._forward(inputs.take(places, mode="clip"), state)
             inside, going_on = places < ends, starts + window < ends
             yield places[inside], states.transpose(0, 2, 1)[inside], not going_on.any()
             starts, ends, state = starts[going_on] + window, ends[going_on], states[-1][:, going_on]
@@ -122,7 +122,8 @@ class Network:
         """Put the gradient of one window's mean loss into ``gradient``, and return the state after the window."""
         size = self.architecture.hidden_size
         gradient.parameters[:] = 0
-        states, tape = self._forward(inputs, state)
+        tape = []
+        states = self._forward(inputs, state, tape)
         _, errors = self._output(states.transpose(0, 2, 1).reshape(-1, size), targets.ravel(), gradient)
         errors = errors.reshape(*inputs.shape, size).transpose(0, 2, 1)
 
@@ -148,10 +149,10 @@ class Network:
         gradient.parameters /= inputs.size
         return states[-1]
 
-    def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The state after each step, and what backpropagation needs of it. The end symbol clears a lane's state."""
+    def _forward(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
+        """The state after each step. The end symbol clears a lane. A ``tape`` gets what backpropagation needs."""
         size = self.architecture.hidden_size
-        states, tape = np.empty((len(inputs), *state.shape), state.dtype), []
+        states = np.empty((len(inputs), *state.shape), state.dtype)
         continuing = (inputs != self.architecture.end_symbol).astype(state.dtype)
         for embedded, continues, result in zip(self.embedding.take(inputs, axis=0), continuing, states):
             previous = state * continues
@@ -163,8 +164,9 @@ class Network:
             proposal += gates[:size] * recalled
             np.tanh(proposal, out=proposal)
             state = np.add(proposal, gates[size:] * (previous - proposal), out=result)
-            tape.append((embedded, continues, previous, gates, recalled, proposal))
-        return states, tape
+            if tape is not None:
+                tape.append((embedded, continues, previous, gates, recalled, proposal))
+        return states
 
     def _output(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None) -> tuple:
         """The log probability of each target and, given a ``gradient`` to add to, the error of each state."""

@@ -29,6 +29,8 @@ from studymart.sources.scratch import materialize
 # No word is empty, so the empty string can stand for the end of a document.
 END = ""
 _CHUNK_BYTES = 8 << 20
+# Scoring keeps more arrays per token than counting or training does.
+_SCORING_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "n_tokens long, n_known long, log_counts double, score double, rare array<string>"
     rows = wrap(docs, text=F.col("text")).withColumn("row", F.col("row").withField("text", F.lit(False)))
-    scored = add_columns(rows, score, schema, chunk_size=_CHUNK_BYTES).drop("text")
+    scored = add_columns(rows, score, schema, chunk_size=_SCORING_CHUNK_BYTES).drop("text")
     # The numbers are fixed once they are written, so both sides of the join below see the same ones.
     scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
 
@@ -181,7 +183,8 @@ def _vocabulary(counts: DataFrame, openings: pa.Table, settings: ModelSettings)
     group_masses = 1 + np.maximum(group_masses - np.bincount(_groups(words[:own_count], groups), own_masses, groups), 0)
     frequencies = np.concatenate([own_masses, group_masses])
     by_frequency = np.argsort(-frequencies, kind="stable")
-    return Vocabulary(words, word_counts, own_count, np.argsort(by_frequency), group_masses), frequencies[by_frequency]
+    symbols = np.argsort(by_frequency).astype(np.int32)
+    return Vocabulary(words, word_counts, own_count, symbols, group_masses), frequencies[by_frequency]
 
 
 def _train_cycle(

@@ -29,6 +29,9 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
         starts = np.flatnonzero(changes(offsets_of(lengths.fill_null(0).to_numpy())[:-1] // size))
         for start, count in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, count)
+            if size > CHUNK_BYTES:
+                # Arrow would hold on to the memory that it has freed, which numpy cannot use.
+                pa.default_memory_pool().release_unused()
 
 
 def batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
