@@ -34,12 +34,13 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, entries: int | None = None) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Join wide rows to a narrow table, leaving them where they are if the table proves small.
 
-    The table is broadcast if it has at most ``MAX_BROADCAST_ROWS`` fixed-width entries, and otherwise both sides are
-    shuffled. Its rows are counted for this; a table that holds arrays must come with its number of ``entries``.
+    The table has fixed-width columns, or arrays of such. It is broadcast if its rows and array elements together are
+    no more than ``MAX_BROADCAST_ROWS``, and otherwise both sides are shuffled.
     """
-    if (table.count() if entries is None else entries) <= MAX_BROADCAST_ROWS:
+    lengths = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in table.dtypes if kind.startswith("array"))
+    if (table.agg(F.sum(sum(lengths, F.lit(1)))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     return skew_join(rows, table, key, how)

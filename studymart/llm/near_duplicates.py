@@ -68,7 +68,7 @@ def _grouped(docs: DataFrame, shingling: Shingling, join: MetricJoin) -> DataFra
     social = materialize(shingling.without_loners(distinct, texts).select("key", "weight", "earliest.row"))
     shingled = shingling.describe(look_up(texts, social.select("row"), "row", "left_semi"), with_shingles=True)
     sets = materialize(first_per_key(shingled, ["key"], ["row"]).drop("doc_id", "row").join(social.drop("row"), "key"))
-    edges = materialize(join.links(sets.join(shingling.regions(sets), "key")))
+    edges = materialize(join.links(look_up(sets, materialize(shingling.regions(sets)), "key", "inner")))
 
     components = materialize(with_component(distinct, "key", edges))
     heads = components.groupBy("component").agg(F.min("earliest").alias("head"))

@@ -69,8 +69,7 @@ def find_repeats(
     spans = _Search(Parsing(length), _SHARDS_PER_BLOCK * block_count, frequent).spans(blocks.repartition("block"))
 
     findings = materialize(spans.join(copied, "digest", "full"))
-    entries = findings.agg(F.count("*") + F.coalesce(F.sum(F.array_size("spans")), F.lit(0))).first()[0]
-    found = look_up(wrap(docs, **keys), findings, "digest", "left", entries)
+    found = look_up(wrap(docs, **keys), findings, "digest", "left")
     everything = F.array(F.struct(F.lit(0), "n_bytes")).cast(_SPANS)
     own_spans = F.when(F.col("owner") > F.col("first_owner"), everything).otherwise(F.coalesce("spans", F.array()))
     return unwrap(found.withColumn("spans", own_spans), "n_bytes", "spans")
