@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import MAX_BROADCAST_ROWS, skew_join
@@ -34,13 +34,30 @@ def unwrap(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner", entries: int | None = None
+) -> DataFrame:
     """Join wide rows to a narrow table, leaving them where they are if the table proves small.
 
     The table has fixed-width columns, or arrays of such. It is broadcast if its rows and array elements together are
-    no more than ``MAX_BROADCAST_ROWS``, and otherwise both sides are shuffled.
+    no more than ``MAX_BROADCAST_ROWS``, and otherwise both sides are shuffled. They are counted, unless ``entries``
+    bounds their number.
     """
-    lengths = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in table.dtypes if kind.startswith("array"))
-    if (table.agg(F.sum(sum(lengths, F.lit(1)))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+    if entries is None:
+        arrays = (name for name, kind in table.dtypes if kind.startswith("array"))
+        lengths = (F.coalesce(F.array_size(name), F.lit(0)) for name in arrays)
+        entries = table.agg(F.sum(sum(lengths, F.lit(1)))).first()[0] or 0
+    if entries <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
     return skew_join(rows, table, key, how)
+
+
+def with_starts(rows: DataFrame, length: Column, order: Column) -> DataFrame:
+    """Add ``start``, the total ``length`` of the rows before each one, going by ``part`` and within it by ``order``.
+
+    A part is the output of one task, and the one unpartitioned window has a row per part.
+    """
+    parts = rows.groupBy("part").agg(F.sum(length).alias("size"))
+    parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
+    within_part = F.sum(length).over(Window.partitionBy("part").orderBy(order)) - length
+    return rows.join(parts, "part").withColumn("start", F.col("start") + within_part)

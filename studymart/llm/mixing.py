@@ -5,29 +5,30 @@ with unequal inclusion probabilities: documents whose probability reaches 1 are
 their random odds divided by their inclusion odds. The sample's size is fixed at the sum of the probabilities.
 
 No source is ever sorted as a whole. Its ranking values are counted in cells, only the cell that holds the end of the
-sample is ordered, and the resulting cut-off is applied to the documents where they lie.
+sample is ordered, and the resulting cut-off is applied to the documents where they lie. What is known per source stays
+in tables, so sources may be as many as the hosts of a web crawl.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import cycle
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studymart.llm.frames import unwrap, whole_text, wrap
+from studymart.llm.frames import look_up, unwrap, whole_text, with_starts, wrap
+from studymart.operators.rows import union_all
 from studymart.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-# One row per source is collected and broadcast, so their number is checked against this bound.
-MAX_SOURCES = 100_000
 RANKING_CELLS = 1 << 14
 
-Source = str | None
+Weights = Mapping[str | None, float] | DataFrame
+_Join = Callable[..., DataFrame]
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Weights,
     share: float = 1.0,
     max_copies: int = 3,
     length_bias: float = 0.5,
@@ -36,26 +37,30 @@ def mix_sources(
 ) -> DataFrame:
     """Add each document's ``size`` in words, its ``source_size`` and ``target``, and the ``copies`` the mix takes.
 
-    The sources divide ``share`` of all words by ``weights``; see ``capped_targets``. Inclusion probabilities are
-    proportional to ``size ** length_bias``: 0 treats all documents alike, and 1 is sampling proportional to size.
+    The sources divide ``share`` of all words by ``weights``, a mapping or a table of ``source`` and ``weight``; see
+    ``capped_targets``. Inclusion probabilities are proportional to ``size ** length_bias``: 0 treats all documents
+    alike, and 1 is sampling proportional to size.
+
     A fixed number of documents can miss a small source's target widely. If it misses by more than ``tolerance`` of
     the target, the sample is extended or shortened along the same ranking, to within half a document of that margin.
 
     The draw depends only on ``seed``, ``doc_id`` and ``text``, so reruns agree and repeated rows share one fate. A null
-    ``source`` is a source like any other, and one without a weight gets nothing. A null or empty text has size 0
-    and gets only the whole copies. More than ``MAX_SOURCES`` sources raise an error.
+    ``source`` is a source like any other, one without a weight gets nothing, and one with several has the greatest.
+    Sources are told apart by 64-bit hashes. A null or empty text has size 0 and gets only the whole copies.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / float(1 << 52)
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    # Inside an array, a null source joins and groups like any other value.
-    rows = wrap(docs, source=F.array(F.col("source").cast("string")), size=size, uniform=uniform)
+    rows = wrap(docs, source=_source_key(), size=size, uniform=uniform)
     lots = materialize(rows.drop("row"))
+    sources = materialize(_weighted_sources(lots, weights))
+    by_source = partial(look_up, key="source", entries=sources.count())
 
-    quotas = _quotas(lots, weights, share, max_copies)
-    design = materialize(quotas.join(_probability_scales(lots, quotas, length_bias), "source", "left"))
-    cut_offs = _cut_offs(_ranked(lots, design, length_bias).where("ranking IS NOT NULL"), tolerance)
+    quotas = _quotas(capped_targets(sources, share, max_copies))
+    design = materialize(by_source(quotas, _probability_scales(lots, quotas, length_bias, by_source), how="left"))
+    ranked = _ranked(by_source(lots, design), length_bias).where("ranking IS NOT NULL")
+    rules = materialize(by_source(design, _cut_offs(ranked, tolerance, by_source), how="left"))
 
-    decided = _ranked(rows, design, length_bias).join(F.broadcast(cut_offs), "source", "left")
+    decided = _ranked(by_source(rows, rules), length_bias)
     copies = F.expr("whole_copies + if(cell < last_cell OR ranking <= last_ranking, 1, 0)")
     return unwrap(decided.withColumn("copies", copies), "size", "source_size", "target", "copies")
 
@@ -66,49 +71,62 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return unwrap(rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))), "copy")
 
 
-def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
-    """Deal the weights of ``pattern`` out to the sources in turn, in code point order and with null last."""
-    sources = [source for (source,) in _per_source(docs.select(F.col("source").cast("string")).distinct())]
-    return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(pattern)))
-
-
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_copies: int
-) -> dict[Source, float]:
-    """Share ``total`` by weight. A target stops at ``max_copies`` times its size, and the excess is reshared."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must not be negative")
-    targets = dict.fromkeys(sizes, 0.0)
-    weighted = [source for source in sizes if weights.get(source)]
-    weighted.sort(key=lambda source: (sizes[source] / weights[source], source is None, source))
-    weight_left = sum(weights[source] for source in weighted)
-    for source in weighted:
-        fair_share = total * weights[source] / weight_left
-        targets[source] = float(min(fair_share, max_copies * sizes[source]))
-        if targets[source] < fair_share:
-            total, weight_left = total - targets[source], weight_left - weights[source]
-    return targets
+def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Each ``source`` with a ``weight``: those of ``pattern`` in turn, in code point order and with null last."""
+    order = F.col("source").asc_nulls_last()
+    sources = docs.select(F.col("source").cast("string")).distinct().repartitionByRange(order)
+    numbered = with_starts(materialize(sources.withColumn("part", F.spark_partition_id())), F.lit(1), order)
+    turn = (F.col("start") % len(pattern)).cast("int")
+    return numbered.select("source", F.lit([float(weight) for weight in pattern])[turn].alias("weight"))
 
 
-def _per_source(rows: DataFrame) -> list[Row]:
-    collected = rows.limit(MAX_SOURCES + 1).collect()
-    if len(collected) > MAX_SOURCES:
-        raise ValueError(f"A mix may have at most {MAX_SOURCES} sources")
-    return collected
+def capped_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """To rows of ``source_size`` and ``weight``, add each one's ``target``: its part of ``share`` of all sizes.
 
-
-def _quotas(lots: DataFrame, weights: Mapping[Source, float], share: float, max_copies: int) -> DataFrame:
+    A target stops at ``max_copies`` times its size, and the excess is reshared by weight until none is above. Each
+    resharing is one aggregation, which caps all the sources that have reached their limit by then.
+    """
+    cap, weight = max_copies * F.col("source_size"), F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    fair_share, capped_before = F.lit(0.0), -1
+    while True:
+        is_capped = cap <= fair_share
+        totals = sources.agg(
+            F.count_if(weight < 0).alias("negative"),
+            F.count_if(is_capped).alias("capped"),
+            (share * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))).alias("words_left"),
+            # Decimals add up alike in any order, which doubles do not.
+            F.sum(F.when(~is_capped, weight).cast("decimal(38, 18)")).alias("weight_left"),
+        ).first()
+        if totals.negative:
+            raise ValueError("Weights must not be negative")
+        if totals.capped <= capped_before or not totals.weight_left:
+            return sources.withColumn("target", F.least(fair_share, cap.cast("double")))
+        fair_share, capped_before = totals.words_left * weight / float(totals.weight_left), totals.capped
+
+
+def _source_key() -> Column:
+    """A key of fixed width, under which a null source joins and groups like any other."""
+    return F.xxhash64(F.col("source").cast("string"))
+
+
+def _weighted_sources(lots: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = lots.sparkSession.createDataFrame(listed, "source string, weight double")
+    stacked = union_all([lots.select("source", "size"), weights.select(_source_key().alias("source"), "weight")])
+    totals = stacked.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("weight").alias("weight"))
+    return totals.where("source_size IS NOT NULL")
+
+
+def _quotas(targets: DataFrame) -> DataFrame:
     """Each source's target, as ``whole_copies`` of all its documents and the words still ``wanted`` after them."""
-    sizes = {source: size for (source,), size in _per_source(lots.groupBy("source").agg(F.sum("size")))}
-    quotas = []
-    for source, target in capped_targets(sizes, weights, share * sum(sizes.values()), max_copies).items():
-        whole_copies, wanted = divmod(target, max(sizes[source], 1))
-        quotas.append(([source], sizes[source], target, int(whole_copies), wanted))
-    schema = "source array<string>, source_size long, target double, whole_copies int, wanted double"
-    return lots.sparkSession.createDataFrame(quotas, schema).coalesce(1)
+    size = F.greatest("source_size", F.lit(1))
+    wanted = F.col("target") % size
+    whole_copies = F.round((F.col("target") - wanted) / size).cast("int")
+    return targets.select("source", "source_size", "target", whole_copies.alias("whole_copies"), wanted.alias("wanted"))
 
 
-def _probability_scales(lots: DataFrame, quotas: DataFrame, length_bias: float) -> DataFrame:
+def _probability_scales(lots: DataFrame, quotas: DataFrame, length_bias: float, by_source: _Join) -> DataFrame:
     """The ``scale`` at which the probabilities ``min(1, scale * size ** length_bias)`` yield the wanted words.
 
     Supposing that the documents above some size are certain gives a lower bound for it, and the greatest is exact.
@@ -117,20 +135,20 @@ def _probability_scales(lots: DataFrame, quotas: DataFrame, length_bias: float)
     ascending = Window.partitionBy("source").orderBy("size")
     certain_words = F.col("source_size") - F.sum("words").over(ascending)
     bound = (F.col("wanted") - certain_words) / F.sum(F.col("words") * F.pow("size", length_bias)).over(ascending)
-    bounds = by_size.join(F.broadcast(quotas.where("wanted > 0")), "source").withColumn("bound", bound)
+    bounds = by_source(by_size, quotas.where("wanted > 0")).withColumn("bound", bound)
     return bounds.groupBy("source").agg(F.max("bound").alias("scale"))
 
 
-def _ranked(lots: DataFrame, design: DataFrame, length_bias: float) -> DataFrame:
+def _ranked(lots: DataFrame, length_bias: float) -> DataFrame:
     """Add the Pareto ``ranking`` value and its ``cell``: 0 for a certain document, null for one without a chance."""
     unbounded = F.col("scale") * F.pow("size", length_bias)
     probability = F.when((F.col("size") > 0) & (unbounded > 0), F.least(unbounded, F.lit(1.0)))
-    chances = lots.join(F.broadcast(design), "source").withColumn("probability", probability)
+    chances = lots.withColumn("probability", probability)
     ranked = chances.withColumn("ranking", F.expr("uniform / (1 - uniform) * (1 - probability) / probability"))
     return ranked.withColumn("cell", F.floor((1 - 1 / (1 + F.col("ranking"))) * RANKING_CELLS))
 
 
-def _cut_offs(ranked: DataFrame, tolerance: float) -> DataFrame:
+def _cut_offs(ranked: DataFrame, tolerance: float, by_source: _Join) -> DataFrame:
     """For each source, the ``last_cell`` that its sample reaches and the ``last_ranking`` taken from that cell."""
 
     def in_sample(documents: Column, words: Column) -> Column:
@@ -141,7 +159,6 @@ def _cut_offs(ranked: DataFrame, tolerance: float) -> DataFrame:
         return F.sum(column).over(Window.partitionBy("source").orderBy(order)) - F.col(column)
 
     totals = (F.count("*").alias("documents"), F.sum("size").alias("words"))
-    # Decimals add up alike in any order, which doubles do not.
     expected = F.sum(F.col("probability").cast("decimal(18, 15)")).alias("expected")
     cells = ranked.groupBy("source", "target", "wanted", "cell").agg(*totals, expected)
     cells = cells.select(
@@ -155,11 +172,12 @@ def _cut_offs(ranked: DataFrame, tolerance: float) -> DataFrame:
     )
     reached = cells.where(in_sample(F.col("documents_before"), F.col("words_before")))
     last_cells = reached.groupBy("source").agg(F.max_by(F.struct("*"), "cell").alias("last")).select("last.*")
-    last_cells = F.broadcast(materialize(last_cells))
+    last_cells = materialize(last_cells)
 
-    ties = ranked.join(last_cells, ["source", "cell"], "left_semi").groupBy("source", "ranking").agg(*totals)
+    in_last_cell = by_source(ranked, last_cells, key=["source", "cell"], how="left_semi")
+    ties = in_last_cell.groupBy("source", "ranking").agg(*totals)
     midpoints = (
         F.col(f"{total}_before") + sum_before(total, "ranking") + F.col(total) / 2 for total in ("documents", "words")
     )
-    decided = ties.join(last_cells, "source").withColumn("taken", F.when(in_sample(*midpoints), F.col("ranking")))
+    decided = by_source(ties, last_cells).withColumn("taken", F.when(in_sample(*midpoints), F.col("ranking")))
     return decided.groupBy("source").agg(F.max("cell").alias("last_cell"), F.max("taken").alias("last_ranking"))

@@ -20,13 +20,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from studymart.llm.arrays import byte_strings, lists_of, offsets_of
 from studymart.llm.elias_fano import EliasFano
-from studymart.llm.frames import whole_text
+from studymart.llm.frames import whole_text, with_starts
 from studymart.llm.tasks import Columns, chunks, map_batches
 from studymart.llm.vocabularies import LOOKUP_CHUNK_BYTES, WordCache
 from studymart.operators.rows import spread
@@ -71,7 +71,9 @@ def write_token_files(
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = map_batches(ordered, write, "file string, number int, n_documents long, n_tokens long")
-    _with_starts(materialize(shards.withColumn("part", F.spark_partition_id()))).write.parquet((folder / MANIFEST).path)
+    written = materialize(shards.withColumn("part", F.spark_partition_id()))
+    manifest = with_starts(written, F.col("n_tokens"), F.col("number"))
+    manifest.select("file", "start", "n_documents", "n_tokens").write.parquet((folder / MANIFEST).path)
 
 
 def read_token_files(folder: Folder) -> DataFrame:
@@ -194,15 +196,6 @@ def _write_shard(location: str, name: str, doc_ids: pa.Array, ids: tuple[np.ndar
             file.write(content)
 
 
-def _with_starts(shards: DataFrame) -> DataFrame:
-    """Add each shard's position in the stream. The one unpartitioned window has a row per task, not per shard."""
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    within_part = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("n_tokens")
-    start = (F.col("part_start") + within_part).alias("start")
-    return shards.join(parts, "part").select("file", start, "n_documents", "n_tokens")
-
-
 def _documents(shard: TokenShard, shard_start: int) -> Iterator[Columns]:
     doc_ids = shard.doc_ids()
     for first in range(0, len(shard), _DOCUMENTS_PER_READ):

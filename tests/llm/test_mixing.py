@@ -4,20 +4,28 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from studymart.llm import jobs, mixing
+from studymart.llm import frames, jobs, mixing
 from studymart.llm.mixing import capped_targets, mix_sources, repeat_copies, repeating_weights
 from studymart.llm.statements import SOURCE_SIZES_SQL
 from tests.llm.support import ODD_ROWS, assert_agrees_with_sql, documents, odd_documents, words
-from tests.support import bag, values
+from tests.support import bag, frame, values
 
+SOURCES = "source string, source_size long, weight long"
 
-def test_an_excess_is_reshared_until_no_target_is_above_its_cap():
-    sizes = {"tiny": 10, "small": 100, "large": 890, "empty": 0, "unweighted": 5}
-    weights = {"tiny": 5, "small": 2, "large": 1, "empty": 9}
-    targets = capped_targets(sizes, weights, 1000, 3)
+
+def test_an_excess_is_reshared_until_no_target_is_above_its_cap(spark):
+    rows = [("tiny", 10, 5), ("small", 100, 2), ("large", 885, 1), ("empty", 0, 9), ("unweighted", 5, None)]
+    targets = dict(values(capped_targets(frame(spark, rows, SOURCES), 1, 3), "source", "target"))
     assert targets == {"tiny": 30, "small": 300, "large": 670, "empty": 0, "unweighted": 0}
 
 
+def test_a_mix_larger_than_all_caps_stops_at_them_and_negative_weights_are_refused(spark):
+    sources = frame(spark, [("a", 10, 5), ("b", 100, 1), ("c", 7, 0)], SOURCES)
+    assert values(capped_targets(sources, 9, 3), "source", "target") == [("a", 30), ("b", 300), ("c", 0)]
+    with pytest.raises(ValueError, match="negative"):
+        capped_targets(frame(spark, [("a", 10, -1)], SOURCES), 1, 3)
+
+
 def test_the_job_comes_near_every_target(spark, corpus_dir):
     mixed = jobs.source_mix(spark, corpus_dir)
     assert_agrees_with_sql(mixed, SOURCE_SIZES_SQL, corpus_dir)
@@ -53,7 +61,7 @@ def test_the_sample_is_the_fixed_number_of_least_pareto_ranks(spark, monkeypatch
 def test_odd_rows_and_reruns(spark):
     docs = odd_documents(spark, (30, None, None, "wordless"))
     weights = repeating_weights(docs, (5, 2, 1))
-    assert list(weights.items()) == [("a", 5), ("b", 2), ("c", 1), ("wordless", 5), (None, 2)]
+    assert bag(weights.collect()) == bag([("a", 5.0), ("b", 2.0), ("c", 1.0), ("wordless", 5.0), (None, 2.0)])
     mixed = mix_sources(docs, weights)
     rows = mixed.collect()
     assert len(rows) == len(ODD_ROWS) + 1
@@ -64,8 +72,19 @@ def test_odd_rows_and_reruns(spark):
     assert Counter(values(repeat_copies(mixed).where("doc_id IN (4, 6, 30)"), "doc_id")) == {4: 3, 6: 9}
 
 
-def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
-    assert repeat_copies(mix_sources(documents(spark, []), {})).collect() == []
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="at most 2 sources"):
-        repeating_weights(odd_documents(spark), [1])
+def test_sources_too_many_to_broadcast_give_the_same_mix(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(n, "w " * (1 + n % 17), None, f"host{n % 200}" if n % 3 else "hot") for n in range(1500)]
+    docs = documents(spark, rows)
+    weights = repeating_weights(docs, (5, 2, 1))
+    assert values(weights) == [(name, (5, 2, 1)[n % 3]) for n, name in enumerate(sorted({row[3] for row in rows}))]
+    expected = mix_sources(docs, weights).collect()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 2)
+    shuffled = mix_sources(docs, weights)
+    assert bag(shuffled.collect()) == bag(expected)
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_empty_table(spark):
+    nothing = documents(spark, [])
+    assert repeat_copies(mix_sources(nothing, {})).collect() == repeating_weights(nothing, [1]).collect() == []
