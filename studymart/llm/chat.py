@@ -7,10 +7,11 @@ tokens, so no token straddles the edge of a turn's text and the mask covers exac
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from studymart.llm.arrays import ranges
+from studymart.llm.arrays import changes
 from studymart.llm.frames import whole_text
-from studymart.llm.tasks import Columns, chunks, map_batches
+from studymart.llm.tasks import CHUNK_BYTES, Columns, chunks, map_batches
 from studymart.operators.joins import with_keys, without_keys
 from studymart.sources.scratch import materialize
 
@@ -59,8 +60,8 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``formatted``, ``input_ids`` and ``loss_mask``.
 
-    A conversation of up to ``part_chars`` characters is one row, with ``part`` 0. A longer one is spread over many
-    tasks and cut between turns; its rows, in ascending order of ``part``, add up to the encoding of the whole.
+    A conversation of up to ``part_chars`` characters is one row that ``is_whole``, with ``part`` 0. A longer one is
+    spread over many tasks and cut between turns; its rows, in order of ``part``, add up to the encoding of the whole.
 
     A null role or text is empty. Rows are ordered by turn, with null last, then by role and text, and repeated rows
     are all kept. The rows with a null ``conv_id`` form one conversation. Other columns are ignored. The markers get new
@@ -69,56 +70,71 @@ def format_conversations(
     codec, marker_chars = _broadcast_codec(turns, tokenizer_path, template), sum(map(len, template.markers))
     order = ("conv_id", F.col("turn").asc_nulls_last(), "role")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def turn_chars(turn: dict) -> int:
+        return len(turn["role"]) + len(turn["text"]) + marker_chars
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         in_order = (turn for chunk in chunks(batches, "text") for turn in chunk.to_pylist())
         for (conv_id, first_part), own in groupby(in_order, key=itemgetter("conv_id", "first_part")):
-            for part, gathered in enumerate(_cut_between_turns(own, part_chars, marker_chars), first_part):
-                yield _one_row(conv_id=conv_id, part=part, **codec.value.encode(gathered))
+            for part, gathered in enumerate(_gather(own, turn_chars, part_chars), first_part):
+                yield {"conv_id": conv_id, "part": part, **codec.value.encode(gathered)}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _in_batches(examples(batches), lambda example: len(example["formatted"]))
 
-    def encoded(dealt: DataFrame, first_part: Column) -> DataFrame:
+    def encoded(dealt: DataFrame, first_part: Column, is_whole: bool) -> DataFrame:
         ordered = dealt.sortWithinPartitions(*order, "text").withColumn("first_part", first_part)
-        return map_batches(ordered, encode, _EXAMPLES)
+        return map_batches(ordered.drop("turn"), encode, _EXAMPLES).withColumn("is_whole", F.lit(is_whole))
 
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     rows = rows.withColumn("conversation", F.xxhash64("conv_id"))
     chars = F.sum(F.length("role") + F.length("text") + marker_chars).alias("chars")
     endless = materialize(rows.groupBy("conversation").agg(chars).where(F.col("chars") > part_chars).drop("chars"))
-    whole = without_keys(rows, endless).repartition("conv_id")
-    ranged = with_keys(rows, endless).repartitionByRange(*order, F.left("text", F.lit(64)))
-    return encoded(whole, F.lit(0)).union(encoded(ranged, F.spark_partition_id() * F.lit(1 << 32)))
+    whole = without_keys(rows, endless).drop("conversation").repartition("conv_id")
+    ranged = with_keys(rows, endless).drop("conversation").repartitionByRange(*order, F.left("text", F.lit(64)))
+    return encoded(whole, F.lit(0), True).union(encoded(ranged, F.spark_partition_id() * F.lit(1 << 32), False))
 
 
 def read_back(examples: DataFrame, tokenizer_path: Path, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Decode the ids of ``format_conversations`` and sum up each conversation, for comparison with its source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. The tokenizer must be lossless. A digest is sequential, so the parts of a
-    conversation stream through one task, one at a time.
+    cover the unescaped text under the mask. The tokenizer must be lossless. Whole conversations are read where they
+    lie. A digest is sequential, so the parts of any other stream through one task, one at a time.
     """
     codec = _broadcast_codec(examples, tokenizer_path, template)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         parts = (part for chunk in chunks(batches, "input_ids", _TOKENS_PER_CHUNK) for part in _parts(chunk))
-        for conv_id, own in groupby(parts, key=lambda part: part[0]):
-            yield _one_row(conv_id=conv_id, **codec.value.summarise(part[1:] for part in own))
+        for conv_id, own in groupby(parts, key=itemgetter(0)):
+            yield {"conv_id": conv_id, **codec.value.summarise(part[1:] for part in own)}
 
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered.select("conv_id", "input_ids", "loss_mask"), digest, _DIGESTS)
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _in_batches(summaries(batches), itemgetter("formatted_chars"))
 
+    def digested(rows: DataFrame) -> DataFrame:
+        return map_batches(rows.select("conv_id", "input_ids", "loss_mask"), digest, _DIGESTS)
 
-def _one_row(**values) -> Columns:
-    return {name: [value] for name, value in values.items()}
+    reunited = examples.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digested(examples.where("is_whole")).union(digested(reunited))
 
 
-def _cut_between_turns(turns: Iterable[dict], part_chars: int, marker_chars: int) -> Iterator[list[dict]]:
+def _gather(rows: Iterable[dict], chars_of: Callable[[dict], int], most_chars: int) -> Iterator[list[dict]]:
+    """Runs of consecutive rows. Each ends with the row that takes it past ``most_chars``."""
     gathered, chars = [], 0
-    for turn in turns:
-        if chars > part_chars:
+    for row in rows:
+        gathered.append(row)
+        chars += chars_of(row)
+        if chars > most_chars:
             yield gathered
             gathered, chars = [], 0
-        gathered.append(turn)
-        chars += len(turn["role"]) + len(turn["text"]) + marker_chars
-    yield gathered
+    if gathered:
+        yield gathered
+
+
+def _in_batches(rows: Iterable[dict], chars_of: Callable[[dict], int]) -> Iterator[Columns]:
+    for gathered in _gather(rows, chars_of, CHUNK_BYTES):
+        yield {name: [row[name] for row in gathered] for name in gathered[0]}
 
 
 def _parts(chunk: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
@@ -159,13 +175,16 @@ class _Codec:
     def encode(self, turns: list[dict]) -> dict:
         formatted, spans = self._render(turns)
         encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        firsts = np.searchsorted(token_ends, spans[:, 0], side="right")
-        mask = np.zeros(len(token_starts), bool)
-        mask[ranges(firsts, np.searchsorted(token_starts, spans[:, 1]) - firsts)] = True
+        # Listing all offsets would cost half as much as encoding, so the searches ask only for those they probe.
+        tokens, span_of = range(len(encoding)), encoding.token_to_chars
+        mask, beyond = np.zeros(len(tokens), bool), 0
+        for start, end in spans:
+            first = bisect_right(tokens, start, beyond, key=lambda token: span_of(token)[1])
+            beyond = bisect_left(tokens, end, first, key=lambda token: span_of(token)[0])
+            mask[first:beyond] = True
         return {"formatted": formatted, "input_ids": encoding.ids, "loss_mask": mask}
 
-    def _render(self, turns: list[dict]) -> tuple[str, np.ndarray]:
+    def _render(self, turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
         """The text, and the start and end of every learned turn's own text in it."""
         template, pieces, spans, length = self._template, [], [], 0
         for turn in turns:
@@ -175,13 +194,15 @@ class _Codec:
                 spans.append((length + len(head), length + len(head) + len(text)))
             pieces.append(head + text + template.turn_end)
             length += len(pieces[-1])
-        return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
+        return "".join(pieces), spans
 
     def summarise(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> dict:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for ids, mask in parts:
-            formatted, masked = (self._tokenizer.decode(some.tolist(), False) for some in (ids, ids[mask]))
+            edges = np.flatnonzero(changes(mask))
+            stretches = [self._tokenizer.decode(some.tolist(), False) for some in np.split(ids, edges[1:])]
+            formatted, masked = "".join(stretches), "".join(compress(stretches, mask[edges]))
             for role, text in self._turn.findall(formatted):
                 turns.update(_ESCAPED.sub(r"\1", f"{role}\n{text}\n").encode())
                 counts["n_turns"] += 1

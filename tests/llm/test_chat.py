@@ -76,6 +76,19 @@ def test_an_endless_conversation_is_spread_and_its_parts_add_up_to_the_whole(spa
     assert read_back(parts, path).collect() == read_back(whole, path).collect()
 
 
+def test_stored_examples_are_read_back_and_only_cut_conversations_are_shuffled(spark, path, tmp_path):
+    spoken = {1: [("assistant", prose(n, 20)) for n in range(30)], 2: [("user", "a"), ("assistant", "b")]}
+    rows = [(conv_id, number, *turn) for conv_id, turns in spoken.items() for number, turn in enumerate(turns)]
+    format_conversations(frame(spark, rows, TURNS), path, part_chars=500).write.parquet(str(tmp_path / "examples"))
+    stored = spark.read.parquet(str(tmp_path / "examples"))
+    assert values(stored.select("conv_id", "is_whole").distinct()) == [(1, False), (2, True)]
+    digests = read_back(stored, path)
+    plan = digests._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+    assert "NOT is_whole" in plan.partition("RepartitionByExpression")[2]
+    assert values(digests.drop("formatted_chars")) == [summary(conv_id, *turns) for conv_id, turns in spoken.items()]
+
+
 def test_an_empty_table_and_a_template_that_cannot_be_escaped(spark, path):
     nothing = frame(spark, [], TURNS)
     assert read_back(format_conversations(nothing, path), path).collect() == []
