@@ -36,11 +36,10 @@ class UpsertedTable:
         return self._in_use()[-1].notes
 
     def newest_stamp(self) -> datetime | None:
-        """The high-water mark. The markers have it, unless the table was written by a version that did not note it."""
-        if not all("newest" in batch.notes for batch in self._in_use()):
-            return high_water_mark(self.read(), STAMP)
-        stamps = filter(None, (batch.notes["newest"] for batch in self._in_use()))
-        return max(map(datetime.fromisoformat, stamps), default=None)
+        """The high-water mark. Stored rows are scanned for it only until a delta has noted a stamp in its marker."""
+        whole, *deltas = self._in_use()
+        noted = [stamp for delta in deltas if (stamp := delta.notes["newest"])] or [_measures(whole)["newest"]]
+        return max(map(datetime.fromisoformat, filter(None, noted)), default=None)
 
     def read(self) -> DataFrame:
         whole, *deltas = self._in_use()
@@ -51,25 +50,23 @@ class UpsertedTable:
         return upsert(whole.read(_ROWS), latest, self.key, _row_count(deltas))
 
     def replace(self, rows: DataFrame, **notes: str) -> None:
-        self._write(rows, [], notes)
+        with self._batches.new_batch() as batch:
+            batch.write(_ROWS, rows)
+            batch.notes = notes
 
     def upsert(self, delta: DataFrame, **notes: str) -> None:
         """Add rows that have each key once, and are stamped after all stored ones."""
-        self._write(delta, [_DELTA], notes)
         whole, *deltas = self._in_use()
-        if len(deltas) > MAX_DELTAS or _row_count(deltas) > _row_count([whole]):
+        whole_rows = self.notes().get("whole_rows") or _measures(whole)["rows"]
+        with self._batches.new_batch([_DELTA]) as batch:
+            batch.write(_ROWS, delta)
+            batch.notes = {**notes, **_measures(batch), "whole_rows": whole_rows}
+        if len(deltas) >= MAX_DELTAS or _row_count([*deltas, batch]) > whole_rows:
             self.replace(self.read(), **notes)
 
     def unused_folders(self) -> list[str]:
         return self._batches.unused_folders(self._in_use() if self.exists() else [])
 
-    def _write(self, rows: DataFrame, labels: list[str], notes: dict) -> None:
-        with self._batches.new_batch(labels) as batch:
-            batch.write(_ROWS, rows)
-            # An Observation would spare this scan, but in Spark 4.1 it keeps the session's ML models from serializing.
-            ((count, newest),) = batch.read(_ROWS).selectExpr("count(*)", f"max({STAMP})").collect()
-            batch.notes = {**notes, "rows": count, "newest": newest and newest.isoformat()}
-
     def _in_use(self) -> list[Batch]:
         batches = self._batches.published()
         if not batches:
@@ -77,8 +74,17 @@ class UpsertedTable:
         return batches[max(index for index, batch in enumerate(batches) if _DELTA not in batch.labels) :]
 
 
-def _row_count(batches: list[Batch]) -> int:
-    return sum(batch.notes.get("rows", 0) for batch in batches)
+def _measures(batch: Batch) -> dict:
+    """The batch's notes, with its number of ``rows`` and ``newest`` stamp. Those are read when first asked for."""
+    if "rows" not in batch.notes:
+        # An Observation would spare this scan, but in Spark 4.1 it keeps the session's ML models from serializing.
+        ((count, newest),) = batch.read(_ROWS).selectExpr("count(*)", f"max({STAMP})").collect()
+        batch.notes |= {"rows": count, "newest": newest and newest.isoformat()}
+    return batch.notes
+
+
+def _row_count(deltas: list[Batch]) -> int:
+    return sum(delta.notes["rows"] for delta in deltas)
 
 
 def refresh_fact(fact: UpsertedTable, staged: DataFrame) -> DataFrame:

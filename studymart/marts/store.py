@@ -87,10 +87,12 @@ class Marts:
         mode: Refresh = Refresh.STANDARD,
     ) -> None:
         """Refresh the marts of ``tables`` side by side, then add the run date's snapshot if it is due."""
-        for_each(self._root.spark, tables, lambda table: self.refresh_one(staging, table, run_time, mode))
+        results = for_each(self._root.spark, tables, lambda table: self.refresh_one(staging, table, run_time, mode))
         if self.snapshots.admits(run_time.date()):
-            facts = {link: self.read(link.mart) for link in LINKS}
-            self.snapshots.append(take_snapshot(self.read(STUDIES.mart), facts, run_time), [run_time.date()])
+            marts = {table: self.read(table.mart) for table in SNAPSHOT_SOURCES if table not in tables}
+            marts.update(zip(tables, results))
+            snapshot = take_snapshot(marts[STUDIES], {link: marts[link] for link in LINKS}, run_time)
+            self.snapshots.append(snapshot, [run_time.date()])
         log.info("Refreshed %d marts as of %s", len(tables), run_time)
 
     def keep_monthly_snapshot(self) -> None:

@@ -36,6 +36,18 @@ class TestFacts:
         assert spark.read.parquet(*set(fact.inputFiles()) - stored).count() == 1
         assert "hashpartitioning" not in plan(fact)
 
+    def test_after_one_delta_the_markers_spare_an_upsert_any_scan_of_the_stored_rows(self, refresh):
+        stored = refresh(*((key, "s", "old", JUNE) for key in "abc")).inputFiles()
+        refresh(("b", "s", "new", JULY))
+        contents = {path: path.read_bytes() for path in (Path(name.removeprefix("file://")) for name in stored)}
+        for path in contents:
+            path.write_bytes(b"unreadable")  # made-up corruption, on which any scan would fail
+        fact = refresh(("a", "s", "late", JUNE), ("c", "s", "newer", AUGUST))
+        for path, content in contents.items():
+            path.write_bytes(content)
+        assert len({Path(name).parent for name in fact.inputFiles()}) == 3
+        assert values(refresh(), STUDY_SITES.key, "site_key") == [("a", "old"), ("b", "new"), ("c", "newer")]
+
     def test_deltas_are_consolidated_when_they_get_many_or_large(self, fact, refresh, monkeypatch):
         monkeypatch.setattr(facts_module, "MAX_DELTAS", 2)
         loads = ["abcd", "a", "ae", "e", "uvwxyz"]
