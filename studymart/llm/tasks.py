@@ -1,5 +1,6 @@
 """Running array code in Spark tasks, on slices of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -15,8 +16,8 @@ from studymart.llm.frames import other_names
 from studymart.sources.executors import ship_library
 
 CHUNK_BYTES = 1 << 20
-# Partial sums are first added up in this many groups, so that no task receives a vector from every other.
-SUM_GROUPS = 32
+# Partial sums are added up in a tree, each level of which has this many times fewer tasks than the one before.
+SUM_FAN_IN = 32
 
 Columns = Mapping[str, object]
 
@@ -82,7 +83,10 @@ def add_columns(
 def sum_over_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:
-    """The sum of one vector of doubles per partition. Only the total leaves the executors."""
+    """The sum of one vector of doubles per partition. Only the total leaves the executors.
+
+    The tree of additions grows wider and deeper with the session's shuffle partitions.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vector = compute(batches)
@@ -95,7 +99,10 @@ def sum_over_partitions(
         if total.any():
             yield {"vector": [total.tobytes()]}
 
-    partials = map_batches(rows, partial, "vector binary").withColumn("group", F.spark_partition_id() % SUM_GROUPS)
-    subtotals = map_batches(partials.repartition("group"), subtotal, "vector binary")
-    total = map_batches(subtotals.repartition(1), subtotal, "vector binary").collect()
+    sums = map_batches(rows, partial, "vector binary")
+    groups = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // SUM_FAN_IN, SUM_FAN_IN)
+    while groups > 1:
+        dealt = sums.withColumn("group", F.spark_partition_id() % groups).repartition("group")
+        sums, groups = map_batches(dealt, subtotal, "vector binary"), math.ceil(groups / SUM_FAN_IN)
+    total = map_batches(sums.repartition(1), subtotal, "vector binary").collect()
     return np.frombuffer(total[0].vector) if total else np.zeros(length)
