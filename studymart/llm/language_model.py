@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.arrays import Texts, lists_of, offsets_of
@@ -28,6 +28,8 @@ from studymart.sources.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a document.
 END = ""
+# A longer token is never broadcast, however frequent, which bounds the vocabulary in bytes as well as in words.
+MAX_BROADCAST_TOKEN_BYTES = 64
 _CHUNK_BYTES = 8 << 20
 # Scoring keeps more arrays per token than counting or training does.
 _SCORING_CHUNK_BYTES = 6 << 20
@@ -35,7 +37,7 @@ _SCORING_CHUNK_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``broadcast_words`` bounds the counts that are sent to every task. Those of rarer tokens are found by a join."""
+    """``broadcast_words`` bounds the counts that are sent to every task. Those of other tokens are found by a join."""
 
     hidden_size: int = 16
     network_words: int = 4096
@@ -123,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # The numbers are fixed once they are written, so both sides of the join below see the same ones.
     scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
 
-    rare_counts = model.counts.where(F.col("count") <= int(model.vocabulary.counts[-1]))
+    rare_counts = model.counts.where((F.col("count") <= int(model.vocabulary.counts[-1])) | _is_long())
     found = skew_join(scored.select("number", F.explode("rare").alias("token")), rare_counts, "token")
     sums = found.groupBy("number").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     log_total = float(np.log10(model.token_count + model.distinct_count + 1))
@@ -156,6 +158,10 @@ class _Tokens:
         return np.add.reduceat(values[self.numbers], self.offsets[:-1])
 
 
+def _is_long() -> Column:
+    return F.octet_length("token") > MAX_BROADCAST_TOKEN_BYTES
+
+
 def _groups(tokens: pa.Array | pa.ChunkedArray, count: int) -> np.ndarray:
     texts = Texts(tokens)
     starts = texts.offsets[:-1]
@@ -171,7 +177,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _vocabulary(counts: DataFrame, openings: pa.Table, settings: ModelSettings) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, whose first word is the end token, and the add-one frequency of each symbol."""
     order = (F.col("token") != END, F.col("count").desc(), "token")
-    top = counts.orderBy(*order).limit(max(settings.broadcast_words, settings.network_words)).toArrow()
+    most_words = max(settings.broadcast_words, settings.network_words)
+    top = counts.where(~_is_long()).orderBy(*order).limit(most_words).toArrow()
     if not len(top):
         top = pa.table({"token": [END], "count": [0]})
     words, word_counts = top["token"].cast(pa.string()).combine_chunks(), top["count"].to_numpy()

@@ -83,6 +83,14 @@ def test_odd_rows_get_exact_counts_also_for_tokens_that_are_not_broadcast(spark)
         assert -math.inf < row.score < 0
 
 
+def test_a_long_token_is_never_broadcast_but_is_counted_exactly(spark):
+    long = "x" * 1000
+    model = fit_language_model(documents(spark, [(1, f"{long} {long} {long} short")]), SMALL)
+    assert model.vocabulary.words.to_pylist() == ["", "short"]
+    (row,) = score_documents(documents(spark, [(2, long)]), model).collect()
+    assert (row.n_known, row.base_score) == (2, pytest.approx(math.log10(4 / 9 * 2 / 9)))
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).collect() == []
