@@ -147,13 +147,18 @@ class Shingling:
         return skew_join(banded, peopled, ["region", "band"]).select("key", "region", "members")
 
     def _reached_regions(self, sets: DataFrame) -> DataFrame:
-        in_slice = F.filter("shingles", lambda shingle: F.pmod(shingle, F.lit(1000)) < self._probed_per_mille)
-        sliced = sets.withColumns({"spare": self._spare(), "slice": in_slice})
+        def in_slice(shingle: Column) -> Column:
+            return F.pmod(shingle, F.lit(1000)) < self._probed_per_mille
+
+        sliced = sets.withColumns({"spare": self._spare(), "slice": F.filter("shingles", in_slice)})
         probes = sliced.selectExpr("key", "size", "explode(if(size(slice) > spare, slice, shingles)) AS shingle")
         holders = probes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("region"))
-        # Shingles that tie on both columns stand together in the order and lead to one region, so they count as one.
-        ties = skew_join(probes, holders, "shingle").groupBy("key", "size", "holders", "region").count()
-        rarer = F.sum("count").over(Window.partitionBy("key").orderBy("holders", "region")) - F.col("count")
+        counted = skew_join(probes, holders, "shingle").withColumn("outside_slice", ~in_slice(F.col("shingle")))
+        # The slice comes first, so that sets which probe only it and sets which probe everything share one order.
+        order = ("outside_slice", "holders", "region")
+        # Shingles that tie on all three stand together in the order and lead to one region, so they count as one.
+        ties = counted.groupBy("key", "size", *order).count()
+        rarer = F.sum("count").over(Window.partitionBy("key").orderBy(*order)) - F.col("count")
         reached = ties.withColumn("rarer", rarer).where(F.col("rarer") <= self._spare())
         return reached.select("key", "size", "region").distinct()
 

@@ -23,6 +23,12 @@ def brute_force(rows, width: int = 5, min_percent: int = 80) -> list[tuple]:
     return list(zip((row[0] for row in rows), map(len, sets), heads, links))
 
 
+def short_pairs(count: int, fewest_words: int, most_words: int) -> list[list[tuple]]:
+    """Pairs of a text and the same with one more word. Different pairs are unrelated, so each can be judged alone."""
+    texts = (prose(seed, fewest_words + seed % (most_words - fewest_words + 1)) for seed in range(count))
+    return [[(2 * n, text), (2 * n + 1, f"{text} more")] for n, text in enumerate(texts)]
+
+
 @pytest.fixture(scope="module")
 def families() -> list[tuple]:
     """A long drifting chain, which pivots can split, and two families around one text each, which they cannot."""
@@ -52,6 +58,12 @@ def test_dropping_keeps_the_first_of_each_group_without_counting_links(spark, fa
     assert values(kept, "doc_id") == sorted({head for _, _, head, _ in brute_force(families)})
 
 
+def test_short_copies_link_though_only_one_has_enough_shingles_in_the_probed_slice(spark):
+    pairs = short_pairs(4000, 11, 50)
+    found = near_duplicate_groups(documents(spark, [row for pair in pairs for row in pair]), 3, 90)
+    assert bag(found.collect()) == bag(row for pair in pairs for row in brute_force(pair, 3, 90))
+
+
 def test_a_huge_close_family_is_linked_and_counted_without_comparing_its_members(spark):
     family = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{prose(1, 30)} ', id) AS text")
     found = near_duplicate_groups(family).groupBy("component_id", "n_links").count()
