@@ -64,6 +64,12 @@ def test_short_copies_link_though_only_one_has_enough_shingles_in_the_probed_sli
     assert bag(found.collect()) == bag(row for pair in pairs for row in brute_force(pair, 3, 90))
 
 
+def test_dropping_keeps_one_of_every_pair_of_short_copies(spark):
+    pairs = short_pairs(6000, 20, 35)
+    kept = drop_near_duplicates(documents(spark, [row for pair in pairs for row in pair]), 5, 80)
+    assert values(kept, "doc_id") == sorted({head for pair in pairs for _, _, head, _ in brute_force(pair, 5, 80)})
+
+
 def test_a_huge_close_family_is_linked_and_counted_without_comparing_its_members(spark):
     family = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{prose(1, 30)} ', id) AS text")
     found = near_duplicate_groups(family).groupBy("component_id", "n_links").count()
