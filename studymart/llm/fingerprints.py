@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.arrays import mix, offsets_of
+from studymart.llm.edits import code_points, edits_between
 from studymart.llm.frames import whole_text
 from studymart.llm.tasks import Columns, add_columns
 from studymart.operators.joins import skew_join
 from studymart.operators.rows import first_per_key
 from studymart.sources.scratch import materialize
 
+# A search allows the larger of the two. Replacing one word in 45 brings five-word shingles down to a similarity of 80%.
 MAX_EDITS = 16
+MAX_EDIT_PERCENT = 2.5
 # The longest text of a chunk sets its number of steps, so large chunks spread that cost.
 _CHUNK_BYTES = 8 << 20
 _COIN_PERIOD = 4093
@@ -56,12 +59,10 @@ class EditEmbedding:
         starts = range(1, self.size + 1, self.band_size)
         return F.array(*(F.xxhash64(F.lit(start), F.substring(fingerprint, start, self.band_size)) for start in starts))
 
-    def verified_edits(
-        self, left: tuple[Column, Column], right: tuple[Column, Column], max_edits: int = MAX_EDITS
-    ) -> Column:
-        """The edit distance of two texts, each given with its fingerprint. Null if too large or no band agrees."""
+    def verified_edits(self, left: tuple[Column, Column], right: tuple[Column, Column]) -> Column:
+        """The edit distance, however large, of two texts, each given with its fingerprint. Null if no band agrees."""
         candidates = F.arrays_overlap(self.bands(left[1]), self.bands(right[1]))
-        return F.when(candidates, F.nullif(F.levenshtein(left[0], right[0], max_edits), F.lit(-1)))
+        return edits_between(F.when(candidates, left[0]), F.when(candidates, right[0]))
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         """One row of bytes per text. All walks of all texts advance together, one step at a time."""
@@ -131,18 +132,26 @@ def add_fingerprints(
 
 
 def find_edited_copies(
-    queries: DataFrame, docs: DataFrame, max_edits: int = MAX_EDITS, embedding: EditEmbedding = EditEmbedding()
+    queries: DataFrame,
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    embedding: EditEmbedding = EditEmbedding(),
+    max_percent: float = MAX_EDIT_PERCENT,
 ) -> DataFrame:
-    """Search ``docs`` for texts within ``max_edits`` of each query: rows of ``query_id``, ``doc_id`` and ``edits``.
+    """Search ``docs`` for edited copies of each query: rows of ``query_id``, ``doc_id`` and ``edits``.
+
+    A pair may be ``max_percent`` of its longer text apart, or ``max_edits`` if that is more.
 
     Every pair that shares a band is verified, once per pair of distinct texts, so no result is false. A true pair is
     missed only if no band agrees, which gets likelier with more edits. Null texts are empty and match each other.
     """
     query_ids, query_texts, query_bands = _index(queries, "query", embedding)
     doc_ids, doc_texts, doc_bands = _index(docs, "doc", embedding)
-    collisions = skew_join(doc_bands, query_bands, "band").where(f"abs(query_length - doc_length) <= {max_edits}")
-    candidates = skew_join(collisions.select("query", "doc").distinct(), query_texts, "query")
-    edits = F.levenshtein("query_text", "doc_text", max_edits).alias("edits")
+    share = F.greatest("query_length", "doc_length").cast("double") * max_percent / 100
+    budget = F.greatest(share.cast("int"), F.lit(max_edits))
+    collisions = skew_join(doc_bands, query_bands, "band").where(F.expr("abs(query_length - doc_length)") <= budget)
+    candidates = skew_join(collisions.select("query", "doc", budget.alias("budget")).distinct(), query_texts, "query")
+    edits = F.expr("levenshtein(query_text, doc_text, budget) AS edits")
     verified = materialize(skew_join(candidates, doc_texts, "doc").select("query", "doc", edits)).where("edits >= 0")
     return skew_join(skew_join(verified, query_ids, "query"), doc_ids, "doc").select("query_id", "doc_id", "edits")
 
@@ -161,7 +170,7 @@ def _index(docs: DataFrame, side: str, embedding: EditEmbedding) -> tuple[DataFr
 
 def _symbols(text: str) -> np.ndarray:
     """One byte per character: ASCII as it is, and any other hashed into the upper half."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    points = code_points(text)
     symbols, wide = points.astype(np.uint8), np.flatnonzero(points >= 0x80)
     symbols[wide] = mix(points[wide]).astype(np.uint8) | 0x80
     return symbols

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from studymart.llm.edits import edits_between
 from studymart.llm.fingerprints import EditEmbedding, add_fingerprints, find_edited_copies
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import frame, values
@@ -66,6 +67,32 @@ def test_pairs_in_one_row_are_banded_and_verified(spark):
     assert values(printed.select("pair", edits, likeness)) == [(1, 0, 1), (2, 2, 1), (3, None, 0)]
 
 
+def test_the_search_allows_a_long_text_more_edits_than_a_short_one(spark):
+    long, short = prose(1, 2000)[:8000], prose(2, 100)[:400]
+    # Made-up corruption, right at each text's budget and one edit beyond it.
+    changes = [(long, 200), (long, 201), (short, 16), (short, 17)]
+    copies = [(count, text[:-count] + "#" * count) for text, count in changes] + [(150, long[:-150])]
+    found = find_edited_copies(documents(spark, [(1, long), (2, short)]), documents(spark, copies))
+    assert values(found) == [(1, 150, 150), (1, 200, 200), (2, 16, 16)]
+
+
+def test_a_pair_that_shares_a_band_gets_its_distance_however_large(spark):
+    text = prose(1, 2000)
+    # Made-up corruption of the text's end.
+    rows = [(count, text, text[:-count] + "#" * count) for count in (17, 1500)]
+    printed = add_fingerprints(frame(spark, rows, "changed int, a string, b string"), {"a": "of_a", "b": "of_b"})
+    edits = EMBEDDING.verified_edits((F.col("a"), F.col("of_a")), (F.col("b"), F.col("of_b")))
+    assert dict(printed.select("changed", edits).collect()) == {17: 17, 1500: 1500}
+
+
+def test_bit_vectors_give_the_distance_of_the_full_table(spark):
+    draw = random.Random(0)
+    texts = [None, "", *("".join(draw.choices("ab é漢\U0001f600", k=draw.randrange(1, 4 * n))) for n in range(1, 50))]
+    pairs = frame(spark, [(left, right) for left in texts for right in texts], "a string, b string")
+    found = pairs.select(edits_between(F.col("a"), F.col("b")), F.levenshtein("a", "b")).collect()
+    assert [ours for ours, _ in found] == [expected for _, expected in found]
+
+
 def test_odd_rows_get_the_fingerprint_of_their_text_alone(spark):
     rows = add_fingerprints(odd_documents(spark)).collect()
     prints = {(row.text or "", bytes(row.fingerprint)) for row in rows}
