@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.llm.corpus import DOCUMENT_COLUMNS, read_labels, read_table, trusted_documents
+from studymart.llm.corpus import DOCUMENT_COLUMNS, quality_target, read_labels, read_table
 from studymart.llm.jobs import PIECE_MODEL, WEIGHT_PATTERN
 from studymart.llm.mixing import mix_sources, repeat_copies, repeating_weights
 from studymart.llm.near_duplicates import drop_near_duplicates
@@ -26,7 +26,7 @@ from studymart.sources.scratch import materialize
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them all with a null or empty text."""
     docs = docs.select(DOCUMENT_COLUMNS)
-    log_ratios = fit_log_ratios(trusted_documents(docs, read_labels(spark, sf_dir)), docs)
+    log_ratios = fit_log_ratios(quality_target(docs, read_labels(spark, sf_dir)), docs)
     return judge_quality(docs, log_ratios).where("kept").select(DOCUMENT_COLUMNS)
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.llm.frames import look_up
+from studymart.llm.quality import tidy_documents
 from studymart.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -17,10 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels, or no rows if the folder has none. Then no text is trusted, and only the plain rules apply."""
+    """The labels, or no rows if the folder has none."""
     if (Folder(spark, data_dir) / "labels.parquet").exists():
         return read_table(spark, data_dir, "labels")
-    log.warning("%s has no labels, so documents are judged by length and repetition alone", data_dir)
     return spark.sql("SELECT 0L AS doc_id, 0 AS quality, 0 AS toxic LIMIT 0")
 
 
@@ -28,3 +28,15 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls both good and not toxic. A null in a label vouches for nothing."""
     vouched = labels.where("quality = 1 AND toxic = 0").select("doc_id")
     return look_up(docs.select("doc_id", "text"), vouched, "doc_id", "left_semi")
+
+
+def quality_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that good text should read like: the trusted ones, or the tidy ones if no label vouches for any.
+
+    With an empty target every likelihood ratio would be 1, and no text would be rejected for how it reads.
+    """
+    trusted = trusted_documents(docs, labels)
+    if not trusted.isEmpty():
+        return trusted
+    log.warning("No label vouches for any document, so those that pass the plain rules with few symbols are the target")
+    return tidy_documents(docs)

@@ -7,7 +7,7 @@ and digest, so that two runs can be compared without moving the corpus.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.llm.corpus import read_labels, read_table, trusted_documents
+from studymart.llm.corpus import quality_target, read_labels, read_table
 from studymart.llm.language_model import fit_language_model, score_documents
 from studymart.llm.license_templates import BASE_MENTIONS
 from studymart.llm.licenses import scan_licenses
@@ -103,7 +103,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and decide whether to keep it. The labels tell which documents are the trusted target."""
+    """Measure every document and decide whether to keep it. The labels, if any, tell which documents to trust."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = trusted_documents(docs, read_labels(spark, data_dir))
+    trusted = quality_target(docs, read_labels(spark, data_dir))
     return judge_quality(docs, fit_log_ratios(trusted, docs)).select("doc_id", *VERDICT_COLUMNS)

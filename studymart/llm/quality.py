@@ -25,6 +25,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
+# Symbols per hundred words in a tidy text, the bound of Rae et al., "Scaling language models" (2021).
+MAX_SYMBOL_PERCENT = 10
 
 _SYMBOL_BYTES = bytes(byte in SYMBOLS for byte in range(256))
 _LINE_BYTES = bytes(byte != ord("\n") for byte in range(256))
@@ -77,6 +79,12 @@ def judge_quality(
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
 
 
+def tidy_documents(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents that pass the plain rules and have few symbols for their words."""
+    judged = judge_quality(docs.select("doc_id", "text"), np.zeros(1))
+    return judged.where(f"kept AND 100 * n_symbols <= {MAX_SYMBOL_PERCENT} * n_words").select("doc_id", "text")
+
+
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(buckets, np.int64)

@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
+import corpus_pipeline
 from studymart.llm import jobs
 from studymart.llm.corpus import trusted_documents
 from studymart.llm.quality import fit_log_ratios, judge_quality
@@ -38,6 +40,21 @@ def test_documents_whose_labels_were_held_out_are_judged_right(spark, corpus_dir
     assert np.mean(kept[0]) < 0.15
 
 
+@pytest.mark.parametrize("given", [None, [(-1, 1, 0)]], ids=["no labels", "labels of other documents"])
+def test_junk_is_rejected_though_no_label_vouches_for_a_document(spark, corpus_dir, tmp_path, given):
+    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    if given:
+        frame(spark, given, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    judged = jobs.quality_verdicts(spark, str(tmp_path)).where("NOT base_failed").collect()
+    kept = {quality: [row.kept for row in judged if labels.get(row.doc_id) == quality] for quality in (0, 1)}
+    assert np.mean(kept[1]) > 0.99
+    assert np.mean(kept[0]) < 0.15
+    staged = corpus_pipeline.keep_sound_documents(spark, docs, str(tmp_path))
+    assert values(staged, "doc_id") == sorted(row.doc_id for row in judged if row.kept)
+
+
 def test_odd_rows_and_the_edges_of_the_rules(spark):
     eight = prose(1, 8)
     texts = [prose(2, 19), prose(2, 20), "a " * 8, "a " * 9, eight, f"{eight} {eight.upper()}", "a\n \na\r\n \n\na\na"]
