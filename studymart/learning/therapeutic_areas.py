@@ -1,26 +1,23 @@
 """Grouping conditions into therapeutic areas by the company they keep, without looking at their names.
 
-Every condition and intervention starts with a random vector, and repeatedly takes the mean of the others in its
-studies (Chen et al., "Fast and accurate network embeddings via very sparse random projection", 2019). Conditions
-that share studies, or are treated with the same interventions, end up pointing the same way, and k-means groups them.
-Vectors are summed per study and handed back, so the members of a study are never paired with each other.
+Conditions that share studies, or are treated with the same interventions, get vectors that point the same way, and
+k-means groups them.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studymart.learning.embedding import embed
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
 # About as many as the top level of a medical classification has.
 AREA_COUNT = 25
 
-_DIMENSIONS = 48
-_SMOOTHING_STEPS = 5
 _VECTORS_PER_PARTITION = 250_000
 
 
@@ -39,8 +36,9 @@ def therapeutic_areas(
     )
     volumes = members.groupBy("item").agg(F.count("*").alias("studies"))
     known = conditions.selectExpr("concat('c', condition_key) AS item", "condition_key", "condition_name")
+    vectors = embed(members).where(F.col("item").startswith("c"))
     is_placed = F.isnotnull("vector")
-    described = materialize(known.join(volumes, "item", "left").fillna(0).join(_embed(members), "item", "left"))
+    described = materialize(known.join(volumes, "item", "left").fillna(0).join(vectors, "item", "left"))
 
     placed_count = described.where(is_placed).count()
     # K-means draws its first centres by position, so the rows get a layout that depends only on their keys.
@@ -61,32 +59,6 @@ def therapeutic_areas(
     )
 
 
-def _embed(members: DataFrame) -> DataFrame:
-    """A vector for each item that shares a study with another."""
-    sizes = members.groupBy("study_key").count().where("count > 1")
-    shared = skew_join(members, sizes, "study_key").selectExpr(
-        "item", "concat('s', study_key) AS context", "1 / (count - 1) AS part"
-    )
-    totals = shared.groupBy("item").agg(F.count("*").alias("contexts"), F.avg("part").alias("own_part"))
-    # A study's sum includes the item itself. A context that holds only the item takes that much out again.
-    weights = materialize(
-        skew_join(shared, totals, "item")
-        .selectExpr("item", "context", "part / contexts AS weight")
-        .union(totals.selectExpr("item", "item", "-own_part"))
-    )
-    sums, means = _vector("sum(get(vector, {}))"), _vector("sum(weight * get(vector, {}))")
-    vectors = weights.where("item = context").select("item", _vector("if(xxhash64(item, {}) < 0, -1D, 1D)"))
-    for _ in range(_SMOOTHING_STEPS):
-        contexts = skew_join(weights, vectors, "item").groupBy("context").agg(sums)
-        vectors = materialize(skew_join(weights, contexts, "context").groupBy("item").agg(means))
-    return vectors
-
-
-def _vector(component: str) -> Column:
-    """The column ``vector``, from an expression in which ``{}`` stands for the dimension."""
-    return F.expr(f"array({', '.join(map(component.format, range(_DIMENSIONS)))}) AS vector")
-
-
 def _cluster(vectors: DataFrame, count: int) -> DataFrame:
     """Add a ``cluster`` by direction, after taking out the mean that smoothing pulls all vectors towards."""
     if count < 2:

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from pathlib import Path
 
@@ -121,6 +121,31 @@ def plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def bytes_moved(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
+    """The bytes that tasks shuffle, spill and write during ``work``, from an event log kept in an empty folder."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (log_folder / "events").open(encoding="utf-8") as lines:
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in tasks
+    )
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

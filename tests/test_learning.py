@@ -5,10 +5,12 @@ import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from studymart.learning import jobs
+from studymart.learning.embedding import DIMENSIONS, MAX_GROUP_LINKS, SMOOTHING_STEPS, embed
 from studymart.learning.intervention_types import propose_types
 from studymart.learning.outcomes import duration_estimates, early_stop_risks, study_context
 from studymart.learning.site_choices import suggest_sites
@@ -26,7 +28,7 @@ from studymart.model.tables import (
     STUDY_SPONSORS,
 )
 from tests import brute_force
-from tests.support import links, staged, values
+from tests.support import bytes_moved, frame, links, staged, values
 
 
 @pytest.fixture
@@ -171,3 +173,44 @@ class TestTherapeuticAreas:
         volumes = Counter(area for areas in areas_of_study.values() for area in areas)
         by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
         assert agreement > 5 * by_chance
+
+    def test_less_than_one_vector_is_moved_per_link_and_step(self, spark, configure, tmp_path):
+        configure(
+            {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        )
+        draw = random.Random(7)
+        areas = [[f"{area}-{number}" for number in range(8)] for area in range(40)]
+        studied, tested = [], []
+        for study in map(str, range(5_000)):
+            area = draw.choice(areas)
+            studied += [(study, condition) for condition in draw.sample(area, 2)]
+            tested.append((study, f"drug for {draw.choice(area)}"))
+        tables = (
+            staged(spark, CONDITIONS, *((key, key) for area in areas for key in area)),
+            links(spark, STUDY_CONDITIONS, studied),
+            links(spark, STUDY_INTERVENTIONS, tested),
+        )
+        moved = bytes_moved(spark, tmp_path, lambda: therapeutic_areas(*tables).collect())
+        assert 0 < moved / len(studied + tested) / SMOOTHING_STEPS < 8 * DIMENSIONS
+
+    @pytest.mark.parametrize("max_group_links", [MAX_GROUP_LINKS, 12])
+    def test_vectors_are_the_means_over_the_other_members_of_each_study(self, spark, max_group_links):
+        draw = random.Random(9)
+        items = [f"item{number}" for number in range(60)]
+        studies = {str(study): ["placebo", *draw.sample(items, draw.randrange(4))] for study in range(80)}
+        studies |= {"large": [*items[:40], "rare", None], "lonely": ["lonely"], "half known": ["paired", None]}
+        pairs = [(study, item) for study, held in studies.items() for item in held]
+        members = frame(spark, [*pairs, (None, "item0"), (None, "stray")], "study_key string, item string")
+
+        signs = (f"if(xxhash64(item, {dimension}) < 0, -1, 1)" for dimension in range(DIMENSIONS))
+        expected = {item: np.array(start) for item, *start in values(members.dropna(), "item", *signs)}
+        for _ in range(SMOOTHING_STEPS):
+            means = defaultdict(list)
+            for study, item in pairs:
+                others = [expected.get(other, np.zeros(DIMENSIONS)) for other in studies[study] if other != item]
+                if item and others:
+                    means[item].append(np.mean(others, axis=0))
+            expected = {item: np.mean(found, axis=0) for item, found in means.items()}
+        assert values(embed(members, max_group_links)) == [
+            (item, pytest.approx(list(expected[item]), abs=1e-12)) for item in sorted(expected)
+        ]
