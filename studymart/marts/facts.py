refresh_marts_daily: write many days' deltas from one scan of staging

Symptom: Replaying eight days read 45.8 million rows for 2.5 million staged ones, and the driver went over its 1,500 MB.
Evidence: A stamp filter skips nothing in plain Parquet, so every day scanned all five tables in full, probed the link tables once more and read each delta back: 240 scans in 348 stages.
Fix: After the first run, one scan, shuffle and write per table yields the deltas of up to ten runs. Each run still publishes only its own delta and takes its snapshot from the stored marts, so a stop resumes as before.
Effect: at 1 GB of input CPU 1842 -> 1356 s, shuffle 6.10 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 5.34 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 5978 -> 5447 s, shuffle 45.88 -> 46.28 GB, spill 0.00 -> 0.00 GB, read 53.29 -> 31.96 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 554 MB; with hot keys, at 1 GB of input CPU 1859 -> 1610 s, shuffle 5.75 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 5.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -1,22 +1,36 @@
 """Incremental upkeep of the marts, at a cost that follows what is new."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studymart.functions.dates import stamp_literal
-from studymart.marts.star import latest_rows
+from studymart.marts.star import RUN, latest_rows, newest_first
 from studymart.model.tables import STAMP
 from studymart.operators.incremental import high_water_mark, is_after, upsert
+from studymart.operators.rows import first_per_key
 from studymart.sources.batches import BATCH, Batch, BatchFolder, read_batches
-from studymart.sources.folders import Folder
+from studymart.sources.folders import Folder, unique_suffix
 
 MAX_DELTAS = 32
 _ROWS = "rows"
 _DELTA = "delta"
 
 
+@dataclass(frozen=True)
+class WaitingDelta:
+    """A delta that has been written ahead of its run, and that no reader sees yet."""
+
+    folder: Folder
+    schema: StructType
+    measures: dict
+
+
 class UpsertedTable:
     """A table with one row per ``key``, stored as a whole version and the deltas since.
 
@@ -26,6 +40,7 @@ class UpsertedTable:
 
     def __init__(self, root: Folder, key: str):
         self.key = key
+        self.waiting: dict[date, WaitingDelta] = {}
         self._batches = BatchFolder(root)
 
     def exists(self) -> bool:
@@ -41,6 +56,13 @@ class UpsertedTable:
         noted = [stamp for delta in deltas if (stamp := delta.notes["newest"])] or [_measures(whole)["newest"]]
         return max(map(datetime.fromisoformat, filter(None, noted)), default=None)
 
+    def latest(self, staged: DataFrame) -> DataFrame:
+        """Each key's newest staging row, or its newest for each ``RUN`` if the rows name theirs."""
+        if RUN in staged.columns:
+            # With the run first, the rows come out in the order that writing a folder per run needs.
+            return first_per_key(staged, [RUN, self.key], newest_first(staged)).drop(BATCH)
+        return latest_rows(staged, self.key)
+
     def read(self) -> DataFrame:
         whole, *deltas = self._in_use()
         if not deltas:
@@ -55,18 +77,39 @@ class UpsertedTable:
             batch.notes = notes
 
     def upsert(self, delta: DataFrame, **notes: str) -> None:
-        """Add rows that have each key once, and are stamped after all stored ones."""
+        """Add rows that have each key once, and are stamped after all stored ones.
+
+        Rows that name their ``RUN`` have each key once per run. One job writes them all, as a ``waiting`` delta for
+        each run that has any.
+        """
+        if RUN in delta.columns:
+            self.waiting = _write_ahead(self._batches.root, delta)
+        else:
+            with self._new_delta(notes) as batch:
+                batch.write(_ROWS, delta)
+
+    def publish(self, run_day: date, **notes: str) -> None:
+        """Add the delta that is waiting for this run. Runs must come oldest first."""
+        written = self.waiting.pop(run_day)
+        with self._new_delta(notes) as batch:
+            written.folder.rename(batch.folder(_ROWS))
+            batch.schemas[_ROWS] = written.schema
+            batch.notes = written.measures
+
+    def unused_folders(self) -> list[str]:
+        return self._batches.unused_folders(self._in_use() if self.exists() else [])
+
+    @contextmanager
+    def _new_delta(self, notes: dict[str, str]) -> Iterator[Batch]:
+        """A batch to put a delta in. It is then published, and the table consolidated if that is due."""
         whole, *deltas = self._in_use()
         whole_rows = self.notes().get("whole_rows") or _measures(whole)["rows"]
         with self._batches.new_batch([_DELTA]) as batch:
-            batch.write(_ROWS, delta)
+            yield batch
             batch.notes = {**notes, **_measures(batch), "whole_rows": whole_rows}
         if len(deltas) >= MAX_DELTAS or _row_count([*deltas, batch]) > whole_rows:
             self.replace(self.read(), **notes)
 
-    def unused_folders(self) -> list[str]:
-        return self._batches.unused_folders(self._in_use() if self.exists() else [])
-
     def _in_use(self) -> list[Batch]:
         batches = self._batches.published()
         if not batches:
@@ -83,6 +126,18 @@ def _measures(batch: Batch) -> dict:
     return batch.notes
 
 
+def _write_ahead(root: Folder, deltas: DataFrame) -> dict[date, WaitingDelta]:
+    """Write and measure the deltas of several runs in a batch without a marker, which a stop leaves unused."""
+    ahead = Batch(root, f"ahead-{unique_suffix()}", labels=[])
+    ahead.write(_ROWS, deltas, partition_by=[RUN])
+    measured = ahead.read(_ROWS).groupBy(RUN).agg(F.count("*"), F.max(STAMP)).collect()
+    schema = deltas.drop(RUN).schema
+    return {
+        day: WaitingDelta(ahead.folder(_ROWS) / f"{RUN}={day}", schema, {"rows": count, "newest": newest.isoformat()})
+        for day, count, newest in measured
+    }
+
+
 def _row_count(deltas: list[Batch]) -> int:
     return sum(delta.notes["rows"] for delta in deltas)
 
@@ -97,8 +152,8 @@ def refresh_fact(fact: UpsertedTable, staged: DataFrame) -> DataFrame:
         fact.replace(latest_rows(staged, fact.key))
         return fact.read()
     delta = staged.where(is_after(STAMP, fact.newest_stamp()))
-    if not delta.isEmpty() or not set(delta.columns) <= {*fact.read().columns, BATCH}:
-        fact.upsert(latest_rows(delta, fact.key))
+    if RUN in delta.columns or not delta.isEmpty() or not set(delta.columns) <= {*fact.read().columns, BATCH}:
+        fact.upsert(fact.latest(delta))
     return fact.read()
 
 

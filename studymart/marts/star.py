@@ -1,5 +1,6 @@
 """Dimensions and link facts as they follow from staging, where a key comes again in every load that saw it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,6 +11,7 @@ from studymart.functions.ages import age_group
 from studymart.functions.dates import end_of_day, partial_date, stamp_literal
 from studymart.functions.studies import enrollment_category, is_active
 from studymart.model.tables import SITES, STAMP, STUDIES, Table
+from studymart.model.types import TIMESTAMP
 from studymart.operators.rows import first_per_key
 from studymart.sources.batches import BATCH
 from studymart.sources.inputs import Staging
@@ -28,6 +30,9 @@ STUDY_DIMENSION_COLUMNS = """
     has_expanded_access has_dmc dbt_created_at dbt_updated_at etl_created_at
 """.split()
 
+# Where rows are meant for several runs, this column holds the day of the run that takes each.
+RUN = "run_day"
+
 
 def newest_first(staged: DataFrame) -> list[Column]:
     """The order of loads. Of two loads with one stamp, the one published later is the newer."""
@@ -60,17 +65,44 @@ class StagingAsOf:
         return self.staging.staged(table).where(F.col(STAMP) <= stamp_literal(end_of_day(self.day)))
 
 
+@dataclass(frozen=True)
+class StagingByRun:
+    """Staging as the last of some runs saw it, each row with the first ``RUN`` that did. The days are ascending."""
+
+    staging: Staging
+    days: Sequence[date]
+
+    def staged(self, table: Table) -> DataFrame:
+        seen_on = (F.when(F.col(STAMP) <= stamp_literal(end_of_day(day)), F.lit(day)) for day in self.days)
+        return StagingAsOf(self.staging, self.days[-1]).staged(table).withColumn(RUN, F.coalesce(*seen_on))
+
+
+@dataclass(frozen=True)
+class StagingWithoutRows:
+    """Only the columns of staging, which take no scan to read."""
+
+    staging: Staging
+
+    def staged(self, table: Table) -> DataFrame:
+        return self.staging.staged(table).limit(0)
+
+
 def study_dimension(studies: DataFrame, run_time: datetime, full_dates: bool = False) -> DataFrame:
-    """Add the attributes that reports group by. Only ``YYYY-MM`` dates are parsed, unless ``full_dates`` is set."""
+    """Add the attributes that reports group by. Only ``YYYY-MM`` dates are parsed, unless ``full_dates`` is set.
+
+    Rows that name their ``RUN`` keep it, and are dated at its midnight instead of ``run_time``.
+    """
+    run = [RUN] if RUN in studies.columns else []
+    moment = F.col(RUN).cast(TIMESTAMP) if run else stamp_literal(run_time)
     derived = {
         "is_active": is_active(),
         "start_date_parsed": partial_date("start_date", full_dates),
         "completion_date_parsed": partial_date("completion_date", full_dates),
         "enrollment_category": enrollment_category(),
         "age_group": age_group("minimum_age_years", "maximum_age_years"),
-        **dict.fromkeys(["dbt_created_at", "dbt_updated_at"], stamp_literal(run_time)),
+        **dict.fromkeys(["dbt_created_at", "dbt_updated_at"], moment),
     }
-    return studies.withColumns(derived).selectExpr(*STUDY_DIMENSION_COLUMNS)
+    return studies.withColumns(derived).selectExpr(*STUDY_DIMENSION_COLUMNS, *run)
 
 
 def site_dimension(sites: DataFrame, coordinates: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from studymart.concurrency import for_each
 from studymart.functions.dates import midnight
 from studymart.marts.facts import UpsertedTable, refresh_fact
 from studymart.marts.snapshots import SnapshotTable, filed_under, take_snapshot
-from studymart.marts.star import StagingAsOf, as_mart, latest_rows, mart_rows
+from studymart.marts.star import StagingAsOf, StagingByRun, StagingWithoutRows, as_mart, mart_rows
 from studymart.model.tables import LINKS, SNAPSHOT_MART, STAGING_TABLES, STAMP, STUDIES, Link, Table
 from studymart.operators.incremental import is_after
 from studymart.operators.rows import union_all
@@ -26,6 +26,9 @@ MONTHLY_SNAPSHOT_MART = f"{SNAPSHOT_MART}_monthly"
 DATE_MART = "dim_date"
 GEO_MART = "dim_sites_geo"
 
+# A replay writes the deltas of this many runs at once. That bounds their shuffle, and the work that a stop wastes.
+RUNS_PER_SCAN = 10
+
 
 class Refresh(Enum):
     """Which marts take only the rows stamped after their newest. The others are rebuilt from all loads.
@@ -70,13 +73,16 @@ class Marts:
     ) -> DataFrame:
         """Bring one mart up to date and return it. As standard, a dimension is rebuilt and a link fact upserted."""
         stored = self.keyed[table.mart]
+        notes = {} if isinstance(table, Link) else {"run_time": run_time.isoformat()}
         if not (mode.upserts(table) and stored.exists()):
             stored.replace(mart_rows(staging, table, run_time))
+        elif run_time.date() in stored.waiting:
+            stored.publish(run_time.date(), **notes)
         elif isinstance(table, Link):
             return refresh_fact(stored, staging.staged(table))
         else:
-            changes = latest_rows(staging.staged(table).where(is_after(STAMP, stored.newest_stamp())), table.key)
-            stored.upsert(as_mart(changes, table, run_time), run_time=run_time.isoformat())
+            changes = stored.latest(staging.staged(table).where(is_after(STAMP, stored.newest_stamp())))
+            stored.upsert(as_mart(changes, table, run_time), **notes)
         return self.read(table.mart)
 
     def refresh(
@@ -103,10 +109,16 @@ class Marts:
             self.monthly_snapshots.append(filed_under(self.snapshots.on([first_run]), month), [month])
 
     def replay(self, staging: Staging, run_days: Sequence[date], tables: Sequence[Table] = SNAPSHOT_SOURCES) -> None:
-        """Refresh for each past day that has no snapshot yet, oldest first, on what staging held by then."""
-        for day in sorted(run_days):
-            if self.snapshots.admits(day):
-                self.refresh(StagingAsOf(staging, day), midnight(day), tables, Refresh.INCREMENTAL)
+        """Refresh for each past day that has no snapshot yet, oldest first, on what staging held by then.
+
+        Once the first run has built any missing mart, one scan of a staging table yields the deltas of many runs.
+        Each run publishes only its own, so the stored marts still pass through every day in turn.
+        """
+        days = sorted(filter(self.snapshots.admits, set(run_days)))
+        if days:
+            self.refresh(StagingAsOf(staging, days[0]), midnight(days[0]), tables, Refresh.INCREMENTAL)
+        for start in range(1, len(days), RUNS_PER_SCAN):
+            self._replay_from_one_scan(staging, days[start : start + RUNS_PER_SCAN], tables)
 
     def unused_folders(self) -> list[str]:
         return [folder for mart in self._by_name.values() for folder in mart.unused_folders()]
@@ -128,3 +140,14 @@ class Marts:
                 )
             )
         return union_all(summaries)
+
+    def _replay_from_one_scan(self, staging: Staging, days: Sequence[date], tables: Sequence[Table]) -> None:
+        """Write the deltas of all the runs. Each then finds its own waiting, and nothing left to take from staging."""
+        runs, mode = StagingByRun(staging, days), Refresh.INCREMENTAL
+        try:
+            for_each(self._root.spark, tables, lambda table: self.refresh_one(runs, table, midnight(days[-1]), mode))
+            for day in days:
+                self.refresh(StagingWithoutRows(staging), midnight(day), tables, mode)
+        finally:
+            for table in tables:
+                self.keyed[table.mart].waiting.clear()

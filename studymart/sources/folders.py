@@ -69,6 +69,11 @@ class Folder:
         if not self._file_system.rename(pending, (self / name)._location):
             raise OSError(f"Could not create {name} in {self.path}")
 
+    def rename(self, target: "Folder") -> None:
+        """Give the folder a location that is not taken yet."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
+
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]

@@ -121,8 +121,8 @@ def plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def bytes_moved(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
-    """The bytes that tasks shuffle, spill and write during ``work``, from an event log kept in an empty folder."""
+def events(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> list[dict]:
+    """What Spark reports during ``work``, from an event log kept in a folder that has none yet."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -137,7 +137,18 @@ def bytes_moved(spark: SparkSession, log_folder: Path, work: Callable[[], object
         context.removeSparkListener(log)
         log.stop()
     with (log_folder / "events").open(encoding="utf-8") as lines:
-        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+        return list(map(json.loads, lines))
+
+
+def queries_reading(logged: list[dict], table: str) -> int:
+    """How many of the logged queries scan a table of a data folder."""
+    started = (event for event in logged if event["Event"].endswith("SQLExecutionStart"))
+    return sum(f"/{table}.parquet" in event["physicalPlanDescription"] for event in started)
+
+
+def bytes_moved(spark: SparkSession, log_folder: Path, work: Callable[[], object]) -> int:
+    """The bytes that tasks shuffle, spill and write during ``work``, from an event log kept in an empty folder."""
+    tasks = [event["Task Metrics"] for event in events(spark, log_folder, work) if "Task Metrics" in event]
     return sum(
         task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         + task["Disk Bytes Spilled"]

@@ -3,16 +3,32 @@ from pathlib import Path
 
 import pytest
 
+from studymart.functions.dates import midnight
 from studymart.marts import facts as facts_module
+from studymart.marts import store as store_module
 from studymart.marts.calendar import date_dimension
 from studymart.marts.facts import UpsertedTable, refresh_fact
 from studymart.marts.measures import ComplexityWeights, complexity
 from studymart.marts.snapshots import SnapshotTable, take_snapshot
 from studymart.marts.star import StagingAsOf, latest_rows, mart_rows
-from studymart.marts.store import Marts, Refresh
+from studymart.marts.store import SNAPSHOT_SOURCES, Marts, Refresh
 from studymart.model.tables import LINKS, SITES, STAMP, STUDIES, STUDY_INTERVENTIONS, STUDY_SITES, STUDY_SPONSORS
-from studymart.sources.inputs import DataFolder
-from tests.support import AUGUST, JULY, JUNE, FixedStaging, bag, failing, frame, links, plan, staged, values
+from studymart.sources.inputs import DataFolder, staged_name
+from tests.support import (
+    AUGUST,
+    JULY,
+    JUNE,
+    FixedStaging,
+    bag,
+    events,
+    failing,
+    frame,
+    links,
+    plan,
+    queries_reading,
+    staged,
+    values,
+)
 
 
 def study(status, stamp, key="study"):
@@ -120,6 +136,51 @@ class TestSnapshots:
         history = values(Marts(folder).snapshots.read(), "snapshot_date_key", "overall_status", "num_sites")
         assert history == [(20250630, "RECRUITING", 1), (20250701, "SUSPENDED", 2)]
 
+    def test_the_runs_after_the_first_share_one_scan_of_staging(self, spark, folder, data_folders, tmp_path):
+        staging, days = DataFolder(spark, data_folders["hostile"]), [JUNE.date(), JULY.date(), AUGUST.date()]
+        logged = events(spark, tmp_path, lambda: Marts(folder).replay(staging, days))
+        assert [queries_reading(logged, staged_name(table)) for table in SNAPSHOT_SOURCES] == [2] * 5
+
+    def test_a_stop_leaves_the_deltas_of_later_runs_unseen(self, folder, staging, monkeypatch):
+        marts, days = Marts(folder), [JUNE.date(), JULY.date(), AUGUST.date()]
+
+        def fails_in_july(studies, facts, run_time):
+            return take_snapshot(failing(studies) if run_time == JULY else studies, facts, run_time)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+            patch.setattr(store_module, "take_snapshot", fails_in_july)
+            marts.replay(staging, days)
+        assert values(Marts(folder).read(STUDIES.mart), "overall_status", "dbt_updated_at") == [("SUSPENDED", JULY)]
+        marts.replay(staging, days)
+        history = values(marts.snapshots.read(), "snapshot_date_key", "overall_status", "num_sites")
+        assert history == [(20250630, "RECRUITING", 1), (20250701, "SUSPENDED", 2), (20250818, "COMPLETED", 2)]
+
+    def test_a_replay_of_odd_rows_stores_what_single_runs_do(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(store_module, "RUNS_PER_SCAN", 2)
+        between_runs, after_all = datetime(2025, 7, 15), datetime(2026, 1, 1)
+        loads = [study("RECRUITING", JUNE)] * 2 + [study(None, AUGUST), study("A", JULY, None), study("B", None)]
+        sites = [
+            ("early", "study", "a", datetime(2020, 1, 1)),
+            ("moved", "study", "a", JULY),
+            ("moved", "other", "a", AUGUST),
+            *[("twice", "study", None, between_runs)] * 2,
+            (None, "study", "a", JULY),
+            (None, "study", "b", AUGUST),
+            ("unstamped", "study", "a", None),
+            ("future", "study", "a", after_all),
+        ]
+        tables = {STUDIES: staged(spark, STUDIES, *loads), STUDY_SITES: staged(spark, STUDY_SITES, *sites)}
+        staging, days = FixedStaging(spark, tables), [JUNE.date(), JULY.date(), AUGUST.date(), date(2025, 9, 1)]
+        replayed, single = Marts(folder / "replayed"), Marts(folder / "single")
+        replayed.replay(staging, days + days)
+        for day in days:
+            single.refresh(StagingAsOf(staging, day), midnight(day), SNAPSHOT_SOURCES, Refresh.INCREMENTAL)
+        assert bag(replayed.snapshots.read().collect()) == bag(single.snapshots.read().collect())
+        for table in SNAPSHOT_SOURCES:
+            stored, expected = replayed.keyed[table.mart], single.keyed[table.mart]
+            assert (stored.read().schema, stored.notes()) == (expected.read().schema, expected.notes())
+            assert bag(stored.read().collect()) == bag(expected.read().collect())
+
     def test_a_month_keeps_its_first_run(self, folder, staging):
         table = SnapshotTable(folder)
         table.append_months(staging, [date(2025, 6, 30), date(2025, 8, 18), date(2025, 8, 17)])
