license_scan: spend less per character on finding words

Symptom: Scanning for licenses took 329 CPU seconds per GB of documents.
Evidence: The two stages that read texts took 164 of 166 JVM seconds. Timed alone, the word pattern's negated ranges and translate() were their costly expressions.
Fix: The pattern lists its separators one by one, which Java looks up in a table. Case is folded by lower() when all templates are ASCII, with the Kelvin sign masked so that matches stay the same; other templates keep translate().
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 807 -> 216 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6811 -> 860 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.15 GB, longest task 80 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 350 -> 194 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,8 +17,9 @@ from studymart.llm.frames import whole_text
 from studymart.llm.license_templates import TEMPLATES, Template
 from studymart.operators.joins import skew_join
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, because Java
+# looks up single characters in a table, while it tests ranges by a far slower chain of calls.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 GRAM_WORDS = 3
 # Each distinct word of a template is spelled as one character from here on, and every other word as "?".
 _FIRST_LETTER = 0x100
@@ -37,7 +38,8 @@ def scan_licenses(
     """
     table = _template_table(docs.sparkSession, templates, gram_words)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), whole_text().alias("text"))
-    diagonals = _vote(_hits(keyed, table, gram_words))
+    split = keyed.select("document", _words(F.col("text"), templates).alias("words"))
+    diagonals = _vote(_hits(split, table, gram_words))
     spans = _verify(_merge_neighbours(diagonals), table, gram_words)
     found = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     sizes = keyed.select("doc_id", "document", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
@@ -45,8 +47,15 @@ def scan_licenses(
     return scanned.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+def _words(text: Column, templates: Sequence[Template]) -> Column:
+    """The words with A-Z in lower case. If no template has other letters, the cheaper ``lower`` may fold those too."""
+    if all(template.text.isascii() for template in templates):
+        # Only the Kelvin sign would become plain ASCII. The collation keeps the machine's locale out of it.
+        masked = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+        lowered = F.collate(F.lower(F.collate(masked, "UNICODE")), "UTF8_BINARY")
+    else:
+        lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -88,7 +97,7 @@ def _hits(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
         "size(words) - position + max_edits AS reach",
     )
     places = places.where(F.col("reach") - F.col("max_edits") >= gram_words)
-    grams = _grams(docs.select("document", _words(F.col("text")).alias("words")), gram_words)
+    grams = _grams(docs, gram_words)
     return grams.join(F.broadcast(places), "gram").selectExpr(
         "document",
         "template",

@@ -1,11 +1,13 @@
+import sys
+
 import pytest
 
 from studymart.llm import jobs
 from studymart.llm.license_templates import NOTICES, Template
-from studymart.llm.licenses import scan_licenses
+from studymart.llm.licenses import WORD, scan_licenses
 from studymart.llm.statements import BASE_MENTIONS_SQL
 from tests.llm.support import ODD_ROWS, assert_agrees_with_sql, documents, odd_documents, prose
-from tests.support import plan, values
+from tests.support import events, plan, values
 
 GRANT = NOTICES[0].text
 
@@ -36,6 +38,34 @@ def test_every_place_of_a_mention_counts_and_near_misses_do_not(spark):
     ]
 
 
+def test_words_are_found_without_character_ranges_or_a_translation_table(spark, corpus_dir, tmp_path):
+    logged = events(spark, tmp_path, lambda: jobs.license_scan(spark, corpus_dir).collect())
+    assert not any("translate(" in event.get("physicalPlanDescription", "") for event in logged)
+    assert "-" not in WORD
+
+
+def test_no_character_beyond_ascii_parts_words_or_passes_for_an_ascii_letter(spark):
+    everything = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    cased = [letter for letter in everything if letter.lower() != letter]
+    texts = ["".join(everything[128:]), "a".join(everything[:128]), " ".join(cased)]
+    letters = [Template(letter, letter, letter) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), letters, gram_words=1)
+    found = values(scanned, "doc_id", "n_words", "filter(spans, span -> span.name != 'a').first_word")
+    assert found == [(0, 1, []), (1, 65, []), (2, len(cased), list(range(1, 26)))]
+
+
+def test_a_template_keeps_the_case_of_its_letters_beyond_ascii(spark):
+    docs = documents(spark, enumerate(["TOUS DROITS RéSERVéS", "TOUS DROITS RÉSERVÉS"]))
+    scanned = scan_licenses(docs, [Template("droits", "all-rights-reserved", "Tous droits réservés")])
+    assert values(scanned, "doc_id", "size(spans)") == [(0, 1), (1, 0)]
+
+
+def test_broken_bytes_are_letters_and_swallow_no_separator(spark):
+    text = b"a\xe2 b\xf0\x9f \xff CC BY-NC \xc3"  # made-up corruption
+    docs = spark.sql(f"SELECT 1L AS doc_id, string(X'{text.hex()}') AS text")
+    assert values(scan_licenses(docs), "n_words", "spans.first_word") == [(7, [3])]
+
+
 def test_added_and_lost_words_are_merged_across_diagonals(spark):
     edited = GRANT.replace("free of charge", "entirely free of charge").replace("associated documentation ", "")
     assert spans_of(spark, f"{prose(1, 10)} {edited} {prose(2, 10)}", f"{GRANT} {GRANT}") == [
