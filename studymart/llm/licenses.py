license_scan: read and split each text once

Symptom: Every text was read and searched for words twice, once to count them and once to find hits.
Evidence: The counting scan took 20 JVM seconds next to 34 for the scan that finds hits, over the same 256,410 documents.
Fix: The pass that finds hits also marks the end of each text, whose position is the word count. Hits and counts go to a small table in the shared folder, which voting and the final join read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 807 -> 216 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.62 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6811 -> 860 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.15 GB, longest task 80 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 350 -> 194 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,8 @@
 Every run of a few words is hashed and joined to the places where a template has the same run. Hits of one quotation
 agree on *document position minus template position*, their diagonal. An added or lost word moves the rest to a
 neighbouring diagonal, so close diagonals are merged. A band with enough votes is then verified by the word-level edit
-distance between its span and the template. Only hits are shuffled, never texts.
+distance between its span and the template. Each text is split once. Only hits and word counts are stored and
+shuffled, never texts.
 """
 
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from studymart.llm.frames import whole_text
 from studymart.llm.license_templates import TEMPLATES, Template
 from studymart.operators.joins import skew_join
+from studymart.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by one, because Java
 # looks up single characters in a table, while it tests ranges by a far slower chain of calls.
@@ -23,6 +25,8 @@ WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 GRAM_WORDS = 3
 # Each distinct word of a template is spelled as one character from here on, and every other word as "?".
 _FIRST_LETTER = 0x100
+# This follows the last word of each text, so its position is the number of words. No template has it.
+_END = ""
 
 
 def scan_licenses(
@@ -37,12 +41,13 @@ def scan_licenses(
     text, and other columns are ignored. The templates are broadcast; each needs at least ``gram_words`` words.
     """
     table = _template_table(docs.sparkSession, templates, gram_words)
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), whole_text().alias("text"))
-    split = keyed.select("document", _words(F.col("text"), templates).alias("words"))
-    diagonals = _vote(_hits(split, table, gram_words))
+    words = F.array_append(_words(whole_text(), templates), _END)
+    split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), words.alias("words"))
+    hits = materialize(_hits(split, table, gram_words))
+    diagonals = _vote(hits.where("template IS NOT NULL"))
     spans = _verify(_merge_neighbours(diagonals), table, gram_words)
     found = spans.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    sizes = keyed.select("doc_id", "document", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = hits.where("template IS NULL").selectExpr("doc_id", "document", "bigint(position) AS n_words")
     scanned = skew_join(sizes, found, "document", "left")
     return scanned.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -87,7 +92,10 @@ def _grams(rows: DataFrame, gram_words: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
-    """The grams that a template has too. The first hit of a run takes along the words that verifying it can need."""
+    """The grams that a template has too, and a row without a ``template`` for the end of each text.
+
+    The first hit of a run takes along the words that verifying it can need.
+    """
     places = _grams(templates, gram_words).selectExpr(
         "gram",
         "template",
@@ -97,8 +105,9 @@ def _hits(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
         "size(words) - position + max_edits AS reach",
     )
     places = places.where(F.col("reach") - F.col("max_edits") >= gram_words)
-    grams = _grams(docs, gram_words)
-    return grams.join(F.broadcast(places), "gram").selectExpr(
+    grams = _grams(docs, gram_words).join(F.broadcast(places), "gram", "left")
+    return grams.where(F.isnotnull("template") | (F.col("word") == _END)).selectExpr(
+        "doc_id",
         "document",
         "template",
         "max_edits",

@@ -7,7 +7,7 @@ from studymart.llm.license_templates import NOTICES, Template
 from studymart.llm.licenses import WORD, scan_licenses
 from studymart.llm.statements import BASE_MENTIONS_SQL
 from tests.llm.support import ODD_ROWS, assert_agrees_with_sql, documents, odd_documents, prose
-from tests.support import events, plan, values
+from tests.support import events, plan, queries_reading, values
 
 GRANT = NOTICES[0].text
 
@@ -44,6 +44,14 @@ def test_words_are_found_without_character_ranges_or_a_translation_table(spark,
     assert "-" not in WORD
 
 
+def test_texts_are_read_and_split_once_and_no_step_runs_python(spark, corpus_dir, tmp_path):
+    logged = events(spark, tmp_path, lambda: jobs.license_scan(spark, corpus_dir).collect())
+    started = (event for event in logged if event["Event"].endswith("SQLExecutionStart"))
+    plans = "".join(event["physicalPlanDescription"] for event in started)
+    assert (queries_reading(logged, "documents"), plans.count("regexp_extract_all(")) == (1, 1)
+    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+
+
 def test_no_character_beyond_ascii_parts_words_or_passes_for_an_ascii_letter(spark):
     everything = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     cased = [letter for letter in everything if letter.lower() != letter]
