@@ -1,8 +1,11 @@
 """Staging that is kept up to date from a stream of shards."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studymart.model.tables import STAGING_TABLES, Table
 from studymart.sources.batches import BATCH
@@ -32,11 +35,21 @@ class StreamedStaging:
 
     def _load(self, documents: DataFrame) -> None:
         # Column pruning does not reach into a micro-batch, so without the cache each table would read all of it.
-        documents.persist()
-        try:
-            self._sink.upsert({table.name: normalize_with_positions(documents, table) for table in STAGING_TABLES})
-        finally:
-            documents.unpersist()
+        with _cached_by_module(documents) as cached:
+            self._sink.upsert({table.name: normalize_with_positions(cached, table) for table in STAGING_TABLES})
+
+
+@contextmanager
+def _cached_by_module(documents: DataFrame) -> Iterator[DataFrame]:
+    """The documents, read once. A cache prunes only whole columns, so each module of a document is kept as one."""
+    context = documents.drop("document").columns
+    modules = documents.select(*context, "document.*").persist()
+    try:
+        # Tables are written side by side, and each would start a stage of its own to fill a cache that it finds empty.
+        modules.count()
+        yield modules.select(*context, F.struct(*documents.schema["document"].dataType.names).alias("document"))
+    finally:
+        modules.unpersist()
 
 
 def _merge(table: Table, rows: DataFrame) -> DataFrame:

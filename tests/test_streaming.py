@@ -1,6 +1,7 @@
 """Streams are fed in shuffled deliveries, with a restart after each, and must end where one batch run would."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from studymart.ingest.landing import LandingZone
 from studymart.ingest.status import FAILURE, SUCCESS
-from studymart.model.documents import REPLY
+from studymart.model.documents import REPLY, SHARD
 from studymart.model.tables import STAGING_TABLES
 from studymart.sources.inputs import REPLIES, SHARDS, DataFolder
 from studymart.specifications import specifications
@@ -19,7 +20,18 @@ from studymart.streaming.extraction import ResumableExtraction
 from studymart.streaming.runner import state_partitions_for
 from studymart.streaming.sink import UpsertSink, newest_wins
 from studymart.streaming.staging import StreamedStaging
-from tests.support import assert_matches_sql, bag, document, frame, page_body, reply, values, write_file
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    document,
+    events,
+    frame,
+    page_body,
+    reply,
+    shard_rows,
+    values,
+    write_file,
+)
 
 
 def deliveries(source: str, table: str, inbox: Path, count: int, overlap: int = 0):
@@ -56,6 +68,21 @@ def test_streamed_staging_equals_the_batch_load(spark, data_folders, folder, tmp
         assert bag(staging.staged(table).collect()) == bag(normalize(shards, table).collect())
 
 
+def test_odd_shards_are_cached_once_and_each_table_decodes_only_its_modules(spark, folder, tmp_path):
+    rows = shard_rows(None, document(None), document(""), document("a", sites=["x"]), document("a", "LATER", ["y"]))
+    write_file(tmp_path / f"{SHARDS}.parquet/0.parquet", rows * 2, SHARD)
+    inputs, staging = DataFolder(spark, str(tmp_path)), StreamedStaging(folder / "staging")
+    logged = events(spark, tmp_path, lambda: staging.run(inputs.stream(SHARDS)))
+    for table in STAGING_TABLES:
+        assert bag(staging.staged(table).collect()) == bag(normalize(inputs.shards(), table).collect())
+
+    # Three stages fill and count the cache, and each table has one on either side of its shuffle.
+    assert sum(event["Event"] == "SparkListenerStageSubmitted" for event in logged) <= 3 + 2 * len(STAGING_TABLES)
+    plans = (event["physicalPlanDescription"] for event in logged if event["Event"].endswith("SQLExecutionStart"))
+    decoded = re.findall(r"\) InMemoryTableScan\nOutput \[.*", "".join(plans))
+    assert sorted(columns.count("Module#") for columns in decoded) == [1] * 8 + [6]
+
+
 class CrashesAfterSaving(LandingZone):
     """Fails at the worst moment: the batch is stored, but the stream has not recorded it."""
 
